@@ -134,13 +134,14 @@ def with_created(df: DataFrame) -> DataFrame:
 
 
 def clean_appeals(appeals: DataFrame, registry: DataFrame | None, profile: rules.Profile = rules.PERIODIC,
-                  keep_columns: tuple | None = None) -> DataFrame:
+                  keep_columns: tuple | None = None, extra_columns: tuple = ()) -> DataFrame:
     """Apply one report family's cleaning rules to raw appeal rows.
 
     Order: registry override, roads agency, unknown district, topic (with heating recoding in the
     shift profile), row filters, status mapping, district aliases, subdistrict rules, first
     subdistrict, blank-district filter, time parsing.  The quarterly profile trims and filters the
-    district straight after the topic step.  Repeated rows stay.
+    district straight after the topic step.  Repeated rows stay.  ``extra_columns`` are passed
+    through unchanged (for example ``exported_at``).
     """
     df = conform(appeals)
     df = override_by_address(df, registry)
@@ -164,7 +165,7 @@ def clean_appeals(appeals: DataFrame, registry: DataFrame | None, profile: rules
     if profile.drop_blank_district:
         df = drop_blank_district(df)
     df = with_created(df)
-    cols = list(keep_columns or CLEAN_COLUMNS)
+    cols = list(keep_columns or CLEAN_COLUMNS) + [c for c in extra_columns if c not in (keep_columns or CLEAN_COLUMNS)]
     if profile.flag_heating:
         df = df.withColumn("is_heating", F.col("topic").eqNullSafe(F.lit(rules.HEATING_TOPIC)))
         cols.append("is_heating")

@@ -56,13 +56,15 @@ def heating_statuses(heating: DataFrame, mapping: dict = rules.HEATING_STATUS_MA
     return heating.withColumn("status", _replace(F.col("status"), mapping))
 
 
-def _two_feeds(clean: DataFrame, heating: DataFrame) -> DataFrame:
+def _two_feeds(clean: DataFrame, heating: DataFrame | None) -> DataFrame:
     primary = clean.select("status", F.lit("primary").alias("feed"))
+    if heating is None:
+        return primary.where(F.col("status").isNotNull())
     feed = heating_statuses(heating).select("status", F.lit("heating").alias("feed"))
     return primary.unionByName(feed).where(F.col("status").isNotNull())
 
 
-def unknown_status_alerts(clean: DataFrame, heating: DataFrame) -> DataFrame:
+def unknown_status_alerts(clean: DataFrame, heating: DataFrame | None) -> DataFrame:
     """Per feed, every non-null status other than exactly open or closed, with its row count."""
     return (_two_feeds(clean, heating).where(~F.col("status").isin(*KNOWN_STATUSES))
             .groupBy("feed", "status").agg(F.count(F.lit(1)).alias("n")))

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators import crosstab, ranking, status, summary, topics
+from civic_reports.functions.columns import short_org_name
+from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
+                                     topics, worklist)
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.periods import split_periods, split_periods_at, stamp_latest_day
-from civic_reports.sources import exports
+from civic_reports.plans import reports
+from civic_reports.sources import exports, sinks
+from civic_reports.streaming import shifts
 from civic_reports.tables import Inputs
 
 
@@ -257,3 +261,169 @@ def ingest_heating_exports(spark, base):
 
 def merge_exports(spark, base):
     return exports.merge_exports(Inputs(spark, base).appeals)
+
+
+# State, quality and review --------------------------------------------------------------------
+
+def appeal_current_state(spark, base):
+    return state.appeal_current_state(Inputs(spark, base).appeals)
+
+
+def created_at_parse_alerts(spark, base):
+    return quality.created_at_parse_alerts(Inputs(spark, base).appeals)
+
+
+def subdistrict_coverage_alerts(spark, base):
+    return quality.subdistrict_coverage_alerts(half_day(spark, base), Inputs(spark, base).district_dim)
+
+
+def organisation_labels(spark, base):
+    appeals = Inputs(spark, base).appeals
+    return (appeals.where(F.col("responsible").isNotNull()).groupBy("responsible")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("responsible", short_org_name("responsible").alias("label"), "n"))
+
+
+def address_review(spark, base):
+    t = Inputs(spark, base)
+    return review.address_review(t.appeals, t.address_registry)
+
+
+def merge_address_registry(spark, base):
+    t = Inputs(spark, base)
+    return review.merge_address_registry(t.address_registry, t.registry_approvals)
+
+
+def stratified_holdout(spark, base):
+    t = Inputs(spark, base)
+    return sampling.stratified_holdout(t.appeals, t.holdout_fractions)
+
+
+# Imputation -----------------------------------------------------------------------------------
+
+def recode_topics(spark, base):
+    t = Inputs(spark, base)
+    return resolve.recode_topics(t.appeals, t.topic_map)
+
+
+def impute_by_subdistrict(spark, base):
+    t = Inputs(spark, base)
+    return resolve.impute_by_subdistrict(t.appeals, t.gazetteer)
+
+
+def impute_by_tokens(spark, base):
+    t = Inputs(spark, base)
+    return resolve.impute_by_tokens(t.appeals, t.gazetteer, t.lemmas)
+
+
+def impute_by_phrase(spark, base):
+    return resolve.impute_by_phrase(Inputs(spark, base).appeals)
+
+
+def impute_by_ticket(spark, base):
+    t = Inputs(spark, base)
+    return resolve.impute_by_ticket(t.appeals, t.ticket_lookup)
+
+
+def resolve_districts(spark, base):
+    t = Inputs(spark, base)
+    return resolve.resolve_districts(t.appeals, t.gazetteer, t.lemmas, t.ticket_lookup)
+
+
+# Worklists, slices and shifts -----------------------------------------------------------------
+
+def district_worklist(spark, base):
+    return worklist.district_worklist(half_day(spark, base))
+
+
+def write_district_extracts(spark, base, summer: bool = False):
+    """Rows of the per-territory extracts (write them with ``sinks.write_district_extracts``)."""
+    return worklist.district_extracts(worklist.district_worklist(half_day(spark, base)), heating_feed(spark, base),
+                                      Inputs(spark, base).district_dim, summer)
+
+
+def write_period_slices(spark, base):
+    """Rows of the period slices; empty when fewer than two dates remain (nothing is written then)."""
+    clean = periodic(spark, base)
+    rows = sinks.period_slices(clean)
+    n_days = clean.where(F.col("day").isNotNull()).agg(F.count_distinct("day")).scalar()
+    return rows.where(n_days >= 2)
+
+
+def shift_counts(spark, base):
+    return shifts.shift_counts(half_day(spark, base), Inputs(spark, base).district_dim)
+
+
+def stream_shift_counts(spark, base):
+    """Batch equivalent of the shift-count stream: rows beyond the lateness bound are dropped."""
+    t = Inputs(spark, base)
+    clean = clean_appeals(t.appeals, t.address_registry, rules.HALF_DAY, extra_columns=("exported_at",))
+    return shifts.shift_counts_on_time(clean)
+
+
+# Reports --------------------------------------------------------------------------------------
+
+def daily_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.daily_report(t.appeals, t.address_registry, t.district_dim, t.baselines))
+
+
+def half_day_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.half_day_report(t.appeals, t.address_registry, t.district_dim, t.baselines,
+                                                        heating_feed(spark, base)))
+
+
+def two_feed_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.two_feed_report(t.appeals, heating_feed(spark, base), t.address_registry,
+                                                        t.district_dim, t.baselines))
+
+
+def district_digest(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.district_digest(half_day(spark, base), heating_feed(spark, base),
+                                                        t.district_dim))
+
+
+def weekly_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.weekly_report(t.appeals, t.address_registry, t.district_dim,
+                                                      t.subdistrict_population))
+
+
+def monthly_report(spark, base, first_days: int = 30):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.monthly_report(t.appeals, t.address_registry, t.district_dim,
+                                                       t.subdistrict_population, first_days))
+
+
+def quarterly_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.quarterly_report(t.appeals, t.address_registry, t.district_dim,
+                                                         t.subdistrict_population))
+
+
+def yearly_report(spark, base):
+    t = Inputs(spark, base)
+    return reports.report_cells(reports.yearly_report(t.appeals, t.address_registry, t.district_dim))
+
+
+def report_cells(spark, base):
+    """Display cells of the district summary and headline (cleaning without an address registry)."""
+    t = Inputs(spark, base)
+    clean = clean_appeals(t.appeals, None, rules.PERIODIC)
+    return reports.report_cells({"summary": summary.district_summary(clean, t.district_dim),
+                                 "headline": summary.headline_change(clean)})
+
+
+def write_report_tables(spark, base, report_date: str | None = None):
+    """Rows of an export-review report as saved by ``sinks.write_report_tables``, tagged with kind and date."""
+    appeals = Inputs(spark, base).appeals
+    tables = {"organisation_labels": organisation_labels(spark, base),
+              "created_at_alerts": quality.created_at_parse_alerts(appeals).groupBy("export_file").agg(
+                  F.count(F.lit(1)).alias("n")),
+              "current_status": state.appeal_current_state(appeals).groupBy("status").agg(
+                  F.count(F.lit(1)).alias("n"))}
+    date = F.lit(report_date).cast("date") if report_date else appeals.agg(F.max("exported_at")).scalar().cast("date")
+    return reports.report_cells(tables).withColumn("report", F.lit("export_review")).withColumn("report_date", date)
