@@ -427,3 +427,19 @@ def write_report_tables(spark, base, report_date: str | None = None):
                   F.count(F.lit(1)).alias("n"))}
     date = F.lit(report_date).cast("date") if report_date else appeals.agg(F.max("exported_at")).scalar().cast("date")
     return reports.report_cells(tables).withColumn("report", F.lit("export_review")).withColumn("report_date", date)
+
+
+# Alerts of the rule tables --------------------------------------------------------------------
+
+def unmapped_reasons(spark, base):
+    """Reasons of the appeals that the topic map does not cover, with their row counts."""
+    t = Inputs(spark, base)
+    return resolve.unmapped_reasons(t.appeals, t.topic_map)
+
+
+def district_resolution_summary(spark, base):
+    """How many rows each step of the district cascade filled, and how many stay unresolved."""
+    resolved = resolve_districts(spark, base)
+    return (resolved.withColumn("step", F.coalesce("resolved_by", F.when(
+        resolve.is_unresolved("district"), F.lit("unresolved")).otherwise(F.lit("given"))))
+            .groupBy("step").agg(F.count(F.lit(1)).alias("n")))
