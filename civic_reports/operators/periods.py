@@ -44,6 +44,43 @@ def split_periods_at(clean: DataFrame, first_days: int = 30) -> DataFrame:
     return _label_days(day_counts(clean), F.lit(first_days))
 
 
+def last_prev_day(day_totals: DataFrame, cut=None):
+    """Scalar column: the last day of the previous period (null when the previous period is empty).
+
+    ``day_totals`` has one row per distinct day.  With ``cut`` None the first floor(n/2) days are
+    previous, otherwise the first ``cut`` days.  Because the split is one date, rows are labelled
+    by comparing their day with it, with no join back to the day table.
+    """
+    numbered = (day_totals.select("day").withColumn("_pos", F.row_number().over(Window.orderBy("day")))
+                .withColumn("_n_days", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))))
+    limit = F.floor(F.col("_n_days") / 2) if cut is None else F.lit(int(cut))
+    return numbered.where(F.col("_pos") <= limit).agg(F.max("day")).scalar()
+
+
+def prev_day_of(days: DataFrame):
+    """Scalar column: the last previous-period day of a day table from :func:`split_periods`."""
+    return days.where(F.col("period") == PREV).agg(F.max("day")).scalar()
+
+
+def label(day, last_prev) -> "F.Column":
+    return F.when(day <= last_prev, F.lit(PREV)).otherwise(F.lit(CURR))
+
+
+def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = None,
+                  first_days: int | None = None) -> DataFrame:
+    """Rows with a day aggregated to ``day x keys`` (``n``) and labelled with ``period``.
+
+    This is the one fact-sized step of every period comparison; the split itself is decided from
+    the same aggregate (summed to days), so the facts are scanned once.
+    """
+    per_day = clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(F.count(F.lit(1)).alias("n")).persist()
+    if days is not None:
+        cut = prev_day_of(days)
+    else:
+        cut = last_prev_day(per_day.groupBy("day").agg(F.sum("n").alias("n_rows")), first_days)
+    return per_day.withColumn("period", label(F.col("day"), cut))
+
+
 def period_alerts(days: DataFrame) -> DataFrame:
     """Alerts about a day table from the split: fewer than two days, or an empty period.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import strip_ws
 from civic_reports.operators.grid import expand, zero_fill
-from civic_reports.operators.periods import CURR, PREV, split_periods, with_periods
+from civic_reports.operators.periods import CURR, PREV, period_counts
 
 
 def rank_by_count(counts: DataFrame, key: str, n_col: str = "n", partition: list[str] | None = None,
@@ -150,23 +150,21 @@ def top_responsibles(clean: DataFrame, days: DataFrame | None = None, topics: in
     Cells carry curr, prev (0 when none) and the difference; a subtotal per topic sums the cells.
     Districts are compared trimmed.
     """
-    rows = clean.where(F.col("day").isNotNull()).withColumn("district", strip_ws("district"))
-    if days is None:
-        days = split_periods(rows)
-    rows = with_periods(rows, days)
-    per_topic = rows.groupBy("topic").agg(F.count_if(F.col("period") == CURR).alias("n"))
+    rows = clean.withColumn("district", strip_ws("district"))
+    counts = period_counts(rows, ["topic", "district", "responsible"], days)
+    curr_n = F.sum(F.when(F.col("period") == CURR, F.col("n")).otherwise(0)).cast("long")
+    prev_n = F.sum(F.when(F.col("period") == PREV, F.col("n")).otherwise(0)).cast("long")
+    per_topic = counts.groupBy("topic").agg(curr_n.alias("n"))
     top = rank_by_count(per_topic, "topic", alias="topic_rank").where(F.col("topic_rank") <= topics)
-    fine = (rows.join(F.broadcast(top.select("topic")), "topic", "left_semi")
-            .groupBy("topic", "district", "responsible").agg(
-                F.count_if(F.col("period") == CURR).alias("curr"), F.count_if(F.col("period") == PREV).alias("prev")))
+    fine = (counts.join(F.broadcast(top.select("topic")), "topic")
+            .groupBy("topic", "district", "responsible").agg(curr_n.alias("curr"), prev_n.alias("prev")))
     per_district = fine.groupBy("topic", "district").agg(F.sum("curr").alias("d_curr"))
     top_d = rank_with_ties(per_district, "d_curr", partition=["topic"], alias="d_rank").where(
         (F.col("d_rank") <= districts) & (F.col("d_curr") > 0))
     orgs = fine.where(F.col("responsible").isNotNull()).join(top_d.select("topic", "district"), ["topic", "district"])
     orgs = rank_by_count(orgs, "responsible", n_col="curr", partition=["topic", "district"], alias="o_rank").where(
         (F.col("o_rank") <= k) & (F.col("curr") > 0))
-    cells = orgs.select("topic", F.lit("cell").alias("row_kind"), "district", "responsible",
-                        F.col("prev").cast("long").alias("prev"), F.col("curr").cast("long").alias("curr"))
+    cells = orgs.select("topic", F.lit("cell").alias("row_kind"), "district", "responsible", "prev", "curr")
     subtotal = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
                                           F.sum("curr").cast("long").alias("curr")).select(
         "topic", F.lit("subtotal").alias("row_kind"), F.lit(None).cast("string").alias("district"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import whole_percent_change
 from civic_reports.operators.clean import _replace
-from civic_reports.operators.periods import CURR, PREV, split_periods, with_periods
+from civic_reports.operators.periods import CURR, PREV, period_counts
 
 KNOWN_STATUSES = (rules.STATUS_OPEN, rules.STATUS_CLOSED)
 
@@ -19,10 +19,9 @@ def period_status_matrix(clean: DataFrame, days: DataFrame | None = None) -> Dat
 
     ``ord`` is 1 for the current period and 2 for the previous one.
     """
-    rows = clean.where(F.col("day").isNotNull())
-    rows = with_periods(rows, days if days is not None else split_periods(rows))
-    cells = (rows.where(F.col("status").isNotNull()).groupBy("period", "status")
-             .agg(F.count(F.lit(1)).alias("n")).withColumn("row_kind", F.lit("cell")))
+    counts = period_counts(clean, ["status"], days)
+    cells = (counts.where(F.col("status").isNotNull()).groupBy("period", "status")
+             .agg(F.sum("n").cast("long").alias("n")).withColumn("row_kind", F.lit("cell")))
     totals = cells.groupBy("period").agg(F.sum("n").cast("long").alias("n")).select(
         "period", F.lit(None).cast("string").alias("status"), "n", F.lit("total").alias("row_kind"))
     out = cells.unionByName(totals)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.functions.columns import headline_percent_change, whole_percent_change
-from civic_reports.operators.periods import CURR, PREV, split_periods
+from civic_reports.operators.periods import CURR, PREV, period_counts
 
 SUMMARY_COLUMNS = ("district", "row_kind", "ord", "prev", "curr", "share", "rate")
 
@@ -29,14 +29,10 @@ def territory_population(district_dim: DataFrame):
 def period_district_counts(clean: DataFrame, days: DataFrame | None = None, key: str = "district") -> DataFrame:
     """``key, prev, curr`` row counts of rows with a day, periods as :func:`split_periods` defines.
 
-    The facts are aggregated once to ``day x key``; the day split and the period sums are
-    computed from that aggregate (the exchange is shared by both uses).
+    The facts are aggregated once to ``day x key``; the day split and the period sums both come
+    from that aggregate.
     """
-    per_day = (clean.where(F.col("day").isNotNull()).groupBy("day", key)
-               .agg(F.count(F.lit(1)).alias("n")))
-    if days is None:
-        days = split_periods(per_day.select("day"))
-    labelled = per_day.join(days.select("day", "period"), "day")
+    labelled = period_counts(clean, [key], days)
     return labelled.groupBy(key).agg(
         F.sum(F.when(F.col("period") == PREV, F.col("n")).otherwise(0)).cast("long").alias("prev"),
         F.sum(F.when(F.col("period") == CURR, F.col("n")).otherwise(0)).cast("long").alias("curr"))
@@ -50,9 +46,12 @@ def densify_districts(counts: DataFrame, district_dim: DataFrame, value_cols: li
 
 
 def _summary_rows(cells: DataFrame, district_dim: DataFrame, prev_total_expr) -> DataFrame:
-    """Add share, rate and the total row to densified ``district, ord, population, prev, curr``."""
+    """Add share, rate and the total row to densified ``district, ord, population, prev, curr``.
+
+    ``cells`` holds one row per district, so the current total is a window over that small table.
+    """
     city = territory_population(district_dim)
-    total_curr = cells.agg(F.sum("curr")).scalar()
+    total_curr = F.sum("curr").over(Window.partitionBy())
     district_rows = cells.select(
         "district", F.lit("district").alias("row_kind"), "ord", "prev", "curr",
         (F.try_divide(F.col("curr").cast("double"), total_curr.cast("double")) * F.lit(100.0)).alias("share"),
@@ -95,13 +94,9 @@ def district_summary_baseline(clean: DataFrame, district_dim: DataFrame, baselin
 
 def headline_change(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """One row: prev and curr totals and their whole-percent change, never 0 for a real change."""
-    per_day = clean.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
-    if days is None:
-        days = split_periods(per_day.select("day"))
-    totals = per_day.join(days.select("day", "period"), "day").agg(
-        F.sum(F.when(F.col("period") == PREV, F.col("n_rows")).otherwise(0)).cast("long").alias("prev"),
-        F.sum(F.when(F.col("period") == CURR, F.col("n_rows")).otherwise(0)).cast("long").alias("curr"))
-    totals = totals.select(F.coalesce("prev", F.lit(0)).alias("prev"), F.coalesce("curr", F.lit(0)).alias("curr"))
+    totals = period_counts(clean, [], days).agg(
+        F.coalesce(F.sum(F.when(F.col("period") == PREV, F.col("n"))), F.lit(0)).cast("long").alias("prev"),
+        F.coalesce(F.sum(F.when(F.col("period") == CURR, F.col("n"))), F.lit(0)).cast("long").alias("curr"))
     return totals.select("prev", "curr", headline_percent_change("prev", "curr").alias("change_pct"))
 
 

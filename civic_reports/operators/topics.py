@@ -13,24 +13,21 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import round_half_even, whole_percent_change
 from civic_reports.operators.grid import domain, expand, zero_fill
-from civic_reports.operators.periods import CURR, PREV, split_periods, with_periods
+from civic_reports.operators.periods import CURR, PREV, period_counts
 from civic_reports.operators.ranking import rank_by_count
 
 
-def _with_periods(clean: DataFrame, days: DataFrame | None) -> DataFrame:
-    rows = clean.where(F.col("day").isNotNull())
-    return with_periods(rows, days if days is not None else split_periods(rows))
-
-
-def _current_leaders(rows: DataFrame, k: int) -> DataFrame:
+def _current_leaders(counts: DataFrame, k: int) -> DataFrame:
     """Leading topics by current-period rows, ties by topic: ``topic, rank``."""
-    per_topic = rows.groupBy("topic").agg(F.count_if(F.col("period") == CURR).alias("n"))
-    return rank_by_count(per_topic, "topic").where(F.col("rank") <= k).select("topic", "rank")
+    per_topic = counts.groupBy("topic").agg(F.sum(F.when(F.col("period") == CURR, F.col("n")).otherwise(0)).alias("c"))
+    return rank_by_count(per_topic, "topic", n_col="c").where(F.col("rank") <= k).select("topic", "rank")
 
 
-def _period_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count_if(F.col("period") == PREV).alias("prev"),
-                                   F.count_if(F.col("period") == CURR).alias("curr"))
+def _sum_period(period: str, cond=None):
+    hit = F.col("period") == period
+    if cond is not None:
+        hit = hit & cond
+    return F.sum(F.when(hit, F.col("n")).otherwise(0)).cast("long")
 
 
 def topic_kpis(clean: DataFrame, days: DataFrame | None = None, k: int = 4, on_zero: str = "null") -> DataFrame:
@@ -38,30 +35,34 @@ def topic_kpis(clean: DataFrame, days: DataFrame | None = None, k: int = 4, on_z
 
     ``on_zero`` decides the change when the previous total is 0: ``null`` (weekly) or ``100`` (monthly).
     """
-    rows = _with_periods(clean, days)
-    top = _current_leaders(rows, k)
-    is_prev, is_curr = F.col("period") == PREV, F.col("period") == CURR
+    counts = period_counts(clean, ["topic", "status"], days)
+    top = _current_leaders(counts, k)
     is_open, is_closed = F.col("status") == rules.STATUS_OPEN, F.col("status") == rules.STATUS_CLOSED
-    agg = rows.join(F.broadcast(top.select("topic")), "topic", "left_semi").groupBy("topic").agg(
-        F.count_if(is_prev).alias("prev_total"), F.count_if(is_curr).alias("curr_total"),
-        F.count_if(is_prev & is_open).alias("prev_open"), F.count_if(is_curr & is_open).alias("curr_open"),
-        F.count_if(is_prev & is_closed).alias("prev_closed"), F.count_if(is_curr & is_closed).alias("curr_closed"))
+    agg = counts.join(F.broadcast(top), "topic").groupBy("topic", "rank").agg(
+        _sum_period(PREV).alias("prev_total"), _sum_period(CURR).alias("curr_total"),
+        _sum_period(PREV, is_open).alias("prev_open"), _sum_period(CURR, is_open).alias("curr_open"),
+        _sum_period(PREV, is_closed).alias("prev_closed"), _sum_period(CURR, is_closed).alias("curr_closed"))
     change = whole_percent_change("prev_total", "curr_total")
     if on_zero == "100":
         change = F.when(F.col("prev_total") == 0, F.lit(100).cast("long")).otherwise(change)
-    out = top.join(agg, "topic").withColumn("change_pct", change)
-    return out.select("topic", F.col("rank").cast("long").alias("rank"), "prev_total", "curr_total", "prev_open",
-                      "curr_open", "prev_closed", "curr_closed", "change_pct")
+    return agg.select("topic", F.col("rank").cast("long").alias("rank"), "prev_total", "curr_total", "prev_open",
+                      "curr_open", "prev_closed", "curr_closed", change.alias("change_pct"))
+
+
+def _delta_cells(counts: DataFrame, top: DataFrame, key: str) -> DataFrame:
+    """Leading topics x every non-null ``key`` value seen in either period, zero-filled prev and curr."""
+    per_key = counts.join(F.broadcast(top.select("topic")), "topic").groupBy("topic", key).agg(
+        _sum_period(PREV).alias("prev"), _sum_period(CURR).alias("curr"))
+    values = counts.where(F.col(key).isNotNull()).select(key).distinct()
+    grid = expand(values, top.agg(F.collect_list("topic")).scalar(), "topic")
+    return zero_fill(grid, per_key, ["topic", key], ["prev", "curr"])
 
 
 def topic_district_delta(clean: DataFrame, days: DataFrame | None = None, k: int = 3) -> DataFrame:
     """Leading topics x every district seen in either period: prev, curr, diff, and a subtotal per topic."""
-    rows = _with_periods(clean, days)
-    top = _current_leaders(rows, k)
-    counts = _period_counts(rows.join(F.broadcast(top.select("topic")), "topic", "left_semi"), ["topic", "district"])
-    districts = rows.where(F.col("district").isNotNull()).select("district").distinct()
-    grid = expand(districts, top.agg(F.collect_list("topic")).scalar(), "topic")
-    cells = zero_fill(grid, counts, ["topic", "district"], ["prev", "curr"]).select(
+    counts = period_counts(clean, ["topic", "district"], days)
+    top = _current_leaders(counts, k)
+    cells = _delta_cells(counts, top, "district").select(
         "topic", F.lit("cell").alias("row_kind"), "district", "prev", "curr")
     subtotal = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
                                           F.sum("curr").cast("long").alias("curr")).select(
@@ -75,12 +76,9 @@ def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int =
 
     A zero previous total gives a change of 0.
     """
-    rows = _with_periods(clean, days)
-    top = _current_leaders(rows, k)
-    counts = _period_counts(rows.join(F.broadcast(top.select("topic")), "topic", "left_semi"), ["topic", "status"])
-    statuses = rows.where(F.col("status").isNotNull()).select("status").distinct()
-    grid = expand(statuses, top.agg(F.collect_list("topic")).scalar(), "topic")
-    cells = zero_fill(grid, counts, ["topic", "status"], ["prev", "curr"]).select(
+    counts = period_counts(clean, ["topic", "status"], days)
+    top = _current_leaders(counts, k)
+    cells = _delta_cells(counts, top, "status").select(
         "topic", F.lit("cell").alias("row_kind"), "status", "prev", "curr",
         F.lit(None).cast("double").alias("change_pct"))
     totals = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
@@ -97,10 +95,9 @@ def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int =
 
 def topic_daily_series(clean: DataFrame, days: DataFrame | None = None, k: int = 3) -> DataFrame:
     """Daily counts of the k leading current-period topics over both periods; empty days absent."""
-    rows = _with_periods(clean, days)
-    top = _current_leaders(rows, k)
-    return (rows.join(F.broadcast(top.select("topic")), "topic", "left_semi")
-            .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n")))
+    counts = period_counts(clean, ["topic"], days)
+    top = _current_leaders(counts, k)
+    return counts.join(F.broadcast(top.select("topic")), "topic").select("topic", "day", "n")
 
 
 def topic_by_segment(clean_quarterly: DataFrame) -> DataFrame:
@@ -168,8 +165,12 @@ def subdistrict_rates(clean: DataFrame, population: DataFrame) -> DataFrame:
 
 def subdistrict_rates_ranked(clean: DataFrame, population: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Current-period subdistrict rates ranked by rate (nulls last, ties by name), rounded after ranking."""
-    rows = _with_periods(clean, days).where(F.col("period") == CURR)
-    rates = subdistrict_rates(rows, population)
+    counts = period_counts(clean, ["subdistrict"], days)
+    current = (counts.where((F.col("period") == CURR) & F.col("subdistrict").isNotNull())
+               .groupBy("subdistrict").agg(F.sum("n").cast("long").alias("n")))
+    rates = current.join(population.select("subdistrict", F.col("population").cast("long")), "subdistrict", "left")
+    rates = rates.withColumn("rate", F.try_divide(F.col("n").cast("double"), F.col("population").cast("double"))
+                             * 1000.0)
     spec = Window.orderBy(F.desc_nulls_last("rate"), F.asc("subdistrict"))
     ranked = rates.withColumn("rank", F.row_number().over(spec).cast("long"))
     return ranked.select("subdistrict", "n", "population", "rate", round_half_even("rate", 2).alias("rate_2"), "rank")

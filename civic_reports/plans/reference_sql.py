@@ -411,6 +411,181 @@ FROM cb
 UNION ALL
 SELECT {_q(rules.TOTAL)}, 'total', NULL, prev, curr, 100.0, curr * 1000.0 / (SELECT pop FROM city) FROM tot"""
 
+_LEADERS = """,
+tr AS (SELECT topic, row_number() OVER (ORDER BY count(*) FILTER (WHERE period = 'curr') DESC, topic) AS rank
+       FROM prow GROUP BY topic),
+lead AS (SELECT topic FROM tr WHERE rank <= 3)"""
+
+TOPIC_DISTRICT_DELTA = f"""WITH {clean_cte('periodic')}{_PERIODS}{_LEADERS},
+ds AS (SELECT DISTINCT district FROM prow WHERE district IS NOT NULL),
+cells AS (
+  SELECT l.topic, d.district,
+         (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.district = d.district AND p.period = 'prev') AS prev,
+         (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.district = d.district AND p.period = 'curr') AS curr
+  FROM lead l, ds d)
+SELECT topic, 'cell' AS row_kind, district, prev, curr, curr - prev AS diff FROM cells
+UNION ALL
+SELECT topic, 'subtotal', NULL, sum(prev), sum(curr), sum(curr) - sum(prev) FROM cells GROUP BY topic"""
+
+TOPIC_STATUS_DELTA = f"""WITH {clean_cte('periodic')}{_PERIODS}{_LEADERS},
+st AS (SELECT DISTINCT status FROM prow WHERE status IS NOT NULL),
+cells AS (
+  SELECT l.topic, s.status,
+         (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.status = s.status AND p.period = 'prev') AS prev,
+         (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.status = s.status AND p.period = 'curr') AS curr
+  FROM lead l, st s),
+tot AS (SELECT topic, sum(prev) AS prev, sum(curr) AS curr FROM cells GROUP BY topic)
+SELECT topic, 'cell' AS row_kind, status, prev, curr, curr - prev AS diff, NULL::DOUBLE AS change_pct FROM cells
+UNION ALL
+SELECT topic, 'total', NULL, prev, curr, curr - prev,
+       CASE WHEN prev = 0 THEN 0.0 ELSE round_even((curr - prev) / prev * 100 * 100, 0) / 100 END FROM tot"""
+
+TOPIC_DAILY_SERIES = f"""WITH {clean_cte('periodic')}{_PERIODS}{_LEADERS}
+SELECT topic, day, count(*) AS n FROM prow WHERE topic IN (SELECT topic FROM lead) GROUP BY topic, day"""
+
+SUBDISTRICT_RATES_RANKED = f"""WITH {clean_cte('periodic')}{_PERIODS},
+c AS (SELECT subdistrict, count(*) AS n FROM prow WHERE period = 'curr' AND subdistrict IS NOT NULL GROUP BY subdistrict),
+r AS (SELECT c.subdistrict, c.n, p.population,
+             CASE WHEN p.population IS NULL OR p.population = 0 THEN NULL ELSE c.n / p.population * 1000 END AS rate
+      FROM c LEFT JOIN subdistrict_population p USING (subdistrict))
+SELECT subdistrict, n, population, rate, round_even(rate * 100, 0) / 100 AS rate_2,
+       row_number() OVER (ORDER BY rate DESC NULLS LAST, subdistrict) AS rank
+FROM r"""
+
+TOP_RESPONSIBLES = f"""WITH {clean_cte('periodic')}{_PERIODS}{_LEADERS},
+t AS (SELECT topic, {trim_ws('district')} AS district, responsible, period FROM prow
+      WHERE topic IN (SELECT topic FROM lead)),
+dc AS (SELECT topic, district, count(*) FILTER (WHERE period = 'curr') AS c FROM t GROUP BY topic, district),
+dr AS (SELECT topic, district FROM (
+         SELECT *, rank() OVER (PARTITION BY topic ORDER BY c DESC) AS r FROM dc) WHERE r <= 3 AND c > 0),
+oc AS (SELECT t.topic, t.district, t.responsible, count(*) FILTER (WHERE period = 'curr') AS curr,
+              count(*) FILTER (WHERE period = 'prev') AS prev
+       FROM t JOIN dr ON t.topic = dr.topic AND t.district = dr.district
+       WHERE t.responsible IS NOT NULL GROUP BY t.topic, t.district, t.responsible),
+orr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, district ORDER BY curr DESC, responsible) AS r
+        FROM oc) WHERE r <= 3 AND curr > 0)
+SELECT topic, 'cell' AS row_kind, district, responsible, prev, curr, curr - prev AS diff FROM orr
+UNION ALL
+SELECT topic, 'subtotal', NULL, NULL, sum(prev), sum(curr), sum(curr) - sum(prev) FROM orr GROUP BY topic"""
+
+TOPIC_DISTRICT_PROFILE = f"""WITH {clean_cte('periodic')},
+m AS (SELECT * FROM clean WHERE object_type = 'МКД'),
+topics AS (SELECT DISTINCT topic FROM m WHERE topic IS NOT NULL),
+cells AS (SELECT t.topic, d.district, d.population,
+                 (SELECT count(*) FROM m WHERE m.topic = t.topic AND m.district = d.district) AS n
+          FROM topics t, district_dim d WHERE d.is_territory),
+s AS (SELECT *, sum(n) OVER (PARTITION BY topic) AS tn FROM cells),
+f AS (SELECT topic, district, n,
+             CASE WHEN tn = 0 THEN 0.0 ELSE round_even(n / tn * 100 * 10, 0) / 10 END AS share,
+             round_even(n / population * 1000 * 1000, 0) / 1000 AS rate FROM s)
+SELECT topic, 'cell' AS row_kind, district, n, share, rate FROM f
+UNION ALL
+SELECT topic, 'total', {_q(rules.TOTAL)}, sum(n), sum(share), sum(rate) FROM f GROUP BY topic"""
+
+FLAG_TOP_BARS = f"""WITH {clean_cte('periodic')},
+m AS (SELECT * FROM clean WHERE object_type = 'МКД'),
+topics AS (SELECT DISTINCT topic FROM m WHERE topic IS NOT NULL),
+cells AS (SELECT t.topic, d.district, d.ord,
+                 (SELECT count(*) FROM m WHERE m.topic = t.topic AND m.district = d.district) AS n
+          FROM topics t, district_dim d WHERE d.is_territory),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, ord) AS position FROM cells)
+SELECT topic, district, n, position, position <= 3 AS top FROM r"""
+
+TOP_SUBDISTRICTS = f"""WITH {clean_cte('quarterly')},
+t AS (SELECT segment, topic, row_number() OVER (PARTITION BY segment ORDER BY count(*) DESC, topic) AS topic_rank
+      FROM clean WHERE topic IS NOT NULL GROUP BY segment, topic),
+k AS (SELECT c.* , t.topic_rank FROM clean c JOIN t ON c.segment = t.segment AND c.topic = t.topic
+      WHERE t.topic_rank <= 8 AND c.district IS NOT NULL),
+d AS (SELECT segment, topic, district, count(*) AS district_n,
+             row_number() OVER (PARTITION BY segment, topic ORDER BY count(*) DESC, district) AS district_rank
+      FROM k GROUP BY segment, topic, district),
+s AS (SELECT k.segment, k.topic, k.topic_rank, k.district, k.subdistrict, count(*) AS n
+      FROM k WHERE k.subdistrict IS NOT NULL GROUP BY ALL),
+r AS (SELECT s.*, d.district_rank, d.district_n,
+             row_number() OVER (PARTITION BY s.segment, s.topic, s.district ORDER BY s.n DESC, s.subdistrict) AS rank
+      FROM s JOIN d ON s.segment = d.segment AND s.topic = d.topic AND s.district = d.district
+      WHERE d.district_rank <= 3)
+SELECT segment, topic_rank, topic, district_rank, district, district_n, rank, subdistrict, n FROM r WHERE rank <= 3"""
+
+TOP_ADDRESSES = f"""WITH {clean_cte('quarterly')},
+t AS (SELECT segment, topic, row_number() OVER (PARTITION BY segment ORDER BY count(*) DESC, topic) AS topic_rank
+      FROM clean WHERE topic IS NOT NULL GROUP BY segment, topic),
+a AS (SELECT c.segment, c.topic, t.topic_rank, c.address, c.subdistrict, c.district, count(*) AS n
+      FROM clean c JOIN t ON c.segment = t.segment AND c.topic = t.topic
+      WHERE t.topic_rank <= 8 AND c.address IS NOT NULL AND c.subdistrict IS NOT NULL AND c.district IS NOT NULL
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY segment, topic ORDER BY n DESC, address, subdistrict, district) AS rank
+      FROM a)
+SELECT segment, topic_rank, topic, rank, address, subdistrict, district, n FROM r WHERE rank <= 10"""
+
+FLAG_TOP_METRICS = f"""WITH s AS ({DISTRICT_SUMMARY}),
+d AS (SELECT district, round_even(curr * 100.0, 0) AS c, round_even(share * 100, 0) AS sh,
+             round_even(rate * 100, 0) AS ra FROM s WHERE row_kind <> 'total')
+SELECT district,
+       (SELECT count(*) FROM d x WHERE x.c > d.c) < 3 AS top_count,
+       coalesce(d.sh IS NOT NULL AND (SELECT count(*) FROM d x WHERE x.sh > d.sh) < 3, false) AS top_share,
+       coalesce(d.ra IS NOT NULL AND (SELECT count(*) FROM d x WHERE x.ra > d.ra) < 3, false) AS top_rate
+FROM d"""
+
+WEEKLY_SUMMARY_BACKFILL = f"""WITH {clean_cte('periodic')},
+w AS (SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, district FROM clean WHERE day IS NOT NULL),
+weeks AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
+          FROM w),
+grid AS (SELECT weeks.week_start, d.district FROM weeks, district_dim d),
+c AS (SELECT week_start, district, count(*) AS n FROM w GROUP BY ALL),
+f AS (SELECT g.week_start, g.district, coalesce(c.n, 0) AS curr FROM grid g
+      LEFT JOIN c ON g.week_start = c.week_start AND g.district = c.district),
+l AS (SELECT *, coalesce(lag(curr) OVER (PARTITION BY district ORDER BY week_start), 0) AS prev FROM f),
+x AS (SELECT *, CASE WHEN prev = 0 THEN NULL ELSE round_even((curr - prev) / prev * 100, 0) END AS r FROM l)
+SELECT week_start, district, prev, curr, curr - prev AS diff,
+       CAST(CASE WHEN prev = 0 THEN NULL WHEN curr = prev THEN 0
+                 WHEN r = 0 THEN CASE WHEN curr > prev THEN 1 ELSE -1 END ELSE r END AS BIGINT) AS change_pct
+FROM x"""
+
+_LEAD10 = """,
+lead10 AS (SELECT topic FROM (SELECT topic, row_number() OVER (ORDER BY count(*) DESC, topic) AS r FROM clean
+           WHERE topic IS NOT NULL AND topic <> 'Пуск отопления' GROUP BY topic) WHERE r <= 10)"""
+
+DISTRICT_WORKLIST = f"""WITH {clean_cte('half_day')}{_LEAD10}
+SELECT district, appeal_id, topic, reason, responsible, address, subdistrict, object_type, created_at,
+       '' AS status_note, '' AS note
+FROM clean WHERE NOT is_heating AND topic IN (SELECT topic FROM lead10)"""
+
+SUBDISTRICT_COVERAGE_ALERTS = f"""WITH {clean_cte('half_day')}{_LEAD10},
+o AS (SELECT district, count(DISTINCT subdistrict) AS observed FROM clean
+      WHERE NOT is_heating AND topic IN (SELECT topic FROM lead10) GROUP BY district),
+j AS (SELECT d.district, coalesce(o.observed, 0) AS observed, d.min_subdistricts AS min_expected,
+             d.max_subdistricts AS max_expected
+      FROM district_dim d LEFT JOIN o USING (district) WHERE d.is_territory)
+SELECT * FROM j
+WHERE (district = 'ТиНАО' AND max_expected IS NOT NULL AND observed > max_expected)
+   OR (district <> 'ТиНАО' AND ((min_expected IS NOT NULL AND observed < min_expected)
+                               OR (max_expected IS NOT NULL AND observed > max_expected)))"""
+
+SHIFT_COUNTS = f"""WITH {clean_cte('half_day')},
+r AS (SELECT district,
+             CASE WHEN hour(created_at) < 8 THEN CAST(created_at AS DATE) - 1 + INTERVAL 17 HOUR
+                  WHEN hour(created_at) < 17 THEN CAST(created_at AS DATE) + INTERVAL 8 HOUR
+                  ELSE CAST(created_at AS DATE) + INTERVAL 17 HOUR END AS shift_start
+      FROM clean WHERE created_at IS NOT NULL),
+c AS (SELECT shift_start, district, count(*) AS n FROM r GROUP BY ALL),
+days AS (SELECT unnest(generate_series(CAST(min(shift_start) AS DATE), CAST(max(shift_start) AS DATE), INTERVAL 1 DAY)) AS d
+         FROM c),
+shifts AS (SELECT CAST(d AS DATE) + INTERVAL 8 HOUR AS shift_start FROM days
+           UNION ALL SELECT CAST(d AS DATE) + INTERVAL 17 HOUR FROM days),
+sh AS (SELECT shift_start FROM shifts WHERE shift_start BETWEEN (SELECT min(shift_start) FROM c)
+                                                             AND (SELECT max(shift_start) FROM c)),
+ds AS (SELECT district FROM district_dim UNION SELECT district FROM c),
+f AS (SELECT sh.shift_start, ds.district, coalesce(c.n, 0) AS n FROM sh CROSS JOIN ds
+      LEFT JOIN c ON c.shift_start = sh.shift_start AND c.district = ds.district)
+SELECT shift_start, district, n, lag(n) OVER (PARTITION BY district ORDER BY shift_start) AS prev FROM f"""
+
+WRITE_PERIOD_SLICES = f"""WITH {clean_cte('periodic')}{_PERIODS}
+SELECT c.export_file, c.row_no, c.appeal_id, c.topic, c.status, c.district, c.subdistrict, c.day, p.period,
+       p.period_end
+FROM clean c JOIN periods p USING (day)
+WHERE (SELECT count(*) FROM periods) >= 2"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "clean_appeals_periodic": CLEAN_APPEALS_PERIODIC,
@@ -453,4 +628,19 @@ QUERIES = {
     "leading_topic_districts": LEADING_TOPIC_DISTRICTS,
     "topic_kpis": TOPIC_KPIS,
     "topic_district_crosstab": TOPIC_DISTRICT_CROSSTAB,
+    "topic_district_delta": TOPIC_DISTRICT_DELTA,
+    "topic_status_delta": TOPIC_STATUS_DELTA,
+    "topic_daily_series": TOPIC_DAILY_SERIES,
+    "subdistrict_rates_ranked": SUBDISTRICT_RATES_RANKED,
+    "top_responsibles": TOP_RESPONSIBLES,
+    "topic_district_profile": TOPIC_DISTRICT_PROFILE,
+    "flag_top_bars": FLAG_TOP_BARS,
+    "top_subdistricts": TOP_SUBDISTRICTS,
+    "top_addresses": TOP_ADDRESSES,
+    "flag_top_metrics": FLAG_TOP_METRICS,
+    "weekly_summary_backfill": WEEKLY_SUMMARY_BACKFILL,
+    "district_worklist": DISTRICT_WORKLIST,
+    "subdistrict_coverage_alerts": SUBDISTRICT_COVERAGE_ALERTS,
+    "shift_counts": SHIFT_COUNTS,
+    "write_period_slices": WRITE_PERIOD_SLICES,
 }
