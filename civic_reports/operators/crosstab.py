@@ -90,11 +90,20 @@ def top10_with_other(clean: DataFrame, district_dim: DataFrame, k: int = 10) ->
     return _topic_table(counts, labels, district_dim, k + 1, k + 2)
 
 
-def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, summer: bool = False) -> DataFrame:
+def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, summer: bool = False,
+                       with_other: bool = True) -> DataFrame:
     """k leading non-heating topics plus the heating row (always shown unless ``summer``), then Иные and total.
 
-    The shown rows are ranked together by their totals, ties by topic.
+    The shown rows are ranked together by their totals, ties by topic.  The digest's city table
+    (``with_other=False``) has no Иные row, so its total counts the shown rows only.
     """
+    if not with_other:
+        table = top10_with_heating(clean, district_dim, k, summer, True)
+        shown = table.where(F.col("row_kind").isin("topic", "pinned"))
+        total = shown.groupBy("district").agg(F.sum("n").cast("long").alias("n")).select(
+            F.lit("total").alias("row_kind"), F.lit(k + (1 if not summer else 0) + 1).cast("long").alias("rank"),
+            F.lit(rules.TOTAL).alias("topic"), "district", "n")
+        return shown.unionByName(total)
     counts = topic_district_counts(clean.where(F.col("topic").isNotNull()))
     per_topic = counts.groupBy("topic").agg(F.sum("n").alias("n"))
     top = rank_by_count(per_topic.where(F.col("topic") != rules.HEATING_TOPIC), "topic").where(F.col("rank") <= k)

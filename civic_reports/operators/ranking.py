@@ -30,6 +30,13 @@ def rank_with_ties(counts: DataFrame, n_col: str, partition: list[str] | None =
     return counts.withColumn(alias, F.rank().over(spec).cast("long"))
 
 
+def order_by_domain(df: DataFrame, district_dim: DataFrame) -> DataFrame:
+    """Sort districts in the fixed report order; other texts after them, total rows last."""
+    with_ord = df.join(district_dim.select("district", F.col("ord").alias("_ord")), "district", "left")
+    is_total = F.col("district") == F.lit(rules.TOTAL)
+    return with_ord.orderBy(is_total.asc(), F.asc_nulls_last("_ord"), F.asc("district")).drop("_ord")
+
+
 def topic_counts(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     keys = (by or []) + ["topic"]
     return clean.where(F.col("topic").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -74,10 +81,15 @@ def flag_top_cells(table: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("row_kind", "topic", "district", "n", (F.col("_rank") <= k).alias("top"))
 
 
-def flag_top_bars(profile: DataFrame, district_dim: DataFrame, k: int = 3) -> DataFrame:
-    """Exactly k marked territories per topic: by n descending, ties by district order."""
+def flag_top_bars(profile: DataFrame, district_dim: DataFrame, k: int = 3, tie: str = "order") -> DataFrame:
+    """Exactly k marked districts per topic by n descending.
+
+    Ties go by district order (``tie="order"``, the yearly profile) or by district name descending
+    (``tie="name_desc"``, the weekly charts).
+    """
     cells = profile.where(F.col("row_kind") == "cell").join(district_dim.select("district", "ord"), "district")
-    spec = Window.partitionBy("topic").orderBy(F.desc("n"), F.asc("ord"))
+    second = F.asc("ord") if tie == "order" else F.desc("district")
+    spec = Window.partitionBy("topic").orderBy(F.desc("n"), second)
     ranked = cells.withColumn("position", F.row_number().over(spec).cast("long"))
     return ranked.select("topic", "district", "n", "position", (F.col("position") <= k).alias("top"))
 

@@ -54,7 +54,7 @@ def district_digest(clean_half_day: DataFrame, heating: DataFrame | None, distri
     """City table with heating, per-territory subdistrict matrices, coverage alerts and worklist extracts."""
     work = worklist.district_worklist(clean_half_day)
     return {
-        "city_table": crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer),
+        "city_table": crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer, with_other=False),
         "subdistrict_matrix": crosstab.subdistrict_matrix(clean_half_day, district_dim),
         "coverage_alerts": quality.subdistrict_coverage_alerts(clean_half_day, district_dim),
         "extracts": worklist.district_extracts(work, heating, district_dim, summer),

@@ -86,35 +86,43 @@ def with_row_numbers(df: DataFrame) -> DataFrame:
     return ordered.withColumn("row_no", (F.row_number().over(spec) + 1).cast("long")).drop("_seq")
 
 
-def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0) -> DataFrame:
-    """Read the first sheet of XLSX workbooks as text rows: one column per header plus file and row.
-
-    The result is long (``export_file, row_no, header, value``) from the executors and is pivoted
-    to columns by header name, which also aligns files with different layouts.
+def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,
+                      headers: dict[str, str] | None = None) -> DataFrame:
+    """Read the first sheet of XLSX workbooks into text rows with ``export_file`` and ``row_no``.
+
+    Workbooks are decoded on the executors, one file per task, straight into rows of a fixed
+    schema: every known header becomes its library column (null where a file lacks it), so files
+    with different layouts line up without a shuffle.  ``skip_rows`` banner rows sit above the
+    header row.
     """
     from civic_reports.sources.xlsx import workbook_cells
 
+    mapping = dict(HEADER_NAMES if headers is None else headers)
+    columns = list(dict.fromkeys(mapping.values()))
     files = spark.read.format("binaryFile").load(paths)
 
     def decode(batches):
         import pyarrow as pa
         for batch in batches:
-            names, rows, headers, values = [], [], [], []
+            out = {c: [] for c in ["export_file", "row_no", *columns]}
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 name = path.rsplit("/", 1)[-1]
+                rows: dict[int, dict] = {}
                 for row_no, header, value in workbook_cells(content, header_row=skip_rows + 1):
-                    names.append(name)
-                    rows.append(row_no)
-                    headers.append(header)
-                    values.append(value)
+                    target = mapping.get(header)
+                    if target is not None:
+                        rows.setdefault(row_no, {})[target] = value
+                for row_no in sorted(rows):
+                    out["export_file"].append(name)
+                    out["row_no"].append(row_no)
+                    for c in columns:
+                        out[c].append(rows[row_no].get(c))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(rows, pa.int64()), pa.array(headers, pa.string()),
-                 pa.array(values, pa.string())], names=["export_file", "row_no", "header", "value"])
+                [pa.array(out["export_file"], pa.string()), pa.array(out["row_no"], pa.int64())]
+                + [pa.array(out[c], pa.string()) for c in columns], names=["export_file", "row_no", *columns])
 
-    schema = "export_file string, row_no long, header string, value string"
-    cells = files.select("path", "content").mapInArrow(decode, schema)
-    wide = cells.groupBy("export_file", "row_no").pivot("header").agg(F.first("value"))
-    return rename_headers(wide)
+    schema = ", ".join(["export_file string", "row_no long"] + [f"`{c}` string" for c in columns])
+    return files.select("path", "content").mapInArrow(decode, schema)
 
 
 def read_exports(spark: SparkSession, paths: list[str], sep: str = ",", skip_rows: int = 0) -> DataFrame:
@@ -127,10 +135,7 @@ def read_exports(spark: SparkSession, paths: list[str], sep: str = ",", skip_row
         parts.append(with_row_numbers(read_csv_exports(spark, by_kind[".csv"], sep)))
     if ".xlsx" in by_kind:
         parts.append(read_xlsx_exports(spark, by_kind[".xlsx"], skip_rows))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_feeds(*parts)
 
 
 def ingest_appeal_exports(raw: DataFrame) -> DataFrame:
@@ -176,6 +181,14 @@ def ingest_heating_exports(raw: DataFrame | None, spark: SparkSession | None = N
                                                                               "district", "status")])
 
 
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Union all rows, aligned by column name; a column a frame lacks is null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def merge_exports(raw: DataFrame, project: bool = True) -> DataFrame:
     """Stack export rows (already aligned by name), keeping duplicates; optionally only the analysis columns."""
     df = raw

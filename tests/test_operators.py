@@ -176,3 +176,24 @@ def test_district_summary_densifies_and_totals(spark):
     assert out["САО"].curr == 0 and out["Неизвестный"].ord is None
     assert (out[rules.TOTAL].prev, out[rules.TOTAL].curr, out[rules.TOTAL].share) == (1, 2, 100.0)
     assert out["ЦАО"].share == 50.0
+
+
+def test_digest_city_table_totals_shown_rows(spark):
+    rows = []
+    for i, n in enumerate(range(12, 0, -1)):
+        rows += [{"topic_code": f"T{i:02d}"}] * n
+    rows.append({"reason": rules.HEATING_REASONS[1]})
+    table = crosstab.top10_with_heating(cleaned(spark, rows, rules.HALF_DAY), district_dim(spark), with_other=False)
+    total = {(r.row_kind, r.topic): r.n for r in table.where(F.col("district") == rules.TOTAL).collect()}
+    assert ("other", rules.OTHER) not in total
+    assert total[("total", rules.TOTAL)] == 76
+
+
+def test_flag_top_bars_tie_rules(spark):
+    profile = spark.createDataFrame([("t", "cell", d, 5) for d in ("ЦАО", "САО", "СВАО", "ВАО")],
+                                    "topic string, row_kind string, district string, n long")
+    by_order = {r.district for r in ranking.flag_top_bars(profile, district_dim(spark)).where("top").collect()}
+    by_name = {r.district for r in ranking.flag_top_bars(profile, district_dim(spark), tie="name_desc")
+               .where("top").collect()}
+    assert by_order == {"ЦАО", "САО", "СВАО"}
+    assert by_name == {"ЦАО", "СВАО", "САО"}
