@@ -14,8 +14,10 @@ from civic_reports import rules
 CREATED_AT_PATTERN = "d.M.yyyy, H:m:s"
 CREATED_AT_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}, [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
-# Unicode white space at either end (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters (tabs, no-break and typographic spaces included), trimmed
+# from both ends of a text by ``strip_ws``.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: Column | str) -> Column:
@@ -24,7 +26,7 @@ def col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Trim Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def parse_created(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from civic_reports import rules
 
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 
 def trim_ws(expr: str) -> str:
@@ -586,6 +586,89 @@ SELECT c.export_file, c.row_no, c.appeal_id, c.topic, c.status, c.district, c.su
 FROM clean c JOIN periods p USING (day)
 WHERE (SELECT count(*) FROM periods) >= 2"""
 
+TOP10_WITH_HEATING = f"""WITH {clean_cte('half_day')},
+pt AS (SELECT topic, count(*) AS n FROM clean WHERE topic IS NOT NULL GROUP BY topic),
+top AS (SELECT topic, n FROM (SELECT *, row_number() OVER (ORDER BY n DESC, topic) AS r FROM pt
+        WHERE topic <> 'Пуск отопления') WHERE r <= 10),
+shown AS (SELECT topic, n, 'topic' AS row_kind FROM top
+          UNION ALL SELECT 'Пуск отопления', coalesce((SELECT n FROM pt WHERE topic = 'Пуск отопления'), 0), 'pinned'),
+lab AS (SELECT topic, row_kind, row_number() OVER (ORDER BY n DESC, topic) AS rank FROM shown),
+tagged AS (SELECT coalesce(l.row_kind, 'other') AS row_kind, coalesce(l.rank, 12) AS rank,
+                  CASE WHEN l.topic IS NULL THEN 'Иные' ELSE c.topic END AS topic, c.district
+           FROM clean c LEFT JOIN lab l ON c.topic = l.topic WHERE c.topic IS NOT NULL),
+rows_ AS (SELECT row_kind, rank, topic FROM lab UNION ALL SELECT 'other', 12, 'Иные'),
+cols AS (SELECT district FROM district_dim UNION ALL SELECT {_q(rules.TOTAL)}),
+cnt AS (SELECT row_kind, rank, topic, district, count(*) AS n FROM tagged
+        WHERE district IN (SELECT district FROM district_dim) GROUP BY ALL
+        UNION ALL SELECT row_kind, rank, topic, {_q(rules.TOTAL)}, count(*) FROM tagged GROUP BY ALL),
+body AS (SELECT r.row_kind, r.rank, r.topic, k.district, coalesce(c.n, 0) AS n FROM rows_ r CROSS JOIN cols k
+         LEFT JOIN cnt c ON c.row_kind = r.row_kind AND c.topic = r.topic AND c.district = k.district)
+SELECT * FROM body
+UNION ALL SELECT 'total', 13, {_q(rules.TOTAL)}, district, sum(n) FROM body GROUP BY district"""
+
+FLAG_TOP_CELLS = f"""WITH t AS ({TOP10_WITH_OTHER}),
+c AS (SELECT * FROM t WHERE row_kind IN ('topic', 'other') AND district <> {_q(rules.TOTAL)})
+SELECT row_kind, topic, district, n,
+       (SELECT count(*) FROM c x WHERE x.row_kind = c.row_kind AND x.topic = c.topic AND x.n > c.n) < 3 AS top
+FROM c"""
+
+DISTRICT_TOPIC_MATRIX = f"""WITH {clean_cte('quarterly')},
+segs AS (SELECT 'МКД' AS segment UNION ALL SELECT 'other'),
+t AS (SELECT segment, topic, row_number() OVER (PARTITION BY segment ORDER BY count(*) DESC, topic) AS topic_rank
+      FROM clean WHERE topic IS NOT NULL GROUP BY segment, topic),
+k AS (SELECT * FROM t WHERE topic_rank <= 8),
+listed AS (SELECT c.* FROM clean c JOIN district_dim d ON c.district = d.district),
+cells AS (SELECT k.segment, d.district, k.topic_rank, k.topic,
+                 (SELECT count(*) FROM listed l WHERE l.segment = k.segment AND l.district = d.district
+                                                  AND l.topic = k.topic) AS n
+          FROM k, district_dim d),
+dt AS (SELECT s.segment, d.district,
+              (SELECT count(*) FROM listed l WHERE l.segment = s.segment AND l.district = d.district) AS n
+       FROM segs s, district_dim d)
+SELECT segment, 'cell' AS row_kind, district, topic_rank, topic, n FROM cells
+UNION ALL SELECT segment, 'district_total', district, NULL, NULL, n FROM dt
+UNION ALL SELECT segment, 'total_row', {_q(rules.TOTAL)}, topic_rank, topic, sum(n) FROM cells GROUP BY ALL
+UNION ALL SELECT segment, 'total_row', {_q(rules.TOTAL)}, NULL, NULL, sum(n) FROM dt GROUP BY segment"""
+
+SUBDISTRICT_MATRIX = f"""WITH {clean_cte('half_day')}{_LEAD10},
+shown AS (SELECT topic FROM lead10 UNION ALL SELECT 'Пуск отопления'),
+r AS (SELECT c.* FROM clean c JOIN district_dim d ON c.district = d.district AND d.is_territory
+      WHERE c.topic IN (SELECT topic FROM shown)),
+subs AS (SELECT DISTINCT district, subdistrict FROM r WHERE subdistrict IS NOT NULL),
+act AS (SELECT DISTINCT district FROM r),
+cells AS (SELECT s.district, t.topic, s.subdistrict,
+                 (SELECT count(*) FROM r WHERE r.district = s.district AND r.topic = t.topic
+                                           AND r.subdistrict = s.subdistrict) AS n
+          FROM subs s, shown t),
+rt AS (SELECT a.district, t.topic,
+              (SELECT count(*) FROM r WHERE r.district = a.district AND r.topic = t.topic) AS n
+       FROM act a, shown t)
+SELECT district, 'cell' AS row_kind, topic, subdistrict, n FROM cells
+UNION ALL SELECT district, 'row_total', topic, 'Итого', n FROM rt
+UNION ALL SELECT district, 'col_total', 'Итого', subdistrict, sum(n) FROM cells GROUP BY district, subdistrict
+UNION ALL SELECT district, 'grand_total', 'Итого', 'Итого', sum(n) FROM rt GROUP BY district"""
+
+WRITE_DISTRICT_EXTRACTS = f"""WITH {clean_cte('half_day')}{_LEAD10}, {_HEATING_FEED.replace("SELECT export_file, row_no, district, subdistrict,", "SELECT export_file, row_no, district, subdistrict, reason, address, created_at AS created_text,")},
+terr AS (SELECT district FROM district_dim WHERE is_territory)
+SELECT district, 'primary' AS feed, appeal_id, topic, reason, responsible, address, subdistrict, object_type,
+       created_at, '' AS status_note, '' AS note
+FROM clean WHERE NOT is_heating AND topic IN (SELECT topic FROM lead10) AND district IN (SELECT district FROM terr)
+UNION ALL
+SELECT CASE WHEN district IN ('НАО', 'ТАО') THEN 'ТиНАО' ELSE district END, 'heating', NULL, NULL, reason, NULL,
+       address, subdistrict, NULL, {parse_created("created_text")}, '', ''
+FROM heat WHERE CASE WHEN district IN ('НАО', 'ТАО') THEN 'ТиНАО' ELSE district END IN (SELECT district FROM terr)"""
+
+STREAM_SHIFT_COUNTS = f"""WITH {clean_cte('half_day')},
+x AS (SELECT c.*, a.exported_at FROM clean c JOIN appeals a USING (export_file, row_no)),
+y AS (SELECT *, max(created_at) OVER (ORDER BY exported_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS hi
+      FROM x WHERE created_at IS NOT NULL),
+k AS (SELECT * FROM y WHERE hi IS NULL OR created_at >= hi - INTERVAL 30 DAY)
+SELECT CASE WHEN hour(created_at) < 8 THEN CAST(created_at AS DATE) - 1 + INTERVAL 17 HOUR
+            WHEN hour(created_at) < 17 THEN CAST(created_at AS DATE) + INTERVAL 8 HOUR
+            ELSE CAST(created_at AS DATE) + INTERVAL 17 HOUR END AS shift_start,
+       district, count(*) AS n
+FROM k GROUP BY ALL"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "clean_appeals_periodic": CLEAN_APPEALS_PERIODIC,
@@ -643,4 +726,10 @@ QUERIES = {
     "subdistrict_coverage_alerts": SUBDISTRICT_COVERAGE_ALERTS,
     "shift_counts": SHIFT_COUNTS,
     "write_period_slices": WRITE_PERIOD_SLICES,
+    "top10_with_heating": TOP10_WITH_HEATING,
+    "flag_top_cells": FLAG_TOP_CELLS,
+    "district_topic_matrix": DISTRICT_TOPIC_MATRIX,
+    "subdistrict_matrix": SUBDISTRICT_MATRIX,
+    "write_district_extracts": WRITE_DISTRICT_EXTRACTS,
+    "stream_shift_counts": STREAM_SHIFT_COUNTS,
 }

@@ -197,3 +197,59 @@ def test_flag_top_bars_tie_rules(spark):
                .where("top").collect()}
     assert by_order == {"ЦАО", "САО", "СВАО"}
     assert by_name == {"ЦАО", "СВАО", "САО"}
+
+
+def test_tokens_and_labels_match_plain_python(spark, odd_dir):
+    """Name-lemma imputation and organisation labels against a direct Python reading of the rules."""
+    import re
+
+    from civic_reports.plans import jobs
+    from civic_reports.tables import read_table
+
+    gz = read_table(spark, odd_dir, "gazetteer").toPandas()
+    lem = read_table(spark, odd_dir, "lemmas").toPandas()
+    forms: dict[str, set] = {}
+    for f, l in zip(lem["form"], lem["lemma"]):
+        forms.setdefault(f, set()).add(l)
+
+    def lemma_set(text):
+        words = re.sub(r"[^а-яё\s]", " ", text.lower()).split()
+        out = set()
+        for w in words:
+            out |= forms.get(w, {w})
+        return out
+
+    names = []
+    for sub, dist, seq in zip(gz["subdistrict"], gz["district"], gz["seq"]):
+        if sub is None or dist is None:
+            continue
+        ls = lemma_set(sub.lower().replace("район", ""))
+        if ls:
+            names.append((int(seq), dist, ls))
+    names.sort()
+
+    appeals = read_table(spark, odd_dir, "appeals").select("export_file", "row_no", "district", "responsible").toPandas()
+    got = jobs.impute_by_tokens(spark, odd_dir).toPandas().set_index(["export_file", "row_no"])
+    ws = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+    for rec in appeals.itertuples(index=False):
+        d = rec.district
+        unresolved = d is None or d.strip(ws) in ("", "Общегородской")
+        want_d, want_r = d, False
+        if unresolved and rec.responsible is not None:
+            have = lemma_set(rec.responsible)
+            for _, dist, ls in names:
+                if ls <= have:
+                    want_d, want_r = dist, True
+                    break
+        row = got.loc[(rec.export_file, rec.row_no)]
+        assert (row["district"], bool(row["resolved"])) == (want_d, want_r), rec
+
+    labels = jobs.organisation_labels(spark, odd_dir).toPandas()
+    for resp, label in zip(labels["responsible"], labels["label"]):
+        m = re.search("«([^»]*)»", resp)
+        if m is None:
+            assert label is None
+            continue
+        words = m.group(1).lower().split()
+        want = " ".join(w if w in ("район", "района") else w[:1].upper() + w[1:] for w in words)
+        assert label == want, resp
