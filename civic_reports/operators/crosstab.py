@@ -139,7 +139,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
     territories = district_dim.where(F.col("is_territory")).select("district")
     rows = (clean_half_day.join(territories, "district", "left_semi")
             .join(F.broadcast(shown), "topic", "left_semi"))
-    fine = rows.groupBy("district", "topic", "subdistrict").agg(F.count(F.lit(1)).alias("n"))
+    fine = rows.groupBy("district", "topic", "subdistrict").agg(F.count(F.lit(1)).alias("n")).persist()
     subs = fine.where(F.col("subdistrict").isNotNull()).select("district", "subdistrict").distinct()
     topics = shown.agg(F.collect_list("topic")).scalar()
     cells = zero_fill(expand(subs, topics, "topic"), fine.where(F.col("subdistrict").isNotNull()),

@@ -71,7 +71,8 @@ def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = No
     """Rows with a day aggregated to ``day x keys`` (``n``) and labelled with ``period``.
 
     This is the one fact-sized step of every period comparison; the split itself is decided from
-    the same aggregate (summed to days), so the facts are scanned once.
+    the same aggregate (summed to days).  The aggregate (days x keys, small) is kept so the split
+    and the counts share one pass over the facts.
     """
     per_day = clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(F.count(F.lit(1)).alias("n")).persist()
     if days is not None:

@@ -148,15 +148,15 @@ def weekly_summary_backfill(clean: DataFrame, district_dim: DataFrame) -> DataFr
     """Week-on-week comparison of every district_dim district for every week of the history.
 
     Weeks start on Monday and run from the earliest to the latest week holding a row; empty
-    weeks are filled with 0.  The facts are aggregated to ``week x district`` first.
+    weeks are filled with 0.  The facts are aggregated to ``week x district`` first, and that
+    small table is kept so the week range and the counts share one pass over the facts.
     """
     weekly = (clean.where(F.col("day").isNotNull())
               .withColumn("week_start", F.date_trunc("week", F.col("day")).cast("date"))
-              .groupBy("week_start", "district").agg(F.count(F.lit(1)).alias("curr")))
+              .groupBy("week_start", "district").agg(F.count(F.lit(1)).alias("curr")).persist())
     listed = weekly.join(district_dim.select("district"), "district", "left_semi")
-    first_week = weekly.agg(F.min("week_start")).scalar()
-    last_week = weekly.agg(F.max("week_start")).scalar()
-    grid = district_dim.select("district", F.explode(F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS")))
+    bounds = weekly.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
+    grid = district_dim.select("district", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 7 DAYS")))
                                .alias("week_start"))
     filled = grid.join(listed, ["week_start", "district"], "left").withColumn(
         "curr", F.coalesce("curr", F.lit(0)).cast("long"))

@@ -27,9 +27,11 @@ def shift_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFram
     Districts are those of district_dim plus any other district text seen.
     """
     rows = clean_half_day.where(F.col("created_at").isNotNull()).withColumn("shift_start", shift_start("created_at"))
-    counts = rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n"))
-    first = counts.agg(F.min("shift_start")).scalar()
-    last = counts.agg(F.max("shift_start")).scalar()
+    # The count table (shifts x districts) is small; keeping it lets the bounds, the grid and the
+    # counts share one pass over the facts.
+    counts = rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n")).persist()
+    bounds = counts.agg(F.struct(F.min("shift_start").alias("lo"), F.max("shift_start").alias("hi"))).scalar()
+    first, last = bounds["lo"], bounds["hi"]
     day_start, night_start = rules.DAY_SHIFT_START_HOUR, rules.NIGHT_SHIFT_START_HOUR
     districts = district_dim.select("district").unionByName(counts.select("district")).distinct()
     per_day = districts.select("district", F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("_d"))
@@ -44,7 +46,7 @@ def shift_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFram
     return filled.select("shift_start", "district", "n", prev.cast("long").alias("prev"))
 
 
-def not_too_late(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS, slice_minutes: int = 60) -> DataFrame:
+def not_too_late(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS, slice_minutes: int = 10) -> DataFrame:
     """Rows that the stream would count: a row is too late when its created_at is more than
     ``lateness_days`` before the greatest created_at among rows with an earlier exported_at.
 
