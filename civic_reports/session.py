@@ -16,12 +16,25 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "civic_reports", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "civic_reports", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Return a session configured the way the jobs expect (UTC, adaptive execution on)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Return a session configured the way the jobs expect (UTC, adaptive execution on).
+
+    Under ``spark-submit`` the cluster's master and shuffle settings are kept; a plain Python run
+    with no master configured gets ``local[*]``.
+    """
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    elif master is not None and master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = "8"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -142,3 +142,46 @@ def test_approx_distinct_within_five_percent(spark, mid_dir):
     assert set(exact) == set(approx) == {"МКД", "other"}
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_clean_export_as_semicolon_csv_with_alert(spark, scratch, small_dir):
+    df = jobs.clean_appeals_export(spark, small_dir)
+    out = os.path.join(scratch, "clean_csv")
+    alerts = sinks.write_clean(df, out, fmt="csv", sep=";")
+    back = spark.read.option("header", True).option("sep", ";").csv(out)
+    assert back.count() == df.count() and alerts == []
+    assert set(back.columns) == set(df.columns)
+
+
+def test_weekly_backfill_rerun_replaces_only_written_weeks(spark, scratch, small_dir):
+    table = jobs.weekly_summary_backfill(spark, small_dir)
+    out = os.path.join(scratch, "weekly")
+    sinks.write_weekly_backfill(table, out)
+    first_week = table.agg(F.min("week_start")).first()[0]
+    one_week = table.where(F.col("week_start") == first_week).withColumn("curr", F.lit(-1).cast("long"))
+    sinks.write_weekly_backfill(one_week, out)
+    back = spark.read.parquet(out)
+    assert back.count() == table.count()
+    assert back.where(F.col("curr") == -1).count() == one_week.count()
+
+
+def test_report_tables_rerun_same_date_replaces(spark, scratch, small_dir):
+    from civic_reports.plans import reports
+    t = jobs.Inputs(spark, small_dir)
+    tables = reports.yearly_report(t.appeals, t.address_registry, t.district_dim)
+    out = os.path.join(scratch, "reports")
+    sinks.write_report_tables(tables, out, "yearly", "2025-10-01")
+    sinks.write_report_tables(tables, out, "yearly", "2025-10-01")
+    sinks.write_report_tables({"reason_mix": tables["reason_mix"]}, out, "yearly", "2025-10-02")
+    back = spark.read.parquet(os.path.join(out, "reason_mix"))
+    assert back.where(F.col("report_date") == "2025-10-01").count() == tables["reason_mix"].count()
+    assert back.select("report_date").distinct().count() == 2
+
+
+def test_registry_version_is_new_folder(spark, scratch, small_dir):
+    merged = jobs.merge_address_registry(spark, small_dir)
+    out = os.path.join(scratch, "registry")
+    sinks.write_registry_version(merged, out, "2")
+    with pytest.raises(Exception):
+        sinks.write_registry_version(merged, out, "2")
+    assert spark.read.parquet(os.path.join(out, "version=2")).count() == merged.count()
