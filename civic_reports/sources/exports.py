@@ -79,11 +79,17 @@ def read_csv_exports(spark: SparkSession, paths: list[str], sep: str = ",") -> D
 
 
 def with_row_numbers(df: DataFrame) -> DataFrame:
-    """Sheet row numbers within each file (header is row 1), from the reading order of each file."""
-    from pyspark.sql import Window
-    ordered = df.withColumn("_seq", F.monotonically_increasing_id())
-    spec = Window.partitionBy("export_file").orderBy("_seq")
-    return ordered.withColumn("row_no", (F.row_number().over(spec) + 1).cast("long")).drop("_seq")
+    """Sheet row numbers within each file (the header is row 1), in reading order.
+
+    CSV exports are read with ``multiLine``, so a file is never split and its rows are
+    contiguous within one partition, where ``monotonically_increasing_id`` counts up by one.  The
+    first id of each file (a small per-file aggregate) turns ids into row numbers without
+    sorting any file.
+    """
+    ided = df.withColumn("_id", F.monotonically_increasing_id())
+    first = ided.groupBy("export_file").agg(F.min("_id").alias("_first"))
+    numbered = ided.join(first, "export_file")
+    return numbered.withColumn("row_no", (F.col("_id") - F.col("_first") + 2).cast("long")).drop("_id", "_first")
 
 
 def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,

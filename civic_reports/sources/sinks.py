@@ -21,10 +21,6 @@ SLICE_COLUMNS = ("export_file", "row_no", "appeal_id", "topic", "status", "distr
                  "period_end")
 
 
-class TooFewDatesError(RuntimeError):
-    """Raised when the rows hold fewer than two distinct dates and nothing may be written."""
-
-
 def collect_alerts(alerts: DataFrame, limit: int = 1000) -> list[dict]:
     """Bring a (small, bounded) alert table to the driver and log each alert."""
     rows = [r.asDict() for r in alerts.limit(limit).collect()]
@@ -33,13 +29,19 @@ def collect_alerts(alerts: DataFrame, limit: int = 1000) -> list[dict]:
     return rows
 
 
+def _date_alerts(days: DataFrame) -> list[dict]:
+    return collect_alerts(period_alerts(split_periods(days)).where(F.col("check") == "too_few_dates"))
+
+
 def write_clean(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";", max_records: int = 1_000_000,
                 partition_by: list[str] | None = None) -> list[dict]:
     """Write cleaned rows as Parquet or ``sep``-separated CSV; alerts when fewer than two dates remain.
 
-    The rows are written even when the alert fires.  Returns the alerts.
+    The rows are written even when the alert fires.  For Parquet the date check reads back only
+    the ``day`` column of what was written, so the rows are computed once.  Returns the alerts.
     """
-    alerts = collect_alerts(period_alerts(split_periods(df.select("day")))) if "day" in df.columns else []
+    has_day = "day" in df.columns
+    alerts = _date_alerts(df.select("day")) if has_day and fmt == "csv" else []
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_records)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,6 +49,8 @@ def write_clean(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";",
         writer.option("header", True).option("sep", sep).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
+        if has_day:
+            alerts = _date_alerts(df.sparkSession.read.parquet(path).select("day"))
     else:
         raise ValueError(f"unsupported output format {fmt}")
     return alerts
@@ -72,10 +76,15 @@ def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
     return []
 
 
-def write_district_extracts(extracts: DataFrame, path: str) -> None:
-    """One folder per district and feed; a rerun replaces those folders only."""
+def write_district_extracts(extracts: DataFrame, path: str, max_records: int = 1_000_000) -> None:
+    """One folder per district and feed; a rerun replaces those folders only.
+
+    Rows are not repartitioned by district (a busy district would land in one task); each task
+    writes its share of every folder, in files of at most ``max_records`` rows.
+    """
     with dynamic_overwrite(extracts.sparkSession):
-        extracts.write.mode("overwrite").partitionBy("district", "feed").parquet(path)
+        (extracts.write.mode("overwrite").option("maxRecordsPerFile", max_records)
+         .partitionBy("district", "feed").parquet(path))
 
 
 def write_report_tables(tables: dict[str, DataFrame], path: str, report: str, report_date: str) -> None:
@@ -95,10 +104,16 @@ def write_weekly_backfill(backfill: DataFrame, path: str) -> None:
         backfill.write.mode("overwrite").partitionBy("week_start").parquet(path)
 
 
-def write_ingested(typed: DataFrame, path: str) -> None:
+def write_ingested(typed: DataFrame, path: str, max_records: int = 1_000_000) -> None:
     """Land typed export rows partitioned by day; a rerun replaces the days it writes, never duplicates."""
     with dynamic_overwrite(typed.sparkSession):
-        typed.write.mode("overwrite").partitionBy("day").parquet(path)
+        typed.write.mode("overwrite").option("maxRecordsPerFile", max_records).partitionBy("day").parquet(path)
+
+
+def write_heating(typed: DataFrame, path: str) -> None:
+    """Write the typed heating-feed rows, replacing the export files they come from."""
+    with dynamic_overwrite(typed.sparkSession):
+        typed.write.mode("overwrite").partitionBy("export_file").parquet(path)
 
 
 def write_registry_version(registry: DataFrame, path: str, version: str) -> None:
