@@ -13,10 +13,24 @@ from pyspark.sql import functions as F
 PREV = "prev"
 CURR = "curr"
 
+# Optional row-weight column: a count table at a report's finest grain can stand in for the rows.
+WEIGHT = "_weight"
+
+
+def row_count(df: DataFrame):
+    """Aggregate counting the rows of ``df``, or summing their weights when ``df`` is a count table."""
+    return F.sum(WEIGHT).cast("long") if WEIGHT in df.columns else F.count(F.lit(1))
+
+
+def count_table(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows aggregated to ``keys`` with their number in the weight column, usable in place of the rows
+    by every period operator (it only needs the listed columns)."""
+    return clean.groupBy(*keys).agg(row_count(clean).alias(WEIGHT))
+
 
 def day_counts(clean: DataFrame) -> DataFrame:
     """Rows per non-null day (repeats included)."""
-    return clean.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+    return clean.where(F.col("day").isNotNull()).groupBy("day").agg(row_count(clean).alias("n_rows"))
 
 
 def _label_days(days: DataFrame, cut) -> DataFrame:
@@ -74,7 +88,7 @@ def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = No
     the same aggregate (summed to days).  The aggregate (days x keys, small) is kept so the split
     and the counts share one pass over the facts.
     """
-    per_day = clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(F.count(F.lit(1)).alias("n")).persist()
+    per_day = clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(row_count(clean).alias("n")).persist()
     if days is not None:
         cut = prev_day_of(days)
     else:

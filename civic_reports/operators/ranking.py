@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import strip_ws
 from civic_reports.operators.grid import expand, zero_fill
-from civic_reports.operators.periods import CURR, PREV, period_counts
+from civic_reports.operators.periods import CURR, PREV, period_counts, row_count
 
 
 def rank_by_count(counts: DataFrame, key: str, n_col: str = "n", partition: list[str] | None = None,
@@ -188,7 +188,7 @@ def top_responsibles(clean: DataFrame, days: DataFrame | None = None, topics: in
 def topic_peak_day(clean: DataFrame) -> DataFrame:
     """Each topic's busiest day (earliest on a tie), its count and the number of days with rows."""
     daily = (clean.where(F.col("day").isNotNull() & F.col("topic").isNotNull())
-             .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n")))
+             .groupBy("topic", "day").agg(row_count(clean).alias("n")))
     return daily.groupBy("topic").agg(
         F.max_by(F.struct("day", "n"), F.struct(F.col("n"), -F.unix_date("day"))).alias("_peak"),
         F.count(F.lit(1)).alias("days")).select(

@@ -16,7 +16,7 @@ from civic_reports import rules
 from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import period_alerts, split_periods, split_periods_at
+from civic_reports.operators.periods import count_table, period_alerts, split_periods, split_periods_at
 
 KEEP = StorageLevel.MEMORY_AND_DISK
 
@@ -132,21 +132,34 @@ def _period_tables(clean: DataFrame, days: DataFrame, district_dim: DataFrame, p
     }
 
 
+PERIOD_GRAIN = ["day", "topic", "district", "status", "responsible", "subdistrict"]
+
+
+def period_grain_counts(appeals: DataFrame, registry: DataFrame) -> DataFrame:
+    """Cleaned rows counted at the finest grain the weekly and monthly tables need.
+
+    Every table of those reports is derived from this count table, which is far smaller than the
+    rows (days x topics x statuses x organisations x their districts and subdistricts), so it is
+    kept instead of the rows.
+    """
+    return _keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), PERIOD_GRAIN))
+
+
 def weekly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame,
                   population: DataFrame) -> dict[str, DataFrame]:
     """Two-period weekly comparison: the dates are split in half."""
-    clean = _keep(clean_appeals(appeals, registry, rules.PERIODIC))
-    days = _keep(split_periods(clean))
-    return _period_tables(clean, days, district_dim, population, on_zero="null")
+    counts = period_grain_counts(appeals, registry)
+    days = _keep(split_periods(counts))
+    return _period_tables(counts, days, district_dim, population, on_zero="null")
 
 
 def monthly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame, population: DataFrame,
                    first_days: int = 30) -> dict[str, DataFrame]:
     """Monthly comparison: the first ``first_days`` dates form the previous period; a topic with no
     previous rows shows a 100 percent change."""
-    clean = _keep(clean_appeals(appeals, registry, rules.PERIODIC))
-    days = _keep(split_periods_at(clean, first_days))
-    return _period_tables(clean, days, district_dim, population, on_zero="100")
+    counts = period_grain_counts(appeals, registry)
+    days = _keep(split_periods_at(counts, first_days))
+    return _period_tables(counts, days, district_dim, population, on_zero="100")
 
 
 def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame,
