@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators.grid import domain, expand, zero_fill
+from civic_reports.operators.grid import expand, zero_fill
 from civic_reports.operators.ranking import rank_by_count
 
 UNLISTED = "unlisted"
@@ -186,4 +186,4 @@ def district_topic_matrix(clean_quarterly: DataFrame, district_dim: DataFrame, k
 
 
 __all__ = ["topic_district_crosstab", "top10_with_other", "top10_with_heating", "subdistrict_matrix",
-           "district_topic_matrix", "leading_non_heating", "domain"]
+           "district_topic_matrix", "leading_non_heating"]

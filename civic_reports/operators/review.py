@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_reports import rules
+from civic_reports.functions.columns import short_org_name
 from civic_reports.operators.clean import conform, registry_keys
 
 REGISTRY_COLUMNS = ("address", "subdistrict", "district")
@@ -48,3 +49,12 @@ def merge_address_registry(registry: DataFrame, approvals: DataFrame) -> DataFra
     """The registry plus approved addresses, whole-row duplicates removed (nulls equal, case-sensitive)."""
     cols = list(REGISTRY_COLUMNS)
     return registry.select(*cols).unionByName(approvals.select(*cols)).distinct()
+
+
+def organisation_labels(appeals: DataFrame) -> DataFrame:
+    """Every distinct organisation with its short display label and row count.
+
+    Counting comes first, so the label is computed once per organisation, not per row.
+    """
+    counts = appeals.where(F.col("responsible").isNotNull()).groupBy("responsible").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("responsible", short_org_name("responsible").alias("label"), "n")

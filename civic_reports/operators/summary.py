@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.functions.columns import headline_percent_change, whole_percent_change
+from civic_reports.functions.columns import headline_percent_change
 from civic_reports.operators.periods import CURR, PREV, period_counts
 
 SUMMARY_COLUMNS = ("district", "row_kind", "ord", "prev", "curr", "share", "rate")
@@ -168,4 +168,4 @@ def weekly_summary_backfill(clean: DataFrame, district_dim: DataFrame) -> DataFr
 
 __all__ = ["district_summary", "district_summary_baseline", "headline_change", "district_rates",
            "heating_district_counts", "two_feed_district_counts", "weekly_summary_backfill",
-           "period_district_counts", "densify_districts", "whole_percent_change"]
+           "period_district_counts", "densify_districts"]

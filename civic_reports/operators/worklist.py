@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_reports import rules
 from civic_reports.operators.crosstab import leading_non_heating
 from civic_reports.operators.summary import heating_feed_districts
 
@@ -39,4 +38,4 @@ def district_extracts(worklist: DataFrame, heating: DataFrame | None, district_d
     return primary.unionByName(feed)
 
 
-__all__ = ["district_worklist", "district_extracts", "rules"]
+__all__ = ["district_worklist", "district_extracts", "WORKLIST_COLUMNS"]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.functions.columns import short_org_name
 from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
                                      topics, worklist)
 from civic_reports.operators.clean import clean_appeals
@@ -278,10 +277,7 @@ def subdistrict_coverage_alerts(spark, base):
 
 
 def organisation_labels(spark, base):
-    appeals = Inputs(spark, base).appeals
-    return (appeals.where(F.col("responsible").isNotNull()).groupBy("responsible")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("responsible", short_org_name("responsible").alias("label"), "n"))
+    return review.organisation_labels(Inputs(spark, base).appeals)
 
 
 def address_review(spark, base):
