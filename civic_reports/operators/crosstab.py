@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.operators.grid import expand, zero_fill
+from civic_reports.operators.periods import row_count
 from civic_reports.operators.ranking import rank_by_count
 
 UNLISTED = "unlisted"
 
 
 def topic_district_counts(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("topic", "district").agg(F.count(F.lit(1)).alias("n"))
+    return clean.groupBy("topic", "district").agg(row_count(clean).alias("n"))
 
 
 def _district_names(district_dim: DataFrame):
@@ -122,7 +123,7 @@ def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, s
 def leading_non_heating(clean: DataFrame, k: int = 10) -> DataFrame:
     """City-wide leading topics other than the heating topic: ``topic, topic_rank``."""
     per_topic = (clean.where(F.col("topic").isNotNull() & (F.col("topic") != rules.HEATING_TOPIC))
-                 .groupBy("topic").agg(F.count(F.lit(1)).alias("n")))
+                 .groupBy("topic").agg(row_count(clean).alias("n")))
     return rank_by_count(per_topic, "topic", alias="topic_rank").where(F.col("topic_rank") <= k).select(
         "topic", "topic_rank")
 
@@ -139,7 +140,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
     territories = district_dim.where(F.col("is_territory")).select("district")
     rows = (clean_half_day.join(territories, "district", "left_semi")
             .join(F.broadcast(shown), "topic", "left_semi"))
-    fine = rows.groupBy("district", "topic", "subdistrict").agg(F.count(F.lit(1)).alias("n")).persist()
+    fine = rows.groupBy("district", "topic", "subdistrict").agg(row_count(rows).alias("n")).persist()
     subs = fine.where(F.col("subdistrict").isNotNull()).select("district", "subdistrict").distinct()
     topics = shown.agg(F.collect_list("topic")).scalar()
     cells = zero_fill(expand(subs, topics, "topic"), fine.where(F.col("subdistrict").isNotNull()),
@@ -163,9 +164,9 @@ def district_topic_matrix(clean_quarterly: DataFrame, district_dim: DataFrame, k
     seg_segments = clean_quarterly.sparkSession.createDataFrame(
         [(rules.APARTMENT_BLOCK,), (rules.SEGMENT_OTHER,)], "segment string")
     fine = (clean_quarterly.join(district_dim.select("district"), "district", "left_semi")
-            .groupBy("segment", "district", "topic").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("segment", "district", "topic").agg(row_count(clean_quarterly).alias("n")))
     per_topic = (clean_quarterly.where(F.col("topic").isNotNull()).groupBy("segment", "topic")
-                 .agg(F.count(F.lit(1)).alias("n")))
+                 .agg(row_count(clean_quarterly).alias("n")))
     top = rank_by_count(per_topic, "topic", partition=["segment"], alias="topic_rank").where(F.col("topic_rank") <= k)
     districts = _district_names(district_dim)
     grid = expand(top.select("segment", "topic", "topic_rank"), districts, "district")

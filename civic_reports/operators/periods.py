@@ -22,6 +22,18 @@ def row_count(df: DataFrame):
     return F.sum(WEIGHT).cast("long") if WEIGHT in df.columns else F.count(F.lit(1))
 
 
+def weight_of(df: DataFrame):
+    """Per-row weight: the weight column of a count table, else 1."""
+    return F.col(WEIGHT).cast("long") if WEIGHT in df.columns else F.lit(1).cast("long")
+
+
+def count_where(df: DataFrame, cond):
+    """Aggregate: rows of ``df`` (or their weights) for which ``cond`` holds; 0 when none."""
+    if WEIGHT not in df.columns:
+        return F.count_if(cond)
+    return F.coalesce(F.sum(F.when(cond, F.col(WEIGHT))), F.lit(0)).cast("long")
+
+
 def count_table(clean: DataFrame, keys: list[str]) -> DataFrame:
     """Rows aggregated to ``keys`` with their number in the weight column, usable in place of the rows
     by every period operator (it only needs the listed columns)."""

@@ -39,7 +39,7 @@ def order_by_domain(df: DataFrame, district_dim: DataFrame) -> DataFrame:
 
 def topic_counts(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     keys = (by or []) + ["topic"]
-    return clean.where(F.col("topic").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return clean.where(F.col("topic").isNotNull()).groupBy(*keys).agg(row_count(clean).alias("n"))
 
 
 def leading_topics(clean: DataFrame, k: int, by: list[str] | None = None, exclude: tuple = ()) -> DataFrame:
@@ -98,7 +98,7 @@ def leading_topic_districts(clean: DataFrame, district_dim: DataFrame, topics: i
     """For the leading topics, the top districts with ties and a comma-joined leader list."""
     top = leading_topics(clean, topics)
     counts = (clean.join(F.broadcast(top.select("topic")), "topic", "left_semi")
-              .groupBy("topic", "district").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("topic", "district").agg(row_count(clean).alias("n")))
     dims = district_dim.select("district", "ord")
     grid = expand(top.select("topic", "topic_rank"), dims.agg(F.collect_list("district")).scalar(), "district")
     cells = zero_fill(grid, counts, ["topic", "district"], ["n"]).join(dims, "district")
@@ -114,7 +114,7 @@ def top_districts_per_topic(clean_quarterly: DataFrame, topics: int = 8, k: int
     top = leading_topics(clean_quarterly, topics, by=["segment"])
     counts = (clean_quarterly.where(F.col("district").isNotNull())
               .join(F.broadcast(top.select("segment", "topic")), ["segment", "topic"], "left_semi")
-              .groupBy("segment", "topic", "district").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("segment", "topic", "district").agg(row_count(clean_quarterly).alias("n")))
     ranked = rank_by_count(counts, "district", partition=["segment", "topic"])
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
@@ -131,7 +131,7 @@ def top_subdistricts(clean_quarterly: DataFrame, topics: int = 8, districts: int
     top = leading_topics(clean_quarterly, topics, by=["segment"])
     fine = (clean_quarterly.where(F.col("district").isNotNull())
             .join(F.broadcast(top.select("segment", "topic")), ["segment", "topic"], "left_semi")
-            .groupBy("segment", "topic", "district", "subdistrict").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("segment", "topic", "district", "subdistrict").agg(row_count(clean_quarterly).alias("n")))
     per_district = fine.groupBy("segment", "topic", "district").agg(F.sum("n").cast("long").alias("district_n"))
     top_d = rank_by_count(per_district, "district", n_col="district_n", partition=["segment", "topic"],
                           alias="district_rank").where(F.col("district_rank") <= districts)
@@ -148,7 +148,7 @@ def top_addresses(clean_quarterly: DataFrame, topics: int = 8, k: int = 10) -> D
     keys = ["address", "subdistrict", "district"]
     counts = (clean_quarterly.dropna(subset=keys)
               .join(F.broadcast(top.select("segment", "topic")), ["segment", "topic"], "left_semi")
-              .groupBy("segment", "topic", *keys).agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("segment", "topic", *keys).agg(row_count(clean_quarterly).alias("n")))
     spec = Window.partitionBy("segment", "topic").orderBy(F.desc("n"), *[F.asc(c) for c in keys])
     ranked = counts.withColumn("rank", F.row_number().over(spec).cast("long")).where(F.col("rank") <= k)
     return ranked.join(top.select("segment", "topic", "topic_rank"), ["segment", "topic"]).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import whole_percent_change
 from civic_reports.operators.clean import _replace
-from civic_reports.operators.periods import CURR, PREV, period_counts
+from civic_reports.operators.periods import CURR, PREV, WEIGHT, count_where, period_counts, row_count, weight_of
 
 KNOWN_STATUSES = (rules.STATUS_OPEN, rules.STATUS_CLOSED)
 
@@ -39,10 +39,10 @@ def period_total_change(matrix: DataFrame) -> DataFrame:
 
 def status_totals(clean: DataFrame) -> DataFrame:
     """Rows per non-null status, plus closed and open totals that default to 0."""
-    counts = clean.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    counts = clean.where(F.col("status").isNotNull()).groupBy("status").agg(row_count(clean).alias("n"))
     per_status = counts.select(F.lit("status").alias("kind"), "status", "n")
-    totals = clean.agg(F.count_if(F.col("status") == rules.STATUS_CLOSED).alias("closed"),
-                       F.count_if(F.col("status") == rules.STATUS_OPEN).alias("open"))
+    totals = clean.agg(count_where(clean, F.col("status") == rules.STATUS_CLOSED).alias("closed"),
+                       count_where(clean, F.col("status") == rules.STATUS_OPEN).alias("open"))
     total_rows = totals.select(F.explode(F.array(
         F.struct(F.lit(rules.STATUS_CLOSED).alias("status"), F.col("closed").alias("n")),
         F.struct(F.lit(rules.STATUS_OPEN).alias("status"), F.col("open").alias("n")))).alias("t")).select(
@@ -56,22 +56,24 @@ def heating_statuses(heating: DataFrame, mapping: dict = rules.HEATING_STATUS_MA
 
 
 def _two_feeds(clean: DataFrame, heating: DataFrame | None) -> DataFrame:
-    primary = clean.select("status", F.lit("primary").alias("feed"))
+    primary = clean.select("status", F.lit("primary").alias("feed"), weight_of(clean).alias(WEIGHT))
     if heating is None:
         return primary.where(F.col("status").isNotNull())
-    feed = heating_statuses(heating).select("status", F.lit("heating").alias("feed"))
+    feed = heating_statuses(heating).select("status", F.lit("heating").alias("feed"), weight_of(heating).alias(WEIGHT))
     return primary.unionByName(feed).where(F.col("status").isNotNull())
 
 
 def unknown_status_alerts(clean: DataFrame, heating: DataFrame | None) -> DataFrame:
     """Per feed, every non-null status other than exactly open or closed, with its row count."""
-    return (_two_feeds(clean, heating).where(~F.col("status").isin(*KNOWN_STATUSES))
-            .groupBy("feed", "status").agg(F.count(F.lit(1)).alias("n")))
+    feeds = _two_feeds(clean, heating)
+    return (feeds.where(~F.col("status").isin(*KNOWN_STATUSES))
+            .groupBy("feed", "status").agg(row_count(feeds).alias("n")))
 
 
 def reconcile_status(clean: DataFrame, heating: DataFrame) -> DataFrame:
     """Status counts of both feeds side by side, zero-filled, with their sum (one pass over the union)."""
-    counts = _two_feeds(clean, heating).groupBy("status").agg(
-        F.count_if(F.col("feed") == "primary").alias("primary"),
-        F.count_if(F.col("feed") == "heating").alias("heating"))
+    feeds = _two_feeds(clean, heating)
+    counts = feeds.groupBy("status").agg(
+        count_where(feeds, F.col("feed") == "primary").alias("primary"),
+        count_where(feeds, F.col("feed") == "heating").alias("heating"))
     return counts.withColumn("total", F.col("primary") + F.col("heating"))

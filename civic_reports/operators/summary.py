@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.functions.columns import headline_percent_change
-from civic_reports.operators.periods import CURR, PREV, period_counts
+from civic_reports.operators.periods import CURR, PREV, WEIGHT, count_where, period_counts, row_count, weight_of
 
 SUMMARY_COLUMNS = ("district", "row_kind", "ord", "prev", "curr", "share", "rate")
 
@@ -86,7 +86,7 @@ def district_summary_baseline(clean: DataFrame, district_dim: DataFrame, baselin
 
     A missing baseline gives a null prev; the total's prev sums the non-null ones.
     """
-    counts = clean.groupBy("district").agg(F.count(F.lit(1)).alias("curr"))
+    counts = clean.groupBy("district").agg(row_count(clean).alias("curr"))
     cells = densify_districts(counts, district_dim, ["curr"])
     cells = cells.join(baseline_for(baselines, report_date, shift), "district", "left")
     return _summary_rows(cells, district_dim, F.sum("prev"))
@@ -102,7 +102,7 @@ def headline_change(clean: DataFrame, days: DataFrame | None = None) -> DataFram
 
 def district_rates(clean: DataFrame, district_dim: DataFrame, per: float = 100000.0) -> DataFrame:
     """Listed districts with rows: n, population and n / population x per; plus the city-wide total row."""
-    counts = clean.groupBy("district").agg(F.count(F.lit(1)).alias("n"))
+    counts = clean.groupBy("district").agg(row_count(clean).alias("n"))
     listed = dims(district_dim).join(counts, "district", "inner")
     rows = listed.select("district", F.lit("district").alias("row_kind"), "ord", F.col("n").cast("long").alias("n"),
                          F.col("population").cast("long").alias("population"))
@@ -118,7 +118,8 @@ def district_rates(clean: DataFrame, district_dim: DataFrame, per: float = 10000
 def heating_district_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFrame:
     """Primary and heating counts per district (from the ``is_heating`` flag) and their sum."""
     counts = clean_half_day.groupBy("district").agg(
-        F.count_if(~F.col("is_heating")).alias("primary"), F.count_if(F.col("is_heating")).alias("heating"))
+        count_where(clean_half_day, ~F.col("is_heating")).alias("primary"),
+        count_where(clean_half_day, F.col("is_heating")).alias("heating"))
     cells = densify_districts(counts, district_dim, ["primary", "heating"])
     return cells.select("district", "ord", "primary", "heating", (F.col("primary") + F.col("heating")).alias("total"))
 
@@ -135,11 +136,12 @@ def two_feed_district_counts(clean_daily: DataFrame, heating: DataFrame, distric
 
     Both feeds are tagged and aggregated in one pass over their union.
     """
-    primary = clean_daily.select("district", F.lit(True).alias("_primary"))
+    primary = clean_daily.select("district", F.lit(True).alias("_primary"), weight_of(clean_daily).alias(WEIGHT))
     feed = heating_feed_districts(heating).where(F.col("district").isNotNull()).select(
-        "district", F.lit(False).alias("_primary"))
-    counts = primary.unionByName(feed).groupBy("district").agg(
-        F.count_if(F.col("_primary")).alias("primary"), F.count_if(~F.col("_primary")).alias("heating"))
+        "district", F.lit(False).alias("_primary"), weight_of(heating).alias(WEIGHT))
+    both = primary.unionByName(feed)
+    counts = both.groupBy("district").agg(
+        count_where(both, F.col("_primary")).alias("primary"), count_where(both, ~F.col("_primary")).alias("heating"))
     cells = densify_districts(counts, district_dim, ["primary", "heating"])
     return cells.select("district", "ord", "primary", "heating", (F.col("primary") + F.col("heating")).alias("total"))
 
@@ -153,7 +155,7 @@ def weekly_summary_backfill(clean: DataFrame, district_dim: DataFrame) -> DataFr
     """
     weekly = (clean.where(F.col("day").isNotNull())
               .withColumn("week_start", F.date_trunc("week", F.col("day")).cast("date"))
-              .groupBy("week_start", "district").agg(F.count(F.lit(1)).alias("curr")).persist())
+              .groupBy("week_start", "district").agg(row_count(clean).alias("curr")).persist())
     listed = weekly.join(district_dim.select("district"), "district", "left_semi")
     bounds = weekly.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
     grid = district_dim.select("district", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 7 DAYS")))

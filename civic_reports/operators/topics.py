@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import round_half_even, whole_percent_change
 from civic_reports.operators.grid import expand, zero_fill
-from civic_reports.operators.periods import CURR, PREV, period_counts
+from civic_reports.operators.periods import CURR, PREV, WEIGHT, count_where, period_counts, row_count, weight_of
 from civic_reports.operators.ranking import rank_by_count
 
 
@@ -103,15 +103,15 @@ def topic_daily_series(clean: DataFrame, days: DataFrame | None = None, k: int =
 def topic_by_segment(clean_quarterly: DataFrame) -> DataFrame:
     """Per topic: rows on apartment blocks, on everything else, and their sum."""
     return (clean_quarterly.where(F.col("topic").isNotNull()).groupBy("topic")
-            .agg(F.count_if(F.col("segment") == rules.APARTMENT_BLOCK).alias("mkd"),
-                 F.count_if(F.col("segment") != rules.APARTMENT_BLOCK).alias("other"))
+            .agg(count_where(clean_quarterly, F.col("segment") == rules.APARTMENT_BLOCK).alias("mkd"),
+                 count_where(clean_quarterly, F.col("segment") != rules.APARTMENT_BLOCK).alias("other"))
             .withColumn("total", F.col("mkd") + F.col("other")))
 
 
 def reason_mix(clean: DataFrame) -> DataFrame:
     """Per apartment-block topic: rows per reason and the reason's share as a whole-percent fraction."""
     rows = clean.where((F.col("object_type") == rules.APARTMENT_BLOCK) & F.col("reason").isNotNull())
-    counts = rows.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("topic", "reason").agg(row_count(rows).alias("n"))
     topic_rows = F.sum("n").over(Window.partitionBy("topic"))
     share = F.rint(F.col("n").cast("double") / topic_rows.cast("double") * 100.0) / 100.0
     return counts.select("topic", "reason", "n", share.alias("share"))
@@ -121,7 +121,7 @@ def topic_district_profile(clean: DataFrame, district_dim: DataFrame) -> DataFra
     """Every apartment-block topic x the 11 territories: count, share of territories (1 decimal) and
     rate per 1,000 (3 decimals), with a total row per topic summing the 11."""
     rows = clean.where(F.col("object_type") == rules.APARTMENT_BLOCK)
-    counts = rows.groupBy("topic", "district").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("topic", "district").agg(row_count(rows).alias("n"))
     territories = district_dim.where(F.col("is_territory")).select("district", "population")
     topics = rows.where(F.col("topic").isNotNull()).select("topic").distinct()
     grid = expand(topics, territories.agg(F.collect_list("district")).scalar(), "district")
@@ -140,7 +140,7 @@ def topic_district_profile(clean: DataFrame, district_dim: DataFrame) -> DataFra
 
 def topic_code_counts(clean: DataFrame) -> DataFrame:
     """Rows per topic code, for reviewing the rule tables."""
-    return clean.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    return clean.groupBy("topic").agg(row_count(clean).alias("n"))
 
 
 def frequency(clean: DataFrame, levels=("district", "topic", "subdistrict")) -> DataFrame:
@@ -150,13 +150,14 @@ def frequency(clean: DataFrame, levels=("district", "topic", "subdistrict")) ->
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("level"), F.col(c).cast("string").alias("value"))
                                 for c in levels]))
-    return (clean.select(pairs.alias("p")).select("p.level", "p.value").where(F.col("value").isNotNull())
-            .groupBy("level", "value").agg(F.count(F.lit(1)).alias("n")))
+    exploded = clean.select(pairs.alias("p"), weight_of(clean).alias(WEIGHT)).select("p.level", "p.value", WEIGHT)
+    return (exploded.where(F.col("value").isNotNull())
+            .groupBy("level", "value").agg(row_count(exploded).alias("n")))
 
 
 def subdistrict_rates(clean: DataFrame, population: DataFrame) -> DataFrame:
     """Rows and rows per 1,000 residents of every subdistrict with rows; null rate without a population."""
-    counts = clean.where(F.col("subdistrict").isNotNull()).groupBy("subdistrict").agg(F.count(F.lit(1)).alias("n"))
+    counts = clean.where(F.col("subdistrict").isNotNull()).groupBy("subdistrict").agg(row_count(clean).alias("n"))
     joined = counts.join(population.select("subdistrict", F.col("population").cast("long")), "subdistrict", "left")
     return joined.select("subdistrict", "n", "population",
                          (F.try_divide(F.col("n").cast("double"), F.col("population").cast("double")) * 1000.0)

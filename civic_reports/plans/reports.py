@@ -16,7 +16,7 @@ from civic_reports import rules
 from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import count_table, period_alerts, split_periods, split_periods_at
+from civic_reports.operators.periods import WEIGHT, count_table, period_alerts, split_periods, split_periods_at
 
 KEEP = StorageLevel.MEMORY_AND_DISK
 
@@ -31,10 +31,19 @@ def headline_from_summary(summary_table: DataFrame) -> DataFrame:
     return total.select("prev", "curr", headline_percent_change("prev", "curr").alias("change_pct"))
 
 
+DAILY_GRAIN = ["district", "topic", "status"]
+HALF_DAY_GRAIN = ["district", "topic", "status", "is_heating", "subdistrict"]
+QUARTERLY_GRAIN = ["segment", "topic", "district", "subdistrict", "address"]
+YEARLY_GRAIN = ["topic", "reason", "district", "object_type"]
+
+
 def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame, baselines: DataFrame,
                  report_date=None, shift: str = "08:00") -> dict[str, DataFrame]:
-    """District summary against typed baselines, headline, top-10 with Иные, leaders, highlights, statuses."""
-    clean = _keep(clean_appeals(appeals, registry, rules.DAILY))
+    """District summary against typed baselines, headline, top-10 with Иные, leaders, highlights, statuses.
+
+    Every table is derived from one kept count table (district x topic x status).
+    """
+    clean = _keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     top10 = crosstab.top10_with_other(clean, district_dim)
     return {
@@ -50,9 +59,12 @@ def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFram
 
 
 def district_digest(clean_half_day: DataFrame, heating: DataFrame | None, district_dim: DataFrame,
-                    summer: bool = False) -> dict[str, DataFrame]:
-    """City table with heating, per-territory subdistrict matrices, coverage alerts and worklist extracts."""
-    work = worklist.district_worklist(clean_half_day)
+                    summer: bool = False, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """City table with heating, per-territory subdistrict matrices, coverage alerts and worklist extracts.
+
+    ``clean_half_day`` may be a count table; the worklist extracts then come from ``rows``.
+    """
+    work = worklist.district_worklist(rows if rows is not None else clean_half_day)
     return {
         "city_table": crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer, with_other=False),
         "subdistrict_matrix": crosstab.subdistrict_matrix(clean_half_day, district_dim),
@@ -65,12 +77,16 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
                     heating: DataFrame | None = None, report_date=None, shift: str = "08:00",
                     summer: bool = False) -> dict[str, DataFrame]:
     """Shift report: heating split from the primary feed by reason, summary against the typed
-    baseline, top topics with heating, cross-tab, leaders, status reconciliation and the digest."""
-    clean = _keep(clean_appeals(appeals, registry, rules.HALF_DAY))
+    baseline, top topics with heating, cross-tab, leaders, status reconciliation and the digest.
+
+    The tables are derived from a kept count table; only the digest's worklist extracts read rows.
+    """
+    rows = clean_appeals(appeals, registry, rules.HALF_DAY)
+    clean = _keep(count_table(rows, HALF_DAY_GRAIN))
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     table = crosstab.top10_with_heating(clean, district_dim, summer=summer)
     primary = clean.where(~F.col("is_heating"))
-    heating_rows = clean.where(F.col("is_heating")).select("status")
+    heating_rows = clean.where(F.col("is_heating")).select("status", WEIGHT)
     out = {
         "district_counts": summary.heating_district_counts(clean, district_dim),
         "summary": summ,
@@ -82,15 +98,18 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
         "leaders": ranking.leading_topic_districts(primary, district_dim),
         "statuses": status.reconcile_status(primary, heating_rows),
     }
-    for name, df in district_digest(clean, heating, district_dim, summer).items():
+    for name, df in district_digest(clean, heating, district_dim, summer, rows=rows).items():
         out["digest_" + name] = df
     return out
 
 
 def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: DataFrame, district_dim: DataFrame,
                     baselines: DataFrame, report_date=None, shift: str = "08:00") -> dict[str, DataFrame]:
-    """Shift report from a primary export and a separate heating feed; no feed means summer mode."""
-    clean = _keep(clean_appeals(appeals, registry, rules.DAILY))
+    """Shift report from a primary export and a separate heating feed; no feed means summer mode.
+
+    The primary export is reduced to a kept count table (district x topic x status) first.
+    """
+    clean = _keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
     summer = heating is None
     feed = heating if heating is not None else clean.sparkSession.createDataFrame(
         [], "district string, subdistrict string, status string")
@@ -164,8 +183,12 @@ def monthly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFr
 
 def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame,
                      population: DataFrame) -> dict[str, DataFrame]:
-    """District rates per 100,000, topic counts per segment, district-topic matrices and hot spots."""
-    clean = _keep(clean_appeals(appeals, registry, rules.QUARTERLY))
+    """District rates per 100,000, topic counts per segment, district-topic matrices and hot spots.
+
+    Every table is derived from one kept count table (segment x topic x district x subdistrict x
+    address).
+    """
+    clean = _keep(count_table(clean_appeals(appeals, registry, rules.QUARTERLY), QUARTERLY_GRAIN))
     return {
         "district_rates": summary.district_rates(clean, district_dim),
         "topic_ranking": ranking.topic_ranking(clean),
@@ -181,7 +204,7 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
 
 def yearly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame) -> dict[str, DataFrame]:
     """Profile of every apartment-block topic: reason mix, district counts, shares, rates, top-3 marks."""
-    clean = _keep(clean_appeals(appeals, registry, rules.PERIODIC))
+    clean = _keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), YEARLY_GRAIN))
     profile = topics.topic_district_profile(clean, district_dim)
     mkd = clean.where(F.col("object_type") == rules.APARTMENT_BLOCK)
     return {

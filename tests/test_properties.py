@@ -65,3 +65,39 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.catalog.clearCache()
     assert one == seven
+
+
+def test_count_tables_give_the_same_results_as_rows(spark, odd_dir):
+    """Operators fed a count table (rows grouped with a weight) return what they return for the rows."""
+    from civic_reports.operators import crosstab, ranking, status, summary, topics
+    from civic_reports.operators.periods import count_table
+
+    t = {n: read_table(spark, odd_dir, n) for n in ("district_dim", "baselines", "subdistrict_population")}
+    daily = jobs.clean_appeals_daily(spark, odd_dir)
+    quarterly = jobs.clean_appeals_quarterly(spark, odd_dir)
+    periodic = jobs.clean_appeals_periodic(spark, odd_dir)
+    heating = jobs.ingest_heating_exports(spark, odd_dir)
+    cases = [
+        (lambda d: summary.district_summary_baseline(d, t["district_dim"], t["baselines"]), daily,
+         ["district", "topic", "status"]),
+        (lambda d: crosstab.top10_with_other(d, t["district_dim"]), daily, ["district", "topic"]),
+        (lambda d: ranking.leading_topic_districts(d, t["district_dim"]), daily, ["district", "topic"]),
+        (lambda d: status.status_totals(d), daily, ["status"]),
+        (lambda d: status.reconcile_status(d, heating), daily, ["status"]),
+        (lambda d: summary.two_feed_district_counts(d, heating, t["district_dim"]), daily, ["district"]),
+        (lambda d: summary.district_rates(d, t["district_dim"]), quarterly, ["district"]),
+        (lambda d: topics.topic_by_segment(d), quarterly, ["segment", "topic"]),
+        (lambda d: ranking.top_addresses(d), quarterly, ["segment", "topic", "address", "subdistrict", "district"]),
+        (lambda d: topics.distinct_addresses(d), quarterly, ["segment", "address"]),
+        (lambda d: crosstab.district_topic_matrix(d, t["district_dim"]), quarterly, ["segment", "district", "topic"]),
+        (lambda d: topics.frequency(d), periodic, ["district", "topic", "subdistrict"]),
+        (lambda d: topics.reason_mix(d), periodic, ["topic", "reason", "object_type"]),
+        (lambda d: summary.weekly_summary_backfill(d, t["district_dim"]), periodic, ["day", "district"]),
+        (lambda d: topics.topic_kpis(d), periodic, ["day", "topic", "status"]),
+        (lambda d: ranking.topic_peak_day(d), periodic, ["day", "topic"]),
+    ]
+    for op, rows, grain in cases:
+        want = sorted(map(tuple, op(rows).collect()), key=repr)
+        got = sorted(map(tuple, op(count_table(rows, grain)).collect()), key=repr)
+        spark.catalog.clearCache()
+        assert got == want, grain
