@@ -108,6 +108,32 @@ def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = No
     return per_day.withColumn("period", label(F.col("day"), cut))
 
 
+def label_rows(clean: DataFrame, first_days: int | None = None) -> DataFrame:
+    """Rows with a day, each with ``period`` and ``period_end``, without joining the rows to a day table.
+
+    The day aggregate (one row per date) is kept for the query; the cut date, the last date and the
+    number of dates are scalars read from it.  With fewer than two dates every row is ``curr``.
+    """
+    rows = clean.where(F.col("day").isNotNull())
+    days = day_table(clean)
+    cut = last_prev_day(days, first_days)
+    last = days.agg(F.max("day")).scalar()
+    period = label(F.col("day"), cut)
+    return (rows.withColumn("period", period)
+            .withColumn("period_end", F.when(F.col("period") == PREV, cut).otherwise(last)))
+
+
+def day_table(clean: DataFrame) -> DataFrame:
+    """Rows per non-null day, kept: later uses of the same rows read it from memory."""
+    rows = clean.where(F.col("day").isNotNull())
+    return rows.groupBy("day").agg(row_count(rows).alias("n_rows")).persist()
+
+
+def n_days(clean: DataFrame):
+    """Scalar column: the number of distinct non-null days (from the kept day table)."""
+    return day_table(clean).agg(F.count(F.lit(1))).scalar()
+
+
 def period_alerts(days: DataFrame) -> DataFrame:
     """Alerts about a day table from the split: fewer than two days, or an empty period.
 

@@ -14,7 +14,7 @@ from civic_reports import rules
 from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
                                      topics, worklist)
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import split_periods, split_periods_at, stamp_latest_day
+from civic_reports.operators.periods import n_days, split_periods, split_periods_at, stamp_latest_day
 from civic_reports.plans import reports
 from civic_reports.sources import exports, sinks
 from civic_reports.streaming import shifts
@@ -341,9 +341,7 @@ def write_district_extracts(spark, base, summer: bool = False):
 def write_period_slices(spark, base):
     """Rows of the period slices; empty when fewer than two dates remain (nothing is written then)."""
     clean = periodic(spark, base)
-    rows = sinks.period_slices(clean)
-    n_days = clean.where(F.col("day").isNotNull()).agg(F.count_distinct("day")).scalar()
-    return rows.where(n_days >= 2)
+    return sinks.period_slices(clean).where(n_days(clean) >= 2)
 
 
 def shift_counts(spark, base):

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_reports.operators.periods import period_alerts, split_periods, with_periods
+from civic_reports.operators.periods import label_rows, period_alerts, split_periods
 from civic_reports.operators.state import dynamic_overwrite
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,7 @@ def write_clean(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";",
 
 def period_slices(clean: DataFrame) -> DataFrame:
     """Rows with a day, labelled with their period and period end."""
-    rows = clean.where(F.col("day").isNotNull())
-    return with_periods(rows, split_periods(rows)).select(*SLICE_COLUMNS)
+    return label_rows(clean).select(*SLICE_COLUMNS)
 
 
 def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
@@ -70,7 +69,7 @@ def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
     alerts = collect_alerts(period_alerts(days).where(F.col("check") == "too_few_dates"))
     if alerts:
         return alerts
-    out = with_periods(rows, days).select(*SLICE_COLUMNS)
+    out = label_rows(rows).select(*SLICE_COLUMNS)
     with dynamic_overwrite(out.sparkSession):
         out.write.mode("overwrite").partitionBy("period").parquet(path)
     return []
