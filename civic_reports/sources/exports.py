@@ -35,6 +35,10 @@ HEADER_NAMES = {
 }
 # Header of the status column in the heating feed.
 HEATING_STATUS_HEADER = "Статус"
+# Heading cells of the heating-feed workbooks that the reports use: district, subdistrict, status.
+HEATING_HEADER_NAMES = {"Округ": "district", "Район": "subdistrict", HEATING_STATUS_HEADER: "status",
+                        "Наименование события": "reason", "Адрес объекта": "address",
+                        "Дата создания во внешней системе": "created_at"}
 
 APPEAL_TEXT_COLUMNS = ("appeal_id", "external_id", "source_system", "reason", "topic_code", "status", "responsible",
                        "address", "subdistrict", "district", "object_type")
@@ -180,6 +184,9 @@ def ingest_heating_exports(raw: DataFrame | None, spark: SparkSession | None = N
             raise ValueError("a session is needed to build an empty heating feed")
         return spark.createDataFrame([], schema)
     df = raw.withColumnsRenamed({HEATING_STATUS_HEADER: "status"}) if HEATING_STATUS_HEADER in raw.columns else raw
+    for c in ("ticket_no", "created_at", "reason", "address", "subdistrict", "district", "status"):
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.where(F.col("row_no") > banner_rows)
     return df.select(F.col("export_file").cast("string"), F.col("row_no").cast("long"),
                      F.col("ticket_no").cast("string"), parse_created(F.col("created_at").cast("string"))
@@ -187,6 +194,19 @@ def ingest_heating_exports(raw: DataFrame | None, spark: SparkSession | None = N
                                                                               "district", "status")])
 
 
+def read_heating_workbooks(spark: SparkSession, paths: list[str], banner_rows: int = HEATING_BANNER_ROWS) -> DataFrame:
+    """Read heating-feed workbooks: the active first sheet, ``banner_rows`` banner rows, then the header.
+
+    Merged banner cells are not filled.  No files means an empty typed feed (summer).
+    """
+    if not paths:
+        return ingest_heating_exports(None, spark)
+    for p in paths:
+        check_format(p)
+    raw = read_xlsx_exports(spark, paths, skip_rows=banner_rows, headers=HEATING_HEADER_NAMES)
+    return ingest_heating_exports(raw, banner_rows=banner_rows)
+
+
 def union_feeds(*frames: DataFrame) -> DataFrame:
     """Union all rows, aligned by column name; a column a frame lacks is null."""
     out = frames[0]

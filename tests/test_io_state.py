@@ -185,3 +185,16 @@ def test_registry_version_is_new_folder(spark, scratch, small_dir):
     with pytest.raises(Exception):
         sinks.write_registry_version(merged, out, "2")
     assert spark.read.parquet(os.path.join(out, "version=2")).count() == merged.count()
+
+
+def test_heating_workbooks_skip_banner(spark, scratch):
+    # Made-up heating-feed workbook: seven banner rows, a header row, then two data rows.
+    banner = [["Сводка обращений"], [None], ["Дата: 01.10.2024"], [None], [None], ["Источник"], [None]]
+    rows = banner + [["Округ", "Район", "Статус"], ["НАО", "Внуково", "Новая"], ["ЦАО", None, "Закрыта"]]
+    path = os.path.join(scratch, "heat.xlsx")
+    with open(path, "wb") as fh:
+        fh.write(write_simple_xlsx(rows))
+    feed = exports.read_heating_workbooks(spark, [path]).orderBy("row_no").collect()
+    assert [(r.row_no, r.district, r.subdistrict, r.status) for r in feed] == [
+        (9, "НАО", "Внуково", "Новая"), (10, "ЦАО", None, "Закрыта")]
+    assert exports.read_heating_workbooks(spark, []).count() == 0
