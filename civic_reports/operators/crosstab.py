@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_reports import rules
+from civic_reports.operators.periods import keep_small
 from civic_reports.operators.grid import expand, zero_fill
 from civic_reports.operators.periods import row_count
 from civic_reports.operators.ranking import rank_by_count
@@ -140,7 +141,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
     territories = district_dim.where(F.col("is_territory")).select("district")
     rows = (clean_half_day.join(territories, "district", "left_semi")
             .join(F.broadcast(shown), "topic", "left_semi"))
-    fine = rows.groupBy("district", "topic", "subdistrict").agg(row_count(rows).alias("n")).persist()
+    fine = keep_small(rows.groupBy("district", "topic", "subdistrict").agg(row_count(rows).alias("n")))
     subs = fine.where(F.col("subdistrict").isNotNull()).select("district", "subdistrict").distinct()
     topics = shown.agg(F.collect_list("topic")).scalar()
     cells = zero_fill(expand(subs, topics, "topic"), fine.where(F.col("subdistrict").isNotNull()),

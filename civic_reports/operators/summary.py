@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
+from civic_reports.operators.periods import keep_small
 from civic_reports.functions.columns import headline_percent_change
 from civic_reports.operators.periods import CURR, PREV, WEIGHT, count_where, period_counts, row_count, weight_of
 
@@ -155,7 +156,8 @@ def weekly_summary_backfill(clean: DataFrame, district_dim: DataFrame) -> DataFr
     """
     weekly = (clean.where(F.col("day").isNotNull())
               .withColumn("week_start", F.date_trunc("week", F.col("day")).cast("date"))
-              .groupBy("week_start", "district").agg(row_count(clean).alias("curr")).persist())
+              .groupBy("week_start", "district").agg(row_count(clean).alias("curr")))
+    weekly = keep_small(weekly)
     listed = weekly.join(district_dim.select("district"), "district", "left_semi")
     bounds = weekly.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
     grid = district_dim.select("district", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 7 DAYS")))

@@ -16,13 +16,14 @@ from civic_reports import rules
 from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import WEIGHT, count_table, period_alerts, split_periods, split_periods_at
+from civic_reports.operators.periods import (WEIGHT, count_table, keep_small, period_alerts, split_periods,
+                                             split_periods_at)
 
 KEEP = StorageLevel.MEMORY_AND_DISK
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(KEEP)
+    return keep_small(df, KEEP)
 
 
 def headline_from_summary(summary_table: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_reports import rules
+from civic_reports.operators.periods import keep_small
 from civic_reports.functions.columns import shift_start
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.grid import zero_fill
@@ -29,7 +30,7 @@ def shift_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFram
     rows = clean_half_day.where(F.col("created_at").isNotNull()).withColumn("shift_start", shift_start("created_at"))
     # The count table (shifts x districts) is small; keeping it lets the bounds, the grid and the
     # counts share one pass over the facts.
-    counts = rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = keep_small(rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n")))
     bounds = counts.agg(F.struct(F.min("shift_start").alias("lo"), F.max("shift_start").alias("hi"))).scalar()
     first, last = bounds["lo"], bounds["hi"]
     day_start, night_start = rules.DAY_SHIFT_START_HOUR, rules.NIGHT_SHIFT_START_HOUR
