@@ -40,10 +40,20 @@ def period_district_counts(clean: DataFrame, days: DataFrame | None = None, key:
 
 
 def densify_districts(counts: DataFrame, district_dim: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Every district_dim district gets a row (values 0 when absent); other texts keep theirs with null ord."""
-    joined = dims(district_dim).join(counts, "district", "full")
-    return joined.select("district", "ord", "population", "is_territory",
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in value_cols])
+    """Every district_dim district gets a row (values 0 when absent); other texts keep theirs with null ord.
+
+    Both inputs hold one row per district, so this is a union and one aggregate rather than a
+    full outer join.
+    """
+    listed = dims(district_dim).select("district", "ord", "population", "is_territory",
+                                       *[F.lit(None).cast("long").alias(c) for c in value_cols])
+    seen = counts.select("district", F.lit(None).cast("long").alias("ord"), F.lit(None).cast("long").alias("population"),
+                         F.lit(None).cast("boolean").alias("is_territory"),
+                         *[F.col(c).cast("long").alias(c) for c in value_cols])
+    both = listed.unionByName(seen)
+    return both.groupBy("district").agg(
+        F.max("ord").alias("ord"), F.max("population").alias("population"), F.max("is_territory").alias("is_territory"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in value_cols])
 
 
 def _summary_rows(cells: DataFrame, district_dim: DataFrame, prev_total_expr) -> DataFrame:
