@@ -27,270 +27,332 @@ def _clean(spark: SparkSession, base: str, profile: rules.Profile) -> DataFrame:
 
 
 def periodic(spark, base):
+    """Appeal rows cleaned by the weekly and monthly rules."""
     return _clean(spark, base, rules.PERIODIC)
 
 
 def daily(spark, base):
+    """Appeal rows cleaned by the daily-report rules."""
     return _clean(spark, base, rules.DAILY)
 
 
 def half_day(spark, base):
+    """Appeal rows cleaned by the shift-report rules, heating rows flagged."""
     return _clean(spark, base, rules.HALF_DAY)
 
 
 def quarterly(spark, base):
+    """Appeal rows cleaned by the quarterly rules, tagged with their object segment."""
     return _clean(spark, base, rules.QUARTERLY)
 
 
 def heating_feed(spark, base):
+    """The typed heating feed (banner rows dropped)."""
     return exports.ingest_heating_exports(Inputs(spark, base).heating_appeals)
 
 
 # Cleaning -------------------------------------------------------------------------------------
 
 def clean_appeals_periodic(spark, base):
+    """Cleaned rows of the weekly and monthly reports."""
     return periodic(spark, base)
 
 
 def clean_appeals_half_day(spark, base):
+    """Cleaned rows of the shift report, with the heating flag."""
     return half_day(spark, base)
 
 
 def clean_appeals_daily(spark, base):
+    """Cleaned rows of the daily report."""
     return daily(spark, base)
 
 
 def clean_appeals_quarterly(spark, base):
+    """Cleaned rows of the quarterly report, with the object segment."""
     return quarterly(spark, base)
 
 
 def clean_appeals_export(spark, base):
+    """The clean-only export: periodic cleaning, every row stamped with the latest date."""
     return stamp_latest_day(_clean(spark, base, rules.EXPORT))
 
 
 # Periods and summaries ------------------------------------------------------------------------
 
 def split_periods_job(spark, base):
+    """Distinct dates split into a previous and a current half."""
     return split_periods(periodic(spark, base))
 
 
 def split_periods_at_job(spark, base, first_days: int = 30):
+    """Distinct dates split after the first ``first_days`` dates."""
     return split_periods_at(periodic(spark, base), first_days)
 
 
 def district_summary(spark, base):
+    """Per district and in total: previous and current counts, share and rate per 1,000 residents."""
     return summary.district_summary(periodic(spark, base), Inputs(spark, base).district_dim)
 
 
 def district_summary_baseline(spark, base):
+    """District summary of the daily and shift reports against typed baselines."""
     t = Inputs(spark, base)
     return summary.district_summary_baseline(daily(spark, base), t.district_dim, t.baselines)
 
 
 def headline_change(spark, base):
+    """Whole-percent change of the total count, never 0 for a real change."""
     return summary.headline_change(periodic(spark, base))
 
 
 def district_rates_100k(spark, base):
+    """Appeals per 100,000 residents per listed district, with the city-wide rate."""
     return summary.district_rates(quarterly(spark, base), Inputs(spark, base).district_dim)
 
 
 def heating_district_counts(spark, base):
+    """Primary and heating counts per district in the shift report, and their sum."""
     return summary.heating_district_counts(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
 def two_feed_district_counts(spark, base):
+    """District counts of the primary export and the separate heating feed side by side."""
     return summary.two_feed_district_counts(daily(spark, base), heating_feed(spark, base),
                                             Inputs(spark, base).district_dim)
 
 
 def weekly_summary_backfill(spark, base):
+    """Week-on-week district comparison for every week of the history."""
     return summary.weekly_summary_backfill(periodic(spark, base), Inputs(spark, base).district_dim)
 
 
 def district_frequency(spark, base):
+    """Rows per district, topic and subdistrict value."""
     return topics.frequency(periodic(spark, base))
 
 
 def topic_code_counts(spark, base):
+    """Rows per topic code, for reviewing the rule tables."""
     return topics.topic_code_counts(periodic(spark, base))
 
 
 # Status ---------------------------------------------------------------------------------------
 
 def period_status_matrix(spark, base):
+    """Counts per period and status with a per-period total."""
     return status.period_status_matrix(periodic(spark, base))
 
 
 def period_total_change(spark, base):
+    """Whole-percent change of the status-matrix total."""
     return status.period_total_change(status.period_status_matrix(periodic(spark, base)))
 
 
 def status_totals(spark, base):
+    """Rows per status, with closed and open totals."""
     return status.status_totals(daily(spark, base))
 
 
 def unknown_status_alerts(spark, base):
+    """Statuses other than open and closed, per feed."""
     return status.unknown_status_alerts(daily(spark, base), heating_feed(spark, base))
 
 
 def reconcile_status(spark, base):
+    """Status counts of both feeds side by side with their sum."""
     return status.reconcile_status(daily(spark, base), heating_feed(spark, base))
 
 
 # Topics ---------------------------------------------------------------------------------------
 
 def topic_kpis(spark, base):
+    """Totals, open and closed counts and change for the four leading topics."""
     return topics.topic_kpis(periodic(spark, base))
 
 
 def topic_district_delta(spark, base):
+    """Leading topics by district: previous, current, difference and subtotals."""
     return topics.topic_district_delta(periodic(spark, base))
 
 
 def topic_status_delta(spark, base):
+    """Leading topics by status: previous, current, difference and total change."""
     return topics.topic_status_delta(periodic(spark, base))
 
 
 def topic_daily_series(spark, base):
+    """Daily counts of the three leading topics."""
     return topics.topic_daily_series(periodic(spark, base))
 
 
 def topic_peak_day(spark, base):
+    """Each topic's busiest day."""
     return ranking.topic_peak_day(periodic(spark, base))
 
 
 def subdistrict_rates_ranked(spark, base):
+    """Current-period appeals per 1,000 residents of each subdistrict, ranked."""
     return topics.subdistrict_rates_ranked(periodic(spark, base), Inputs(spark, base).subdistrict_population)
 
 
 def subdistrict_rates(spark, base):
+    """Appeals per 1,000 residents of each subdistrict over the whole input."""
     return topics.subdistrict_rates(quarterly(spark, base), Inputs(spark, base).subdistrict_population)
 
 
 def topic_by_segment(spark, base):
+    """Per topic, appeals on apartment blocks and on everything else."""
     return topics.topic_by_segment(quarterly(spark, base))
 
 
 def reason_mix(spark, base):
+    """Per apartment-block topic, rows per reason and the reason's share."""
     return topics.reason_mix(periodic(spark, base))
 
 
 def topic_district_profile(spark, base):
+    """Apartment-block topics across the territories: counts, shares and rates."""
     return topics.topic_district_profile(periodic(spark, base), Inputs(spark, base).district_dim)
 
 
 def distinct_addresses(spark, base):
+    """Exact number of distinct addresses per object segment."""
     return topics.distinct_addresses(quarterly(spark, base))
 
 
 def approx_distinct_addresses(spark, base):
+    """Estimated number of distinct addresses per object segment."""
     return topics.approx_distinct_addresses(quarterly(spark, base))
 
 
 # Rankings -------------------------------------------------------------------------------------
 
 def topic_ranking(spark, base):
+    """Full topic ranking, city-wide and per object segment."""
     return ranking.topic_ranking(quarterly(spark, base))
 
 
 def flag_top_metrics(spark, base):
+    """Top-three districts with ties by count, share and rate."""
     return ranking.flag_top_metrics(district_summary(spark, base))
 
 
 def flag_top_cells(spark, base):
+    """Top-three districts with ties in every row of the top-10 table."""
     return ranking.flag_top_cells(top10_with_other(spark, base))
 
 
 def flag_top_bars(spark, base):
+    """Exactly three marked territories per topic in the yearly profile."""
     return ranking.flag_top_bars(topic_district_profile(spark, base), Inputs(spark, base).district_dim)
 
 
 def leading_topic_districts(spark, base):
+    """Leading districts (with ties) of the three leading topics, with a leader list."""
     return ranking.leading_topic_districts(daily(spark, base), Inputs(spark, base).district_dim)
 
 
 def top_districts_per_topic(spark, base):
+    """Per segment, the three busiest districts of the eight leading topics."""
     return ranking.top_districts_per_topic(quarterly(spark, base))
 
 
 def top_subdistricts(spark, base):
+    """Per segment, leading topics, their top districts and their top subdistricts."""
     return ranking.top_subdistricts(quarterly(spark, base))
 
 
 def top_addresses(spark, base):
+    """Per segment and leading topic, the ten most frequent addresses."""
     return ranking.top_addresses(quarterly(spark, base))
 
 
 def top_responsibles(spark, base):
+    """Current-period drill-down from leading topics to districts to organisations."""
     return ranking.top_responsibles(periodic(spark, base))
 
 
 # Cross-tabs -----------------------------------------------------------------------------------
 
 def topic_district_crosstab(spark, base):
+    """Topic by district counts with row, column and grand totals."""
     return crosstab.topic_district_crosstab(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
 def top10_with_other(spark, base):
+    """Ten leading topics by district, the rest pooled as Иные, and a total row."""
     return crosstab.top10_with_other(daily(spark, base), Inputs(spark, base).district_dim)
 
 
 def top10_with_heating(spark, base):
+    """Ten leading topics plus heating start-up, the rest as Иные, and a total row."""
     return crosstab.top10_with_heating(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
 def subdistrict_matrix(spark, base):
+    """Per territory, leading topics plus heating by subdistrict, with totals."""
     return crosstab.subdistrict_matrix(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
 def district_topic_matrix(spark, base):
+    """Per segment, districts by the eight leading topics with totals."""
     return crosstab.district_topic_matrix(quarterly(spark, base), Inputs(spark, base).district_dim)
 
 
 # Sources --------------------------------------------------------------------------------------
 
 def ingest_appeal_exports(spark, base):
+    """Typed appeal export rows with their file position."""
     return exports.ingest_appeal_exports(Inputs(spark, base).appeals)
 
 
 def ingest_heating_exports(spark, base):
+    """Typed heating-feed rows below the banner rows."""
     return heating_feed(spark, base)
 
 
 def merge_exports(spark, base):
+    """All export rows stacked, keeping the nine analysis columns."""
     return exports.merge_exports(Inputs(spark, base).appeals)
 
 
 # State, quality and review --------------------------------------------------------------------
 
 def appeal_current_state(spark, base):
+    """One current row per appeal across repeated exports."""
     return state.appeal_current_state(Inputs(spark, base).appeals)
 
 
 def created_at_parse_alerts(spark, base):
+    """Rows whose creation time is missing or unreadable."""
     return quality.created_at_parse_alerts(Inputs(spark, base).appeals)
 
 
 def subdistrict_coverage_alerts(spark, base):
+    """Territories whose leading-topic rows cover too few or too many subdistricts."""
     return quality.subdistrict_coverage_alerts(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
 def organisation_labels(spark, base):
+    """Short display labels of the organisations."""
     return review.organisation_labels(Inputs(spark, base).appeals)
 
 
 def address_review(spark, base):
+    """Review-street addresses not yet in the address registry."""
     t = Inputs(spark, base)
     return review.address_review(t.appeals, t.address_registry)
 
 
 def merge_address_registry(spark, base):
+    """The address registry with approved addresses merged in."""
     t = Inputs(spark, base)
     return review.merge_address_registry(t.address_registry, t.registry_approvals)
 
 
 def stratified_holdout(spark, base):
+    """Every row with its exact-size seeded hold-out flag."""
     t = Inputs(spark, base)
     return sampling.stratified_holdout(t.appeals, t.holdout_fractions)
 
@@ -298,30 +360,36 @@ def stratified_holdout(spark, base):
 # Imputation -----------------------------------------------------------------------------------
 
 def recode_topics(spark, base):
+    """Each row's topic code recoded from its reason by the topic map."""
     t = Inputs(spark, base)
     return resolve.recode_topics(t.appeals, t.topic_map)
 
 
 def impute_by_subdistrict(spark, base):
+    """Missing districts filled from the gazetteer by subdistrict."""
     t = Inputs(spark, base)
     return resolve.impute_by_subdistrict(t.appeals, t.gazetteer)
 
 
 def impute_by_tokens(spark, base):
+    """Missing districts filled from subdistrict names found in organisation names."""
     t = Inputs(spark, base)
     return resolve.impute_by_tokens(t.appeals, t.gazetteer, t.lemmas)
 
 
 def impute_by_phrase(spark, base):
+    """Missing districts filled from district phrases in organisation names."""
     return resolve.impute_by_phrase(Inputs(spark, base).appeals)
 
 
 def impute_by_ticket(spark, base):
+    """Missing districts filled from ticket lookups."""
     t = Inputs(spark, base)
     return resolve.impute_by_ticket(t.appeals, t.ticket_lookup)
 
 
 def resolve_districts(spark, base):
+    """Missing districts filled by the whole imputation cascade, with the step that filled them."""
     t = Inputs(spark, base)
     return resolve.resolve_districts(t.appeals, t.gazetteer, t.lemmas, t.ticket_lookup)
 
@@ -329,6 +397,7 @@ def resolve_districts(spark, base):
 # Worklists, slices and shifts -----------------------------------------------------------------
 
 def district_worklist(spark, base):
+    """Detail rows of the city-wide leading topics, with blank note columns."""
     return worklist.district_worklist(half_day(spark, base))
 
 
@@ -345,6 +414,7 @@ def write_period_slices(spark, base):
 
 
 def shift_counts(spark, base):
+    """Per-shift district counts with the previous shift's count."""
     return shifts.shift_counts(half_day(spark, base), Inputs(spark, base).district_dim)
 
 
@@ -358,47 +428,55 @@ def stream_shift_counts(spark, base):
 # Reports --------------------------------------------------------------------------------------
 
 def daily_report(spark, base):
+    """Display cells of the daily report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.daily_report(t.appeals, t.address_registry, t.district_dim, t.baselines))
 
 
 def half_day_report(spark, base):
+    """Display cells of the shift report with heating split from the primary feed."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.half_day_report(t.appeals, t.address_registry, t.district_dim, t.baselines,
                                                         heating_feed(spark, base)))
 
 
 def two_feed_report(spark, base):
+    """Display cells of the shift report with a separate heating feed."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.two_feed_report(t.appeals, heating_feed(spark, base), t.address_registry,
                                                         t.district_dim, t.baselines))
 
 
 def district_digest(spark, base):
+    """Display cells of the city digest."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.district_digest(half_day(spark, base), heating_feed(spark, base),
                                                         t.district_dim))
 
 
 def weekly_report(spark, base):
+    """Display cells of the weekly report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.weekly_report(t.appeals, t.address_registry, t.district_dim,
                                                       t.subdistrict_population))
 
 
 def monthly_report(spark, base, first_days: int = 30):
+    """Display cells of the monthly report (the first ``first_days`` dates form the previous period)."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.monthly_report(t.appeals, t.address_registry, t.district_dim,
                                                        t.subdistrict_population, first_days))
 
 
 def quarterly_report(spark, base):
+    """Display cells of the quarterly report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.quarterly_report(t.appeals, t.address_registry, t.district_dim,
                                                          t.subdistrict_population))
 
 
 def yearly_report(spark, base):
+    """Display cells of the yearly report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.yearly_report(t.appeals, t.address_registry, t.district_dim))
 
