@@ -132,10 +132,13 @@ def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: Dat
 
 def _period_tables(clean: DataFrame, days: DataFrame, district_dim: DataFrame, population: DataFrame,
                    on_zero: str) -> dict[str, DataFrame]:
+    """The tables of the weekly and monthly reports; each period also carries its real first and last day."""
     matrix = status.period_status_matrix(clean, days)
     summ = summary.district_summary(clean, district_dim, days)
     return {
         "periods": days,
+        "period_ranges": days.groupBy("period").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                                    F.count(F.lit(1)).alias("n_days")),
         "period_alerts": period_alerts(days),
         "status_matrix": matrix,
         "total_change": status.period_total_change(matrix),
