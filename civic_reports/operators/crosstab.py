@@ -100,12 +100,7 @@ def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, s
     (``with_other=False``) has no Иные row, so its total counts the shown rows only.
     """
     if not with_other:
-        table = top10_with_heating(clean, district_dim, k, summer, True)
-        shown = table.where(F.col("row_kind").isin("topic", "pinned"))
-        total = shown.groupBy("district").agg(F.sum("n").cast("long").alias("n")).select(
-            F.lit("total").alias("row_kind"), F.lit(k + (1 if not summer else 0) + 1).cast("long").alias("rank"),
-            F.lit(rules.TOTAL).alias("topic"), "district", "n")
-        return shown.unionByName(total)
+        return shown_rows_only(top10_with_heating(clean, district_dim, k, summer, True))
     counts = topic_district_counts(clean.where(F.col("topic").isNotNull()))
     per_topic = counts.groupBy("topic").agg(F.sum("n").alias("n"))
     top = rank_by_count(per_topic.where(F.col("topic") != rules.HEATING_TOPIC), "topic").where(F.col("rank") <= k)
@@ -121,6 +116,16 @@ def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, s
     return _topic_table(counts, labels, district_dim, k + extra + 1, k + extra + 2)
 
 
+def shown_rows_only(table: DataFrame) -> DataFrame:
+    """A top-topics table without its Иные row, its total row recounted over the shown rows only."""
+    shown = table.where(F.col("row_kind").isin("topic", "pinned"))
+    total_rank = table.where(F.col("row_kind") == "other").agg(F.max("rank")).scalar()
+    total = shown.groupBy("district").agg(F.sum("n").cast("long").alias("n")).select(
+        F.lit("total").alias("row_kind"), total_rank.cast("long").alias("rank"), F.lit(rules.TOTAL).alias("topic"),
+        "district", "n")
+    return shown.unionByName(total)
+
+
 def leading_non_heating(clean: DataFrame, k: int = 10) -> DataFrame:
     """City-wide leading topics other than the heating topic: ``topic, topic_rank``."""
     per_topic = (clean.where(F.col("topic").isNotNull() & (F.col("topic") != rules.HEATING_TOPIC))

@@ -60,14 +60,18 @@ def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFram
 
 
 def district_digest(clean_half_day: DataFrame, heating: DataFrame | None, district_dim: DataFrame,
-                    summer: bool = False, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+                    summer: bool = False, rows: DataFrame | None = None,
+                    top_topics: DataFrame | None = None) -> dict[str, DataFrame]:
     """City table with heating, per-territory subdistrict matrices, coverage alerts and worklist extracts.
 
-    ``clean_half_day`` may be a count table; the worklist extracts then come from ``rows``.
+    ``clean_half_day`` may be a count table; the worklist extracts then come from ``rows``.  A
+    top-topics table already built for the shift report can be passed as ``top_topics``.
     """
     work = worklist.district_worklist(rows if rows is not None else clean_half_day)
+    city = (crosstab.shown_rows_only(top_topics) if top_topics is not None
+            else crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer, with_other=False))
     return {
-        "city_table": crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer, with_other=False),
+        "city_table": city,
         "subdistrict_matrix": crosstab.subdistrict_matrix(clean_half_day, district_dim),
         "coverage_alerts": quality.subdistrict_coverage_alerts(clean_half_day, district_dim),
         "extracts": worklist.district_extracts(work, heating, district_dim, summer),
@@ -99,7 +103,7 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
         "leaders": ranking.leading_topic_districts(primary, district_dim),
         "statuses": status.reconcile_status(primary, heating_rows),
     }
-    for name, df in district_digest(clean, heating, district_dim, summer, rows=rows).items():
+    for name, df in district_digest(clean, heating, district_dim, summer, rows=rows, top_topics=table).items():
         out["digest_" + name] = df
     return out
 
