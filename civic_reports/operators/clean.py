@@ -41,9 +41,13 @@ def _replace(c: Column, mapping: dict) -> Column:
 
 
 def registry_keys(registry: DataFrame) -> DataFrame:
-    """Distinct lower-cased non-null registry addresses (the override keys)."""
+    """Distinct lower-cased non-null registry addresses (the override keys).
+
+    The registry is a reviewed list of a few hundred addresses, so it is deduplicated in one task
+    instead of through a shuffle.
+    """
     return (registry.where(F.col("address").isNotNull())
-            .select(F.lower("address").alias("_registry_key")).distinct())
+            .select(F.lower("address").alias("_registry_key")).coalesce(1).distinct())
 
 
 def override_by_address(df: DataFrame, registry: DataFrame | None,

@@ -166,10 +166,10 @@ def top_responsibles(clean: DataFrame, days: DataFrame | None = None, topics: in
     counts = period_counts(rows, ["topic", "district", "responsible"], days)
     curr_n = F.sum(F.when(F.col("period") == CURR, F.col("n")).otherwise(0)).cast("long")
     prev_n = F.sum(F.when(F.col("period") == PREV, F.col("n")).otherwise(0)).cast("long")
-    per_topic = counts.groupBy("topic").agg(curr_n.alias("n"))
+    by_org = counts.groupBy("topic", "district", "responsible").agg(curr_n.alias("curr"), prev_n.alias("prev"))
+    per_topic = by_org.groupBy("topic").agg(F.sum("curr").alias("n"))
     top = rank_by_count(per_topic, "topic", alias="topic_rank").where(F.col("topic_rank") <= topics)
-    fine = (counts.join(F.broadcast(top.select("topic")), "topic")
-            .groupBy("topic", "district", "responsible").agg(curr_n.alias("curr"), prev_n.alias("prev")))
+    fine = by_org.join(F.broadcast(top.select("topic")), "topic")
     per_district = fine.groupBy("topic", "district").agg(F.sum("curr").alias("d_curr"))
     top_d = rank_with_ties(per_district, "d_curr", partition=["topic"], alias="d_rank").where(
         (F.col("d_rank") <= districts) & (F.col("d_curr") > 0))

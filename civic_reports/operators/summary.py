@@ -59,18 +59,19 @@ def densify_districts(counts: DataFrame, district_dim: DataFrame, value_cols: li
 def _summary_rows(cells: DataFrame, district_dim: DataFrame, prev_total_expr) -> DataFrame:
     """Add share, rate and the total row to densified ``district, ord, population, prev, curr``.
 
-    ``cells`` holds one row per district, so the current total is a window over that small table.
+    ``cells`` holds one row per district, so the current total is a window over that small table
+    and the city's population is summed from its territory rows.
     """
-    city = territory_population(district_dim)
     total_curr = F.sum("curr").over(Window.partitionBy())
     district_rows = cells.select(
         "district", F.lit("district").alias("row_kind"), "ord", "prev", "curr",
         (F.try_divide(F.col("curr").cast("double"), total_curr.cast("double")) * F.lit(100.0)).alias("share"),
         F.try_divide(F.col("curr") * F.lit(1000.0), F.col("population").cast("double")).alias("rate"))
-    total_row = cells.agg(prev_total_expr.cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr")).select(
+    total_row = cells.agg(prev_total_expr.cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
+                          F.sum(F.when(F.col("is_territory"), F.col("population"))).alias("_city")).select(
         F.lit(rules.TOTAL).alias("district"), F.lit("total").alias("row_kind"), F.lit(None).cast("long").alias("ord"),
         "prev", "curr", F.lit(100.0).alias("share"),
-        F.try_divide(F.col("curr") * F.lit(1000.0), city.cast("double")).alias("rate"))
+        F.try_divide(F.col("curr") * F.lit(1000.0), F.col("_city").cast("double")).alias("rate"))
     return district_rows.unionByName(total_row)
 
 
