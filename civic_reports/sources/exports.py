@@ -148,6 +148,19 @@ def read_exports(spark: SparkSession, paths: list[str], sep: str = ",", skip_row
     return union_feeds(*parts)
 
 
+def export_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the XLSX and CSV exports in ``folder`` (file names only are listed, not contents)."""
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,csv,XLSX,CSV}")
+               .load(folder).select("path"))
+    return sorted(r["path"] for r in listing.toLocalIterator())
+
+
+def read_export_folder(spark: SparkSession, folder: str, sep: str = ",", project: bool = True) -> DataFrame:
+    """Stack every export of a folder, aligned by header name, duplicates kept; optionally only the
+    analysis columns."""
+    return merge_exports(read_exports(spark, export_paths(spark, folder), sep), project)
+
+
 def ingest_appeal_exports(raw: DataFrame) -> DataFrame:
     """Typed appeal rows with their file position; text passes through unchanged.
 

@@ -75,6 +75,12 @@ def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
     return []
 
 
+def write_slices(df: DataFrame, by: str, path: str) -> None:
+    """One folder per value of ``by`` (for example primary and heating rows); a rerun replaces those folders."""
+    with dynamic_overwrite(df.sparkSession):
+        df.write.mode("overwrite").partitionBy(by).parquet(path)
+
+
 def write_district_extracts(extracts: DataFrame, path: str, max_records: int = 1_000_000) -> None:
     """One folder per district and feed; a rerun replaces those folders only.
 

@@ -198,3 +198,23 @@ def test_heating_workbooks_skip_banner(spark, scratch):
     assert [(r.row_no, r.district, r.subdistrict, r.status) for r in feed] == [
         (9, "НАО", "Внуково", "Новая"), (10, "ЦАО", None, "Закрыта")]
     assert exports.read_heating_workbooks(spark, []).count() == 0
+
+
+def test_export_folder_and_slices(spark, scratch):
+    # Made-up exports for the test: one CSV with ';' and one workbook, plus a file to ignore.
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Адрес объекта,Район,Округ,Статус во внешней системе\n")
+        fh.write('"ул. А, д. 1",Арбат,ЦАО,Новое\n')
+    with open(os.path.join(folder, "b.xlsx"), "wb") as fh:
+        fh.write(write_simple_xlsx([["Адрес объекта", "Район", "Округ"], ["ул. Б", "Ховрино", "САО"]]))
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an export")
+    merged = exports.read_export_folder(spark, folder)
+    rows = sorted((r.export_file, r.address, r.status) for r in merged.collect())
+    assert rows == [("a.csv", "ул. А, д. 1", "Новое"), ("b.xlsx", "ул. Б", None)]
+    out = os.path.join(scratch, "by_file")
+    sinks.write_slices(merged, "export_file", out)
+    assert {"export_file=a.csv", "export_file=b.xlsx"} <= set(os.listdir(out))
+    assert spark.read.parquet(out).count() == 2
