@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_reports import rules
-from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change
+from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change, trend_label
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.periods import (WEIGHT, count_table, keep_small, period_alerts, split_periods,
@@ -228,7 +228,8 @@ def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
 
     Text columns form the row key (joined with ' | '); every numeric or boolean column becomes
     one cell.  Counts are shown with space-separated thousands, other numbers with two decimals
-    and a decimal comma.
+    and a decimal comma; shares get a percent sign (exactly 100 shows as ``100%``) and changes an
+    arrow by their sign.
     """
     parts = []
     for name, df in tables.items():
@@ -245,6 +246,11 @@ def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
                 c = F.col(f.name)
                 if isinstance(f.dataType, T.BooleanType):
                     v, text = c.cast("double"), F.when(c, F.lit("✓")).otherwise(F.lit(""))
+                elif f.name == "change_pct":
+                    whole = format_count(c) if not isinstance(f.dataType, T.DoubleType) else format_decimal(c, 2)
+                    v, text = c.cast("double"), trend_label(F.concat(whole, F.lit("%")), c)
+                elif f.name == "share":
+                    v, text = c, F.when(c == 100.0, F.lit("100%")).otherwise(format_decimal(c, 2, "%"))
                 elif isinstance(f.dataType, T.DoubleType):
                     v, text = c, format_decimal(c, 2)
                 else:

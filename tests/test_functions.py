@@ -78,3 +78,11 @@ def test_period_labels(spark):
     got = one(spark, C.period_labels, dt.date(2025, 1, 15), "v date")
     assert got["whole"] == "01.01.2025 - 14.01.2025"
     assert got["current"] == "07.01.2025 - 14.01.2025"
+
+
+def test_report_cells_display_text(spark):
+    from civic_reports.plans.reports import report_cells
+    summary = spark.createDataFrame([("ЦАО", 1234567, 12.345, 100.0, -3)],
+                                    "district string, curr long, rate double, share double, change_pct long")
+    cells = {r.col_key: r.text for r in report_cells({"summary": summary}).collect()}
+    assert cells == {"curr": "1 234 567", "rate": "12,35", "share": "100%", "change_pct": "↘-3%"}
