@@ -102,7 +102,8 @@ def prev_day_of(days: DataFrame):
     return days.where(F.col("period") == PREV).agg(F.max("day")).scalar()
 
 
-def label(day, last_prev) -> "F.Column":
+def label(day, last_prev):
+    """``prev`` for days up to the cut date, ``curr`` after it (and for every day when there is no cut)."""
     return F.when(day <= last_prev, F.lit(PREV)).otherwise(F.lit(CURR))
 
 
@@ -166,15 +167,10 @@ def period_alerts(days: DataFrame) -> DataFrame:
     return few.unionByName(empty)
 
 
-def with_periods(clean: DataFrame, days: DataFrame) -> DataFrame:
-    """Attach ``period`` and ``period_end`` to rows with a day; rows without a day are left out.
+def stamp_latest_day(clean: DataFrame) -> DataFrame:
+    """Set ``period_end`` on every row to the latest non-null day of all rows (null if none).
 
-    ``days`` holds one row per distinct date, so it is small whatever the row count; Spark
-    broadcasts it by its size estimate.
+    The latest day comes from the kept day table, so the rows are read once for it and once for
+    the output.
     """
-    return clean.join(days.select("day", "period", "period_end"), "day", "inner")
-
-
-def stamp_latest_day(clean: DataFrame) -> DataFrame:
-    """Set ``period_end`` on every row to the latest non-null day of all rows (null if none)."""
-    return clean.withColumn("period_end", clean.agg(F.max("day")).scalar())
+    return clean.withColumn("period_end", day_table(clean).agg(F.max("day")).scalar())
