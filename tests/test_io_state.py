@@ -218,3 +218,23 @@ def test_export_folder_and_slices(spark, scratch):
     sinks.write_slices(merged, "export_file", out)
     assert {"export_file=a.csv", "export_file=b.xlsx"} <= set(os.listdir(out))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_state_rewrites_only_touched_buckets_and_ignores_uncommitted(spark, scratch):
+    rows = [{"appeal_id": str(i), "export_file": "e1.xlsx", "exported_at": dt.datetime(2025, 1, 1)} for i in range(40)]
+    later = [{"appeal_id": "7", "export_file": "e2.xlsx", "status": "Закрыто", "exported_at": dt.datetime(2025, 1, 2)}]
+    root = os.path.join(scratch, "state2")
+    state.upsert_current_state(spark, appeals(spark, rows), root)
+    both = appeals(spark, rows + later)
+    # A run that stopped before its commit: its folders exist but readers must not see them.
+    partial = state.appeal_current_state(appeals(spark, later)).withColumn("status", F.lit("broken"))
+    partial.withColumn("bucket", state.bucket_of(F.col("appeal_id"))).withColumn("version", F.lit(2)).write.mode(
+        "append").partitionBy("bucket", "version").parquet(os.path.join(root, "state"))
+    before = {r.appeal_id: r.status for r in state.read_state(spark, root)[0].collect()}
+    assert before["7"] == "В работе" and len(before) == 40
+    after = state.upsert_current_state(spark, both, root)
+    got = {r.appeal_id: (r.status, r.n_rows) for r in after.collect()}
+    assert got["7"] == ("Закрыто", 2) and got["8"] == ("В работе", 1) and len(got) == 40
+    v2 = [d for b in os.listdir(os.path.join(root, "state")) if b.startswith("bucket=")
+          for d in os.listdir(os.path.join(root, "state", b)) if d == "version=2"]
+    assert len(v2) == 1
