@@ -34,7 +34,7 @@ def headline_from_summary(summary_table: DataFrame) -> DataFrame:
 
 DAILY_GRAIN = ["district", "topic", "status"]
 HALF_DAY_GRAIN = ["district", "topic", "status", "is_heating", "subdistrict"]
-QUARTERLY_GRAIN = ["segment", "topic", "district", "subdistrict", "address"]
+QUARTERLY_GRAIN = ["segment", "topic", "district", "subdistrict"]
 YEARLY_GRAIN = ["topic", "reason", "district", "object_type"]
 
 
@@ -193,10 +193,13 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
                      population: DataFrame) -> dict[str, DataFrame]:
     """District rates per 100,000, topic counts per segment, district-topic matrices and hot spots.
 
-    Every table is derived from one kept count table (segment x topic x district x subdistrict x
-    address).
+    The tables down to subdistricts come from one kept count table (segment x topic x district x
+    subdistrict).  The two address tables read the cleaned rows directly: an address-level count
+    table would be nearly as large as the rows, and the top-address table first keeps only the
+    rows of each segment's leading topics.
     """
-    clean = _keep(count_table(clean_appeals(appeals, registry, rules.QUARTERLY), QUARTERLY_GRAIN))
+    rows = clean_appeals(appeals, registry, rules.QUARTERLY)
+    clean = _keep(count_table(rows, QUARTERLY_GRAIN))
     return {
         "district_rates": summary.district_rates(clean, district_dim),
         "topic_ranking": ranking.topic_ranking(clean),
@@ -204,9 +207,9 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
         "district_topic_matrix": crosstab.district_topic_matrix(clean, district_dim),
         "top_districts": ranking.top_districts_per_topic(clean),
         "top_subdistricts": ranking.top_subdistricts(clean),
-        "top_addresses": ranking.top_addresses(clean),
+        "top_addresses": ranking.top_addresses(rows),
         "subdistrict_rates": topics.subdistrict_rates(clean, population),
-        "distinct_addresses": topics.distinct_addresses(clean),
+        "distinct_addresses": topics.distinct_addresses(rows),
     }
 
 
