@@ -117,12 +117,12 @@ def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, s
 
 
 def shown_rows_only(table: DataFrame) -> DataFrame:
-    """A top-topics table without its Иные row, its total row recounted over the shown rows only."""
+    """A top-topics table without its Иные row, its total row (ranked after the shown rows) recounted
+    over the shown rows only."""
     shown = table.where(F.col("row_kind").isin("topic", "pinned"))
-    total_rank = table.where(F.col("row_kind") == "other").agg(F.max("rank")).scalar()
-    total = shown.groupBy("district").agg(F.sum("n").cast("long").alias("n")).select(
-        F.lit("total").alias("row_kind"), total_rank.cast("long").alias("rank"), F.lit(rules.TOTAL).alias("topic"),
-        "district", "n")
+    total = shown.groupBy("district").agg(F.sum("n").cast("long").alias("n"),
+                                          (F.max("rank") + 1).cast("long").alias("rank")).select(
+        F.lit("total").alias("row_kind"), "rank", F.lit(rules.TOTAL).alias("topic"), "district", "n")
     return shown.unionByName(total)
 
 

@@ -14,7 +14,7 @@ from civic_reports import rules
 from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
                                      topics, worklist)
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import n_days, split_periods, split_periods_at, stamp_latest_day
+from civic_reports.operators.periods import count_table, n_days, split_periods, split_periods_at, stamp_latest_day
 from civic_reports.plans import reports
 from civic_reports.sources import exports, sinks
 from civic_reports.streaming import shifts
@@ -450,8 +450,10 @@ def two_feed_report(spark, base):
 def district_digest(spark, base):
     """Display cells of the city digest."""
     t = Inputs(spark, base)
-    return reports.report_cells(reports.district_digest(half_day(spark, base), heating_feed(spark, base),
-                                                        t.district_dim))
+    rows = half_day(spark, base)
+    counts = reports.keep_small(count_table(rows, reports.HALF_DAY_GRAIN), reports.KEEP)
+    return reports.report_cells(reports.district_digest(counts, heating_feed(spark, base), t.district_dim,
+                                                        rows=rows))
 
 
 def weekly_report(spark, base):
