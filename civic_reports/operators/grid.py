@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def domain(df: DataFrame, column: str) -> Column:
-    """Scalar subquery: the distinct non-null values of ``column`` as an array."""
-    return df.where(F.col(column).isNotNull()).agg(F.collect_set(column)).scalar()
-
-
 def expand(keys: DataFrame, values: Column, alias: str) -> DataFrame:
     """Each row of ``keys`` repeated once per element of ``values`` (named ``alias``)."""
     return keys.select("*", F.explode(values).alias(alias))
