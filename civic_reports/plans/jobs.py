@@ -14,7 +14,8 @@ from civic_reports import rules
 from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
                                      topics, worklist)
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import count_table, n_days, split_periods, split_periods_at, stamp_latest_day
+from civic_reports.operators import periods
+from civic_reports.operators.periods import count_table, n_days, stamp_latest_day
 from civic_reports.plans import reports
 from civic_reports.sources import exports, sinks
 from civic_reports.streaming import shifts
@@ -80,14 +81,14 @@ def clean_appeals_export(spark, base):
 
 # Periods and summaries ------------------------------------------------------------------------
 
-def split_periods_job(spark, base):
+def split_periods(spark, base):
     """Distinct dates split into a previous and a current half."""
-    return split_periods(periodic(spark, base))
+    return periods.split_periods(periodic(spark, base))
 
 
-def split_periods_at_job(spark, base, first_days: int = 30):
+def split_periods_at(spark, base, first_days: int = 30):
     """Distinct dates split after the first ``first_days`` dates."""
-    return split_periods_at(periodic(spark, base), first_days)
+    return periods.split_periods_at(periodic(spark, base), first_days)
 
 
 def district_summary(spark, base):

@@ -42,7 +42,7 @@ def test_top_rows_plus_other_equal_total(spark, odd_dir, name):
 
 def test_periods_partition_rows(spark, odd_dir):
     clean = jobs.clean_appeals_periodic(spark, odd_dir)
-    days = jobs.split_periods_job(spark, odd_dir)
+    days = jobs.split_periods(spark, odd_dir)
     assert days.agg(F.sum("n_rows")).first()[0] == clean.where(F.col("day").isNotNull()).count()
     s = {r.district: r for r in jobs.district_summary(spark, odd_dir).collect()}
     assert s[rules.TOTAL].prev + s[rules.TOTAL].curr == clean.where(F.col("day").isNotNull()).count()

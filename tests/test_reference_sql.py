@@ -7,13 +7,8 @@ import pytest
 from civic_reports.plans import jobs, reference_sql
 from compare import diff, duckdb_result
 
-JOBS = {
-    "split_periods": jobs.split_periods_job,
-}
-
-
 def job_for(name):
-    return JOBS.get(name) or getattr(jobs, name)
+    return getattr(jobs, name)
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
