@@ -51,25 +51,29 @@ def not_too_late(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS,
     """Rows that the stream would count: a row is too late when its created_at is more than
     ``lateness_days`` before the greatest created_at among rows with an earlier exported_at.
 
-    The running maximum is computed in two levels so no task sees all rows: the maximum per
-    export-time slice (a small table) gives the maximum over all earlier slices, and a window
-    partitioned by slice gives the maximum of earlier rows inside the slice.
+    The running maximum is computed in three levels so no task sees more than one second of
+    exports: the maximum over earlier export-time slices (a small per-slice table), over earlier
+    seconds of the same slice (a small per-second table), and over earlier rows of the same second
+    (a window partitioned by that second).
     """
     rows = clean_half_day.where(F.col("created_at").isNotNull()).withColumn(
         "exported_at", F.col("exported_at").cast("timestamp"))
-    secs = slice_minutes * 60
-    rows = rows.withColumn("_slice", F.floor(F.unix_timestamp("exported_at") / secs))
-    per_slice = rows.groupBy("_slice").agg(F.max("created_at").alias("_slice_max"))
-    before = per_slice.select("_slice", F.max("_slice_max").over(
+    rows = (rows.withColumn("_ts", F.unix_micros("exported_at"))
+            .withColumn("_second", F.floor(F.col("_ts") / F.lit(1_000_000)))
+            .withColumn("_slice", F.floor(F.col("_second") / F.lit(slice_minutes * 60))))
+    per_second = rows.groupBy("_slice", "_second").agg(F.max("created_at").alias("_second_max"))
+    per_slice = per_second.groupBy("_slice").agg(F.max("_second_max").alias("_slice_max"))
+    before_slice = per_slice.select("_slice", F.max("_slice_max").over(
         Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_slice"))
-    # Earlier rows in the same slice: strictly smaller exported_at.
-    earlier = Window.partitionBy("_slice").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("_ts", F.unix_micros("exported_at")).withColumn(
-        "_inside", F.max("created_at").over(earlier))
-    joined = with_prev.join(before, "_slice", "left")
-    high = F.greatest("_inside", "_before_slice")
+    before_second = per_second.select("_second", F.max("_second_max").over(
+        Window.partitionBy("_slice").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_second"))
+    earlier = Window.partitionBy("_second").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
+    with_prev = rows.withColumn("_inside", F.max("created_at").over(earlier))
+    joined = with_prev.join(before_slice, "_slice", "left").join(before_second, "_second", "left")
+    high = F.greatest("_inside", "_before_second", "_before_slice")
     late = high.isNotNull() & (F.col("created_at") < high - F.make_interval(days=F.lit(lateness_days)))
-    return joined.where(~late).drop("_slice", "_ts", "_inside", "_before_slice")
+    return joined.where(~late).drop("_slice", "_second", "_ts", "_inside", "_before_second", "_before_slice")
 
 
 def shift_counts_on_time(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
