@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,3 +42,21 @@ def test_two_decimal_rounding_matches_pandas(spark, values):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = [r[0] for r in df.select(C.round_half_even("x", 2)).collect()]
     assert got == list(pd.Series(xs).round(2))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.datetimes(min_value=dt.datetime(2024, 1, 1), max_value=dt.datetime(2026, 1, 1)),
+                min_size=1, max_size=100))
+def test_shift_start_matches_python(spark, stamps):
+    from pyspark.sql import functions as F
+
+    def python_shift(t):
+        if t.hour < 8:
+            d = t.date() - dt.timedelta(days=1)
+            return dt.datetime(d.year, d.month, d.day, 17)
+        return dt.datetime(t.year, t.month, t.day, 8 if t.hour < 17 else 17)
+
+    stamps = [t.replace(microsecond=0) for t in stamps]
+    df = spark.createDataFrame([(t,) for t in stamps], "t timestamp")
+    got = [r[0] for r in df.select(C.shift_start(F.col("t"))).collect()]
+    assert got == [python_shift(t) for t in stamps]
