@@ -42,15 +42,19 @@ def topic_district_crosstab(clean: DataFrame, district_dim: DataFrame) -> DataFr
     topics = counts.select("topic").distinct()
     columns = F.concat(_district_names(district_dim), F.array(F.lit(UNLISTED)))
     cells = zero_fill(expand(topics, columns, "district"), pooled, ["topic", "district"], ["n"])
-    cells = cells.select(F.lit("cell").alias("row_kind"), "topic", "district", "n")
-    row_totals = cells.groupBy("topic").agg(F.sum("n").cast("long").alias("n")).select(
-        F.lit("row_total").alias("row_kind"), "topic", F.lit(rules.TOTAL).alias("district"), "n")
-    col_totals = cells.groupBy("district").agg(F.sum("n").cast("long").alias("n")).select(
-        F.lit("col_total").alias("row_kind"), F.lit(rules.TOTAL).alias("topic"), "district", "n")
-    grand = cells.agg(F.sum("n").cast("long").alias("n")).select(
+    # Cells, row totals and column totals in one aggregate over grouping sets; the grand total is a
+    # plain aggregate so that it exists (as 0) even without rows.
+    out = cells.groupingSets([["topic", "district"], ["topic"], ["district"]], "topic", "district").agg(
+        F.sum("n").cast("long").alias("n"), F.grouping("topic").alias("_gt"), F.grouping("district").alias("_gd"))
+    kind = (F.when((F.col("_gt") == 0) & (F.col("_gd") == 0), F.lit("cell"))
+            .when(F.col("_gt") == 0, F.lit("row_total")).otherwise(F.lit("col_total")))
+    out = out.select(kind.alias("row_kind"),
+                     F.when(F.col("_gt") == 1, F.lit(rules.TOTAL)).otherwise(F.col("topic")).alias("topic"),
+                     F.when(F.col("_gd") == 1, F.lit(rules.TOTAL)).otherwise(F.col("district")).alias("district"), "n")
+    grand = cells.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")).select(
         F.lit("grand_total").alias("row_kind"), F.lit(rules.TOTAL).alias("topic"), F.lit(rules.TOTAL).alias("district"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-    return cells.unionByName(row_totals).unionByName(col_totals).unionByName(grand)
+        "n")
+    return out.unionByName(grand)
 
 
 def _topic_table(counts: DataFrame, labels: DataFrame, district_dim: DataFrame, rank_of_other: int,

@@ -176,13 +176,13 @@ def top_responsibles(clean: DataFrame, days: DataFrame | None = None, topics: in
     orgs = fine.where(F.col("responsible").isNotNull()).join(top_d.select("topic", "district"), ["topic", "district"])
     orgs = rank_by_count(orgs, "responsible", n_col="curr", partition=["topic", "district"], alias="o_rank").where(
         (F.col("o_rank") <= k) & (F.col("curr") > 0))
-    cells = orgs.select("topic", F.lit("cell").alias("row_kind"), "district", "responsible", "prev", "curr")
-    subtotal = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
-                                          F.sum("curr").cast("long").alias("curr")).select(
-        "topic", F.lit("subtotal").alias("row_kind"), F.lit(None).cast("string").alias("district"),
-        F.lit(None).cast("string").alias("responsible"), "prev", "curr")
-    out = cells.unionByName(subtotal)
-    return out.withColumn("diff", F.col("curr") - F.col("prev"))
+    # Cells and per-topic subtotals in one aggregate over grouping sets.
+    out = orgs.groupingSets([["topic", "district", "responsible"], ["topic"]], "topic", "district", "responsible").agg(
+        F.sum("prev").cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
+        F.grouping("district").alias("_subtotal"))
+    return out.select("topic", F.when(F.col("_subtotal") == 1, F.lit("subtotal")).otherwise(F.lit("cell"))
+                      .alias("row_kind"), "district", "responsible", "prev", "curr",
+                      (F.col("curr") - F.col("prev")).alias("diff"))
 
 
 def topic_peak_day(clean: DataFrame) -> DataFrame:

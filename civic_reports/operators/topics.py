@@ -62,13 +62,13 @@ def topic_district_delta(clean: DataFrame, days: DataFrame | None = None, k: int
     """Leading topics x every district seen in either period: prev, curr, diff, and a subtotal per topic."""
     counts = period_counts(clean, ["topic", "district"], days)
     top = _current_leaders(counts, k)
-    cells = _delta_cells(counts, top, "district").select(
-        "topic", F.lit("cell").alias("row_kind"), "district", "prev", "curr")
-    subtotal = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
-                                          F.sum("curr").cast("long").alias("curr")).select(
-        "topic", F.lit("subtotal").alias("row_kind"), F.lit(None).cast("string").alias("district"), "prev", "curr")
-    out = cells.unionByName(subtotal)
-    return out.withColumn("diff", F.col("curr") - F.col("prev"))
+    cells = _delta_cells(counts, top, "district")
+    # Cells and per-topic subtotals in one aggregate over grouping sets.
+    out = cells.groupingSets([["topic", "district"], ["topic"]], "topic", "district").agg(
+        F.sum("prev").cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
+        F.grouping("district").alias("_subtotal"))
+    return out.select("topic", F.when(F.col("_subtotal") == 1, F.lit("subtotal")).otherwise(F.lit("cell"))
+                      .alias("row_kind"), "district", "prev", "curr", (F.col("curr") - F.col("prev")).alias("diff"))
 
 
 def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int = 3) -> DataFrame:
@@ -78,19 +78,17 @@ def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int =
     """
     counts = period_counts(clean, ["topic", "status"], days)
     top = _current_leaders(counts, k)
-    cells = _delta_cells(counts, top, "status").select(
-        "topic", F.lit("cell").alias("row_kind"), "status", "prev", "curr",
-        F.lit(None).cast("double").alias("change_pct"))
-    totals = cells.groupBy("topic").agg(F.sum("prev").cast("long").alias("prev"),
-                                        F.sum("curr").cast("long").alias("curr"))
+    cells = _delta_cells(counts, top, "status")
+    # Cells and per-topic totals in one aggregate over grouping sets.
+    out = cells.groupingSets([["topic", "status"], ["topic"]], "topic", "status").agg(
+        F.sum("prev").cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
+        F.grouping("status").alias("_total"))
+    is_total = F.col("_total") == 1
     ratio = F.try_divide((F.col("curr") - F.col("prev")).cast("double"), F.col("prev").cast("double")) * 100.0
-    totals = totals.select("topic", F.lit("total").alias("row_kind"), F.lit(None).cast("string").alias("status"),
-                           "prev", "curr",
-                           F.when(F.col("prev") == 0, F.lit(0.0)).otherwise(round_half_even(ratio, 2))
-                           .alias("change_pct"))
-    out = cells.unionByName(totals)
-    return out.select("topic", "row_kind", "status", "prev", "curr", (F.col("curr") - F.col("prev")).alias("diff"),
-                      "change_pct")
+    change = F.when(~is_total, F.lit(None).cast("double")).when(F.col("prev") == 0, F.lit(0.0)).otherwise(
+        round_half_even(ratio, 2))
+    return out.select("topic", F.when(is_total, F.lit("total")).otherwise(F.lit("cell")).alias("row_kind"), "status",
+                      "prev", "curr", (F.col("curr") - F.col("prev")).alias("diff"), change.alias("change_pct"))
 
 
 def topic_daily_series(clean: DataFrame, days: DataFrame | None = None, k: int = 3) -> DataFrame:
