@@ -83,9 +83,13 @@ def text_blocks(column: pa.Array, block: int = BLOCK) -> Iterator[tuple[int, int
 
 @dataclass
 class Words:
-    """Words of consecutive texts: byte spans, hashes, and the span of word numbers of every text."""
+    """Words of consecutive texts: byte spans, hashes, and the span of word numbers of every text.
+
+    `sums` are the running polynomial sums of `data`, from which any other run of bytes can be hashed.
+    """
 
     data: np.ndarray
+    sums: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
@@ -108,11 +112,20 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = B
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = powers(len(data) + 1)
+    sums = running_sums(data)
+    return Words(data, sums, start, end, span_hashes(sums, start, end), np.searchsorted(start, offsets))
+
+
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Polynomial sums of the bytes before every position, modulo 2 ** 64."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
-    return Words(data, start, end, hashes, np.searchsorted(start, offsets))
+    np.cumsum(BYTE_CODES[data] * powers(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes from `start` to before `end`; equal bytes have equal hashes."""
+    return mix((sums[end] - sums[start]) * powers(len(sums))[1][start])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
