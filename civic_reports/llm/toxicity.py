@@ -27,6 +27,8 @@ MAX_INPUTS = 1024
 #: Standard errors by which a term's log odds must differ between the classes.
 SIGNIFICANCE = 2.5
 EPOCHS = 60
+#: Log odds of a toxic text that scores assume.
+PRIOR = -0.7
 ROWS_PER_CLASS = 4000
 
 
@@ -92,8 +94,8 @@ def choose_inputs(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     """Learn from sets of slots by mini-batch gradient descent.
 
-    Scores are those of a population with as many toxic texts as others, because a missed toxic text costs more than
-    a second look at a harmless one.
+    Scores are those of a population in which one text of three is toxic, whatever the sample's share: a missed toxic
+    text costs more than a second look at a harmless one.
     """
     inputs = np.full(1 << SLOT_BITS, -1, np.int32)
     ones = int(labels.sum())
@@ -119,7 +121,7 @@ def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
             bias -= rate * error.sum()
             w -= rate * (part.T @ error + 1e-5 * w)
             v -= rate * (part.T @ (error[:, None] * meet) - v * (part.T @ error)[:, None] + 1e-4 * v)
-    return ToxicityModel(inputs, w, v, float(bias - np.log(ones / (len(labels) - ones))))
+    return ToxicityModel(inputs, w, v, float(bias - np.log(ones / (len(labels) - ones)) + PRIOR))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:

@@ -112,19 +112,19 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = B
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = running_sums(data)
+    sums = running_sums(BYTE_CODES[data])
     return Words(data, sums, start, end, span_hashes(sums, start, end), np.searchsorted(start, offsets))
 
 
-def running_sums(data: np.ndarray) -> np.ndarray:
-    """Polynomial sums of the bytes before every position, modulo 2 ** 64."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(len(data) + 1)[0][: len(data)], out=sums[1:])
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Polynomial sums of the symbols' codes before every position, modulo 2 ** 64."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers(len(codes) + 1)[0][: len(codes)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the runs of bytes from `start` to before `end`; equal bytes have equal hashes."""
+    """Hashes of the runs of symbols from `start` to before `end`; equal runs have equal hashes."""
     return mix((sums[end] - sums[start]) * powers(len(sums))[1][start])
 
 
