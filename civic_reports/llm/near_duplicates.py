@@ -211,3 +211,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (out.join(named, ["high", "low"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The documents of `docs` that stand for their class of near-duplicates, with all columns.
+
+    Of rows that repeat an id, one stays; rows without an id all stay.
+    """
+    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    left = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(left.where("doc_id IS NULL"))

@@ -30,7 +30,7 @@ FILTER_BITS = np.uint64(20)
 #: What a worker keeps from task to task: for the vocabulary last used, its tables and the units encoded so far.
 _worker_state: dict[int, dict] = {}
 
-_ENCODED = "doc_id long, n_tokens long, token_ids array<int>"
+_ENCODED = "doc_id long, n_tokens long, token_ids array<int>, restored boolean"
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -294,19 +294,23 @@ def read_pieces(path: str) -> PieceVocabulary:
 
 
 def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """`doc_id`, `n_tokens` and `token_ids` of every row of `docs`, of which `doc_id` and `text` are read.
+    """`doc_id`, `n_tokens`, `token_ids` and `restored` of every row of `docs`, of which `doc_id` and `text` are read.
 
-    Null and empty texts have no tokens. No beginning or end marks are added.
+    `restored` says whether decoding the ids gives the text again; it is false only for texts with a character that the
+    vocabulary uses as its blank. Null and empty texts have no tokens. No beginning or end marks are added.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch.column(1)):
                 tokens, bounds = vocabulary.encode(data, offsets)
+                texts = [t.encode("utf-8", "surrogatepass") for t in vocabulary.decode(tokens, bounds)]
+                whole, ends = data.tobytes(), offsets.tolist()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(np.diff(bounds)),
-                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens))],
-                    names=["doc_id", "n_tokens", "token_ids"])
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens)),
+                     pa.array([t == whole[a:b] for t, a, b in zip(texts, ends[:-1], ends[1:])], pa.bool_())],
+                    names=["doc_id", "n_tokens", "token_ids", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, _ENCODED)
 
