@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_reports.llm import chat, decontaminate, licences, near_duplicates, neighbours, pieces, quality, scoring, token_counts, toxicity, warc
+from civic_reports.llm import decontaminate, licences, near_duplicates, neighbours, pieces, quality, scoring, token_counts, toxicity, warc
 from civic_reports.llm.storage import new_folder
 from civic_reports.tables import read_table
 
@@ -42,11 +42,6 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     return pieces.encode_documents(read_table(spark, base, "documents"), pieces.read_pieces(tokenizer_file(PIECES)))
 
 
-def formatted_conversations(spark: SparkSession, base: str) -> DataFrame:
-    """Every conversation as marked-up text, described by digests of what reads back from it."""
-    return chat.conversation_digests(read_table(spark, base, "conversations"))
-
-
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-duplicates of every document, and the one document of each class to keep."""
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
