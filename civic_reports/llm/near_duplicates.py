@@ -5,9 +5,9 @@ agree on a whole band share a bucket; at the similarity looked for, two document
 probability of 5e-6. Work within a bucket is linear where it can be:
 
 1. Equal shingle sets are one *set* from the start, so exact copies cost nothing further.
-2. Every set of a bucket is compared with the bucket's smallest id, its leader.
-3. Sets that are linked to the same leader need no comparison with each other. Only sets that are not linked to the
-   leader are compared with the rest of the bucket, in tiles of bounded size spread over tasks.
+2. Every set of a bucket is compared with the bucket's leaders, the sets with the smallest and the largest id.
+3. Sets that these links connect already need no comparison with each other. What is left of a bucket, the sets that are
+   not connected to its first leader, is compared with the rest in tiles of bounded size spread over tasks.
 
 A comparison reads the signatures in batches of `BATCH` and stops as soon as the posterior probability of a link, given
 the agreement so far, is below `miss`. What remains is confirmed on the full shingle sets.
@@ -126,25 +126,57 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([part.column(0).take(good), part.column(1).take(good)], names=["a", "b"])
 
 
+_TILE = ["bucket", "i", "j"]
+
+
 def _likely_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two lists: compare every loose set on the left with the sets on the right, once for each pair."""
+    """Rows of a tile's key, its band and two lists of sets: the sets on either side that have a likely link across.
+
+    A pair that shares several buckets is looked at in the first of them only.
+    """
     for batch in batches:
-        found = []
-        for left, right in zip(batch.column(0), batch.column(1)):
+        found = [np.zeros((5, 0), np.int64)]
+        for bucket, i, j, band, left, right in zip(*(batch.column(k).to_pylist() for k in range(4)), batch.column(4), batch.column(5)):
             left, right = left.values, right.values
             if left is None or right is None or not len(left) or not len(right):
                 continue
             a, b = left.field("id").to_numpy(), right.field("id").to_numpy()
             tied = right.field("tied").to_numpy(zero_copy_only=False)
-            x, y = np.nonzero((tied[None, :] | (b[None, :] > a[:, None])) & (b[None, :] != a[:, None]))
+            classes = [side.field("component").to_numpy() for side in (left, right)]
+            x, y = np.nonzero((tied | (b > a[:, None])) & (classes[0][:, None] != classes[1]))
             codes = _matrix(left.field("codes")), _matrix(right.field("codes"))
+            bands = [c.view(f"V{BAND_ROWS}").reshape(len(c), BANDS) for c in codes]
+            ids = []
             for low in range(0, len(x), 1 << 16):
-                i, j = x[low : low + (1 << 16)], y[low : low + (1 << 16)]
-                good = _likely(*codes, i, j, MISS)
-                if len(good):
-                    found.append((np.minimum(a[i[good]], b[j[good]]), np.maximum(a[i[good]], b[j[good]])))
-        ends = [np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], names=["a", "b"])
+                p, q = x[low : low + (1 << 16)], y[low : low + (1 << 16)]
+                good = _likely(*codes, p, q, MISS)
+                good = good[(bands[0][p[good]] == bands[1][q[good]]).argmax(1) == band]
+                ids += [np.stack([a[p[good]], classes[0][p[good]]]), np.stack([b[q[good]], classes[1][q[good]]])]
+            ids = np.unique(np.concatenate(ids, axis=1), axis=1) if ids else np.zeros((2, 0), np.int64)
+            found.append(np.concatenate([np.repeat([[bucket], [i], [j]], ids.shape[1], axis=1), ids]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=[*_TILE, "id", "component"])
+
+
+def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a list of sets with their shingles: all links between sets of different components."""
+    for batch in batches:
+        found = [np.zeros((2, 0), np.int64)]
+        for sets in batch.column(0):
+            ids, component, lists = (sets.values.field(name) for name in ("id", "component", "shingles"))
+            ids, component, sizes = ids.to_numpy(), component.to_numpy(), np.diff(lists.offsets.to_numpy())
+            _, which, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            owner, common = np.repeat(np.arange(len(ids)), sizes), count > 1
+            column = np.where(common, np.cumsum(common) - 1, -1)[which]
+            shared = np.zeros((len(ids), len(ids)), np.float32)
+            for low in range(0, int(common.sum()), 1 << 14):
+                part = (column >= low) & (column < low + (1 << 14))
+                has = np.zeros((len(ids), 1 << 14), np.float32)
+                has[owner[part], column[part] - low] = 1
+                shared += has @ has.T
+            link = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
+            x, y = np.nonzero(link & (component[:, None] != component) & (ids[:, None] < ids))
+            found.append(np.stack([ids[x], ids[y]]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -173,11 +205,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                      F.first("codes").alias("codes")))
     codes = sets.select("id", "codes")
 
-    entries = sets.select("id", F.explode("bands").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    members = keep(entries.join(leaders, "bucket").where("id > leader"))
+    entries = sets.select("id", F.posexplode("bands").alias("band", "bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    members = keep(entries.join(leaders, "bucket"))
 
-    involved = members.select("id").union(members.select("leader")).distinct().withColumnRenamed("id", "doc_id")
+    involved = members.select(F.col("id").alias("doc_id")).distinct()
     shingle_sets = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                         .join(involved, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>"))
 
@@ -185,24 +217,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return (pairs.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b").select("a", "b", "x", "y")
                 .mapInArrow(_likely_pairs, "a long, b long"))
 
-    to_leader = keep(_confirmed(likely(members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()),
-                                shingle_sets).distinct())
+    stars = members.select(F.explode(F.array("leader", "last")).alias("a"), F.col("id").alias("b")).where("a <> b")
+    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    to_leader = keep(_confirmed(likely(stars), shingle_sets))
 
-    tied = to_leader.select(F.col("a").alias("leader"), F.col("b").alias("id"), F.lit(True).alias("tied"))
-    rest = (members.where("members > 2").join(tied, ["leader", "id"], "left")
-            .select("bucket", "id", F.coalesce("tied", F.lit(False)).alias("tied")))
+    known = connected_components(to_leader)
+    rest = (members.where("id <> leader AND id <> last").join(known, "id", "left")
+            .join(known.toDF("leader", "first"), "leader", "left")
+            .select("bucket", "band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("first", "leader").alias("first"))
+            .withColumn("tied", F.col("component") == F.col("first")))
     sizes = (rest.groupBy("bucket").agg(F.count_if(~F.col("tied")).alias("loose"), F.count("*").alias("total"))
              .where("loose > 0 AND total > 1")
              .select("bucket", F.ceil(F.col("loose") / TILE).alias("lefts"), F.ceil(F.col("total") / TILE).alias("rights")))
     rest = rest.join(sizes, "bucket").join(codes, "id")
     place = F.xxhash64("id")
-    item = F.struct("id", "tied", "codes").alias("item")
-    left = rest.where("NOT tied").select("bucket", F.pmod(place, "lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), item)
-    right = rest.select("bucket", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("i"), F.pmod(place, "rights").alias("j"), F.lit(False).alias("is_left"), item)
-    tiles = left.union(right).groupBy("bucket", "i", "j").agg(
+    item = F.struct("id", "component", "tied", "codes").alias("item")
+    left = rest.where("NOT tied").select("bucket", "band", F.pmod(place, "lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), item)
+    right = rest.select("bucket", "band", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("i"), F.pmod(place, "rights").alias("j"), F.lit(False).alias("is_left"), item)
+    tiles = left.union(right).groupBy("bucket", "i", "j", "band").agg(
         F.collect_list(F.when(F.col("is_left"), F.col("item"))).alias("left"),
         F.collect_list(F.when(~F.col("is_left"), F.col("item"))).alias("right"))
-    across = _confirmed(tiles.select("left", "right").mapInArrow(_likely_in_tiles, "a long, b long").distinct(), shingle_sets)
+    in_tiles = tiles.mapInArrow(_likely_in_tiles, "bucket long, i long, j long, id long, component long")
+    in_tiles = in_tiles.join(shingle_sets, "id").groupBy(*_TILE).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets"))
+    across = in_tiles.select("sets").mapInArrow(_links_in_tiles, "a long, b long").distinct()
 
     classes = connected_components(to_leader.union(across))
     named = sets.select("high", "low", "id").join(classes, "id", "left").select("high", "low", F.coalesce("component", "id").alias("component"))
