@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from civic_reports.llm.scoring import class_balance, labelled_sample, logistic
+from civic_reports.llm.scoring import class_balance, in_order, labelled_sample, logistic
 from civic_reports.llm.words import find_words, span_hashes, text_blocks
 
 BUCKET_BITS = 15
@@ -48,7 +48,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts and labels to bags of table rows with their shares."""
     for batch in batches:
-        for low, high, data, offsets in text_blocks(batch.column(0)):
+        for low, high, data, offsets in text_blocks(batch.column(1)):
             parts = list(_features(data, offsets))
             rows, shares = [], []
             for i in range(high - low):
@@ -56,8 +56,9 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row, count = np.unique(own, return_counts=True)
                 rows.append(row)
                 shares.append((count / max(1, len(own))).astype(np.float32))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())),
-                                              batch.column(1).slice(low, high - low)], names=["rows", "shares", "label"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(low, high - low), pa.array(rows, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())),
+                 batch.column(2).slice(low, high - low)], names=["doc_id", "rows", "shares", "label"])
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,6 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS
     Without examples of both classes the model gives every text the share of label 1.
     """
     sample = labelled_sample(docs, labels, "quality", rows_per_class).mapInArrow(
-        _bags, "rows array<int>, shares array<float>, label int").toArrow()
-    bags = [(np.asarray(r.values), np.asarray(s.values)) for r, s in zip(sample["rows"], sample["shares"])]
-    order = sorted(range(len(bags)), key=lambda i: (sample["label"][i].as_py(), bags[i][0].tobytes(), bags[i][1].tobytes()))
-    return fit([bags[i] for i in order], np.array([sample["label"][i].as_py() for i in order], int), class_balance(labels, "quality"))
+        _bags, "doc_id long, rows array<int>, shares array<float>, label int").toArrow()
+    examples = list(in_order(sample, "rows", "shares", "label"))
+    return fit([e[:2] for e in examples], np.array([e[2] for e in examples], int), class_balance(labels, "quality"))

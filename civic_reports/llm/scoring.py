@@ -16,7 +16,7 @@ Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
-    """Texts with their labels (`text`, `label` 0 or 1): for each class those of the `rows_per_class` smallest id hashes.
+    """Texts with their labels (`doc_id`, `text`, `label` 0 or 1): for each class those of the `rows_per_class` smallest id hashes.
 
     Only ids are ranked and broadcast, at most twice `rows_per_class` of them, so the documents aren't shuffled. Rows
     with another label or without an id are no examples.
@@ -28,7 +28,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
                 .orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class))
         chosen = part if chosen is None else chosen.union(part)
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").alias("text"))
-    return texts.join(F.broadcast(chosen), "_id").select("text", "label")
+    return texts.join(F.broadcast(chosen), "_id").select(F.col("_id").alias("doc_id"), "text", "label")
+
+
+def in_order(sample: pa.Table, *columns: str) -> Iterator[tuple]:
+    """The rows of a collected sample by id, so that learning doesn't depend on the order of tasks. Lists are not copied."""
+    ids, parts = sample["doc_id"].to_numpy(), [sample[c] for c in columns]
+    for i in np.argsort(ids, kind="stable").tolist():
+        yield tuple(np.asarray(p[i].values) if isinstance(p[i], pa.ListScalar) else p[i].as_py() for p in parts)
 
 
 def class_balance(labels: DataFrame, label: str) -> float:

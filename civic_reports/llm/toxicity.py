@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from civic_reports.llm.scoring import labelled_sample, logistic
+from civic_reports.llm.scoring import in_order, labelled_sample, logistic
 from civic_reports.llm.words import BASE, NON_LETTERS, find_words, mix, span_hashes, text_blocks
 
 SLOT_BITS = 18
@@ -26,9 +26,11 @@ FACTORS = 4
 MAX_INPUTS = 1024
 #: Standard errors by which a term's log odds must differ between the classes.
 SIGNIFICANCE = 2.5
-EPOCHS = 60
+EPOCHS = 30
+RATE = 0.1
+DECAY = 1e-5
 #: Log odds of a toxic text that scores assume.
-PRIOR = -0.7
+PRIOR = -1.4
 ROWS_PER_CLASS = 4000
 
 
@@ -47,13 +49,13 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _slot_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, data, offsets in text_blocks(batch.column(0)):
+        for low, high, data, offsets in text_blocks(batch.column(1)):
             texts, slots = _terms(data, offsets)
             both = np.unique(texts.astype(np.int64) << SLOT_BITS | slots)
             bounds = np.searchsorted(both >> SLOT_BITS, np.arange(high - low + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(bounds), pa.array((both & ((1 << SLOT_BITS) - 1)).astype(np.int32))),
-                 batch.column(1).slice(low, high - low)], names=["slots", "label"])
+                [batch.column(0).slice(low, high - low), pa.ListArray.from_arrays(pa.array(bounds), pa.array((both & ((1 << SLOT_BITS) - 1)).astype(np.int32))),
+                 batch.column(2).slice(low, high - low)], names=["doc_id", "slots", "label"])
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def choose_inputs(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     """Learn from sets of slots by mini-batch gradient descent.
 
-    Scores are those of a population in which one text of three is toxic, whatever the sample's share: a missed toxic
+    Scores are those of a population in which one text of five is toxic, whatever the sample's share: a missed toxic
     text costs more than a second look at a harmless one.
     """
     inputs = np.full(1 << SLOT_BITS, -1, np.int32)
@@ -108,19 +110,21 @@ def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
         which = inputs[s]
         x[i, which[which >= 0]] = 1
     rng = np.random.default_rng(1)
-    w, v, bias = np.zeros(len(chosen)), rng.normal(0, 0.01, (len(chosen), FACTORS)), 0.0
-    for epoch in range(EPOCHS):
-        rate = 0.5 * (1 - epoch / EPOCHS)
+    model = [np.zeros(1), np.zeros(len(chosen)), rng.normal(0, 0.01, (len(chosen), FACTORS))]
+    steps = [np.full_like(m, 1e-6) for m in model]
+    for _ in range(EPOCHS):
         order = rng.permutation(len(slots))
         for low in range(0, len(order), 64):
             rows = order[low : low + 64]
-            part = x[rows]
+            part, (bias, w, v) = x[rows], model
             meet = part @ v
-            score = part @ w + 0.5 * (meet**2 - part @ v**2).sum(1) + bias
-            error = (logistic(score) - labels[rows]) / len(rows)
-            bias -= rate * error.sum()
-            w -= rate * (part.T @ error + 1e-5 * w)
-            v -= rate * (part.T @ (error[:, None] * meet) - v * (part.T @ error)[:, None] + 1e-4 * v)
+            error = (logistic(part @ w + 0.5 * (meet**2 - part @ v**2).sum(1) + bias) - labels[rows]) / len(rows)
+            back = part.T @ error
+            slopes = [error.sum(keepdims=True), back + DECAY * w, part.T @ (error[:, None] * meet) - v * back[:, None] + 10 * DECAY * v]
+            for m, s, g in zip(model, steps, slopes):  # steps shrink with the slopes seen, so texts with many inputs can't run away
+                s += g * g
+                m -= RATE * g / np.sqrt(s)
+    bias, w, v = float(model[0][0]), model[1], model[2]
     return ToxicityModel(inputs, w, v, float(bias - np.log(ones / (len(labels) - ones)) + PRIOR))
 
 
@@ -129,6 +133,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROW
 
     Without examples of both classes the model gives every text 0.5.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows_per_class).mapInArrow(_slot_sets, "slots array<int>, label int").toArrow()
-    rows = sorted(zip(sample["label"].to_pylist(), (np.asarray(s.values) for s in sample["slots"])), key=lambda r: (r[0], r[1].tobytes()))
-    return fit([r[1] for r in rows], np.array([r[0] for r in rows], int))
+    sample = labelled_sample(docs, labels, "toxic", rows_per_class).mapInArrow(
+        _slot_sets, "doc_id long, slots array<int>, label int").toArrow()
+    examples = list(in_order(sample, "slots", "label"))
+    return fit([e[0] for e in examples], np.array([e[1] for e in examples], int))
