@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from civic_reports.session import checkpoint_dir
+from civic_reports.session import keep, shared_dir
 
-
-def shared_dir(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a local session without the setting gets a temporary one."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return checkpoint_dir(spark, tempfile.mkdtemp(prefix="corpus-"))
-    return checkpoint_dir(spark)
+__all__ = ["keep", "new_folder", "shared_dir"]
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder and go on from there: it is computed once and outlives its executors."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
