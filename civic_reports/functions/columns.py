@@ -52,9 +52,12 @@ def round_half_even(c: Column | str, places: int = 0) -> Column:
 
 
 def whole_percent_change(prev: Column | str, curr: Column | str) -> Column:
-    """``(curr - prev) / prev * 100`` rounded half to even; null when prev is 0."""
+    """The change in percent of prev, rounded half to even; null when prev is 0.
+
+    There is one division, after multiplying, so that exact halves stay exact.
+    """
     prev, curr = col(prev), col(curr)
-    ratio = F.try_divide((curr - prev).cast("double"), prev.cast("double")) * F.lit(100.0)
+    ratio = F.try_divide((curr - prev).cast("double") * F.lit(100.0), prev.cast("double"))
     return F.rint(ratio).cast("long")
 
 
@@ -106,16 +109,11 @@ def short_org_name(c: Column | str) -> Column:
     capitalised = F.transform(
         F.filter(words, lambda w: w != F.lit("")),
         lambda w: F.when(F.array_contains(keep_lower, w), w).otherwise(
-            F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 20))),
+            F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, F.lit(2), F.char_length(w)))),
     )
     return F.when(has_pair, F.array_join(capitalised, " "))
 
 
-def safe_label(c: Column | str, width: int = 21) -> Column:
-    r"""Replace ``\ / * ? : [ ]`` with ``_`` and cut to ``width`` characters (names of per-topic outputs)."""
-    return F.substring(F.regexp_replace(col(c), r"[\\/*?:\[\]]", "_"), 1, width)
-
-
 def serial_day(c: Column | str) -> Column:
     """Spreadsheet serial day number: days since 1899-12-30."""
     return F.datediff(col(c), F.lit("1899-12-30").cast("date"))

@@ -8,13 +8,13 @@ happen on those aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators.periods import keep_small
+from civic_reports.session import keep
 from civic_reports.operators.grid import expand, zero_fill
-from civic_reports.operators.periods import row_count
+from civic_reports.operators.periods import WEIGHT, prev_day_of, row_count
 from civic_reports.operators.ranking import rank_by_count
 
 UNLISTED = "unlisted"
@@ -120,6 +120,33 @@ def top10_with_heating(clean: DataFrame, district_dim: DataFrame, k: int = 10, s
     return _topic_table(counts, labels, district_dim, k + extra + 1, k + extra + 2)
 
 
+def period_topic_table(clean: DataFrame, days: DataFrame, district_dim: DataFrame, k: int = 10, led: int = 3) -> DataFrame:
+    """The current period's ``k`` leading topics by district, Иные and the total; ``leader`` marks, in the
+    first ``led`` topics, the districts that fewer than three others exceed."""
+    rows = clean.where(F.col("day") > F.coalesce(prev_day_of(days), F.lit("0001-01-01").cast("date")))
+    table = top10_with_other(rows, district_dim, k)
+    listed = (F.col("row_kind") == "topic") & (F.col("rank") <= led) & (F.col("district") != rules.TOTAL)
+    place = F.rank().over(Window.partitionBy("row_kind", "topic", listed).orderBy(F.desc("n")))
+    return table.withColumn("leader", listed & (place <= 3))
+
+
+def two_feed_topic_table(clean: DataFrame, heating: DataFrame, district_dim: DataFrame, summer: bool | None = None,
+                         k: int = 10) -> DataFrame:
+    """``k`` leading primary topics and the heating topic's row, which also counts the heating feed; then Иные
+    and the total.  In summer, when the feed is empty, there is no heating row."""
+    district = F.when(F.col("district").isin("НАО", "ТАО"), F.lit("ТиНАО")).otherwise(F.col("district"))
+    feed = heating.select(F.lit(rules.HEATING_TOPIC).alias("topic"), district.alias("district")).where("district IS NOT NULL")
+    if summer is None:
+        summer = feed.isEmpty()
+    counts = topic_district_counts(clean.where(F.col("topic").isNotNull()))
+    fed = feed.groupBy("topic", "district").agg(F.count("*").alias(WEIGHT))
+    both = counts.select("topic", "district", F.col("n").alias(WEIGHT)).unionByName(fed)
+    table = top10_with_heating(both, district_dim, k, summer)
+    kind = F.when(F.col("row_kind") == "pinned", F.lit("heating")).otherwise(F.col("row_kind"))
+    rank = F.when(F.col("row_kind") == "other", k + 2).when(F.col("row_kind") == "total", k + 3).otherwise(F.col("rank"))
+    return table.withColumn("row_kind", kind).withColumn("rank", rank.cast("long"))
+
+
 def shown_rows_only(table: DataFrame) -> DataFrame:
     """A top-topics table without its Иные row, its total row (ranked after the shown rows) recounted
     over the shown rows only."""
@@ -150,7 +177,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
     territories = district_dim.where(F.col("is_territory")).select("district")
     rows = (clean_half_day.join(territories, "district", "left_semi")
             .join(F.broadcast(shown), "topic", "left_semi"))
-    fine = keep_small(rows.groupBy("district", "topic", "subdistrict").agg(row_count(rows).alias("n")))
+    fine = keep(rows.groupBy("district", "topic", "subdistrict").agg(row_count(rows).alias("n")))
     subs = fine.where(F.col("subdistrict").isNotNull()).select("district", "subdistrict").distinct()
     topics = shown.agg(F.collect_list("topic")).scalar()
     cells = zero_fill(expand(subs, topics, "topic"), fine.where(F.col("subdistrict").isNotNull()),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_reports.session import keep
+
 PREV = "prev"
 CURR = "curr"
 
@@ -17,20 +19,6 @@ CURR = "curr"
 WEIGHT = "_weight"
 
 
-def keep_small(df: DataFrame, level=None) -> DataFrame:
-    """Keep a small aggregate in memory for the rest of the query (several parts of a plan read it).
-
-    When the session uses more shuffle partitions than it has cores, the table is first coalesced
-    to the cores: a few-thousand-row table spread over every shuffle partition would cost one task
-    per partition on each read.
-    """
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    kept = df.coalesce(parts) if shuffle > parts else df
-    return kept.persist(level) if level is not None else kept.persist()
-
-
 def row_count(df: DataFrame):
     """Aggregate counting the rows of ``df``, or summing their weights when ``df`` is a count table."""
     return F.sum(WEIGHT).cast("long") if WEIGHT in df.columns else F.count(F.lit(1))
@@ -115,7 +103,7 @@ def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = No
     the same aggregate (summed to days).  The aggregate (days x keys, small) is kept so the split
     and the counts share one pass over the facts.
     """
-    per_day = keep_small(clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(row_count(clean).alias("n")))
+    per_day = keep(clean.where(F.col("day").isNotNull()).groupBy("day", *keys).agg(row_count(clean).alias("n")))
     if days is not None:
         cut = prev_day_of(days)
     else:
@@ -141,7 +129,7 @@ def label_rows(clean: DataFrame, first_days: int | None = None) -> DataFrame:
 def day_table(clean: DataFrame) -> DataFrame:
     """Rows per non-null day, kept: later uses of the same rows read it from memory."""
     rows = clean.where(F.col("day").isNotNull())
-    return keep_small(rows.groupBy("day").agg(row_count(rows).alias("n_rows")))
+    return keep(rows.groupBy("day").agg(row_count(rows).alias("n_rows")))
 
 
 def n_days(clean: DataFrame):

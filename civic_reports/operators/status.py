@@ -22,7 +22,8 @@ def period_status_matrix(clean: DataFrame, days: DataFrame | None = None) -> Dat
     counts = period_counts(clean, ["status"], days)
     cells = (counts.where(F.col("status").isNotNull()).groupBy("period", "status")
              .agg(F.sum("n").cast("long").alias("n")).withColumn("row_kind", F.lit("cell")))
-    totals = cells.groupBy("period").agg(F.sum("n").cast("long").alias("n")).select(
+    stated = F.when(F.col("status").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    totals = counts.groupBy("period").agg(F.sum(stated).cast("long").alias("n")).select(
         "period", F.lit(None).cast("string").alias("status"), "n", F.lit("total").alias("row_kind"))
     out = cells.unionByName(totals)
     order = F.when(F.col("period") == CURR, F.lit(1)).otherwise(F.lit(2)).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators.periods import keep_small
+from civic_reports.session import keep
 from civic_reports.functions.columns import headline_percent_change
 from civic_reports.operators.periods import CURR, PREV, WEIGHT, count_where, period_counts, row_count, weight_of
 
@@ -96,12 +96,13 @@ def district_summary_baseline(clean: DataFrame, district_dim: DataFrame, baselin
                               report_date=None, shift: str = "08:00") -> DataFrame:
     """District summary of the daily and shift reports: curr counts all rows, prev is the typed baseline.
 
-    A missing baseline gives a null prev; the total's prev sums the non-null ones.
+    A missing baseline gives a null prev; the total's prev sums the non-null ones.  Without rows no share is defined.
     """
     counts = clean.groupBy("district").agg(row_count(clean).alias("curr"))
     cells = densify_districts(counts, district_dim, ["curr"])
     cells = cells.join(baseline_for(baselines, report_date, shift), "district", "left")
-    return _summary_rows(cells, district_dim, F.sum("prev"))
+    table = _summary_rows(cells, district_dim, F.sum("prev"))
+    return table.withColumn("share", F.when((F.col("row_kind") != "total") | (F.col("curr") > 0), F.col("share")))
 
 
 def headline_change(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -168,7 +169,7 @@ def weekly_summary_backfill(clean: DataFrame, district_dim: DataFrame) -> DataFr
     weekly = (clean.where(F.col("day").isNotNull())
               .withColumn("week_start", F.date_trunc("week", F.col("day")).cast("date"))
               .groupBy("week_start", "district").agg(row_count(clean).alias("curr")))
-    weekly = keep_small(weekly)
+    weekly = keep(weekly)
     listed = weekly.join(district_dim.select("district"), "district", "left_semi")
     bounds = weekly.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
     grid = district_dim.select("district", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 7 DAYS")))

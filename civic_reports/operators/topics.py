@@ -84,7 +84,7 @@ def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int =
         F.sum("prev").cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
         F.grouping("status").alias("_total"))
     is_total = F.col("_total") == 1
-    ratio = F.try_divide((F.col("curr") - F.col("prev")).cast("double"), F.col("prev").cast("double")) * 100.0
+    ratio = F.try_divide((F.col("curr") - F.col("prev")).cast("double") * 100.0, F.col("prev").cast("double"))
     change = F.when(~is_total, F.lit(None).cast("double")).when(F.col("prev") == 0, F.lit(0.0)).otherwise(
         round_half_even(ratio, 2))
     return out.select("topic", F.when(is_total, F.lit("total")).otherwise(F.lit("cell")).alias("row_kind"), "status",
@@ -111,7 +111,7 @@ def reason_mix(clean: DataFrame) -> DataFrame:
     rows = clean.where((F.col("object_type") == rules.APARTMENT_BLOCK) & F.col("reason").isNotNull())
     counts = rows.groupBy("topic", "reason").agg(row_count(rows).alias("n"))
     topic_rows = F.sum("n").over(Window.partitionBy("topic"))
-    share = F.rint(F.col("n").cast("double") / topic_rows.cast("double") * 100.0) / 100.0
+    share = F.rint(F.col("n").cast("double") * 100.0 / topic_rows.cast("double")) / 100.0
     return counts.select("topic", "reason", "n", share.alias("share"))
 
 
@@ -126,8 +126,8 @@ def topic_district_profile(clean: DataFrame, district_dim: DataFrame) -> DataFra
     cells = zero_fill(grid, counts, ["topic", "district"], ["n"]).join(territories, "district")
     topic_sum = F.sum("n").over(Window.partitionBy("topic"))
     share = F.when(topic_sum == 0, F.lit(0.0)).otherwise(
-        round_half_even(F.col("n").cast("double") / topic_sum.cast("double") * 100.0, 1))
-    rate = round_half_even(F.col("n").cast("double") / F.col("population").cast("double") * 1000.0, 3)
+        round_half_even(F.col("n").cast("double") * 100.0 / topic_sum.cast("double"), 1))
+    rate = round_half_even(F.col("n").cast("double") * 1000.0 / F.col("population").cast("double"), 3)
     cells = cells.select("topic", F.lit("cell").alias("row_kind"), "district", "n", share.alias("share"),
                          rate.alias("rate"))
     totals = cells.groupBy("topic").agg(F.sum("n").cast("long").alias("n"), F.sum("share").alias("share"),

@@ -17,6 +17,7 @@ from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators import periods
 from civic_reports.operators.periods import count_table, n_days, stamp_latest_day
 from civic_reports.plans import reports
+from civic_reports.session import keep
 from civic_reports.sources import exports, sinks
 from civic_reports.streaming import shifts
 from civic_reports.tables import Inputs
@@ -452,7 +453,7 @@ def district_digest(spark, base):
     """Display cells of the city digest."""
     t = Inputs(spark, base)
     rows = half_day(spark, base)
-    counts = reports.keep_small(count_table(rows, reports.HALF_DAY_GRAIN), reports.KEEP)
+    counts = keep(count_table(rows, reports.HALF_DAY_GRAIN))
     return reports.report_cells(reports.district_digest(counts, heating_feed(spark, base), t.district_dim,
                                                         rows=rows))
 
@@ -461,27 +462,39 @@ def weekly_report(spark, base):
     """Display cells of the weekly report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.weekly_report(t.appeals, t.address_registry, t.district_dim,
-                                                      t.subdistrict_population))
+                                                      t.subdistrict_population), zero_up=True)
+
+
+def period_topic_table(spark, base):
+    """The current period's ten leading topics by district, with the leading districts of the top three."""
+    t = Inputs(spark, base)
+    counts = keep(count_table(periodic(spark, base), ["day", "topic", "district"]))
+    return crosstab.period_topic_table(counts, periods.split_periods(counts), t.district_dim)
+
+
+def two_feed_topic_table(spark, base):
+    """Ten leading primary topics and the heating feed's row, by district."""
+    return crosstab.two_feed_topic_table(periodic(spark, base), heating_feed(spark, base), Inputs(spark, base).district_dim)
 
 
 def monthly_report(spark, base, first_days: int = 30):
     """Display cells of the monthly report (the first ``first_days`` dates form the previous period)."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.monthly_report(t.appeals, t.address_registry, t.district_dim,
-                                                       t.subdistrict_population, first_days))
+                                                       t.subdistrict_population, first_days), zero_up=True)
 
 
 def quarterly_report(spark, base):
     """Display cells of the quarterly report."""
     t = Inputs(spark, base)
     return reports.report_cells(reports.quarterly_report(t.appeals, t.address_registry, t.district_dim,
-                                                         t.subdistrict_population))
+                                                         t.subdistrict_population), zero_up=True)
 
 
 def yearly_report(spark, base):
     """Display cells of the yearly report."""
     t = Inputs(spark, base)
-    return reports.report_cells(reports.yearly_report(t.appeals, t.address_registry, t.district_dim))
+    return reports.report_cells(reports.yearly_report(t.appeals, t.address_registry, t.district_dim), rate_places=3)
 
 
 def report_cells(spark, base):

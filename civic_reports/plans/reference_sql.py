@@ -139,7 +139,7 @@ FROM tot"""
 
 HEADLINE_CHANGE = f"""WITH {clean_cte('periodic')}{_PERIODS},
 t AS (SELECT count(*) FILTER (WHERE period = 'prev') AS prev, count(*) FILTER (WHERE period = 'curr') AS curr FROM prow),
-r AS (SELECT prev, curr, CASE WHEN prev = 0 THEN NULL ELSE round_even((curr - prev) / prev * 100, 0) END AS x FROM t)
+r AS (SELECT prev, curr, CASE WHEN prev = 0 THEN NULL ELSE round_even((curr - prev) * 100.0 / prev, 0) END AS x FROM t)
 SELECT prev, curr,
        CAST(CASE WHEN prev = 0 THEN NULL WHEN curr = prev THEN 0
                  WHEN x = 0 THEN CASE WHEN curr > prev THEN 1 ELSE -1 END ELSE x END AS BIGINT) AS change_pct
@@ -165,7 +165,7 @@ t AS (SELECT count(*) FILTER (WHERE period = 'prev' AND status IS NOT NULL) AS p
              count(*) FILTER (WHERE period = 'curr' AND status IS NOT NULL) AS curr_total FROM prow)
 SELECT prev_total, curr_total,
        CAST(CASE WHEN prev_total = 0 THEN NULL
-                 ELSE round_even((curr_total - prev_total) / prev_total * 100, 0) END AS BIGINT) AS change_pct
+                 ELSE round_even((curr_total - prev_total) * 100.0 / prev_total, 0) END AS BIGINT) AS change_pct
 FROM t"""
 
 STATUS_TOTALS = f"""WITH {clean_cte('daily')}
@@ -205,7 +205,7 @@ FROM clean WHERE topic IS NOT NULL GROUP BY topic"""
 REASON_MIX = f"""WITH {clean_cte('periodic')},
 c AS (SELECT topic, reason, count(*) AS n FROM clean WHERE object_type = 'МКД' AND reason IS NOT NULL
       GROUP BY topic, reason)
-SELECT topic, reason, n, round_even(n / sum(n) OVER (PARTITION BY topic) * 100, 0) / 100 AS share FROM c"""
+SELECT topic, reason, n, round_even(n * 100.0 / sum(n) OVER (PARTITION BY topic), 0) / 100 AS share FROM c"""
 
 SUBDISTRICT_RATES = f"""WITH {clean_cte('quarterly')},
 c AS (SELECT subdistrict, count(*) AS n FROM clean WHERE subdistrict IS NOT NULL GROUP BY subdistrict)
@@ -379,7 +379,7 @@ SELECT p.topic, tr.rank,
        count(*) FILTER (WHERE period = 'curr' AND status = 'Закрыто') AS curr_closed,
        CAST(CASE WHEN count(*) FILTER (WHERE period = 'prev') = 0 THEN NULL
             ELSE round_even((count(*) FILTER (WHERE period = 'curr') - count(*) FILTER (WHERE period = 'prev'))
-                            / count(*) FILTER (WHERE period = 'prev') * 100, 0) END AS BIGINT) AS change_pct
+                            * 100.0 / count(*) FILTER (WHERE period = 'prev'), 0) END AS BIGINT) AS change_pct
 FROM prow p JOIN tr ON p.topic = tr.topic WHERE tr.rank <= 4 GROUP BY p.topic, tr.rank"""
 
 TOPIC_DISTRICT_CROSSTAB = f"""WITH {clean_cte('half_day')},
@@ -409,7 +409,8 @@ SELECT district, 'district' AS row_kind, ord, prev, curr,
        CASE WHEN population IS NULL OR population = 0 THEN NULL ELSE curr * 1000.0 / population END AS rate
 FROM cb
 UNION ALL
-SELECT {_q(rules.TOTAL)}, 'total', NULL, prev, curr, 100.0, curr * 1000.0 / (SELECT pop FROM city) FROM tot"""
+SELECT {_q(rules.TOTAL)}, 'total', NULL, prev, curr, CASE WHEN curr > 0 THEN 100.0 END,
+       curr * 1000.0 / (SELECT pop FROM city) FROM tot"""
 
 _LEADERS = """,
 tr AS (SELECT topic, row_number() OVER (ORDER BY count(*) FILTER (WHERE period = 'curr') DESC, topic) AS rank
@@ -438,7 +439,7 @@ tot AS (SELECT topic, sum(prev) AS prev, sum(curr) AS curr FROM cells GROUP BY t
 SELECT topic, 'cell' AS row_kind, status, prev, curr, curr - prev AS diff, NULL::DOUBLE AS change_pct FROM cells
 UNION ALL
 SELECT topic, 'total', NULL, prev, curr, curr - prev,
-       CASE WHEN prev = 0 THEN 0.0 ELSE round_even((curr - prev) / prev * 100 * 100, 0) / 100 END FROM tot"""
+       CASE WHEN prev = 0 THEN 0.0 ELSE round_even((curr - prev) * 100.0 / prev * 100, 0) / 100 END FROM tot"""
 
 TOPIC_DAILY_SERIES = f"""WITH {clean_cte('periodic')}{_PERIODS}{_LEADERS}
 SELECT topic, day, count(*) AS n FROM prow WHERE topic IN (SELECT topic FROM lead) GROUP BY topic, day"""
@@ -476,7 +477,7 @@ cells AS (SELECT t.topic, d.district, d.population,
           FROM topics t, district_dim d WHERE d.is_territory),
 s AS (SELECT *, sum(n) OVER (PARTITION BY topic) AS tn FROM cells),
 f AS (SELECT topic, district, n,
-             CASE WHEN tn = 0 THEN 0.0 ELSE round_even(n / tn * 100 * 10, 0) / 10 END AS share,
+             CASE WHEN tn = 0 THEN 0.0 ELSE round_even(n * 100.0 / tn * 10, 0) / 10 END AS share,
              round_even(n / population * 1000 * 1000, 0) / 1000 AS rate FROM s)
 SELECT topic, 'cell' AS row_kind, district, n, share, rate FROM f
 UNION ALL
@@ -536,7 +537,7 @@ c AS (SELECT week_start, district, count(*) AS n FROM w GROUP BY ALL),
 f AS (SELECT g.week_start, g.district, coalesce(c.n, 0) AS curr FROM grid g
       LEFT JOIN c ON g.week_start = c.week_start AND g.district = c.district),
 l AS (SELECT *, coalesce(lag(curr) OVER (PARTITION BY district ORDER BY week_start), 0) AS prev FROM f),
-x AS (SELECT *, CASE WHEN prev = 0 THEN NULL ELSE round_even((curr - prev) / prev * 100, 0) END AS r FROM l)
+x AS (SELECT *, CASE WHEN prev = 0 THEN NULL ELSE round_even((curr - prev) * 100.0 / prev, 0) END AS r FROM l)
 SELECT week_start, district, prev, curr, curr - prev AS diff,
        CAST(CASE WHEN prev = 0 THEN NULL WHEN curr = prev THEN 0
                  WHEN r = 0 THEN CASE WHEN curr > prev THEN 1 ELSE -1 END ELSE r END AS BIGINT) AS change_pct

@@ -1,31 +1,23 @@
 """Report bundles: each report is a set of named result tables built from one cleaned input.
 
-The cleaned rows of a report are computed once and kept (memory, spilling to disk) while the
-report's tables are derived from them, so the export is scanned and cleaned once per report,
-not once per table.  ``report_cells`` flattens any bundle into one long table for renderers.
+A report counts its cleaned rows once, at the finest grain its tables need, and derives them from
+that table, which is written to the shared folder; each call counts anew.  ``report_cells`` flattens any bundle into one long table for renderers.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_reports import rules
+from civic_reports.session import keep
 from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change, trend_label
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
-from civic_reports.operators.periods import (WEIGHT, count_table, keep_small, period_alerts, split_periods,
+from civic_reports.operators.periods import (WEIGHT, count_table, period_alerts, split_periods,
                                              split_periods_at)
 
-KEEP = StorageLevel.MEMORY_AND_DISK
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    return keep_small(df, KEEP)
-
-
 def headline_from_summary(summary_table: DataFrame) -> DataFrame:
     """Headline change computed from a summary's total row (prev against curr)."""
     total = summary_table.where(F.col("row_kind") == "total")
@@ -44,7 +36,7 @@ def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFram
 
     Every table is derived from one kept count table (district x topic x status).
     """
-    clean = _keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
+    clean = keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     top10 = crosstab.top10_with_other(clean, district_dim)
     return {
@@ -87,7 +79,7 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
     The tables are derived from a kept count table; only the digest's worklist extracts read rows.
     """
     rows = clean_appeals(appeals, registry, rules.HALF_DAY)
-    clean = _keep(count_table(rows, HALF_DAY_GRAIN))
+    clean = keep(count_table(rows, HALF_DAY_GRAIN))
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     table = crosstab.top10_with_heating(clean, district_dim, summer=summer)
     primary = clean.where(~F.col("is_heating"))
@@ -114,12 +106,12 @@ def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: Dat
 
     The primary export is reduced to a kept count table (district x topic x status) first.
     """
-    clean = _keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
+    clean = keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
     summer = heating is None
     feed = heating if heating is not None else clean.sparkSession.createDataFrame(
         [], "district string, subdistrict string, status string")
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
-    table = crosstab.top10_with_other(clean, district_dim)
+    table = crosstab.two_feed_topic_table(clean, feed, district_dim, summer)
     return {
         "district_counts": summary.two_feed_district_counts(clean, feed, district_dim),
         "summary": summ,
@@ -154,6 +146,7 @@ def _period_tables(clean: DataFrame, days: DataFrame, district_dim: DataFrame, p
         "topic_status_delta": topics.topic_status_delta(clean, days),
         "topic_daily_series": topics.topic_daily_series(clean, days),
         "topic_peak_day": ranking.topic_peak_day(clean),
+        "top_topics": crosstab.period_topic_table(clean, days, district_dim),
         "top_responsibles": ranking.top_responsibles(clean, days),
         "subdistrict_rates": topics.subdistrict_rates_ranked(clean, population, days),
     }
@@ -169,14 +162,14 @@ def period_grain_counts(appeals: DataFrame, registry: DataFrame) -> DataFrame:
     rows (days x topics x statuses x organisations x their districts and subdistricts), so it is
     kept instead of the rows.
     """
-    return _keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), PERIOD_GRAIN))
+    return keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), PERIOD_GRAIN))
 
 
 def weekly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame,
                   population: DataFrame) -> dict[str, DataFrame]:
     """Two-period weekly comparison: the dates are split in half."""
     counts = period_grain_counts(appeals, registry)
-    days = _keep(split_periods(counts))
+    days = keep(split_periods(counts))
     return _period_tables(counts, days, district_dim, population, on_zero="null")
 
 
@@ -185,7 +178,7 @@ def monthly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFr
     """Monthly comparison: the first ``first_days`` dates form the previous period; a topic with no
     previous rows shows a 100 percent change."""
     counts = period_grain_counts(appeals, registry)
-    days = _keep(split_periods_at(counts, first_days))
+    days = keep(split_periods_at(counts, first_days))
     return _period_tables(counts, days, district_dim, population, on_zero="100")
 
 
@@ -199,7 +192,7 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
     rows of each segment's leading topics.
     """
     rows = clean_appeals(appeals, registry, rules.QUARTERLY)
-    clean = _keep(count_table(rows, QUARTERLY_GRAIN))
+    clean = keep(count_table(rows, QUARTERLY_GRAIN))
     return {
         "district_rates": summary.district_rates(clean, district_dim),
         "topic_ranking": ranking.topic_ranking(clean),
@@ -215,23 +208,23 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
 
 def yearly_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame) -> dict[str, DataFrame]:
     """Profile of every apartment-block topic: reason mix, district counts, shares, rates, top-3 marks."""
-    clean = _keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), YEARLY_GRAIN))
+    clean = keep(count_table(clean_appeals(appeals, registry, rules.PERIODIC), YEARLY_GRAIN))
     profile = topics.topic_district_profile(clean, district_dim)
     mkd = clean.where(F.col("object_type") == rules.APARTMENT_BLOCK)
     return {
         "topic_ranking": ranking.rank_by_count(ranking.topic_counts(mkd), "topic"),
-        "reason_mix": topics.reason_mix(clean),
+        "reason_mix": topics.reason_mix(clean).withColumn("share", F.rint(F.col("share") * 100.0)),
         "district_profile": profile,
         "top_bars": ranking.flag_top_bars(profile, district_dim),
     }
 
 
-def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
+def report_cells(tables: dict[str, DataFrame], rate_places: int = 2, zero_up: bool = False) -> DataFrame:
     """Flatten named result tables to ``table, row_key, col_key, value, text``.
 
     Text columns form the row key (joined with ' | '); every numeric or boolean column becomes
-    one cell.  Counts are shown with space-separated thousands, other numbers with two decimals
-    and a decimal comma; shares get a percent sign (exactly 100 shows as ``100%``) and changes an
+    one cell.  Counts are shown with space-separated thousands, rates with ``rate_places`` decimals, other
+    numbers with two, all with a decimal comma; shares get a percent sign (exactly 100 shows as ``100%``) and changes an
     arrow by their sign.
     """
     parts = []
@@ -251,11 +244,11 @@ def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
                     v, text = c.cast("double"), F.when(c, F.lit("✓")).otherwise(F.lit(""))
                 elif f.name == "change_pct":
                     whole = format_count(c) if not isinstance(f.dataType, T.DoubleType) else format_decimal(c, 2)
-                    v, text = c.cast("double"), trend_label(F.concat(whole, F.lit("%")), c)
+                    v, text = c.cast("double"), trend_label(F.concat(whole, F.lit("%")), c, zero_up)
                 elif f.name == "share":
                     v, text = c, F.when(c == 100.0, F.lit("100%")).otherwise(format_decimal(c, 2, "%"))
                 elif isinstance(f.dataType, T.DoubleType):
-                    v, text = c, format_decimal(c, 2)
+                    v, text = c, format_decimal(c, rate_places if f.name == "rate" else 2)
                 else:
                     v, text = c.cast("double"), format_count(c)
                 values_cols.append(F.struct(F.lit(f.name).alias("col_key"), v.alias("value"), text.alias("text")))

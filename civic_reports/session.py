@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +61,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``; a local session without the setting gets a temporary one."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return checkpoint_dir(spark, tempfile.mkdtemp(prefix="civic-reports-"))
+    return checkpoint_dir(spark)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and go on from there.
+
+    It is computed once, outlives its executors, and is computed anew by the next call, so a job
+    always sees the present files.  Spark deletes the written copy when the result is no longer used.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

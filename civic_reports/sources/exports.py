@@ -69,6 +69,11 @@ def check_format(path: str) -> str:
     return suffix
 
 
+def _file_name():
+    """The name of the file being read; Spark gives it with blanks and signs as in an address."""
+    return F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+
+
 def read_csv_exports(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
     """Read CSV exports with one header layout: all columns as text plus ``export_file`` and ``row_no``.
 
@@ -78,8 +83,7 @@ def read_csv_exports(spark: SparkSession, paths: list[str], sep: str = ",") -> D
     """
     df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
           .option("multiLine", True).option("encoding", "UTF-8").csv(paths))
-    df = df.withColumn("export_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    return rename_headers(df)
+    return rename_headers(df.select("*", _file_name().alias("export_file")))
 
 
 def with_row_numbers(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and a job that stopped midway is repaired by rerunning it.
 from __future__ import annotations
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,16 @@ SLICE_COLUMNS = ("export_file", "row_no", "appeal_id", "topic", "status", "distr
                  "period_end")
 
 
-def collect_alerts(alerts: DataFrame, limit: int = 1000) -> list[dict]:
-    """Bring a (small, bounded) alert table to the driver and log each alert."""
-    rows = [r.asDict() for r in alerts.limit(limit).collect()]
+def collect_alerts(alerts: DataFrame) -> list[dict]:
+    """Bring the alerts of a day table to the driver (there are two kinds at most) and log them."""
+    rows = [r.asDict() for r in alerts.collect()]
     for r in rows:
         log.warning("alert %s", r)
     return rows
 
 
 def _date_alerts(days: DataFrame) -> list[dict]:
-    return collect_alerts(period_alerts(split_periods(days)).where(F.col("check") == "too_few_dates"))
+    return collect_alerts(period_alerts(split_periods(days)))
 
 
 def write_clean(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";", max_records: int = 1_000_000,
@@ -66,7 +67,7 @@ def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
     the same period.  With fewer than two dates nothing is written and the alert is returned."""
     rows = clean.where(F.col("day").isNotNull())
     days = split_periods(rows)
-    alerts = collect_alerts(period_alerts(days).where(F.col("check") == "too_few_dates"))
+    alerts = collect_alerts(period_alerts(days))
     if alerts:
         return alerts
     out = label_rows(rows).select(*SLICE_COLUMNS)
@@ -82,25 +83,24 @@ def write_slices(df: DataFrame, by: str, path: str) -> None:
 
 
 def write_district_extracts(extracts: DataFrame, path: str, max_records: int = 1_000_000) -> None:
-    """One folder per district and feed; a rerun replaces those folders only.
+    """One folder per district and feed under ``path``, in place of the extracts written there before.
 
-    Rows are not repartitioned by district (a busy district would land in one task); each task
-    writes its share of every folder, in files of at most ``max_records`` rows.
+    A feed that is left out, such as heating in summer, leaves no old folder behind.  Rows are not
+    repartitioned by district (a busy district would land in one task); each task writes its share
+    of every folder, in files of at most ``max_records`` rows.
     """
-    with dynamic_overwrite(extracts.sparkSession):
-        (extracts.write.mode("overwrite").option("maxRecordsPerFile", max_records)
-         .partitionBy("district", "feed").parquet(path))
+    (extracts.write.mode("overwrite").option("maxRecordsPerFile", max_records)
+     .option("partitionOverwriteMode", "static").partitionBy("district", "feed").parquet(path))
 
 
 def write_report_tables(tables: dict[str, DataFrame], path: str, report: str, report_date: str) -> None:
     """Save each named result table under ``{path}/{table}/report=..../report_date=....``.
 
-    A rerun of the same report and date replaces its partitions and leaves other dates alone.
+    A rerun of the same report and date replaces its partitions, also when a table has become empty,
+    and leaves other dates alone.
     """
     for name, df in tables.items():
-        out = df.withColumn("report", F.lit(report)).withColumn("report_date", F.lit(report_date))
-        with dynamic_overwrite(df.sparkSession):
-            out.write.mode("overwrite").partitionBy("report", "report_date").parquet(f"{path}/{name}")
+        df.write.mode("overwrite").parquet(f"{path}/{name}/report={quote(report)}/report_date={quote(report_date)}")
 
 
 def write_weekly_backfill(backfill: DataFrame, path: str) -> None:
@@ -110,9 +110,12 @@ def write_weekly_backfill(backfill: DataFrame, path: str) -> None:
 
 
 def write_ingested(typed: DataFrame, path: str, max_records: int = 1_000_000) -> None:
-    """Land typed export rows partitioned by day; a rerun replaces the days it writes, never duplicates."""
+    """Land typed export rows by day and export file.
+
+    Exports share days, so a rerun of an export replaces its own rows and leaves those of others.
+    """
     with dynamic_overwrite(typed.sparkSession):
-        typed.write.mode("overwrite").option("maxRecordsPerFile", max_records).partitionBy("day").parquet(path)
+        typed.write.mode("overwrite").option("maxRecordsPerFile", max_records).partitionBy("day", "export_file").parquet(path)
 
 
 def write_heating(typed: DataFrame, path: str) -> None:

@@ -1,9 +1,7 @@
 """Per-shift district counts, in batch and as a Structured Streaming job.
 
 Shifts are half-open: the day shift runs 08:00-17:00 of a date, the night shift 17:00 to 08:00
-of the next date.  A one-day tumbling window starting at 08:00 holds exactly one day and one
-night shift, so the stream groups by that window and a day/night flag; the shift start is the
-window start, plus 9 hours for the night shift.
+of the next date.  The stream drops late rows one by one, by the same rule as the batch job.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_reports import rules
-from civic_reports.operators.periods import keep_small
+from civic_reports.session import keep
 from civic_reports.functions.columns import shift_start
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.grid import zero_fill
@@ -30,7 +28,7 @@ def shift_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFram
     rows = clean_half_day.where(F.col("created_at").isNotNull()).withColumn("shift_start", shift_start("created_at"))
     # The count table (shifts x districts) is small; keeping it lets the bounds, the grid and the
     # counts share one pass over the facts.
-    counts = keep_small(rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n")))
+    counts = keep(rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n")))
     bounds = counts.agg(F.struct(F.min("shift_start").alias("lo"), F.max("shift_start").alias("hi"))).scalar()
     first, last = bounds["lo"], bounds["hi"]
     day_start, night_start = rules.DAY_SHIFT_START_HOUR, rules.NIGHT_SHIFT_START_HOUR
@@ -47,38 +45,34 @@ def shift_counts(clean_half_day: DataFrame, district_dim: DataFrame) -> DataFram
     return filled.select("shift_start", "district", "n", prev.cast("long").alias("prev"))
 
 
-def not_too_late(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS, slice_minutes: int = 10) -> DataFrame:
-    """Rows that the stream would count: a row is too late when its created_at is more than
+def export_marks(rows: DataFrame) -> DataFrame:
+    """The greatest creation time of every export: ``exported_at, top``, one row per export time."""
+    return rows.groupBy(F.col("exported_at").cast("timestamp").alias("exported_at")).agg(F.max("created_at").alias("top"))
+
+
+def not_too_late(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS,
+                 earlier: DataFrame | None = None) -> DataFrame:
+    """Rows that the stream counts: a row is too late when its created_at is more than
     ``lateness_days`` before the greatest created_at among rows with an earlier exported_at.
 
-    The running maximum is computed in three levels so no task sees more than one second of
-    exports: the maximum over earlier export-time slices (a small per-slice table), over earlier
-    seconds of the same slice (a small per-second table), and over earlier rows of the same second
-    (a window partitioned by that second).
+    The running maximum is taken over the table of export times, never over rows.  ``earlier`` has
+    the :func:`export_marks` of rows that came before these.
     """
-    rows = clean_half_day.where(F.col("created_at").isNotNull()).withColumn(
-        "exported_at", F.col("exported_at").cast("timestamp"))
-    rows = (rows.withColumn("_ts", F.unix_micros("exported_at"))
-            .withColumn("_second", F.floor(F.col("_ts") / F.lit(1_000_000)))
-            .withColumn("_slice", F.floor(F.col("_second") / F.lit(slice_minutes * 60))))
-    per_second = rows.groupBy("_slice", "_second").agg(F.max("created_at").alias("_second_max"))
-    per_slice = per_second.groupBy("_slice").agg(F.max("_second_max").alias("_slice_max"))
-    before_slice = per_slice.select("_slice", F.max("_slice_max").over(
-        Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_slice"))
-    before_second = per_second.select("_second", F.max("_second_max").over(
-        Window.partitionBy("_slice").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_second"))
-    earlier = Window.partitionBy("_second").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("_inside", F.max("created_at").over(earlier))
-    joined = with_prev.join(before_slice, "_slice", "left").join(before_second, "_second", "left")
-    high = F.greatest("_inside", "_before_second", "_before_slice")
-    late = high.isNotNull() & (F.col("created_at") < high - F.make_interval(days=F.lit(lateness_days)))
-    return joined.where(~late).drop("_slice", "_second", "_ts", "_inside", "_before_second", "_before_slice")
-
-
-def shift_counts_on_time(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    rows = clean_half_day.where(F.col("created_at").isNotNull())
+    marks = export_marks(rows)
+    if earlier is not None:
+        marks = marks.unionByName(earlier.select("exported_at", "top")).groupBy("exported_at").agg(F.max("top").alias("top"))
+    before = F.max("top").over(Window.orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1))
+    marks = marks.where("exported_at IS NOT NULL").select(F.col("exported_at").alias("_exported"), before.alias("_high"))
+    joined = rows.join(marks, F.col("exported_at").cast("timestamp") == F.col("_exported"), "left")
+    late = F.col("created_at") < F.col("_high") - F.make_interval(days=F.lit(lateness_days))
+    return joined.where(~F.coalesce(late, F.lit(False))).drop("_exported", "_high")
+
+
+def shift_counts_on_time(clean_half_day: DataFrame, lateness_days: int = LATENESS_DAYS,
+                         earlier: DataFrame | None = None) -> DataFrame:
     """Batch equivalent of the stream: per shift and district, counts of the rows that are not too late."""
-    rows = not_too_late(clean_half_day, lateness_days).withColumn("shift_start", shift_start("created_at"))
+    rows = not_too_late(clean_half_day, lateness_days, earlier).withColumn("shift_start", shift_start("created_at"))
     return rows.groupBy("shift_start", "district").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -92,19 +86,21 @@ def appeal_file_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def shift_window_counts(stream: DataFrame, registry: DataFrame | None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Streaming aggregate of cleaned rows per shift and district, with an event-time watermark."""
-    clean = clean_appeals(stream, registry, rules.HALF_DAY).where(F.col("created_at").isNotNull())
-    day_start, night_start = rules.DAY_SHIFT_START_HOUR, rules.NIGHT_SHIFT_START_HOUR
-    hour = F.hour("created_at")
-    is_night = (hour < day_start) | (hour >= night_start)
-    grouped = (clean.withWatermark("created_at", f"{lateness_days} days")
-               .groupBy(F.window("created_at", "1 day", "1 day", f"{day_start} hours").alias("w"),
-                        is_night.alias("night"), "district")
-               .agg(F.count(F.lit(1)).alias("n")))
-    offset = F.make_interval(hours=F.lit(night_start - day_start))
-    start = F.when(F.col("night"), (F.col("w.start") + offset).cast("timestamp")).otherwise(F.col("w.start"))
-    return grouped.select(start.alias("shift_start"), "district", "n")
+def count_batch(batch: DataFrame, batch_id: int, registry: DataFrame | None, sink_dir: str,
+                lateness_days: int = LATENESS_DAYS) -> None:
+    """Write what one micro-batch adds to the counts, and its export marks, to folders of its own.
+
+    Only the marks of earlier batches are read, so counting a batch again after a failure gives the
+    same result in the same place.
+    """
+    spark = batch.sparkSession
+    clean = clean_appeals(batch, registry, rules.HALF_DAY, extra_columns=("exported_at",)).where(F.col("created_at").isNotNull())
+    earlier = None
+    if batch_id > 0:
+        earlier = (spark.read.schema("exported_at timestamp, top timestamp, batch_id long").parquet(f"{sink_dir}/marks")
+                   .where(F.col("batch_id") < batch_id))
+    shift_counts_on_time(clean, lateness_days, earlier).write.mode("overwrite").parquet(f"{sink_dir}/counts/batch_id={batch_id}")
+    export_marks(clean).write.mode("overwrite").parquet(f"{sink_dir}/marks/batch_id={batch_id}")
 
 
 def stream_shift_counts(spark: SparkSession, source_dir: str, registry: DataFrame | None, sink_dir: str,
@@ -112,38 +108,19 @@ def stream_shift_counts(spark: SparkSession, source_dir: str, registry: DataFram
                         run_once: bool = True):
     """Count shift rows as export files land in ``source_dir``; keep the counts current in ``sink_dir``.
 
-    Each micro-batch upserts the changed (shift_start, district) counts: the batch's rows replace
-    the stored rows of the same key, written as a new table version with a commit log entry (see
-    :func:`read_shift_counts`).  The checkpoint records which files were processed and the
-    aggregation state, so a restart neither loses nor recounts files.
+    Exports must arrive in the order of their export times.  Each micro-batch adds its own part (see
+    :func:`count_batch`), and :func:`read_shift_counts` sums the parts.  The checkpoint records which
+    files were processed, so a restart neither loses nor recounts files.
     """
     stream = (spark.readStream.schema(appeal_file_schema()).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    counts = shift_window_counts(stream, registry, lateness_days)
-
-    def upsert(batch: DataFrame, batch_id: int):
-        current = read_shift_counts(spark, sink_dir)
-        batch = batch.select("shift_start", "district", F.col("n").cast("long").alias("n"))
-        merged = batch if current is None else current.join(batch, ["shift_start", "district"],
-                                                             "left_anti").unionByName(batch)
-        merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{sink_dir}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{sink_dir}/_commits")
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: count_batch(batch, batch_id, registry, sink_dir, lateness_days))
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_shift_counts(spark: SparkSession, sink_dir: str) -> DataFrame | None:
-    """The latest committed shift counts written by :func:`stream_shift_counts` (None before the first)."""
-    from pyspark.errors import AnalysisException
-    try:
-        commits = spark.read.parquet(f"{sink_dir}/_commits")
-    except AnalysisException:
-        return None
-    row = commits.agg(F.max("batch_id").alias("b")).first()
-    if row is None or row["b"] is None:
-        return None
-    return spark.read.parquet(f"{sink_dir}/batch_id={int(row['b'])}").drop("batch_id")
+def read_shift_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The present counts of :func:`stream_shift_counts`, per shift and district."""
+    parts = spark.read.schema("shift_start timestamp, district string, n long, batch_id long").parquet(f"{sink_dir}/counts")
+    return parts.groupBy("shift_start", "district").agg(F.sum("n").alias("n"))

@@ -70,10 +70,6 @@ def test_shift_start_half_open(spark):
     assert got == [dt.datetime(2024, 12, 31, 17), dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 1, 17)]
 
 
-def test_safe_label(spark):
-    assert one(spark, C.safe_label, "a/b\\c*d?e:f[g]h-very-long-name-x") == "a_b_c_d_e_f_g_h-very-"
-
-
 def test_period_labels(spark):
     got = one(spark, C.period_labels, dt.date(2025, 1, 15), "v date")
     assert got["whole"] == "01.01.2025 - 14.01.2025"
@@ -86,3 +82,8 @@ def test_report_cells_display_text(spark):
                                     "district string, curr long, rate double, share double, change_pct long")
     cells = {r.col_key: r.text for r in report_cells({"summary": summary}).collect()}
     assert cells == {"curr": "1 234 567", "rate": "12,35", "share": "100%", "change_pct": "↘-3%"}
+
+
+def test_exact_halves_round_to_even(spark):
+    df = spark.createDataFrame([(40, 63), (40, 61)], "p long, c long")
+    assert [r[0] for r in df.select(C.whole_percent_change("p", "c")).collect()] == [58, 52]

@@ -238,3 +238,43 @@ def test_state_rewrites_only_touched_buckets_and_ignores_uncommitted(spark, scra
     v2 = [d for b in os.listdir(os.path.join(root, "state")) if b.startswith("bucket=")
           for d in os.listdir(os.path.join(root, "state", b)) if d == "version=2"]
     assert len(v2) == 1
+
+
+def test_csv_names_stay_readable(spark, scratch):
+    path = os.path.join(scratch, "выгрузка 1.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Округ,Район,Адрес объекта\nЦАО,Арбат,ул. А\n")  # made up for the test
+    assert [r.export_file for r in exports.read_exports(spark, [path]).collect()] == ["выгрузка 1.csv"]
+
+
+def test_two_exports_of_a_day_stay_side_by_side(spark, scratch):
+    out = os.path.join(scratch, "landed")
+    land = lambda name, rows: sinks.write_ingested(exports.ingest_appeal_exports(appeals(spark, [{"export_file": name}] * rows)), out)
+    land("morning.xlsx", 2)
+    land("evening.xlsx", 3)
+    land("evening.xlsx", 3)
+    assert {r.export_file: r["count"] for r in spark.read.parquet(out).groupBy("export_file").count().collect()} == {"morning.xlsx": 2, "evening.xlsx": 3}
+
+
+def test_reruns_leave_nothing_old(spark, scratch):
+    alerts = spark.createDataFrame([(1,)], "n long")
+    for table in (alerts, alerts.limit(0)):
+        sinks.write_report_tables({"alerts": table}, scratch, "weekly", "2025-10-01")
+    assert spark.read.schema("n long").parquet(os.path.join(scratch, "alerts")).count() == 0
+    rows = spark.createDataFrame([("ЦАО", "primary", 1), ("ЦАО", "heating", 2)], "district string, feed string, n long")
+    out = os.path.join(scratch, "extracts")
+    for extract in (rows, rows.where("feed = 'primary'")):
+        sinks.write_district_extracts(extract, out)
+    assert [r.feed for r in spark.read.parquet(out).collect()] == ["primary"]
+
+
+def test_results_follow_changed_tables(spark, scratch, small_dir):
+    import shutil
+    shutil.copytree(small_dir, os.path.join(scratch, "t"))
+    base = os.path.join(scratch, "t")
+    before = jobs.headline_change(spark, base).first()
+    kept = spark.read.parquet(f"{small_dir}/appeals.parquet").limit(500).toPandas()
+    kept.to_parquet(os.path.join(base, "appeals.parquet"), coerce_timestamps="us")
+    spark.catalog.refreshByPath(base)
+    after = jobs.headline_change(spark, base).first()
+    assert after.prev + after.curr <= 500 < before.prev + before.curr

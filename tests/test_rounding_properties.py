@@ -17,7 +17,7 @@ def python_headline(prev: int, curr: int):
         return None
     if curr == prev:
         return 0
-    r = round((curr - prev) / prev * 100)
+    r = round((curr - prev) * 100 / prev)
     if r == 0:
         return 1 if curr > prev else -1
     return r
@@ -31,7 +31,7 @@ def test_percent_changes_match_python(spark, values):
                     C.whole_percent_change("p", "c").alias("w")).collect()
     for r in got:
         assert r.h == python_headline(r.p, r.c)
-        assert r.w == (None if r.p == 0 else round((r.c - r.p) / r.p * 100))
+        assert r.w == (None if r.p == 0 else round((r.c - r.p) * 100 / r.p))
 
 
 @settings(max_examples=15, deadline=None)

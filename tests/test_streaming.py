@@ -42,3 +42,16 @@ def test_lateness_drops_old_rows(spark):
     clean = clean_appeals(appeals(spark, rows), None, rules.HALF_DAY, extra_columns=("exported_at",))
     kept = shifts.not_too_late(clean).collect()
     assert sorted(r.created_at.month for r in kept) == [2, 3]
+
+
+def test_replayed_batch_and_late_row(spark, scratch):
+    import datetime as dt
+    from builders import appeals, day
+    first = appeals(spark, [{"created_at": "31.03.2025, 12:00:00", "exported_at": dt.datetime(2025, 3, 31, 17)}])
+    second = appeals(spark, [{"created_at": "01.03.2025, 10:00:00", "exported_at": dt.datetime(2025, 4, 1, 8)},
+                             {"created_at": "02.03.2025, 10:00:00", "exported_at": dt.datetime(2025, 4, 1, 8)}])
+    sink = os.path.join(scratch, "counts")
+    for batch, number in ((first, 0), (second, 1), (second, 1)):  # the last batch is counted again, as after a stop
+        shifts.count_batch(batch, number, None, sink)
+    got = sorted((r.shift_start, r.n) for r in shifts.read_shift_counts(spark, sink).collect())
+    assert got == [(dt.datetime(2025, 3, 2, 8), 1), (dt.datetime(2025, 3, 31, 8), 1)]
