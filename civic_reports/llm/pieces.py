@@ -24,7 +24,7 @@ from civic_reports.llm.words import BASE, mix, powers, running_sums, text_blocks
 
 SPACE = 0x2581
 #: Encoded units that a Python worker remembers before it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 500_000
 FILTER_BITS = np.uint64(20)
 
 #: What a worker keeps from task to task: for the vocabulary last used, its tables and the units encoded so far.
