@@ -24,7 +24,9 @@ from civic_reports.llm.words import BASE, mix, powers, running_sums, text_blocks
 
 SPACE = 0x2581
 #: Encoded units that a Python worker remembers before it starts afresh.
-MEMORY = 500_000
+MEMORY = 1_000_000
+#: Bytes of text encoded at once: the more, the fewer units are new in each block.
+ENCODED_BLOCK = 1 << 21
 FILTER_BITS = np.uint64(20)
 
 #: What a worker keeps from task to task: for the vocabulary last used, its tables and the units encoded so far.
@@ -302,7 +304,7 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_blocks(batch.column(1)):
+            for low, high, data, offsets in text_blocks(batch.column(1), ENCODED_BLOCK):
                 tokens, bounds = vocabulary.encode(data, offsets)
                 texts = [t.encode("utf-8", "surrogatepass") for t in vocabulary.decode(tokens, bounds)]
                 whole, ends = data.tobytes(), offsets.tolist()

@@ -84,7 +84,9 @@ class ToxicityModel:
 
 def choose_inputs(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The slots whose presence differs most surely between the classes, at most `MAX_INPUTS`."""
-    seen = [np.bincount(np.concatenate([s for s, y in zip(slots, labels) if y == k] or [np.zeros(0, np.int32)]), minlength=1 << SLOT_BITS) for k in (0, 1)]
+    seen = np.zeros((2, 1 << SLOT_BITS), np.int32)
+    for s, y in zip(slots, labels):
+        seen[y, s] += 1
     rows = [int((labels == k).sum()) for k in (0, 1)]
     inside, outside = ([c + 0.5 for c in seen], [n - c + 0.5 for c, n in zip(seen, rows)])
     difference = np.log(inside[1] / outside[1]) - np.log(inside[0] / outside[0])
@@ -105,7 +107,7 @@ def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
         return ToxicityModel(inputs, np.zeros(0), np.zeros((0, FACTORS)), 0.0)
     chosen = choose_inputs(slots, labels)
     inputs[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(slots), len(chosen)), np.float32)
+    x = np.zeros((len(slots), len(chosen)), bool)
     for i, s in enumerate(slots):
         which = inputs[s]
         x[i, which[which >= 0]] = 1
@@ -116,7 +118,7 @@ def fit(slots: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
         order = rng.permutation(len(slots))
         for low in range(0, len(order), 64):
             rows = order[low : low + 64]
-            part, (bias, w, v) = x[rows], model
+            part, (bias, w, v) = x[rows].astype(np.float32), model
             meet = part @ v
             error = (logistic(part @ w + 0.5 * (meet**2 - part @ v**2).sum(1) + bias) - labels[rows]) / len(rows)
             back = part.T @ error
