@@ -41,104 +41,12 @@ def _replace(c: Column, mapping: dict) -> Column:
 
 
 def registry_keys(registry: DataFrame) -> DataFrame:
-    """Distinct lower-cased non-null registry addresses (the override keys).
-
-    The registry is a reviewed list of a few hundred addresses, so it is deduplicated in one task
-    instead of through a shuffle.
-    """
-    return (registry.where(F.col("address").isNotNull())
-            .select(F.lower("address").alias("_registry_key")).coalesce(1).distinct())
-
-
-def override_by_address(df: DataFrame, registry: DataFrame | None,
-                        subdistrict: str = rules.REGISTRY_SUBDISTRICT,
-                        district: str = rules.REGISTRY_DISTRICT) -> DataFrame:
-    """A non-null address found in the registry, ignoring case, gets the registry's fixed geography.
-
-    The registry is a reviewed list of a few hundred addresses; Spark broadcasts it when its size
-    estimate is under the broadcast threshold and falls back to a sort-merge join otherwise.  The
-    keys are made distinct first, so the join never multiplies fact rows.
-    """
-    if registry is None:
-        return df
-    keys = registry_keys(registry)
-    joined = df.join(keys, F.lower(df["address"]) == keys["_registry_key"], "left")
-    hit = F.col("_registry_key").isNotNull()
-    return (joined
-            .withColumn("subdistrict", F.when(hit, F.lit(subdistrict)).otherwise(F.col("subdistrict")))
-            .withColumn("district", F.when(hit, F.lit(district)).otherwise(F.col("district")))
-            .drop("_registry_key"))
-
-
-def district_by_responsible(df: DataFrame, spellings=rules.ROADS_AGENCY_SPELLINGS,
-                            target: str = rules.ROADS_AGENCY_DISTRICT) -> DataFrame:
-    """Rows of the roads agency (either spelling, exact text) go to its pseudo-district."""
-    return df.withColumn("district", F.when(F.col("responsible").isin(*spellings), F.lit(target))
-                         .otherwise(F.col("district")))
-
-
-def bucket_unknown_district(df: DataFrame) -> DataFrame:
-    """Null, empty or city-wide districts become the pseudo-district Иные (exact text, no trimming)."""
-    d = F.col("district")
-    return df.withColumn("district", F.when(d.isNull() | d.isin(*rules.UNRESOLVED_DISTRICTS), F.lit(rules.OTHER))
-                         .otherwise(d))
-
-
-def select_topic(df: DataFrame) -> DataFrame:
-    """``topic`` is the topic code column when the export has one, otherwise the reason.
-
-    This is chosen from the schema, not row by row.
-    """
-    source = "topic_code" if "topic_code" in df.columns else "reason"
-    return df.withColumn("topic", F.col(source))
-
-
-def reclassify_heating(df: DataFrame, reasons=rules.HEATING_REASONS, topic: str = rules.HEATING_TOPIC) -> DataFrame:
-    """The heating start-up reasons get the heating topic."""
-    return df.withColumn("topic", F.when(F.col("reason").isin(*reasons), F.lit(topic)).otherwise(F.col("topic")))
-
-
-def normalize_status(df: DataFrame, mapping: dict) -> DataFrame:
-    return df.withColumn("status", _replace(F.col("status"), mapping))
-
-
-def merge_district_aliases(df: DataFrame, aliases: dict = rules.DISTRICT_ALIASES) -> DataFrame:
-    return df.withColumn("district", _replace(F.col("district"), aliases))
-
-
-def district_by_subdistrict(df: DataFrame, mapping: dict = rules.SUBDISTRICT_DISTRICT) -> DataFrame:
-    """Listed subdistricts fix the district; matched on the exact, uncut subdistrict text."""
-    expr = None
-    s = F.col("subdistrict")
-    for name, district in mapping.items():
-        expr = F.when(s == F.lit(name), F.lit(district)) if expr is None else expr.when(s == F.lit(name),
-                                                                                         F.lit(district))
-    return df.withColumn("district", expr.otherwise(F.col("district")))
-
-
-def first_subdistrict(df: DataFrame) -> DataFrame:
-    """Keep the trimmed text before the first comma of a subdistrict list."""
-    return df.withColumn("subdistrict", first_part("subdistrict"))
-
-
-def drop_blank_district(df: DataFrame) -> DataFrame:
-    """Drop rows whose district, trimmed of Unicode white space, is empty or city-wide."""
-    return df.where(~strip_ws("district").isin(*rules.UNRESOLVED_DISTRICTS))
-
-
-def quarterly_district(df: DataFrame) -> DataFrame:
-    """Store the trimmed district and drop empty values and the texts 'nan' and 'None'."""
-    trimmed = df.withColumn("district", strip_ws("district"))
-    return trimmed.where(~F.col("district").isin("", "nan", "None"))
-
-
-def with_created(df: DataFrame) -> DataFrame:
-    """Parse ``created_at`` text into a timestamp and its ``day``; unreadable text gives nulls."""
-    return df.withColumn("created_at", parse_created("created_at")).withColumn("day", F.to_date("created_at"))
+    """Distinct lower-cased non-null registry addresses (the override keys)."""
+    return registry.where(F.col("address").isNotNull()).select(F.lower("address").alias("_registry_key")).distinct()
 
 
 def _registry_hit(df: DataFrame, registry: DataFrame | None) -> DataFrame:
-    """Add ``_hit``: the address is in the registry, ignoring case (see :func:`override_by_address`)."""
+    """Add ``_hit``: the non-null address is in the registry, ignoring case; the join never multiplies rows."""
     if registry is None:
         return df.withColumn("_hit", F.lit(False))
     keys = registry_keys(registry)
@@ -156,8 +64,7 @@ def clean_appeals(appeals: DataFrame, registry: DataFrame | None, profile: rules
     district straight after the topic step.  Repeated rows stay.  ``extra_columns`` are passed
     through unchanged (for example ``exported_at``).
 
-    The steps are the same as the single-step functions above, written as two flat projections
-    so that each value is computed once per row.
+    The steps are written as two flat projections, so that each value is computed once per row.
     """
     df = _registry_hit(conform(appeals), registry)
     hit = F.col("_hit")

@@ -37,10 +37,3 @@ def subdistrict_coverage_alerts(clean_half_day: DataFrame, district_dim: DataFra
     too_many = F.col("max_expected").isNotNull() & (F.col("observed") > F.col("max_expected"))
     fires = F.when(F.col("district") == F.lit(rules.DISTRICT_ALIASES["НАО"]), too_many).otherwise(too_few | too_many)
     return joined.where(fires).select("district", "observed", "min_expected", "max_expected")
-
-
-def as_alerts(df: DataFrame, check: str, subject: str, observed: str, expected: str | None = None) -> DataFrame:
-    """Reshape an offending-rows table to ``check, subject, observed, expected``."""
-    exp = F.col(expected).cast("long") if expected else F.lit(None).cast("long")
-    return df.select(F.lit(check).alias("check"), F.col(subject).cast("string").alias("subject"),
-                     F.col(observed).cast("long").alias("observed"), exp.alias("expected"))

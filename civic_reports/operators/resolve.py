@@ -13,8 +13,21 @@ from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.functions.columns import first_part, strip_ws
+from civic_reports.session import keep
 
 ROW_KEY = ("export_file", "row_no")
+SALTS = 32
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of rows with a lookup table that has one row per key.
+
+    The rows of a key, and those without one, are spread over ``SALTS`` parts, each of which meets its own copy
+    of the lookup row, so that a frequent organisation or a missing ticket number doesn't land in one task.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*ROW_KEY), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def is_unresolved(district: Column | str = "district") -> Column:
@@ -114,7 +127,7 @@ def impute_by_tokens(appeals: DataFrame, gazetteer: DataFrame, lemmas: DataFrame
     todo = keyed.where(F.col("_candidate"))
     rest = keyed.where(~F.col("_candidate")).withColumn("_token_district", F.lit(None).cast("string"))
     found = organisation_districts_by_tokens(todo.select("responsible").distinct(), gazetteer, lemmas)
-    return _apply(todo.join(found, "responsible", "left").unionByName(rest), F.col("_token_district"))
+    return _apply(look_up(todo, found, ["responsible"]).unionByName(rest), F.col("_token_district"))
 
 
 # Organisation names: district phrases ---------------------------------------------------------
@@ -179,23 +192,25 @@ def resolve_districts(appeals: DataFrame, gazetteer: DataFrame, lemmas: DataFram
     Before the cascade the long roads-agency spelling goes to its pseudo-district and the
     subdistrict is cut to its first name.  Steps: gazetteer by subdistrict, organisation-name
     lemmas, district phrases, ticket lookup.  Unresolved rows that no step fills keep their value.
+    The unresolved rows are kept apart once and only they are joined.
     """
     base = (appeals
             .withColumn("district", F.when(F.col("responsible") == F.lit(rules.ROADS_AGENCY_LONG),
                                            F.lit(rules.ROADS_AGENCY_DISTRICT)).otherwise(F.col("district")))
             .withColumn("subdistrict", first_part("subdistrict")))
-    open_rows = base.where(is_unresolved("district"))
+    open_rows = keep(base.where(is_unresolved("district")).select(
+        *ROW_KEY, "appeal_id", "subdistrict", "district", "responsible", "source_system", "external_id"))
     done = base.where(~is_unresolved("district")).select(
         *ROW_KEY, "appeal_id", "subdistrict", "district", F.lit(None).cast("string").alias("resolved_by"))
 
     gz = gazetteer_districts(gazetteer)
-    step = open_rows.join(gz, "subdistrict", "left")
+    step = look_up(open_rows, gz, ["subdistrict"])
     orgs = open_rows.select("responsible").distinct()
-    step = step.join(organisation_districts_by_tokens(orgs, gazetteer, lemmas), "responsible", "left")
+    step = look_up(step, organisation_districts_by_tokens(orgs, gazetteer, lemmas), ["responsible"])
     step = step.withColumn("_phrase_district", phrase_district(F.col("responsible"), phrases))
     ticket = strip_ws("external_id")
     step = step.withColumn("_ticket", F.when(ticket != "", ticket))
-    step = step.join(ticket_districts(lookup), ["source_system", "_ticket"], "left")
+    step = look_up(step, ticket_districts(lookup), ["source_system", "_ticket"])
     found = [("subdistrict", "_gazetteer_district"), ("tokens", "_token_district"),
              ("phrase", "_phrase_district"), ("ticket", "_ticket_district")]
     by = None

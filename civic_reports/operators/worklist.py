@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_reports.operators.crosstab import leading_non_heating
+from civic_reports.operators.periods import WEIGHT, weight_of
 from civic_reports.operators.summary import heating_feed_districts
 
 WORKLIST_COLUMNS = ("district", "appeal_id", "topic", "reason", "responsible", "address", "subdistrict",
@@ -38,4 +39,18 @@ def district_extracts(worklist: DataFrame, heating: DataFrame | None, district_d
     return primary.unionByName(feed)
 
 
-__all__ = ["district_worklist", "district_extracts", "WORKLIST_COLUMNS"]
+def extract_sizes(clean_half_day: DataFrame, heating: DataFrame | None, district_dim: DataFrame, summer: bool = False,
+                  k: int = 10) -> DataFrame:
+    """Rows of every territory's extract by feed, as :func:`district_extracts` gives them; works on count tables."""
+    top = leading_non_heating(clean_half_day, k).select("topic")
+    rows = clean_half_day.where(~F.col("is_heating")).join(F.broadcast(top), "topic", "left_semi")
+    rows = rows.select("district", F.lit("primary").alias("feed"), weight_of(rows).alias(WEIGHT))
+    if heating is not None and not summer:
+        rows = rows.unionByName(heating_feed_districts(heating).select(
+            "district", F.lit("heating").alias("feed"), weight_of(heating).alias(WEIGHT)))
+    territories = district_dim.where(F.col("is_territory")).select("district")
+    return (rows.groupBy("district", "feed").agg(F.sum(WEIGHT).cast("long").alias("n"))
+            .join(territories, "district", "left_semi"))
+
+
+__all__ = ["district_worklist", "district_extracts", "extract_sizes", "WORKLIST_COLUMNS"]

@@ -48,6 +48,11 @@ def quarterly(spark, base):
     return _clean(spark, base, rules.QUARTERLY)
 
 
+def counted(clean: DataFrame, *keys: str) -> DataFrame:
+    """Cleaned rows counted by ``keys``, kept so that a job with several steps reads the rows once."""
+    return keep(count_table(clean, list(keys)))
+
+
 def heating_feed(spark, base):
     """The typed heating feed (banner rows dropped)."""
     return exports.ingest_heating_exports(Inputs(spark, base).heating_appeals)
@@ -153,7 +158,7 @@ def period_total_change(spark, base):
 
 def status_totals(spark, base):
     """Rows per status, with closed and open totals."""
-    return status.status_totals(daily(spark, base))
+    return status.status_totals(counted(daily(spark, base), "status"))
 
 
 def unknown_status_alerts(spark, base):
@@ -215,7 +220,8 @@ def reason_mix(spark, base):
 
 def topic_district_profile(spark, base):
     """Apartment-block topics across the territories: counts, shares and rates."""
-    return topics.topic_district_profile(periodic(spark, base), Inputs(spark, base).district_dim)
+    return topics.topic_district_profile(counted(periodic(spark, base), "object_type", "topic", "district"),
+                                         Inputs(spark, base).district_dim)
 
 
 def distinct_addresses(spark, base):
@@ -252,17 +258,18 @@ def flag_top_bars(spark, base):
 
 def leading_topic_districts(spark, base):
     """Leading districts (with ties) of the three leading topics, with a leader list."""
-    return ranking.leading_topic_districts(daily(spark, base), Inputs(spark, base).district_dim)
+    return ranking.leading_topic_districts(counted(daily(spark, base), "topic", "district"),
+                                           Inputs(spark, base).district_dim)
 
 
 def top_districts_per_topic(spark, base):
     """Per segment, the three busiest districts of the eight leading topics."""
-    return ranking.top_districts_per_topic(quarterly(spark, base))
+    return ranking.top_districts_per_topic(counted(quarterly(spark, base), "segment", "topic", "district"))
 
 
 def top_subdistricts(spark, base):
     """Per segment, leading topics, their top districts and their top subdistricts."""
-    return ranking.top_subdistricts(quarterly(spark, base))
+    return ranking.top_subdistricts(counted(quarterly(spark, base), "segment", "topic", "district", "subdistrict"))
 
 
 def top_addresses(spark, base):
@@ -279,27 +286,31 @@ def top_responsibles(spark, base):
 
 def topic_district_crosstab(spark, base):
     """Topic by district counts with row, column and grand totals."""
-    return crosstab.topic_district_crosstab(half_day(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.topic_district_crosstab(counted(half_day(spark, base), "topic", "district"),
+                                            Inputs(spark, base).district_dim)
 
 
 def top10_with_other(spark, base):
     """Ten leading topics by district, the rest pooled as Иные, and a total row."""
-    return crosstab.top10_with_other(daily(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.top10_with_other(counted(daily(spark, base), "topic", "district"), Inputs(spark, base).district_dim)
 
 
 def top10_with_heating(spark, base):
     """Ten leading topics plus heating start-up, the rest as Иные, and a total row."""
-    return crosstab.top10_with_heating(half_day(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.top10_with_heating(counted(half_day(spark, base), "topic", "district"),
+                                       Inputs(spark, base).district_dim)
 
 
 def subdistrict_matrix(spark, base):
     """Per territory, leading topics plus heating by subdistrict, with totals."""
-    return crosstab.subdistrict_matrix(half_day(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.subdistrict_matrix(counted(half_day(spark, base), "topic", "district", "subdistrict"),
+                                       Inputs(spark, base).district_dim)
 
 
 def district_topic_matrix(spark, base):
     """Per segment, districts by the eight leading topics with totals."""
-    return crosstab.district_topic_matrix(quarterly(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.district_topic_matrix(counted(quarterly(spark, base), "segment", "topic", "district"),
+                                          Inputs(spark, base).district_dim)
 
 
 # Sources --------------------------------------------------------------------------------------
@@ -333,7 +344,8 @@ def created_at_parse_alerts(spark, base):
 
 def subdistrict_coverage_alerts(spark, base):
     """Territories whose leading-topic rows cover too few or too many subdistricts."""
-    return quality.subdistrict_coverage_alerts(half_day(spark, base), Inputs(spark, base).district_dim)
+    counts = counted(half_day(spark, base), "is_heating", "topic", "district", "subdistrict")
+    return quality.subdistrict_coverage_alerts(counts, Inputs(spark, base).district_dim)
 
 
 def organisation_labels(spark, base):
@@ -452,10 +464,8 @@ def two_feed_report(spark, base):
 def district_digest(spark, base):
     """Display cells of the city digest."""
     t = Inputs(spark, base)
-    rows = half_day(spark, base)
-    counts = keep(count_table(rows, reports.HALF_DAY_GRAIN))
-    return reports.report_cells(reports.district_digest(counts, heating_feed(spark, base), t.district_dim,
-                                                        rows=rows))
+    counts = counted(half_day(spark, base), *reports.HALF_DAY_GRAIN)
+    return reports.report_cells(reports.district_digest(counts, heating_feed(spark, base), t.district_dim))
 
 
 def weekly_report(spark, base):
@@ -468,13 +478,14 @@ def weekly_report(spark, base):
 def period_topic_table(spark, base):
     """The current period's ten leading topics by district, with the leading districts of the top three."""
     t = Inputs(spark, base)
-    counts = keep(count_table(periodic(spark, base), ["day", "topic", "district"]))
+    counts = counted(periodic(spark, base), "day", "topic", "district")
     return crosstab.period_topic_table(counts, periods.split_periods(counts), t.district_dim)
 
 
 def two_feed_topic_table(spark, base):
     """Ten leading primary topics and the heating feed's row, by district."""
-    return crosstab.two_feed_topic_table(periodic(spark, base), heating_feed(spark, base), Inputs(spark, base).district_dim)
+    return crosstab.two_feed_topic_table(counted(periodic(spark, base), "topic", "district"),
+                                         heating_feed(spark, base), Inputs(spark, base).district_dim)
 
 
 def monthly_report(spark, base, first_days: int = 30):

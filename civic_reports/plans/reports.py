@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from civic_reports import rules
 from civic_reports.session import keep
-from civic_reports.functions.columns import format_count, format_decimal, headline_percent_change, trend_label
+from civic_reports.functions.columns import (first_part, format_count, format_decimal, headline_percent_change,
+                                             trend_label)
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.periods import (WEIGHT, count_table, period_alerts, split_periods,
@@ -52,21 +53,20 @@ def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFram
 
 
 def district_digest(clean_half_day: DataFrame, heating: DataFrame | None, district_dim: DataFrame,
-                    summer: bool = False, rows: DataFrame | None = None,
-                    top_topics: DataFrame | None = None) -> dict[str, DataFrame]:
-    """City table with heating, per-territory subdistrict matrices, coverage alerts and worklist extracts.
+                    summer: bool = False, top_topics: DataFrame | None = None) -> dict[str, DataFrame]:
+    """City table with heating, per-territory subdistrict matrices, coverage alerts and the size of each extract.
 
-    ``clean_half_day`` may be a count table; the worklist extracts then come from ``rows``.  A
-    top-topics table already built for the shift report can be passed as ``top_topics``.
+    ``clean_half_day`` may be a count table.  The extracts' rows are as many as the appeals, so they are files of
+    their own (``sinks.write_district_extracts``), not cells of the digest.  A top-topics table already built for
+    the shift report can be passed as ``top_topics``.
     """
-    work = worklist.district_worklist(rows if rows is not None else clean_half_day)
     city = (crosstab.shown_rows_only(top_topics) if top_topics is not None
             else crosstab.top10_with_heating(clean_half_day, district_dim, summer=summer, with_other=False))
     return {
         "city_table": city,
         "subdistrict_matrix": crosstab.subdistrict_matrix(clean_half_day, district_dim),
         "coverage_alerts": quality.subdistrict_coverage_alerts(clean_half_day, district_dim),
-        "extracts": worklist.district_extracts(work, heating, district_dim, summer),
+        "extracts": worklist.extract_sizes(clean_half_day, heating, district_dim, summer),
     }
 
 
@@ -76,10 +76,9 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
     """Shift report: heating split from the primary feed by reason, summary against the typed
     baseline, top topics with heating, cross-tab, leaders, status reconciliation and the digest.
 
-    The tables are derived from a kept count table; only the digest's worklist extracts read rows.
+    All tables are derived from one kept count table.
     """
-    rows = clean_appeals(appeals, registry, rules.HALF_DAY)
-    clean = keep(count_table(rows, HALF_DAY_GRAIN))
+    clean = keep(count_table(clean_appeals(appeals, registry, rules.HALF_DAY), HALF_DAY_GRAIN))
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     table = crosstab.top10_with_heating(clean, district_dim, summer=summer)
     primary = clean.where(~F.col("is_heating"))
@@ -95,23 +94,30 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
         "leaders": ranking.leading_topic_districts(primary, district_dim),
         "statuses": status.reconcile_status(primary, heating_rows),
     }
-    for name, df in district_digest(clean, heating, district_dim, summer, rows=rows, top_topics=table).items():
+    for name, df in district_digest(clean, heating, district_dim, summer, top_topics=table).items():
         out["digest_" + name] = df
     return out
 
 
 def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: DataFrame, district_dim: DataFrame,
                     baselines: DataFrame, report_date=None, shift: str = "08:00") -> dict[str, DataFrame]:
-    """Shift report from a primary export and a separate heating feed; no feed means summer mode.
+    """Shift report from a primary export and a separate heating feed, with the digest of both; no feed means
+    summer mode.
 
-    The primary export is reduced to a kept count table (district x topic x status) first.
+    The primary export is reduced to a kept count table (district x topic x status x subdistrict) first.
     """
-    clean = keep(count_table(clean_appeals(appeals, registry, rules.DAILY), DAILY_GRAIN))
+    clean = keep(count_table(clean_appeals(appeals, registry, rules.DAILY), [*DAILY_GRAIN, "subdistrict"]))
     summer = heating is None
     feed = heating if heating is not None else clean.sparkSession.createDataFrame(
         [], "district string, subdistrict string, status string")
     summ = summary.district_summary_baseline(clean, district_dim, baselines, report_date, shift)
     table = crosstab.two_feed_topic_table(clean, feed, district_dim, summer)
+    fed = summary.heating_feed_districts(feed).where("district IS NOT NULL").select(
+        "district", F.lit(rules.HEATING_TOPIC).alias("topic"), first_part("subdistrict").alias("subdistrict"))
+    both = keep(clean.select("district", "topic", "subdistrict", WEIGHT)
+                .unionByName(count_table(fed, ["district", "topic", "subdistrict"]))
+                .withColumn("is_heating", F.col("topic").eqNullSafe(F.lit(rules.HEATING_TOPIC))))
+    digest = district_digest(both, heating, district_dim, summer)
     return {
         "district_counts": summary.two_feed_district_counts(clean, feed, district_dim),
         "summary": summ,
@@ -123,6 +129,7 @@ def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: Dat
         "statuses": status.reconcile_status(clean, feed),
         "status_alerts": status.unknown_status_alerts(clean, feed),
         "summer": clean.sparkSession.createDataFrame([(summer,)], "summer boolean"),
+        **{"digest_" + name: df for name, df in digest.items()},
     }
 
 

@@ -148,4 +148,3 @@ HALF_DAY = Profile("half_day", recode_heating=True, drop_null_responsible=False,
 QUARTERLY = Profile("quarterly", drop_null_topic=False, drop_null_responsible=False, drop_blank_district=False,
                     quarterly_district=True, map_status=False, add_segment=True)
 EXPORT = Profile("export", agency_spellings=(ROADS_AGENCY_LONG,))
-PROFILES = {p.name: p for p in (PERIODIC, DAILY, HALF_DAY, QUARTERLY, EXPORT)}

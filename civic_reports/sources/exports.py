@@ -9,13 +9,14 @@ names used everywhere else.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civic_reports.functions.columns import parse_created
+from civic_reports.functions.columns import parse_created, serial_time_text
 from civic_reports.operators.clean import conform
 
 # Export headers and the column names used in this library.
@@ -48,6 +49,8 @@ INGESTED_COLUMNS = ("export_file", "row_no", *APPEAL_TEXT_COLUMNS, "created_text
 HEATING_COLUMNS = ("export_file", "row_no", "ticket_no", "created_at", "reason", "address", "subdistrict", "district",
                    "status")
 HEATING_BANNER_ROWS = 7
+# Rows of a workbook that a task hands on at a time.
+WORKBOOK_BATCH = 10_000
 
 SUPPORTED_SUFFIXES = (".xlsx", ".csv")
 
@@ -107,9 +110,9 @@ def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,
     Workbooks are decoded on the executors, one file per task, straight into rows of a fixed
     schema: every known header becomes its library column (null where a file lacks it), so files
     with different layouts line up without a shuffle.  ``skip_rows`` banner rows sit above the
-    header row.
+    header row.  Creation times kept as date cells come out as the text that other exports have.
     """
-    from civic_reports.sources.xlsx import workbook_cells
+    from civic_reports.sources.xlsx import workbook_rows
 
     mapping = dict(HEADER_NAMES if headers is None else headers)
     columns = list(dict.fromkeys(mapping.values()))
@@ -117,26 +120,18 @@ def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,
 
     def decode(batches):
         import pyarrow as pa
+        target = pa.schema([("export_file", pa.string()), ("row_no", pa.int64()), *((c, pa.string()) for c in columns)])
         for batch in batches:
-            out = {c: [] for c in ["export_file", "row_no", *columns]}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = path.rsplit("/", 1)[-1]
-                rows: dict[int, dict] = {}
-                for row_no, header, value in workbook_cells(content, header_row=skip_rows + 1):
-                    target = mapping.get(header)
-                    if target is not None:
-                        rows.setdefault(row_no, {})[target] = value
-                for row_no in sorted(rows):
-                    out["export_file"].append(name)
-                    out["row_no"].append(row_no)
-                    for c in columns:
-                        out[c].append(rows[row_no].get(c))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["export_file"], pa.string()), pa.array(out["row_no"], pa.int64())]
-                + [pa.array(out[c], pa.string()) for c in columns], names=["export_file", "row_no", *columns])
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                name = path.as_py().rsplit("/", 1)[-1]
+                rows = workbook_rows(content.as_py(), mapping, header_row=skip_rows + 1)
+                while block := list(itertools.islice(rows, WORKBOOK_BATCH)):
+                    yield pa.RecordBatch.from_pylist(
+                        [{"export_file": name, "row_no": row_no, **values} for row_no, values in block], schema=target)
 
     schema = ", ".join(["export_file string", "row_no long"] + [f"`{c}` string" for c in columns])
-    return files.select("path", "content").mapInArrow(decode, schema)
+    rows = files.select("path", "content").mapInArrow(decode, schema)
+    return rows.withColumn("created_at", serial_time_text("created_at")) if "created_at" in columns else rows
 
 
 def read_exports(spark: SparkSession, paths: list[str], sep: str = ",", skip_rows: int = 0) -> DataFrame:

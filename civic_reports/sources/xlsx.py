@@ -41,15 +41,33 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 
 
 def sheet_rows(content: bytes):
-    """Yield ``(row_number, {column_index: text})`` for every row of the first sheet."""
+    """Yield ``(row_number, {column_index: text})`` for every row of the first sheet, reading row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.iter(f"{{{_NS['m']}}}si")]
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        row_number = int(row.get("r"))
+            with zf.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
+        with zf.open(_first_sheet_path(zf)) as part:
+            yield from _rows(part, shared)
+
+
+def _elements(part, tag: str):
+    """The elements of one tag, each dropped from memory when the next one is read."""
+    parents = []
+    for event, node in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            parents[-1].remove(node)
+
+
+def _rows(part, shared: list[str]):
+    row_number = 0
+    for row in _elements(part, "row"):
+        row_number = int(row.get("r") or row_number + 1)
         values = {}
         for position, cell in enumerate(row.iter(f"{{{_NS['m']}}}c")):
             ref = cell.get("r")
@@ -70,18 +88,17 @@ def sheet_rows(content: bytes):
         yield row_number, values
 
 
-def workbook_cells(content: bytes, header_row: int = 1):
-    """Yield ``(row_number, header, value)`` for every non-empty data cell below ``header_row``."""
+def workbook_rows(content: bytes, names: dict[str, str], header_row: int = 1):
+    """Yield ``(row_number, {name: value})`` for the rows below ``header_row`` that have a value under a header
+    listed in ``names``."""
     headers: dict[int, str] = {}
     for row_number, values in sheet_rows(content):
-        if row_number < header_row:
-            continue
         if row_number == header_row:
-            headers = {c: v for c, v in values.items() if v}
-            continue
-        for c, value in values.items():
-            if c in headers:
-                yield row_number, headers[c], value
+            headers = {c: names[v] for c, v in values.items() if v in names}
+        elif row_number > header_row:
+            known = {headers[c]: v for c, v in values.items() if c in headers}
+            if known:
+                yield row_number, known
 
 
 def write_simple_xlsx(rows: list[list[str | None]]) -> bytes:

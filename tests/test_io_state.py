@@ -278,3 +278,26 @@ def test_results_follow_changed_tables(spark, scratch, small_dir):
     spark.catalog.refreshByPath(base)
     after = jobs.headline_change(spark, base).first()
     assert after.prev + after.curr <= 500 < before.prev + before.curr
+
+
+def test_date_cells_and_long_workbooks(spark, scratch, monkeypatch):
+    # Made-up workbook: creation times as day numbers, the way date cells are stored, and as text.
+    days = ["45915", "45915.293784722", "15.09.2025, 07:03:03", "soon", None]
+    rows = [["Адрес объекта", "Район", "Округ", "Дата создания во внешней системе"]] + [["45915", "Арбат", "ЦАО", d] for d in days]
+    path = os.path.join(scratch, "even dates.xlsx")
+    with open(path, "wb") as fh:
+        fh.write(write_simple_xlsx(rows))
+    monkeypatch.setattr(exports, "WORKBOOK_BATCH", 2)
+    typed = exports.ingest_appeal_exports(exports.read_exports(spark, [path])).orderBy("row_no").collect()
+    assert [r.row_no for r in typed] == [2, 3, 4, 5, 6]
+    moment = dt.datetime(2025, 9, 15, 7, 3, 3)
+    assert [r.created_at for r in typed] == [dt.datetime(2025, 9, 15), moment, moment, None, None]
+    assert typed[3].created_text == "soon" and typed[0].address == "45915"
+
+
+def test_holdout_of_repeated_and_missing_strata(spark):
+    df = appeals(spark, [{"subdistrict": "A"}] * 9)
+    fractions = spark.createDataFrame([("A", 0.3), ("A", 0.6), ("B", 1.0)], "subdistrict string, frac double")
+    assert sampling.stratified_holdout(df, fractions).where("held_out").count() == 5
+    assert sampling.stratified_holdout(df, fractions.where("subdistrict = 'B'")).where("NOT held_out").count() == 9
+    assert sampling.stratified_holdout(df.limit(0), fractions).count() == 0
