@@ -11,6 +11,7 @@ from civic_reports import rules
 from civic_reports.operators import crosstab, ranking, resolve, summary
 from civic_reports.operators.clean import MissingColumnsError, clean_appeals
 from civic_reports.operators.periods import split_periods, split_periods_at
+from civic_reports.plans import reports
 
 import pytest
 
@@ -253,3 +254,28 @@ def test_tokens_and_labels_match_plain_python(spark, odd_dir):
         words = m.group(1).lower().split()
         want = " ".join(w if w in ("район", "района") else w[:1].upper() + w[1:] for w in words)
         assert label == want, resp
+
+
+def test_two_feed_digest_counts_both_feeds(spark):
+    rows = [{"topic_code": "Дороги"}] * 3 + [{"topic_code": "Лифты", "subdistrict": "Хамовники"}] * 2
+    feed = spark.createDataFrame([("ЦАО", "Арбат", "Новая"), ("НАО", "Внуково", "Новая"), (None, None, None)],
+                                 "district string, subdistrict string, status string")
+    baselines = spark.createDataFrame([], "report_date date, shift string, district string, prev long")
+
+    def digest(heating):
+        tables = reports.two_feed_report(appeals(spark, rows), heating, registry(spark, []), district_dim(spark), baselines)
+        matrix = {(r.district, r.topic, r.subdistrict): r.n for r in
+                  tables["digest_subdistrict_matrix"].where("row_kind = 'cell' AND n > 0").collect()}
+        return matrix, sorted(tuple(r) for r in tables["digest_extracts"].select("district", "feed", "n").collect())
+
+    primary = {("ЦАО", "Дороги", "Арбат"): 3, ("ЦАО", "Лифты", "Хамовники"): 2}
+    fed = {("ЦАО", rules.HEATING_TOPIC, "Арбат"): 1, ("ТиНАО", rules.HEATING_TOPIC, "Внуково"): 1}
+    assert digest(feed) == (primary | fed, [("ТиНАО", "heating", 1), ("ЦАО", "heating", 1), ("ЦАО", "primary", 5)])
+    assert digest(None) == (primary, [("ЦАО", "primary", 5)])
+
+
+def test_frequent_and_missing_lookup_keys_are_spread(spark):
+    rows = appeals(spark, [{"responsible": "Управа"}] * 300 + [{"responsible": None}] * 300)
+    lookup = spark.createDataFrame([("Управа", "ЦАО")], "responsible string, found string")
+    out = resolve.look_up(rows, lookup, ["responsible"])
+    assert {(r.found, r["count"]) for r in out.groupBy("found").count().collect()} == {("ЦАО", 300), (None, 300)}
