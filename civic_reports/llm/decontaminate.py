@@ -1,10 +1,10 @@
-"""Finding benchmark items inside documents by SimHash windows.
+"""Finding benchmark items inside documents by their rarest shingles.
 
-Every window of a document gets a 64-bit SimHash of its word pairs, in sizes that follow the items'. An item is entered by
-two fingerprints, each over about half of it, one from its first word and one up to its last: a changed word leaves
-the other half's fingerprint untouched. Windows within `RADIUS` bits of an item are found without comparing them
-with every item: of four 16-bit blocks, one must be within a quarter of the radius, and each item is filed under all
-such block values. Candidates are confirmed by the exact similarity of their weighted five-word shingles.
+A text and an item are compared as bags of five-word shingles. A stretch of text that is similar enough to an item lacks
+at most a quarter of the item's shingles, so of any choice of more than a quarter it has at least one. Every item is
+entered by such a choice, the shingles that the fewest items share, and every text is looked up in these entries. So no
+match is missed, wherever words were changed. Around the places found, the exact similarity of all windows as
+long as the item is taken from running sums.
 """
 
 from __future__ import annotations
@@ -19,126 +19,111 @@ from pyspark.sql import functions as F
 from civic_reports.llm.words import BASE, Words, find_words, mix, separator_table, text_blocks
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.75
-RADIUS = 7
-#: Window sizes in word pairs, two to an octave; counts of their bits must fit a byte.
-SIZES = [m << k for k in range(6) for m in (4, 6)]
+PERCENT = 75
 #: Items in one index, which every task holds; a larger benchmark takes several passes over the documents.
 ITEMS_PER_PASS = 20_000
+#: Leading bits of a shingle's hash that tell most shingles of the texts apart from the entries.
+FILTER_BITS = 24
 
 #: Letters, digits and characters beyond ASCII make words, so punctuation and layout don't hide a copy.
 SEPARATORS = separator_table(lambda b: b >= 0x80 or chr(b).isalnum())
-BLOCK_MASKS = np.array([m for m in range(1 << 16) if m.bit_count() <= RADIUS // 4], np.uint16)
 
 _MATCH = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
-def _running_bits(hashes: np.ndarray) -> np.ndarray:
-    """Running counts of the hashes' 64 bits, eight one-byte counters to an integer.
-
-    Counters run over into their neighbours, but the difference of two sums is exact where all its counts fit a byte.
-    """
-    bits = np.unpackbits(np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(hashes) + 1, 8), np.uint64)
-    np.cumsum(bits.view(np.uint64), axis=0, out=sums[1:])
-    return sums
-
-
-def _fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every window of `size` word pairs."""
-    return np.packbits((sums[size:] - sums[:-size]).view(np.uint8) > size // 2, axis=1).view(np.uint64).ravel()
-
-
-def _runs(words: Words, length: int) -> np.ndarray:
-    """The hash of the `length` words from each position on; those that reach into the next text aren't used."""
-    padded = np.concatenate([words.hash, np.zeros(length, np.uint64)])
+def _runs(words: Words) -> np.ndarray:
+    """The hash of the shingle from each word on; those that reach into the next text aren't used."""
+    padded = np.concatenate([words.hash, np.zeros(SHINGLE_WORDS, np.uint64)])
     total = np.zeros(len(words.hash), np.uint64)
-    for k in range(length):
+    for k in range(SHINGLE_WORDS):
         total = mix(total * BASE + padded[k : k + len(total)])
     return total
 
 
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two bags of shingles, each weighted by how often it occurs."""
-    values, which = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x = np.bincount(which[: len(a)], minlength=len(values))
-    y = np.bincount(which[len(a) :], minlength=len(values))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
+def shared_shingles(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How many shingles the window from each place of `text` on, as long as `item`, has in common with it.
+
+    A shingle counts as often as it occurs in both. So of a shingle that the item has k times, a place counts for the
+    windows that begin behind the k-th occurrence before it.
+    """
+    values, times = np.unique(item, return_counts=True)
+    which = np.minimum(np.searchsorted(values, text), len(values) - 1)
+    at = np.flatnonzero(values[which] == text)
+    at = at[np.argsort(which[at], kind="stable")]
+    kind = which[at]
+    earlier = np.arange(len(at)) - times[kind]
+    same = (earlier >= 0) & (kind[np.maximum(earlier, 0)] == kind)
+    first = np.maximum(np.where(same, at[np.maximum(earlier, 0)] + 1, 0), at - len(item) + 1)
+    steps = np.bincount(first, minlength=len(text) + 1) - np.bincount(at + 1, minlength=len(text) + 1)
+    return np.cumsum(steps)[:-1]
 
 
 class ItemIndex:
-    """Fingerprints of benchmark items by window size and 16-bit block."""
+    """Benchmark items by their rarest shingles."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
-        self.ids, self.lengths, self.shingles = [], [], []
-        entries: dict[int, tuple[list[int], list[int], list[int]]] = {}
+        self.ids, self.shingles = [], []
         for low, high, data, offsets in text_blocks(pa.array(texts, pa.large_string())):
             words = find_words(data, offsets, SEPARATORS)
-            sums, runs = _running_bits(_runs(words, 2)), _runs(words, SHINGLE_WORDS)
+            runs = _runs(words)
             for i in range(high - low):
                 a, b = int(words.bounds[i]), int(words.bounds[i + 1])
-                if b - a < SHINGLE_WORDS:
-                    continue
-                size = max((s for s in SIZES if s <= 0.6 * (b - a - 1)), default=SIZES[0])
-                prints, shifts, items = entries.setdefault(size, ([], [], []))
-                for start in (a, b - 1 - size):
-                    prints.append(_fingerprints(sums[start : start + size + 1], size)[0])
-                    shifts.append(start - a)
-                    items.append(len(self.ids))
-                self.ids.append(ids[low + i])
-                self.lengths.append(b - a)
-                self.shingles.append(runs[a : b - SHINGLE_WORDS + 1])
-        self.sizes = {}
-        for size, (prints, shifts, items) in entries.items():
-            prints = np.array(prints, np.uint64)
-            blocks = []
-            for column in prints.view(np.uint16).reshape(-1, 4).T:
-                keys = (column[:, None] ^ BLOCK_MASKS).ravel()
-                order = np.argsort(keys, kind="stable")
-                bounds = np.searchsorted(keys[order], np.arange((1 << 16) + 1))
-                blocks.append((bounds[:-1], np.diff(bounds).astype(np.int32), order // len(BLOCK_MASKS)))
-            self.sizes[size] = (prints, np.array(shifts), np.array(items), blocks)
-
-    def near(self, sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, entry) pairs within the radius."""
-        prints, _, _, blocks = self.sizes[size]
-        windows = _fingerprints(sums, size)
-        found = [np.zeros((0, 2), np.int64)]
-        for column, (bounds, counts, entries) in zip(windows.view(np.uint16).reshape(-1, 4).T, blocks):
-            many = counts[column]
-            at = np.flatnonzero(many)
-            many = many[at]
-            window = np.repeat(at, many)
-            place = np.arange(len(window)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(bounds[column[at]], many)
-            entry = entries[place]
-            close = np.bitwise_count(windows[window] ^ prints[entry]) <= RADIUS
-            found.append(np.stack([window[close], entry[close]], axis=1))
-        both = np.unique(np.concatenate(found), axis=0)
-        return both[:, 0], both[:, 1]
+                if b - a >= SHINGLE_WORDS:
+                    self.ids.append(ids[low + i])
+                    self.shingles.append(runs[a : b - SHINGLE_WORDS + 1].copy())
+        none = np.zeros(0, np.uint64)
+        values, items_with = np.unique(np.concatenate([none, *map(np.unique, self.shingles)]), return_counts=True)
+        entries, owners = [none], [np.zeros(0, np.int64)]
+        for item, own in enumerate(self.shingles):
+            rarest = own[np.argsort(items_with[np.searchsorted(values, own)], kind="stable")]
+            entries.append(np.unique(rarest[: len(own) * (100 - PERCENT) // 100 + 1]))
+            owners.append(np.full(len(entries[-1]), item))
+        entries, owners = np.concatenate(entries), np.concatenate(owners)
+        order = np.argsort(entries, kind="stable")
+        self.entries, self.owners = entries[order], owners[order]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.entries >> np.uint64(64 - FILTER_BITS)] = True
+
+    def n_words(self, item: int) -> int:
+        return len(self.shingles[item]) + SHINGLE_WORDS - 1
+
+    def places(self, words: Words, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, item, word) of every shingle of the texts that an item is entered by, in this order."""
+        at = np.flatnonzero(self.filter[runs >> np.uint64(64 - FILTER_BITS)])
+        text = np.searchsorted(words.bounds, at, side="right") - 1
+        inside = at + SHINGLE_WORDS <= words.bounds[text + 1]
+        at, text = at[inside], text[inside]
+        first = np.searchsorted(self.entries, runs[at])
+        many = np.searchsorted(self.entries, runs[at], side="right") - first
+        item = self.owners[np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)]
+        at, text = np.repeat(at, many), np.repeat(text, many)
+        order = np.lexsort((at, item, text))
+        return text[order], item[order], at[order]
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of the most similar window for each text and item."""
-        if not len(words.hash):
+        runs = _runs(words)
+        texts, items, at = self.places(words, runs)
+        if not len(at):
             return
-        sums, runs, best = _running_bits(_runs(words, 2)), _runs(words, SHINGLE_WORDS), {}
-        for size, (_, shifts, items, _) in self.sizes.items():
-            if len(words.hash) < size:
-                continue
-            window, entry = self.near(sums, size)
-            text = np.searchsorted(words.bounds, window, side="right") - 1
-            inside = window + size < words.bounds[text + 1]
-            for t, w, e in zip(text[inside].tolist(), window[inside].tolist(), entry[inside].tolist()):
-                item = int(items[e])
-                low, high = int(words.bounds[t]), int(words.bounds[t + 1])
-                start = max(low, w - int(shifts[e]))
-                end = min(high, start + self.lengths[item])
-                if end - start < SHINGLE_WORDS or best.get((t, item), (0, 0.0))[1] == 1.0:
-                    continue
-                alike = weighted_similarity(self.shingles[item], runs[start : end - SHINGLE_WORDS + 1])
-                if alike >= SIMILARITY and alike > best.get((t, item), (0, 0.0))[1]:
-                    best[t, item] = (start - low, alike)
-        for (t, item), (start, alike) in sorted(best.items()):
-            yield t, item, start, alike
+        sizes = np.array([len(s) for s in self.shingles])[items]
+        # places of one text and item whose windows overlap are looked at together
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (at[1:] - at[:-1] >= 2 * sizes[1:])
+        first = np.flatnonzero(fresh)
+        last = np.append(first[1:], len(at)) - 1
+        best: dict[tuple[int, int], tuple[int, float]] = {}
+        for t, item, a, b in zip(texts[first].tolist(), items[first].tolist(), at[first].tolist(), at[last].tolist()):
+            size, start, end = len(self.shingles[item]), int(words.bounds[t]), int(words.bounds[t + 1]) - SHINGLE_WORDS + 1
+            low, high = max(start, a - size + 1), min(end, b + size)
+            shared = shared_shingles(self.shingles[item], runs[low:high])[: b - low + 1]
+            both = size + np.minimum(size, end - low - np.arange(len(shared))) - shared
+            alike = shared / both
+            k = int(alike.argmax())
+            if 100 * shared[k] >= PERCENT * both[k] and alike[k] > best.get((t, item), (0, 0.0))[1]:
+                best[t, item] = (low + k - start, float(alike[k]))
+        for (t, item), (place, alike) in best.items():
+            yield t, item, place, alike
 
 
 def _matcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -148,7 +133,7 @@ def _matcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, data, offsets in text_blocks(batch.column(1)):
-                rows = [(batch.column(0)[low + t].as_py(), index.ids[item], start, index.lengths[item], alike)
+                rows = [(batch.column(0)[low + t].as_py(), index.ids[item], start, index.n_words(item), alike)
                         for t, item, start, alike in index.matches(find_words(data, offsets, SEPARATORS))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
@@ -160,8 +145,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain a benchmark item: `doc_id`, `item_id`, `first_word`, `n_words`, `similarity`.
 
     A match is a window as long as the item whose five-word shingles, weighted by their counts, have a Jaccard
-    similarity of at least 0.75 to the item's; the most similar window of each document and item is returned, with its
-    position in words. Letters A-Z are lower-cased and ASCII punctuation and white space part words. Reads `doc_id` and
+    similarity of at least 0.75 to the item's; at the end of a text, windows are as long as what is left of it. The most
+    similar window of each document and item is returned, with its position in words. Letters A-Z are lower-cased and ASCII punctuation and white space part words. Reads `doc_id` and
     `text` of `docs`, `item_id` and `text` of `benchmark`.
 
     Null and empty texts match nothing, nor do items of fewer than five words, which every text might contain. Repeated

@@ -103,3 +103,23 @@ def test_benchmark_items_are_found(spark):
     assert left.columns == docs.columns and left.count() == docs.count() - len({d for d, _ in planted})
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
     assert benchmark_matches(docs.where(F.lit(False)), benchmark).count() == 0
+
+
+def test_edited_benchmark_items_are_all_found(spark):
+    """Copies with one to five changed words, in the middle or anywhere, as far as they are similar enough."""
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    items, docs, expected = [], [], {}
+    for i in range(400):
+        item = [word() for _ in range(draw.choice([15, 41, 45, 60, 100, 400]))]
+        copy = list(item)
+        for k in range(draw.randint(1, 5)):
+            copy[len(copy) // 2 + k if i % 2 else draw.randrange(len(copy))] = word()
+        a, b = shingle_set(" ".join(item)), shingle_set(" ".join(copy))
+        if 100 * len(a & b) >= 75 * len(a | b):
+            expected[i, i] = round(len(a & b) / len(a | b), 9)
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join([word() for _ in range(20)] + copy + [word() for _ in range(20)])))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(expected) > 150
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found.collect()} == expected
