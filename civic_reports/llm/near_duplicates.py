@@ -132,7 +132,7 @@ _TILE = ["bucket", "i", "j"]
 def _likely_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of a tile's key, its band and two lists of sets: the sets on either side that have a likely link across.
 
-    A pair that shares several buckets is looked at in the first of them only.
+    A pair that shares several buckets is looked at in the first of them only; the buckets' own hashes tell which that is.
     """
     for batch in batches:
         found = [np.zeros((5, 0), np.int64)]
@@ -145,7 +145,7 @@ def _likely_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             classes = [side.field("component").to_numpy() for side in (left, right)]
             x, y = np.nonzero((tied | (b > a[:, None])) & (classes[0][:, None] != classes[1]))
             codes = _matrix(left.field("codes")), _matrix(right.field("codes"))
-            bands = [c.view(f"V{BAND_ROWS}").reshape(len(c), BANDS) for c in codes]
+            bands = [side.field("bands").flatten().to_numpy().reshape(-1, BANDS) for side in (left, right)]
             ids = []
             for low in range(0, len(x), 1 << 16):
                 p, q = x[low : low + (1 << 16)], y[low : low + (1 << 16)]
@@ -229,9 +229,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = (rest.groupBy("bucket").agg(F.count_if(~F.col("tied")).alias("loose"), F.count("*").alias("total"))
              .where("loose > 0 AND total > 1")
              .select("bucket", F.ceil(F.col("loose") / TILE).alias("lefts"), F.ceil(F.col("total") / TILE).alias("rights")))
-    rest = rest.join(sizes, "bucket").join(codes, "id")
+    rest = rest.join(sizes, "bucket").join(sets.select("id", "codes", "bands"), "id")
     place = F.xxhash64("id")
-    item = F.struct("id", "component", "tied", "codes").alias("item")
+    item = F.struct("id", "component", "tied", "codes", "bands").alias("item")
     left = rest.where("NOT tied").select("bucket", "band", F.pmod(place, "lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), item)
     right = rest.select("bucket", "band", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("i"), F.pmod(place, "rights").alias("j"), F.lit(False).alias("is_left"), item)
     tiles = left.union(right).groupBy("bucket", "i", "j", "band").agg(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from civic_reports.llm.components import connected_components
 from civic_reports.llm.decontaminate import benchmark_matches, without_benchmark
-from civic_reports.llm.near_duplicates import near_duplicates, one_of_each_class
+from civic_reports.llm.near_duplicates import BAND_ROWS, BANDS, _likely_in_tiles, near_duplicates, one_of_each_class
 
 
 def shingle_set(text):
@@ -63,6 +65,18 @@ def test_large_group_of_loose_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == brute_force(texts)
 
 
+def test_pair_whose_codes_agree_by_chance_in_an_earlier_band():
+    """The short codes of band 0 agree, but only bands 3 and 5 are shared buckets: the pair counts in band 3, and there only."""
+    codes = np.zeros(BANDS * BAND_ROWS, np.uint8).tobytes()
+    sides = [{"id": i, "component": i, "tied": False, "codes": codes, "bands": [b if b in (3, 5) else 100 * i + b for b in range(BANDS)]} for i in (1, 2)]
+    item = pa.struct([("id", pa.int64()), ("component", pa.int64()), ("tied", pa.bool_()), ("codes", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    bands = list(range(BANDS))
+    tiles = pa.RecordBatch.from_arrays([pa.array(bands), pa.array([0] * BANDS), pa.array([0] * BANDS), pa.array(bands),
+                                        *(pa.array([[side]] * BANDS, pa.list_(item)) for side in sides)], names=["bucket", "i", "j", "band", "left", "right"])
+    rows = [r for batch in _likely_in_tiles(iter([tiles])) for r in batch.to_pylist()]
+    assert [(r["bucket"], r["id"]) for r in rows] == [(3, 1), (3, 2)]
+
+
 def test_rows_without_id_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
