@@ -25,9 +25,11 @@ SEPARATORS = separator_table(lambda b: b >= 0x80 or chr(b).isalnum())
 #: Phrases whose every occurrence is counted, with their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Label, keyword and name of each licence; names are patterns over words parted by single spaces.
+#: Label, keyword and name of each licence; names are patterns over words parted by single spaces. Every spelling of a
+#: name has the keyword as a word of its own, so spellings that run words together stand in lines of their own.
 NAMES = """
-0bsd | bsd | (?:0 ?bsd|zero clause bsd|bsd zero clause)
+0bsd | 0bsd | 0bsd
+0bsd | bsd | (?:0 bsd|zero clause bsd|bsd zero clause)
 afl-3.0 | academic | academic free license(?: (?:version |v ?)?3 0)?
 agpl-3.0 | affero | (?:gnu )?affero general public license(?: (?:version |v ?)?3(?: 0)?)?
 apache-1.1 | apache | apache(?: software)? license (?:version |v ?)?1 1
@@ -36,7 +38,8 @@ apsl-2.0 | apple | apple public source license(?: (?:version |v ?)?2(?: 0)?)?
 artistic-1.0 | artistic | artistic license (?:version |v ?)?1(?: 0)?
 artistic-2.0 | artistic | artistic license (?:version |v ?)?2(?: 0)?
 beerware | beerware | beerware license(?: revision 42)?
-bsd-2-clause | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)
+bsd-2-clause | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)
+bsd-2-clause | freebsd | freebsd
 bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)
 bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|4 clause bsd|four clause bsd)
 bsl-1.0 | boost | boost software license(?: (?:version |v ?)?1(?: 0)?)?
@@ -65,10 +68,16 @@ eupl-1.2 | european | european union public licen[cs]e(?: (?:version |v ?)?1 2)?
 gfdl-1.3 | documentation | (?:gnu )?free documentation license(?: (?:version |v ?)?1 \\d)?
 gpl-2.0 | general | (?:gnu )?general public license (?:version |v ?)?2(?: 0)?
 gpl-3.0 | general | (?:gnu )?general public license (?:version |v ?)?3(?: 0)?
-gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?
-gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?
-gpl-2.0 | gplv2 | (?:gnu )?gplv2
-gpl-3.0 | gplv3 | (?:gnu )?gplv3
+gpl-2.0 | gpl | (?:gnu )?gpl (?:version |v ?)?2(?: 0)?
+gpl-3.0 | gpl | (?:gnu )?gpl (?:version |v ?)?3(?: 0)?
+gpl-2.0 | gpl2 | (?:gnu )?gpl2(?: 0)?
+gpl-3.0 | gpl3 | (?:gnu )?gpl3(?: 0)?
+gpl-2.0 | gplv2 | (?:gnu )?gplv2(?: 0)?
+gpl-3.0 | gplv3 | (?:gnu )?gplv3(?: 0)?
+gpl-2.0 | gplv | (?:gnu )?gplv 2(?: 0)?
+gpl-3.0 | gplv | (?:gnu )?gplv 3(?: 0)?
+gpl-2.0 | gplversion | (?:gnu )?gplversion 2(?: 0)?
+gpl-3.0 | gplversion | (?:gnu )?gplversion 3(?: 0)?
 hpnd | historical | historical permission notice and disclaimer
 isc | isc | isc license
 lgpl-2.1 | lesser | (?:gnu )?lesser general public license (?:version |v ?)?2 1
@@ -88,7 +97,8 @@ mulanpsl-2.0 | mulan | mulan permissive software license(?: (?:version |v ?)?2)?
 ncsa | illinois | university of illinois(?: ncsa)? open source license
 odbl | database | open(?: data commons)?(?: open)? database license(?: (?:version |v ?)?1 0)?
 ofl-1.1 | font | (?:sil )?open font license(?: (?:version |v ?)?1 1)?
-openrail | openrail | (?:bigscience |creativeml )?openrail(?: ?m)?(?: license)?
+openrail | openrail | (?:bigscience |creativeml )?openrail(?: m)?(?: license)?
+openrail | openrailm | (?:bigscience |creativeml )?openrailm(?: license)?
 osl-3.0 | open | open software license(?: (?:version |v ?)?3 0)?
 php-3.01 | php | php license(?: (?:version |v ?)?3 01)?
 postgresql | postgresql | postgresql license
@@ -110,7 +120,7 @@ FORMS = (
 
 #: Sentences of licence texts and notices, which name no licence.
 SENTENCES = """
-mit | sublicense | permission is hereby granted free of charge to any person obtaining a copy of this software(?: and associated documentation files)?
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software(?: and associated documentation files)?
 isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 gpl | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+from re import _parser
 
 import numpy as np
 import pytest
@@ -101,6 +102,33 @@ def test_licences(spark):
     assert len(licences.RULES) > 200
 
 
+def spellings(parsed):
+    """All texts that a pattern of literals, choices and optional parts matches, with one digit for any."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL": part = [chr(value)]
+            case "ASSERT": part = [""]
+            case "IN": part = [chr(v) if str(k) == "LITERAL" else "7" for k, v in value]
+            case "BRANCH": part = [text for branch in value[1] for text in spellings(branch)]
+            case "SUBPATTERN": part = spellings(value[3])
+            case "MAX_REPEAT" if value[:2] == (0, 1): part = ["", *spellings(value[2])]
+            case _: raise ValueError(kind)
+        found = [a + b for a in found for b in part]
+    return found
+
+
+def test_every_spelling_of_a_licence_is_reached(spark):
+    for rule in licences.RULES:
+        for text in spellings(_parser.parse(rule.pattern.pattern)):
+            assert rule.pattern.search(f" {text} ") and rule.keyword in text.split()
+    texts = {"SPDX-License-Identifier: 0BSD": ("0bsd", 1.0), "as FreeBSD": ("bsd-2-clause", 0.6), "GPL2": ("gpl-2.0", 0.6), "GNU GPL3": ("gpl-3.0", 0.6),
+             "GPLv 3": ("gpl-3.0", 0.6), "GPLv2": ("gpl-2.0", 0.6), "OpenRAILM": ("openrail", 0.6),
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ("mit", 0.8)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.labels, r.score) for r in licences.scan_licences(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_token_totals_follow_changes(spark, scratch):
     ranks = token_counts.read_ranks(tokenizer_file(RANKS))
     docs = spark.createDataFrame([(1, "a b c", "s", "en"), (2, "hello", "s", "en"), (3, None, None, "de")], "doc_id long, text string, source string, lang string")
