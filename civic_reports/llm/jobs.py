@@ -86,12 +86,12 @@ def licence_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, base: str) -> DataFrame:
-    """The documents that aren't toxic, with all columns."""
-    labels = read_table(docs.sparkSession, base, "labels")
-    return scoring.documents_where(docs, toxicity.train_toxicity(docs, labels.where(~held_out(4, 2))), lambda s: s < TOXIC_THRESHOLD)
+    """The documents that aren't toxic, with all columns; all documents if the labels don't teach what is toxic."""
+    model = toxicity.train_toxicity(docs, read_table(docs.sparkSession, base, "labels").where(~held_out(4, 2)))
+    return scoring.documents_where(docs, model, lambda s: s < TOXIC_THRESHOLD) if model.learned else docs
 
 
 def of_good_quality(docs: DataFrame, base: str) -> DataFrame:
-    """The documents of good quality, with all columns."""
-    labels = read_table(docs.sparkSession, base, "labels")
-    return scoring.documents_where(docs, quality.train_quality(docs, labels.where(~held_out(3, 1))), lambda s: s >= QUALITY_THRESHOLD)
+    """The documents of good quality, with all columns; all documents if the labels don't teach what is good."""
+    model = quality.train_quality(docs, read_table(docs.sparkSession, base, "labels").where(~held_out(3, 1)))
+    return scoring.documents_where(docs, model, lambda s: s >= QUALITY_THRESHOLD) if model.learned else docs

@@ -68,6 +68,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def learned(self) -> bool:
+        """Whether the examples told the classes apart by anything."""
+        return bool(self.weights.any())
+
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
         for rows, bounds in _features(data, offsets):

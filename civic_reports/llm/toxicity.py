@@ -67,6 +67,11 @@ class ToxicityModel:
     factors: np.ndarray
     bias: float
 
+    @property
+    def learned(self) -> bool:
+        """Whether the examples told the classes apart by anything."""
+        return len(self.weights) > 0
+
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         texts, slots = _terms(data, offsets)
         which = self.inputs[slots]

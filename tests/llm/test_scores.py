@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
+import corpus_pipeline
 from civic_reports.llm.quality import train_quality
 from civic_reports.llm.scoring import documents_where, score_documents
 from civic_reports.llm.toxicity import train_toxicity
@@ -56,3 +58,15 @@ def test_without_examples(labelled, train):
     scores = score_documents(docs, train(docs, labels.limit(0))).collect()
     assert {round(r.score, 6) for r in scores} == {0.5}
     assert score_documents(docs.limit(0), train(docs.limit(0), labels)).count() == 0
+
+
+@pytest.mark.parametrize("label", [None, (0, 0), (1, 1)])
+def test_pipeline_keeps_documents_that_labels_say_nothing_about(spark, scratch, label):
+    """Without labels, or with labels of one class only, no document counts as toxic or bad."""
+    draw = random.Random(6)
+    docs = [(i, " ".join(draw.choice(WORDS) + str(draw.randrange(1000)) for _ in range(30)), "en", "made up") for i in range(40)]
+    labels = [(i, *label) for i in range(40)] if label else []
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).select("doc_id").collect()) == list(range(40))
