@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports.llm import decontaminate, licences, near_duplicates, neighbours, pieces, quality, scoring, token_counts, toxicity, warc
-from civic_reports.llm.storage import new_folder
+from civic_reports.llm.storage import keep, new_folder
 from civic_reports.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
@@ -73,10 +73,22 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a rollup table that one batch of inserts has filled."""
-    counts = token_counts.count_tokens(read_table(spark, base, "documents"), token_counts.read_ranks(tokenizer_file(RANKS)), RANKS.partition(".")[0])
-    folder = new_folder(spark, "token-counts")
-    token_counts.commit(token_counts.inserted(counts), folder, "documents")
+    """Documents and tokens by source, language and tokenizer, from a rollup table kept up to date by batches of changes.
+
+    Documents come in by two batches, the second of which is committed twice. A twentieth comes in with half its text and
+    is revised, another is deleted and comes in again. The totals are those of the documents as they are.
+    """
+    docs, ranks, folder = read_table(spark, base, "documents"), token_counts.read_ranks(tokenizer_file(RANKS)), new_folder(spark, "token-counts")
+    part = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("long").cast("string").cast("binary")), F.lit(20)), F.lit(0))
+    half = F.expr("left(text, cast(length(text) / 2 as int))")
+    counts, drafts = (keep(token_counts.count_tokens(d, ranks, RANKS.partition(".")[0])) for d in (docs, docs.where(part == 1).withColumn("text", half)))
+    second = token_counts.inserted(counts.where(part >= 10))
+    token_counts.commit(token_counts.inserted(counts.where((part < 10) & (part != 1)).union(drafts)), folder, "first")
+    token_counts.commit(second, folder, "second")
+    token_counts.commit(token_counts.revised(drafts, counts.where(part == 1)), folder, "revised")
+    token_counts.commit(token_counts.deleted(counts.where(part == 2)), folder, "deleted")
+    token_counts.commit(token_counts.inserted(counts.where(part == 2)), folder, "restored")
+    token_counts.commit(second, folder, "second")
     return token_counts.totals(spark, folder)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civic_reports.llm import chat, licences, neighbours, pieces, token_counts, warc
+from civic_reports.llm import chat, jobs, licences, neighbours, pieces, token_counts, warc
 from civic_reports.llm.jobs import PIECES, RANKS, tokenizer_file
 
 ODD = ["Hello  world\n\nfoo", "  lead  ", "", None, "a\tb", "ünï 漢字 😀", "x\r\ny\0z", "    ", "aaaa" * 50, "word " * 30000]
@@ -146,6 +146,21 @@ def test_token_totals_follow_changes(spark, scratch):
     assert read() == {("s", "en"): (2, 4)}
 
 
+def test_token_totals_of_a_folder_come_by_several_batches(spark, scratch, monkeypatch):
+    rows = [(i if i else None, "some words " * (i % 7), "ab"[i % 2], None if i % 5 == 0 else "en") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    folder = os.path.join(scratch, "totals")
+    monkeypatch.setattr(jobs, "new_folder", lambda *_: folder)
+    got = jobs.token_totals(spark, scratch)
+    counts = token_counts.count_tokens(docs, token_counts.read_ranks(tokenizer_file(RANKS)), RANKS.partition(".")[0])
+    plain = counts.groupBy(*token_counts.GROUP).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+    changes = {r.batch: (r.d, r.t) for r in spark.read.parquet(folder).groupBy("batch").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t")).collect()}
+    assert set(changes) == {"first", "second", "revised", "deleted", "restored"}
+    assert changes["revised"][0] == 0 < changes["revised"][1] and changes["deleted"][0] == -changes["restored"][0] < 0
+
+
 def test_nearest_matches_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(300, 12)).astype(np.float32)
