@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_reports.llm import decontaminate, licences, near_duplicates, neighbours, pieces, quality, scoring, token_counts, toxicity, warc
+from civic_reports.llm import (clusters, decontaminate, licences, near_duplicates, neighbours, pieces, quality, scoring, sharding, token_counts,
+                               toxicity, warc)
 from civic_reports.llm.storage import keep, new_folder
 from civic_reports.tables import read_table
 
@@ -107,3 +108,16 @@ def of_good_quality(docs: DataFrame, base: str) -> DataFrame:
     """The documents of good quality, with all columns; all documents if the labels don't teach what is good."""
     model = quality.train_quality(docs, read_table(docs.sparkSession, base, "labels").where(~held_out(3, 1)))
     return scoring.documents_where(docs, model, lambda s: s >= QUALITY_THRESHOLD) if model.learned else docs
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document in 24 shuffled shards of equally many rows, with its size and the checksum of its text."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, base, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every vector of `embeddings`, of eight, with distances in whole numbers."""
+    return clusters.cluster_vectors(read_table(spark, base, "embeddings"), k=8, rounds=10, seed=3)
