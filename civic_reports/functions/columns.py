@@ -124,15 +124,6 @@ def from_serial_day(c: Column | str) -> Column:
     return F.date_add(F.lit("1899-12-30").cast("date"), col(c).cast("int"))
 
 
-def serial_time_text(c: Column | str) -> Column:
-    """A date cell's day number (the fraction is the time of day) as export time text; other text as it is."""
-    number = F.when(col(c).rlike(r"^[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"), col(c).try_cast("double"))
-    seconds = F.rint(number * 86400).cast("long")
-    day = F.date_format(from_serial_day(F.floor(seconds / 86400)), "dd.MM.yyyy")
-    time = F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600) % 24, F.floor(seconds / 60) % 60, seconds % 60)
-    return F.when(number < 2958466, F.concat(day, F.lit(", "), time)).otherwise(col(c))
-
-
 def shift_start(ts: Column | str) -> Column:
     """First instant of the shift holding ``ts``: 08:00 for the day shift, 17:00 for the night shift.
 

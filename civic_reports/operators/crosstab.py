@@ -42,10 +42,13 @@ def topic_district_crosstab(clean: DataFrame, district_dim: DataFrame) -> DataFr
     topics = counts.select("topic").distinct()
     columns = F.concat(_district_names(district_dim), F.array(F.lit(UNLISTED)))
     cells = zero_fill(expand(topics, columns, "district"), pooled, ["topic", "district"], ["n"])
-    # Cells, row totals and column totals in one aggregate over grouping sets; the grand total is a
-    # plain aggregate so that it exists (as 0) even without rows.
-    out = cells.groupingSets([["topic", "district"], ["topic"], ["district"]], "topic", "district").agg(
+    # Cells, row totals and column totals in one aggregate over grouping sets.  A row without a topic per column
+    # makes column totals exist (as 0) even without rows; the grand total is a plain aggregate for the same reason.
+    empty = district_dim.sparkSession.range(1).select(F.lit(None).cast("string").alias("topic"), F.explode(columns).alias("district"),
+                                                      F.lit(0).alias("n"))
+    out = cells.unionByName(empty).groupingSets([["topic", "district"], ["topic"], ["district"]], "topic", "district").agg(
         F.sum("n").cast("long").alias("n"), F.grouping("topic").alias("_gt"), F.grouping("district").alias("_gd"))
+    out = out.where((F.col("_gt") == 1) | F.col("topic").isNotNull())
     kind = (F.when((F.col("_gt") == 0) & (F.col("_gd") == 0), F.lit("cell"))
             .when(F.col("_gt") == 0, F.lit("row_total")).otherwise(F.lit("col_total")))
     out = out.select(kind.alias("row_kind"),
@@ -170,7 +173,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
 
     Columns are the non-null subdistricts seen in the territory's rows of the shown topics (heating
     included).  Row totals count all rows of the topic in the territory, null subdistricts
-    included; column and grand totals sum the shown cells.
+    included, and are there (as 0) for a territory without rows too; the grand total sums them.
     """
     shown = leading_non_heating(clean_half_day, k).select("topic").unionByName(
         clean_half_day.sparkSession.createDataFrame([(rules.HEATING_TOPIC,)], "topic string"))
@@ -184,8 +187,7 @@ def subdistrict_matrix(clean_half_day: DataFrame, district_dim: DataFrame, k: in
                       ["district", "topic", "subdistrict"], ["n"])
     cells = cells.select("district", F.lit("cell").alias("row_kind"), "topic", "subdistrict", "n")
     row_totals = fine.groupBy("district", "topic").agg(F.sum("n").cast("long").alias("n"))
-    active = territories.join(fine.select("district"), "district", "left_semi")
-    row_totals = zero_fill(expand(active, topics, "topic"), row_totals, ["district", "topic"], ["n"]).select(
+    row_totals = zero_fill(expand(territories, topics, "topic"), row_totals, ["district", "topic"], ["n"]).select(
         "district", F.lit("row_total").alias("row_kind"), "topic", F.lit(rules.SUBTOTAL).alias("subdistrict"), "n")
     col_totals = cells.groupBy("district", "subdistrict").agg(F.sum("n").cast("long").alias("n")).select(
         "district", F.lit("col_total").alias("row_kind"), F.lit(rules.SUBTOTAL).alias("topic"), "subdistrict", "n")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from civic_reports import rules
 from civic_reports.functions.columns import parse_created
 from civic_reports.operators.crosstab import leading_non_heating
+from civic_reports.operators.grid import expand, zero_fill
+from civic_reports.operators.periods import row_count
+from civic_reports.session import keep
 
 ALERT_SCHEMA = "check string, subject string, observed long, expected long"
 
@@ -37,3 +40,28 @@ def subdistrict_coverage_alerts(clean_half_day: DataFrame, district_dim: DataFra
     too_many = F.col("max_expected").isNotNull() & (F.col("observed") > F.col("max_expected"))
     fires = F.when(F.col("district") == F.lit(rules.DISTRICT_ALIASES["НАО"]), too_many).otherwise(too_few | too_many)
     return joined.where(fires).select("district", "observed", "min_expected", "max_expected")
+
+
+def heating_feed_coverage(clean_half_day: DataFrame, feed: DataFrame, district_dim: DataFrame) -> DataFrame:
+    """Rows of the heating feed against heating rows of the primary export, per territory and morning.
+
+    A morning's feed file brings the tickets of the day before, and a few older ones, so a file belongs to the
+    morning after its latest creation date.  ``feed_missing`` marks mornings without a file, from the first
+    morning with rows to the last.  Each feed is read once, for a count table.
+    """
+    morning = F.date_add(F.to_date("created_at"), 1).alias("morning")
+    district = F.when(F.col("district").isin(*rules.DISTRICT_ALIASES), F.lit(rules.DISTRICT_ALIASES["НАО"])).otherwise(
+        F.col("district")).alias("district")
+    arrived = keep(feed.where(F.col("created_at").isNotNull()).groupBy("export_file", morning, district).agg(
+        F.count(F.lit(1)).alias("feed_n")))
+    primary = clean_half_day.where(F.col("is_heating") & F.col("created_at").isNotNull()).groupBy(morning, "district").agg(
+        row_count(clean_half_day).alias("primary_n"))
+    counts = (arrived.groupBy("morning", "district").agg(F.sum("feed_n").alias("feed_n"))
+              .unionByName(primary, allowMissingColumns=True).groupBy("morning", "district")
+              .agg(F.sum("feed_n").alias("feed_n"), F.sum("primary_n").alias("primary_n")))
+    with_file = arrived.groupBy("export_file").agg(F.max("morning").alias("morning")).select("morning").distinct()
+    mornings = arrived.select(F.explode(F.sequence(F.min("morning"), F.max("morning"))).alias("morning")).join(
+        with_file.withColumn("_file", F.lit(True)), "morning", "left")
+    territories = district_dim.where(F.col("is_territory")).agg(F.collect_list("district")).scalar()
+    filled = zero_fill(expand(mornings, territories, "district"), counts, ["morning", "district"], ["feed_n", "primary_n"])
+    return filled.select("morning", "district", "feed_n", "primary_n", F.col("_file").isNull().alias("feed_missing"))

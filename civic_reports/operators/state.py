@@ -1,140 +1,23 @@
 """Current state of every appeal across repeated exports.
 
 The same appeal recurs in later exports.  The current row is the one from the latest export
-(ties: greater file name, then greater row number).  The state is an aggregate that combines
-associatively, so new exports merge into a stored state table without rereading old exports,
-and only the hash buckets of appeals that the new exports touch are rewritten.
+(ties: greater file name, then greater row number).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATE_COLUMNS = ("appeal_id", "status", "export_file", "row_no", "exported_at", "first_exported_at", "n_rows")
-
-
-def _winner_key():
-    return F.struct("exported_at", "export_file", "row_no", "status")
-
 
 def appeal_current_state(appeals: DataFrame) -> DataFrame:
-    """One row per appeal: the winning row's status and position, first export time and row count."""
-    agg = appeals.groupBy("appeal_id").agg(
-        F.max(_winner_key()).alias("_w"), F.min("exported_at").alias("first_exported_at"),
-        F.count(F.lit(1)).alias("n_rows"))
-    return agg.select("appeal_id", F.col("_w.status").alias("status"), F.col("_w.export_file").alias("export_file"),
-                      F.col("_w.row_no").alias("row_no"), F.col("_w.exported_at").alias("exported_at"),
-                      "first_exported_at", "n_rows")
-
+    """One row per appeal: the winning row's status and position, first export time and row count.
 
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two state tables of disjoint export sets into one."""
-    both = old.select(*STATE_COLUMNS).unionByName(new.select(*STATE_COLUMNS))
-    agg = both.groupBy("appeal_id").agg(
-        F.max(_winner_key()).alias("_w"), F.min("first_exported_at").alias("first_exported_at"),
-        F.sum("n_rows").cast("long").alias("n_rows"))
+    ``appeals`` are export rows, or the status rows kept of them (``sinks.write_status_rows``).
+    """
+    agg = appeals.groupBy("appeal_id").agg(
+        F.max(F.struct("exported_at", "export_file", "row_no", "status")).alias("_w"),
+        F.min("exported_at").alias("first_exported_at"), F.count(F.lit(1)).alias("n_rows"))
     return agg.select("appeal_id", F.col("_w.status").alias("status"), F.col("_w.export_file").alias("export_file"),
                       F.col("_w.row_no").alias("row_no"), F.col("_w.exported_at").alias("exported_at"),
                       "first_exported_at", "n_rows")
-
-
-STATE_BUCKETS = 64
-
-
-def bucket_of(appeal_id, buckets: int = STATE_BUCKETS):
-    """Bucket of an appeal in the stored state table (a hash of its number)."""
-    return F.pmod(F.xxhash64(appeal_id), F.lit(buckets)).cast("int")
-
-
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/commits")
-    except AnalysisException:
-        return None
-
-
-def _committed_version(spark: SparkSession, root: str) -> int | None:
-    """Latest committed version, from the small commit log (None when nothing is committed)."""
-    commits = _committed(spark, root)
-    if commits is None:
-        return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
-
-
-def _latest_buckets(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    """``bucket, version``: for every bucket, the latest committed version that wrote it."""
-    touched = spark.read.parquet(f"{root}/touched").where(F.col("version") <= upto)
-    committed = _committed(spark, root).select("version").distinct()
-    return (touched.join(committed, "version", "left_semi").groupBy("bucket")
-            .agg(F.max("version").alias("version")))
-
-
-def read_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None, int | None]:
-    """The latest committed state and the export files it covers (all None when empty)."""
-    v = _committed_version(spark, root)
-    if v is None:
-        return None, None, None
-    latest = _latest_buckets(spark, root, v)
-    state = spark.read.parquet(f"{root}/state").join(latest, ["bucket", "version"], "left_semi")
-    files = spark.read.parquet(f"{root}/files").where(F.col("version") == v).drop("version")
-    return state.drop("bucket", "version"), files, v
-
-
-def upsert_current_state(spark: SparkSession, appeals: DataFrame, root: str,
-                         buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Merge the appeals of export files not yet applied into the state table at ``root``.
-
-    The state is stored in hash buckets of appeals, one folder per bucket and version.  A run
-    merges the new exports into the buckets they touch only, writes those buckets as a new
-    version, then records the touched buckets, the applied files and finally the version in a
-    commit log.  Readers see committed versions only, so a run that stops midway leaves the
-    previous state in force (its partial folders are replaced by the next run), and a rerun
-    with the same exports changes nothing.  Returns the new state.
-    """
-    old_v = _committed_version(spark, root)
-    applied = None if old_v is None else (
-        spark.read.parquet(f"{root}/files").where(F.col("version") == old_v).drop("version"))
-    incoming = appeals if applied is None else appeals.join(applied, "export_file", "left_anti")
-    new_files = incoming.select("export_file").distinct()
-    if new_files.isEmpty():
-        current = read_state(spark, root)[0]
-        return current if current is not None else appeal_current_state(appeals.limit(0))
-    version = (old_v or 0) + 1
-    delta = appeal_current_state(incoming).withColumn("bucket", bucket_of(F.col("appeal_id"), buckets))
-    touched = delta.select("bucket").distinct()
-    if old_v is None:
-        merged = delta
-    else:
-        latest = _latest_buckets(spark, root, old_v).join(touched, "bucket", "left_semi")
-        old = (spark.read.parquet(f"{root}/state").join(latest, ["bucket", "version"], "left_semi")
-               .drop("version"))
-        merged = merge_states(old.drop("bucket"), delta.drop("bucket")).withColumn(
-            "bucket", bucket_of(F.col("appeal_id"), buckets))
-    files = new_files if applied is None else applied.unionByName(new_files)
-    with dynamic_overwrite(spark):
-        (merged.withColumn("version", F.lit(version)).write.mode("overwrite")
-         .partitionBy("bucket", "version").parquet(f"{root}/state"))
-        touched.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version").parquet(
-            f"{root}/touched")
-        files.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version").parquet(
-            f"{root}/files")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/commits")
-    return read_state(spark, root)[0]
-
-
-class dynamic_overwrite:
-    """Context manager: overwrite only the partitions being written."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-        return False

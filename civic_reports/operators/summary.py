@@ -120,7 +120,7 @@ def district_rates(clean: DataFrame, district_dim: DataFrame, per: float = 10000
     rows = listed.select("district", F.lit("district").alias("row_kind"), "ord", F.col("n").cast("long").alias("n"),
                          F.col("population").cast("long").alias("population"))
     city = territory_population(district_dim)
-    total = listed.agg(F.sum("n").cast("long").alias("n")).select(
+    total = listed.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")).select(
         F.lit(rules.TOTAL).alias("district"), F.lit("total").alias("row_kind"), F.lit(None).cast("long").alias("ord"),
         "n", city.cast("long").alias("population"))
     out = rows.unionByName(total)

@@ -79,10 +79,11 @@ def topic_status_delta(clean: DataFrame, days: DataFrame | None = None, k: int =
     counts = period_counts(clean, ["topic", "status"], days)
     top = _current_leaders(counts, k)
     cells = _delta_cells(counts, top, "status")
-    # Cells and per-topic totals in one aggregate over grouping sets.
-    out = cells.groupingSets([["topic", "status"], ["topic"]], "topic", "status").agg(
+    # Cells and per-topic totals in one aggregate over grouping sets; a leading topic without any status has a total of 0.
+    none = top.select("topic", F.lit(None).cast("string").alias("status"), F.lit(0).alias("prev"), F.lit(0).alias("curr"))
+    out = cells.unionByName(none).groupingSets([["topic", "status"], ["topic"]], "topic", "status").agg(
         F.sum("prev").cast("long").alias("prev"), F.sum("curr").cast("long").alias("curr"),
-        F.grouping("status").alias("_total"))
+        F.grouping("status").alias("_total")).where((F.col("_total") == 1) | F.col("status").isNotNull())
     is_total = F.col("_total") == 1
     ratio = F.try_divide((F.col("curr") - F.col("prev")).cast("double") * 100.0, F.col("prev").cast("double"))
     change = F.when(~is_total, F.lit(None).cast("double")).when(F.col("prev") == 0, F.lit(0.0)).otherwise(

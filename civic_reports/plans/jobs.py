@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators import (crosstab, quality, ranking, resolve, review, sampling, state, status, summary,
-                                     topics, worklist)
+from civic_reports.operators import (crosstab, history, incidents, quality, ranking, resolve, review, sampling, state,
+                                     status, summary, topics, totals, worklist)
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators import periods
 from civic_reports.operators.periods import count_table, n_days, stamp_latest_day
@@ -337,6 +337,55 @@ def appeal_current_state(spark, base):
     return state.appeal_current_state(Inputs(spark, base).appeals)
 
 
+def appeal_status_history(spark, base):
+    """The statuses of every appeal across repeated exports, and how long each was reported."""
+    return history.appeal_status_history(Inputs(spark, base).appeals)
+
+
+def daily_exported(spark, base):
+    """Appeal rows cleaned by the daily-report rules, with their export times."""
+    t = Inputs(spark, base)
+    return clean_appeals(t.appeals, t.address_registry, rules.DAILY, extra_columns=("exported_at",))
+
+
+def open_backlog_daily(spark, base):
+    """Open appeals per district at the end of every day, with those that entered and left."""
+    return history.open_backlog_daily(daily_exported(spark, base), Inputs(spark, base).district_dim)
+
+
+def address_incidents(spark, base):
+    """Appeals on one topic at one address grouped into incidents."""
+    return incidents.address_incidents(periodic(spark, base))
+
+
+def heating_feed_coverage(spark, base):
+    """Heating-feed rows against heating rows of the primary export, per territory and morning."""
+    return quality.heating_feed_coverage(half_day(spark, base), heating_feed(spark, base),
+                                         Inputs(spark, base).district_dim)
+
+
+def report_totals_consistency(spark, base):
+    """Every printed total of the report tables with the sum of its cells.
+
+    The rows are counted once for each set of cleaning rules; all tables are made from these four count tables.
+    """
+    dim, feed, check = Inputs(spark, base).district_dim, heating_feed(spark, base), totals.labelled
+    shift = counted(half_day(spark, base), "topic", "district", "subdistrict")
+    weekly = counted(periodic(spark, base), "day", "topic", "district", "object_type")
+    day = counted(daily(spark, base), "topic", "district")
+    quarter = counted(quarterly(spark, base), "segment", "topic", "district")
+    tables = [check(crosstab.top10_with_heating(shift, dim), "half_day", "district"),
+              check(crosstab.two_feed_topic_table(weekly, feed, dim), "two_feed", "district"),
+              check(crosstab.top10_with_other(day, dim), "daily", "district"),
+              check(crosstab.subdistrict_matrix(shift, dim), "digest", "subdistrict", F.col("district")),
+              check(crosstab.period_topic_table(weekly, periods.split_periods(weekly), dim), "weekly", "district"),
+              check(crosstab.period_topic_table(weekly, periods.split_periods_at(weekly), dim), "monthly", "district"),
+              check(crosstab.district_topic_matrix(quarter, dim).where(F.col("topic").isNotNull()), "quarterly", "district",
+                    F.col("segment")),
+              check(topics.topic_district_profile(weekly, dim), "yearly", "district")]
+    return totals.totals_against_cells(exports.union_feeds(*tables))
+
+
 def created_at_parse_alerts(spark, base):
     """Rows whose creation time is missing or unreadable."""
     return quality.created_at_parse_alerts(Inputs(spark, base).appeals)

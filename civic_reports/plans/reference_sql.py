@@ -435,7 +435,8 @@ cells AS (
          (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.status = s.status AND p.period = 'prev') AS prev,
          (SELECT count(*) FROM prow p WHERE p.topic = l.topic AND p.status = s.status AND p.period = 'curr') AS curr
   FROM lead l, st s),
-tot AS (SELECT topic, sum(prev) AS prev, sum(curr) AS curr FROM cells GROUP BY topic)
+tot AS (SELECT l.topic, coalesce(sum(prev), 0) AS prev, coalesce(sum(curr), 0) AS curr
+        FROM lead l LEFT JOIN cells USING (topic) GROUP BY l.topic)
 SELECT topic, 'cell' AS row_kind, status, prev, curr, curr - prev AS diff, NULL::DOUBLE AS change_pct FROM cells
 UNION ALL
 SELECT topic, 'total', NULL, prev, curr, curr - prev,
@@ -636,7 +637,7 @@ shown AS (SELECT topic FROM lead10 UNION ALL SELECT 'Пуск отопления
 r AS (SELECT c.* FROM clean c JOIN district_dim d ON c.district = d.district AND d.is_territory
       WHERE c.topic IN (SELECT topic FROM shown)),
 subs AS (SELECT DISTINCT district, subdistrict FROM r WHERE subdistrict IS NOT NULL),
-act AS (SELECT DISTINCT district FROM r),
+act AS (SELECT district FROM district_dim WHERE is_territory),
 cells AS (SELECT s.district, t.topic, s.subdistrict,
                  (SELECT count(*) FROM r WHERE r.district = s.district AND r.topic = t.topic
                                            AND r.subdistrict = s.subdistrict) AS n
@@ -670,6 +671,56 @@ SELECT CASE WHEN hour(created_at) < 8 THEN CAST(created_at AS DATE) - 1 + INTERV
        district, count(*) AS n
 FROM k GROUP BY ALL"""
 
+# Spans of equal status as islands: the row's number among all of its appeal's rows less its number among those
+# of its status stays the same within a span.
+APPEAL_STATUS_HISTORY = """WITH r AS (
+  SELECT appeal_id, status, exported_at,
+         row_number() OVER (PARTITION BY appeal_id ORDER BY exported_at, export_file, row_no) AS a,
+         row_number() OVER (PARTITION BY appeal_id, status ORDER BY exported_at, export_file, row_no) AS b
+  FROM appeals),
+s AS (SELECT appeal_id, status, a - b AS island, min(a) AS first_row, min(exported_at) AS valid_from, count(*) AS n_rows
+      FROM r GROUP BY ALL)
+SELECT appeal_id, row_number() OVER w AS seq, status, valid_from, lead(valid_from) OVER w AS valid_to, n_rows
+FROM s WINDOW w AS (PARTITION BY appeal_id ORDER BY first_row)"""
+
+# The state of every appeal on every day, looked up from its last row until then.
+OPEN_BACKLOG_DAILY = f"""WITH {clean_cte('daily')},
+k AS (SELECT appeal_id, export_file, row_no, exported_at, CAST(exported_at AS DATE) AS day, district,
+             CASE WHEN status = 'В работе' THEN district END AS held FROM s5),
+l AS (SELECT appeal_id, day, held FROM k
+      QUALIFY row_number() OVER (PARTITION BY appeal_id, day ORDER BY exported_at DESC, export_file DESC, row_no DESC) = 1),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM k),
+grid AS (SELECT appeal_id, day FROM days, (SELECT DISTINCT appeal_id FROM k)),
+st AS (SELECT g.appeal_id, g.day, l.held FROM grid g ASOF LEFT JOIN l ON g.appeal_id = l.appeal_id AND g.day >= l.day),
+ch AS (SELECT *, lag(held) OVER (PARTITION BY appeal_id ORDER BY day) AS old FROM st),
+o AS (SELECT day, held AS district, count(*) AS open_n, count(*) FILTER (WHERE old IS DISTINCT FROM held) AS entered_n
+      FROM ch WHERE held IS NOT NULL GROUP BY ALL),
+g AS (SELECT day, old AS district, count(*) AS left_n FROM ch WHERE old IS NOT NULL AND held IS DISTINCT FROM old GROUP BY ALL),
+names AS (SELECT district FROM district_dim UNION SELECT district FROM k WHERE district IS NOT NULL)
+SELECT day, district, coalesce(open_n, 0) AS open_n, coalesce(entered_n, 0) AS entered_n, coalesce(left_n, 0) AS left_n
+FROM days CROSS JOIN names LEFT JOIN o USING (day, district) LEFT JOIN g USING (day, district)"""
+
+ADDRESS_INCIDENTS = f"""WITH {clean_cte('periodic')},
+r AS (SELECT {trim_ws('lower(address)')} AS address, topic, created_at, appeal_id FROM clean WHERE created_at IS NOT NULL),
+g AS (SELECT *, created_at > lag(created_at) OVER w + INTERVAL 168 HOUR AS apart FROM r WHERE address <> ''
+      WINDOW w AS (PARTITION BY address, topic ORDER BY created_at)),
+n AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY address, topic ORDER BY created_at) AS incident FROM g)
+SELECT address, topic, min(created_at) AS started_at, max(created_at) AS ended_at,
+       count(DISTINCT appeal_id) AS n_appeals, count(*) AS n_rows
+FROM n GROUP BY address, topic, incident"""
+
+HEATING_FEED_COVERAGE = f"""WITH {clean_cte('half_day')},
+f AS (SELECT export_file, CASE WHEN district IN ('НАО', 'ТАО') THEN 'ТиНАО' ELSE district END AS district,
+             CAST({parse_created("created_at")} AS DATE) + 1 AS morning FROM heating_appeals WHERE row_no > 7),
+p AS (SELECT district, CAST(created_at AS DATE) + 1 AS morning FROM clean WHERE is_heating),
+files AS (SELECT DISTINCT max(morning) AS morning FROM f GROUP BY export_file),
+days AS (SELECT CAST(unnest(generate_series(min(morning), max(morning), INTERVAL 1 DAY)) AS DATE) AS morning FROM f)
+SELECT d.morning, t.district,
+       (SELECT count(*) FROM f WHERE f.morning = d.morning AND f.district = t.district) AS feed_n,
+       (SELECT count(*) FROM p WHERE p.morning = d.morning AND p.district = t.district) AS primary_n,
+       d.morning NOT IN (SELECT morning FROM files WHERE morning IS NOT NULL) AS feed_missing
+FROM days d, district_dim t WHERE t.is_territory"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "clean_appeals_periodic": CLEAN_APPEALS_PERIODIC,
@@ -733,4 +784,8 @@ QUERIES = {
     "subdistrict_matrix": SUBDISTRICT_MATRIX,
     "write_district_extracts": WRITE_DISTRICT_EXTRACTS,
     "stream_shift_counts": STREAM_SHIFT_COUNTS,
+    "appeal_status_history": APPEAL_STATUS_HISTORY,
+    "open_backlog_daily": OPEN_BACKLOG_DAILY,
+    "address_incidents": ADDRESS_INCIDENTS,
+    "heating_feed_coverage": HEATING_FEED_COVERAGE,
 }

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civic_reports.functions.columns import parse_created, serial_time_text
+from civic_reports.functions.columns import parse_created
 from civic_reports.operators.clean import conform
 
 # Export headers and the column names used in this library.
@@ -130,8 +130,24 @@ def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,
                         [{"export_file": name, "row_no": row_no, **values} for row_no, values in block], schema=target)
 
     schema = ", ".join(["export_file string", "row_no long"] + [f"`{c}` string" for c in columns])
-    rows = files.select("path", "content").mapInArrow(decode, schema)
-    return rows.withColumn("created_at", serial_time_text("created_at")) if "created_at" in columns else rows
+    return files.select("path", "content").mapInArrow(decode, schema)
+
+
+#: Headings of workbooks that list only when the rows of an export were created.
+CREATION_TIME_HEADERS = {"Строка выгрузки": "source_row", "№ в системе": "appeal_id",
+                         "Дата создания во внешней системе": "created_at"}
+
+
+def ingest_creation_times(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Creation times from workbooks that keep them as date cells, one row per listed export row.
+
+    ``created_at`` is exact to the second.  Text in place of a date is read like other export times; text that is
+    only a number of days is no time and gives null, as an empty cell does.
+    """
+    rows = read_xlsx_exports(spark, paths, headers=CREATION_TIME_HEADERS)
+    created = parse_created("created_at")
+    return rows.select("export_file", F.col("source_row").cast("long").alias("row_no"), "appeal_id",
+                       created.alias("created_at"), F.to_date(created).alias("day"))
 
 
 def read_exports(spark: SparkSession, paths: list[str], sep: str = ",", skip_rows: int = 0) -> DataFrame:

@@ -10,11 +10,10 @@ from __future__ import annotations
 import logging
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports.operators.periods import label_rows, period_alerts, split_periods
-from civic_reports.operators.state import dynamic_overwrite
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +21,21 @@ SLICE_COLUMNS = ("export_file", "row_no", "appeal_id", "topic", "status", "distr
                  "period_end")
 
 
+class dynamic_overwrite:
+    """Context manager: overwrite only the partitions being written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
+        return False
+
+
 def collect_alerts(alerts: DataFrame) -> list[dict]:
     """Bring the alerts of a day table to the driver (there are two kinds at most) and log them."""
     rows = [r.asDict() for r in alerts.collect()]
@@ -118,6 +132,25 @@ def write_ingested(typed: DataFrame, path: str, max_records: int = 1_000_000) ->
         typed.write.mode("overwrite").option("maxRecordsPerFile", max_records).partitionBy("day", "export_file").parquet(path)
 
 
+STATUS_ROW_SCHEMA = "appeal_id string, status string, row_no long, exported_at timestamp, export_file string"
+
+
+def write_status_rows(appeals: DataFrame, path: str) -> None:
+    """Keep the status that each row of new exports reports, one folder per export.
+
+    Exports can be loaded in any order, and a rerun of an export replaces its own rows only.  The current
+    state and the status history of all appeals are read from these rows, without the exports themselves.
+    """
+    with dynamic_overwrite(appeals.sparkSession):
+        (appeals.select("appeal_id", "status", "row_no", "exported_at", "export_file")
+         .write.mode("overwrite").partitionBy("export_file").parquet(path))
+
+
+def read_status_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The status rows of all exports loaded so far."""
+    return spark.read.schema(STATUS_ROW_SCHEMA).parquet(path)
+
+
 def write_heating(typed: DataFrame, path: str) -> None:
     """Write the typed heating-feed rows, replacing the export files they come from."""
     with dynamic_overwrite(typed.sparkSession):

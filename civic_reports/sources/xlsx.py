@@ -1,11 +1,16 @@
 """Values-only reader for the first sheet of an XLSX workbook, run inside Spark tasks.
 
-Covers what exports contain: shared strings, inline strings, numbers, booleans and sparse cells.
-Merged cells are not filled.  Numbers are returned as text the way they are stored.
+Covers what exports contain: shared strings, inline strings, numbers, dates, booleans and sparse cells.
+Merged cells are not filled.  Numbers are returned as text the way they are stored.  Workbooks keep dates as
+numbers of days; in columns of times they become the text that other exports have.  Text that merely looks
+like such a number stays text.
+
+A workbook is in memory in its packed form only, and a sheet has 1,048,576 rows at most.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -17,6 +22,26 @@ _REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
+#: Day 0 of date cells, in ordinary workbooks and in those that count days from 1904.
+DAY_ZERO, DAY_ZERO_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
+
+
+class Number(str):
+    """A cell that holds a number, as text the way it is stored."""
+
+
+def time_text(days: str, day_zero: dt.datetime = DAY_ZERO) -> str:
+    """A date cell's number of days, with the time as a fraction, as export time text to the whole second.
+
+    Numbers beyond the calendar stay as they are, and so can't be read as a time later.
+    """
+    try:
+        t = day_zero + dt.timedelta(seconds=round(float(days) * 86400))
+    except OverflowError:
+        return days
+    return f"{t.day:02}.{t.month:02}.{t.year:04}, {t.hour:02}:{t.minute:02}:{t.second:02}"
+
+
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -28,6 +53,13 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def day_zero(content: bytes) -> dt.datetime:
+    """The day from which a workbook counts its dates."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        settings = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return DAY_ZERO_1904 if settings is not None and settings.get("date1904") in ("1", "true") else DAY_ZERO
+
+
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     workbook = ET.fromstring(zf.read("xl/workbook.xml"))
     sheet = workbook.find("m:sheets/m:sheet", _NS)
@@ -83,26 +115,32 @@ def _rows(part, shared: list[str]):
                 values[col] = shared[int(v.text)]
             elif kind == "b":
                 values[col] = "TRUE" if v.text == "1" else "FALSE"
-            else:
+            elif kind in ("str", "e", "d"):
                 values[col] = v.text
+            else:
+                values[col] = Number(v.text)
         yield row_number, values
 
 
-def workbook_rows(content: bytes, names: dict[str, str], header_row: int = 1):
+def workbook_rows(content: bytes, names: dict[str, str], header_row: int = 1, times: tuple[str, ...] = ("created_at",)):
     """Yield ``(row_number, {name: value})`` for the rows below ``header_row`` that have a value under a header
-    listed in ``names``."""
+    listed in ``names``.  Date cells of the columns named in ``times`` come out as export time text."""
     headers: dict[int, str] = {}
+    first_day = day_zero(content)
     for row_number, values in sheet_rows(content):
         if row_number == header_row:
             headers = {c: names[v] for c, v in values.items() if v in names}
         elif row_number > header_row:
             known = {headers[c]: v for c, v in values.items() if c in headers}
+            for name in times:
+                if isinstance(known.get(name), Number):
+                    known[name] = time_text(known[name], first_day)
             if known:
                 yield row_number, known
 
 
-def write_simple_xlsx(rows: list[list[str | None]]) -> bytes:
-    """Build a minimal one-sheet workbook with inline strings (used to produce test inputs)."""
+def write_simple_xlsx(rows: list[list[str | dt.datetime | None]]) -> bytes:
+    """Build a minimal one-sheet workbook: text as inline strings, times as date cells, nothing for None."""
     def cell_ref(ci: int, ri: int) -> str:
         letters = ""
         n = ci + 1
@@ -111,24 +149,25 @@ def write_simple_xlsx(rows: list[list[str | None]]) -> bytes:
             letters = chr(65 + r) + letters
         return f"{letters}{ri}"
 
-    def esc(s: str) -> str:
-        return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
-
-    body = []
-    for ri, row in enumerate(rows, start=1):
-        cells = "".join(f'<c r="{cell_ref(ci, ri)}" t="inlineStr"><is><t>{esc(v)}</t></is></c>'
-                        for ci, v in enumerate(row) if v is not None)
-        body.append(f'<row r="{ri}">{cells}</row>')
-    sheet = ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="%s"><sheetData>%s</sheetData></worksheet>'
-             % (_NS["m"], "".join(body)))
-    workbook = ('<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="%s" xmlns:r="%s"><sheets>'
-                '<sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>' % (_NS["m"], _NS["r"]))
-    rels = ('<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="%s"><Relationship Id="rId1" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-            'Target="worksheets/sheet1.xml"/></Relationships>' % _REL_NS)
+    def cell(ci: int, ri: int, v: str | dt.datetime) -> str:
+        if isinstance(v, dt.datetime):
+            return f'<c r="{cell_ref(ci, ri)}" s="1"><v>{(v - DAY_ZERO) / dt.timedelta(days=1)!r}</v></c>'
+        text = v.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+        return f'<c r="{cell_ref(ci, ri)}" t="inlineStr"><is><t>{text}</t></is></c>'
+
+    main, related = _NS["m"], _NS["r"]
+    sheet = "".join(f'<row r="{ri}">{"".join(cell(ci, ri, v) for ci, v in enumerate(row) if v is not None)}</row>'
+                    for ri, row in enumerate(rows, start=1))
+    # Cell style 1 shows a number as date and time (built-in format 22).
+    parts = {"xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{related}"><sheets>'
+                                '<sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
+             "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_REL_NS}">'
+                                           f'<Relationship Id="rId1" Type="{related}/worksheet" Target="worksheets/sheet1.xml"/>'
+                                           f'<Relationship Id="rId2" Type="{related}/styles" Target="styles.xml"/></Relationships>',
+             "xl/styles.xml": f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>',
+             "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet}</sheetData></worksheet>'}
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", rels)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in parts.items():
+            zf.writestr(name, '<?xml version="1.0" encoding="UTF-8"?>' + text)
     return buf.getvalue()

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import appeals, registry
-from civic_reports.operators import review, sampling, state
+from civic_reports.operators import history, review, sampling, state
 from civic_reports.plans import jobs
-from civic_reports.sources import exports, sinks
+from civic_reports.sources import exports, sinks, xlsx
 from civic_reports.sources.xlsx import write_simple_xlsx
 
 HEADERS = list(exports.HEADER_NAMES)
@@ -74,17 +74,43 @@ def test_period_slices_skip_single_day(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "slices"))
 
 
-def test_current_state_upsert_is_idempotent(spark, scratch, small_dir):
-    all_rows = jobs.Inputs(spark, small_dir).appeals
-    files = sorted(r.export_file for r in all_rows.select("export_file").distinct().collect())
-    first = all_rows.where(F.col("export_file").isin(files[: len(files) // 2]))
-    root = os.path.join(scratch, "state")
-    state.upsert_current_state(spark, first, root)
-    state.upsert_current_state(spark, all_rows, root)
-    again = state.upsert_current_state(spark, all_rows, root)
-    want = state.appeal_current_state(all_rows)
-    cols = list(state.STATE_COLUMNS)
-    assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+def loaded(spark, appeals_of, order, path):
+    """Status rows after loading exports in the given order."""
+    for name in order:
+        sinks.write_status_rows(appeals_of.where(F.col("export_file") == name), path)
+    return sinks.read_status_rows(spark, path)
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_state_and_history_do_not_depend_on_the_order_of_loading(spark, scratch):
+    moment = lambda day: dt.datetime(2025, 1, day)
+    exported = appeals(spark, [
+        {"appeal_id": "7", "status": "Новое", "export_file": "1.xlsx", "exported_at": moment(1)},
+        {"appeal_id": "8", "status": None, "export_file": "1.xlsx", "exported_at": moment(1)},
+        {"appeal_id": "7", "status": "Закрыто", "export_file": "2025-01-02", "exported_at": moment(2)},
+        {"appeal_id": "7", "status": "Новое", "export_file": "3.xlsx", "exported_at": moment(3)},
+        {"appeal_id": "7", "status": "Новое", "export_file": "3.xlsx", "exported_at": moment(3)},
+        {"appeal_id": "8", "status": None, "export_file": "3.xlsx", "exported_at": moment(3)}])
+    in_order = loaded(spark, exported, ["1.xlsx", "2025-01-02", "3.xlsx"], os.path.join(scratch, "a"))
+    # the export of the second day comes late, and two exports are loaded again
+    late = loaded(spark, exported, ["3.xlsx", "1.xlsx", "3.xlsx", "2025-01-02", "1.xlsx"], os.path.join(scratch, "b"))
+    for derive in (state.appeal_current_state, history.appeal_status_history):
+        assert rows(derive(in_order)) == rows(derive(late)) == rows(derive(exported))
+    spans = [tuple(r)[2:] for r in history.appeal_status_history(late).where("appeal_id = '7'").orderBy("seq").collect()]
+    assert spans == [("Новое", moment(1), moment(2), 1), ("Закрыто", moment(2), moment(3), 1), ("Новое", moment(3), None, 2)]
+    before = history.appeal_status_history(late.where("export_file <> '2025-01-02'")).where("appeal_id = '7'").collect()
+    assert [(r.valid_from, r.valid_to, r.n_rows) for r in before] == [(moment(1), None, 3)]
+
+
+def test_last_status_and_row_numbers_of_histories(spark, small_dir):
+    given = jobs.Inputs(spark, small_dir).appeals
+    spans = history.appeal_status_history(given)
+    assert spans.agg(F.sum("n_rows")).first()[0] == given.count()
+    last = spans.where(F.col("valid_to").isNull()).select("appeal_id", "status")
+    assert rows(last) == rows(state.appeal_current_state(given).select("appeal_id", "status"))
 
 
 def test_holdout_sizes_exact_and_seeded(spark):
@@ -220,26 +246,6 @@ def test_export_folder_and_slices(spark, scratch):
     assert spark.read.parquet(out).count() == 2
 
 
-def test_state_rewrites_only_touched_buckets_and_ignores_uncommitted(spark, scratch):
-    rows = [{"appeal_id": str(i), "export_file": "e1.xlsx", "exported_at": dt.datetime(2025, 1, 1)} for i in range(40)]
-    later = [{"appeal_id": "7", "export_file": "e2.xlsx", "status": "Закрыто", "exported_at": dt.datetime(2025, 1, 2)}]
-    root = os.path.join(scratch, "state2")
-    state.upsert_current_state(spark, appeals(spark, rows), root)
-    both = appeals(spark, rows + later)
-    # A run that stopped before its commit: its folders exist but readers must not see them.
-    partial = state.appeal_current_state(appeals(spark, later)).withColumn("status", F.lit("broken"))
-    partial.withColumn("bucket", state.bucket_of(F.col("appeal_id"))).withColumn("version", F.lit(2)).write.mode(
-        "append").partitionBy("bucket", "version").parquet(os.path.join(root, "state"))
-    before = {r.appeal_id: r.status for r in state.read_state(spark, root)[0].collect()}
-    assert before["7"] == "В работе" and len(before) == 40
-    after = state.upsert_current_state(spark, both, root)
-    got = {r.appeal_id: (r.status, r.n_rows) for r in after.collect()}
-    assert got["7"] == ("Закрыто", 2) and got["8"] == ("В работе", 1) and len(got) == 40
-    v2 = [d for b in os.listdir(os.path.join(root, "state")) if b.startswith("bucket=")
-          for d in os.listdir(os.path.join(root, "state", b)) if d == "version=2"]
-    assert len(v2) == 1
-
-
 def test_csv_names_stay_readable(spark, scratch):
     path = os.path.join(scratch, "выгрузка 1.csv")
     with open(path, "w", encoding="utf-8") as fh:
@@ -270,7 +276,10 @@ def test_reruns_leave_nothing_old(spark, scratch):
 
 def test_results_follow_changed_tables(spark, scratch, small_dir):
     import shutil
-    shutil.copytree(small_dir, os.path.join(scratch, "t"))
+    # contents only: the given files may be read-only
+    os.makedirs(os.path.join(scratch, "t"))
+    for name in os.listdir(small_dir):
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(scratch, "t", name))
     base = os.path.join(scratch, "t")
     before = jobs.headline_change(spark, base).first()
     kept = spark.read.parquet(f"{small_dir}/appeals.parquet").limit(500).toPandas()
@@ -281,18 +290,36 @@ def test_results_follow_changed_tables(spark, scratch, small_dir):
 
 
 def test_date_cells_and_long_workbooks(spark, scratch, monkeypatch):
-    # Made-up workbook: creation times as day numbers, the way date cells are stored, and as text.
-    days = ["45915", "45915.293784722", "15.09.2025, 07:03:03", "soon", None]
-    rows = [["Адрес объекта", "Район", "Округ", "Дата создания во внешней системе"]] + [["45915", "Арбат", "ЦАО", d] for d in days]
+    # Made-up workbook: creation times as date cells and as text, among it text that looks like a number of days.
+    moment = dt.datetime(2025, 9, 15, 7, 3, 3)
+    times = [dt.datetime(2025, 9, 15), moment, "15.09.2025, 07:03:03", "soon", None, "45915"]
+    rows = [["Адрес объекта", "Район", "Округ", "Дата создания во внешней системе"]] + [["45915", "Арбат", "ЦАО", t] for t in times]
     path = os.path.join(scratch, "even dates.xlsx")
     with open(path, "wb") as fh:
         fh.write(write_simple_xlsx(rows))
     monkeypatch.setattr(exports, "WORKBOOK_BATCH", 2)
     typed = exports.ingest_appeal_exports(exports.read_exports(spark, [path])).orderBy("row_no").collect()
-    assert [r.row_no for r in typed] == [2, 3, 4, 5, 6]
-    moment = dt.datetime(2025, 9, 15, 7, 3, 3)
-    assert [r.created_at for r in typed] == [dt.datetime(2025, 9, 15), moment, moment, None, None]
-    assert typed[3].created_text == "soon" and typed[0].address == "45915"
+    assert [r.row_no for r in typed] == [2, 3, 4, 5, 6, 7]
+    assert [r.created_at for r in typed] == [dt.datetime(2025, 9, 15), moment, moment, None, None, None]
+    assert typed[3].created_text == "soon" and typed[5].created_text == "45915" and typed[0].address == "45915"
+
+
+def test_workbooks_of_creation_times(spark, scratch):
+    # Made-up creation times, to the second, across noon, midnight and the turn of a year.
+    times = [dt.datetime(2024, 12, 31, 23, 59, 59) + dt.timedelta(seconds=s) for s in (0, 1, 43200, 86399, 12345678)]
+    folder = os.path.join(scratch, "книги 1")
+    os.makedirs(folder)
+    for name in ("а б.xlsx", "b.xlsx"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(write_simple_xlsx([list(exports.CREATION_TIME_HEADERS), *([str(i), "1", t] for i, t in enumerate(times)), ["9", None, "45915"]]))
+    got = exports.ingest_creation_times(spark, [folder]).orderBy("export_file", "row_no").collect()
+    assert [r.export_file for r in got] == ["b.xlsx"] * 6 + ["а б.xlsx"] * 6
+    assert [r.created_at for r in got] == [*times, None] * 2 and [r.day for r in got[:5]] == [t.date() for t in times]
+
+
+def test_days_counted_from_1904_and_beyond_the_calendar():
+    assert xlsx.time_text("0.5") == "30.12.1899, 12:00:00" and xlsx.time_text("1e12") == "1e12"
+    assert xlsx.time_text("44453", xlsx.DAY_ZERO_1904) == xlsx.time_text("45915") == "15.09.2025, 00:00:00"
 
 
 def test_holdout_of_repeated_and_missing_strata(spark):
