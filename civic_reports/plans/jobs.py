@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.operators import (crosstab, history, incidents, quality, ranking, resolve, review, sampling, state,
-                                     status, summary, topics, totals, worklist)
+                                     sketches, status, summary, topics, totals, worklist)
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators import periods
 from civic_reports.operators.periods import count_table, n_days, stamp_latest_day
@@ -234,6 +234,11 @@ def approx_distinct_addresses(spark, base):
     return topics.approx_distinct_addresses(quarterly(spark, base))
 
 
+def rolling_distinct_addresses(spark, base):
+    """Distinct addresses of the 7, 30 and 90 days up to each day, from daily sketches."""
+    return sketches.rolling_distinct_addresses(keep(sketches.daily_address_sketches(quarterly(spark, base))))
+
+
 # Rankings -------------------------------------------------------------------------------------
 
 def topic_ranking(spark, base):
