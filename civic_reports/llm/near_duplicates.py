@@ -6,8 +6,10 @@ probability of 5e-6. Work within a bucket is linear where it can be:
 
 1. Equal shingle sets are one *set* from the start, so exact copies cost nothing further.
 2. Every set of a bucket is compared with the bucket's leaders, the sets with the smallest and the largest id.
-3. Sets that these links connect already need no comparison with each other. What is left of a bucket, the sets that are
-   not connected to its first leader, is compared with the rest in tiles of bounded size spread over tasks.
+3. Each set takes the smallest set that these links lead to within a few steps as its label. Sets of one label are
+   connected and need no comparison with each other. What is left of a bucket, the sets whose label isn't that of its
+   first leader, is compared with the rest in tiles of bounded size spread over tasks.
+4. The remaining links join labels, not sets. Connected components are sought once, among these few.
 
 A comparison reads the signatures in batches of `BATCH` and stops as soon as the posterior probability of a link, given
 the agreement so far, is below `miss`. What remains is confirmed on the full shingle sets.
@@ -33,8 +35,13 @@ BANDS = 32
 BAND_ROWS = 4
 BATCH = 32
 MISS = 1e-6
+#: A side of a tile holds about so many sets and so many shingles.
 TILE = 512
+TILE_SHINGLES = 1 << 18
+#: Labels follow links over up to 2 ** LABEL_PASSES steps.
+LABEL_PASSES = 2
 
+_ROW = "_id_and_text"
 _SIGNATURE = "doc_id long, n_shingles long, high long, low long, bands array<long>, codes binary"
 
 
@@ -158,7 +165,7 @@ def _likely_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a list of sets with their shingles: all links between sets of different components."""
+    """Rows of a list of sets with their shingles: the pairs of components that links between the sets connect."""
     for batch in batches:
         found = [np.zeros((2, 0), np.int64)]
         for sets in batch.column(0):
@@ -168,14 +175,14 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             owner, common = np.repeat(np.arange(len(ids)), sizes), count > 1
             column = np.where(common, np.cumsum(common) - 1, -1)[which]
             shared = np.zeros((len(ids), len(ids)), np.float32)
-            for low in range(0, int(common.sum()), 1 << 14):
-                part = (column >= low) & (column < low + (1 << 14))
-                has = np.zeros((len(ids), 1 << 14), np.float32)
+            for low in range(0, int(common.sum()), 1 << 12):
+                part = (column >= low) & (column < low + (1 << 12))
+                has = np.zeros((len(ids), 1 << 12), np.float32)
                 has[owner[part], column[part] - low] = 1
                 shared += has @ has.T
             link = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
-            x, y = np.nonzero(link & (component[:, None] != component) & (ids[:, None] < ids))
-            found.append(np.stack([ids[x], ids[y]]))
+            x, y = np.nonzero(link & (component[:, None] < component))
+            found.append(np.unique(np.stack([component[x], component[y]]), axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
 
 
@@ -187,6 +194,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """`id` and `component`: the smallest id that an id with a smaller neighbour reaches by going from smallest neighbour to
+    smallest neighbour, up to 2 ** LABEL_PASSES times."""
+    labels = links.groupBy(F.greatest("a", "b").alias("id")).agg(F.min(F.least("a", "b")).alias("component"))
+    for _ in range(LABEL_PASSES):
+        labels = keep(labels)
+        labels = labels.join(labels.toDF("component", "further"), "component", "left").select("id", F.coalesce("further", "component").alias("component"))
+    return keep(labels)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of near-duplicates of every row of `docs` (columns `doc_id` and `text`; others are not read).
 
@@ -202,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .mapInArrow(_signatures, _SIGNATURE))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = keep(linkable.groupBy("high", "low").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
-                                                     F.first("codes").alias("codes")))
+                                                     F.first("codes").alias("codes"), F.first("n_shingles").alias("n_shingles")))
     codes = sets.select("id", "codes")
 
     entries = sets.select("id", F.posexplode("bands").alias("band", "bucket"))
@@ -221,15 +238,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     to_leader = keep(_confirmed(likely(stars), shingle_sets))
 
-    known = connected_components(to_leader)
+    known = _labels(to_leader)
     rest = (members.where("id <> leader AND id <> last").join(known, "id", "left")
             .join(known.toDF("leader", "first"), "leader", "left")
             .select("bucket", "band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("first", "leader").alias("first"))
             .withColumn("tied", F.col("component") == F.col("first")))
-    sizes = (rest.groupBy("bucket").agg(F.count_if(~F.col("tied")).alias("loose"), F.count("*").alias("total"))
-             .where("loose > 0 AND total > 1")
-             .select("bucket", F.ceil(F.col("loose") / TILE).alias("lefts"), F.ceil(F.col("total") / TILE).alias("rights")))
-    rest = rest.join(sizes, "bucket").join(sets.select("id", "codes", "bands"), "id")
+    rest = rest.join(sets.select("id", "codes", "bands", "n_shingles"), "id")
+    loose = lambda c: F.sum(F.when(~F.col("tied"), c).otherwise(0))
+    parts = lambda n, shingles: F.ceil(F.greatest(n / TILE, shingles / TILE_SHINGLES))
+    sizes = (rest.groupBy("bucket").agg(parts(loose(F.lit(1)), loose(F.col("n_shingles"))).alias("lefts"),
+                                        parts(F.count("*"), F.sum("n_shingles")).alias("rights"), F.count("*").alias("total"))
+             .where("lefts > 0 AND total > 1").drop("total"))
+    rest = rest.join(sizes, "bucket")
     place = F.xxhash64("id")
     item = F.struct("id", "component", "tied", "codes", "bands").alias("item")
     left = rest.where("NOT tied").select("bucket", "band", F.pmod(place, "lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), item)
@@ -241,8 +261,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     in_tiles = in_tiles.join(shingle_sets, "id").groupBy(*_TILE).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets"))
     across = in_tiles.select("sets").mapInArrow(_links_in_tiles, "a long, b long").distinct()
 
-    classes = connected_components(to_leader.union(across))
-    named = sets.select("high", "low", "id").join(classes, "id", "left").select("high", "low", F.coalesce("component", "id").alias("component"))
+    for end in ("a", "b"):
+        to_leader = to_leader.join(known.toDF(end, f"label_{end}"), end, "left").withColumn(f"label_{end}", F.coalesce(f"label_{end}", end))
+    joined = connected_components(to_leader.select("label_a", "label_b").where("label_a <> label_b").union(across))
+    labelled = sets.select("high", "low", "id").join(known, "id", "left").select("high", "low", F.coalesce("component", "id").alias("label"))
+    named = labelled.join(joined.toDF("label", "component"), "label", "left").select("high", "low", F.coalesce("component", "label").alias("component"))
     out = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("high")).alias("high"), "low")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (out.join(named, ["high", "low"], "left")
@@ -253,8 +276,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """The documents of `docs` that stand for their class of near-duplicates, with all columns.
 
-    Of rows that repeat an id, one stays; rows without an id all stay.
+    A class is represented by its smallest id. An id may stand for several texts, which are told apart by their hashes. Of
+    rows that have both in common one stays. Rows without an id all stay.
     """
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    left = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(left.where("doc_id IS NULL"))
+    told = docs.where("doc_id IS NOT NULL").withColumn(_ROW, F.xxhash64("doc_id", "text"))
+    ids = told.select(_ROW, "doc_id").distinct()
+    classes = near_duplicates(told.select(F.col(_ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(_ROW), "component_id").distinct()
+    kept = classes.join(ids, _ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", _ROW)).alias("first")).select(f"first.{_ROW}")
+    chosen = told.join(kept, _ROW, "left_semi").dropDuplicates([_ROW]).select(*docs.columns)
+    return chosen.union(docs.where("doc_id IS NULL"))

@@ -86,6 +86,12 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    rows = [(2, "a b c d e f", "x"), (1, "a b c d e f", "y"), (2, "quite another text than that one", "z"), (2, "", None), (2, "", "again")]
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a b c d e f"), (2, ""), (2, "quite another text than that one")]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(9, 9), (None, 3)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
