@@ -18,6 +18,7 @@ from civic_reports.operators.periods import WEIGHT, prev_day_of, row_count
 from civic_reports.operators.ranking import rank_by_count
 
 UNLISTED = "unlisted"
+CITY = "Город"
 
 
 def topic_district_counts(clean: DataFrame) -> DataFrame:
@@ -150,6 +151,39 @@ def two_feed_topic_table(clean: DataFrame, heating: DataFrame, district_dim: Dat
     return table.withColumn("row_kind", kind).withColumn("rank", rank.cast("long"))
 
 
+def two_feed_digest(clean: DataFrame, heating: DataFrame, district_dim: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` leading primary topics and the heating topic, by territory and by subdistrict within each territory.
+
+    The city is a section whose places are the territories; each territory is a section whose places are the subdistricts
+    that its rows hold.  Heating counts the feed's rows and primary rows of that topic.  Row totals also count rows
+    without a place of their own.  Every section has all topics, also without rows.
+    """
+    district = F.when(F.col("district").isin(*rules.DISTRICT_ALIASES), F.lit("ТиНАО")).otherwise(F.col("district"))
+    fed = heating.select(F.lit(rules.HEATING_TOPIC).alias("topic"), district.alias("district"), "subdistrict").where(
+        "district IS NOT NULL").groupBy("topic", "district", "subdistrict").agg(F.count("*").alias(WEIGHT))
+    counts = clean.groupBy("topic", "district", "subdistrict").agg(row_count(clean).alias(WEIGHT))
+    shown = leading_non_heating(clean, k).select("topic").union(clean.sparkSession.createDataFrame([(rules.HEATING_TOPIC,)], "topic string"))
+    territories = district_dim.where(F.col("is_territory")).select("district", F.lit(True).alias("_own"))
+    rows = counts.unionByName(fed).join(F.broadcast(shown), "topic", "left_semi").join(territories, "district", "left")
+    sections = F.array(F.struct(F.lit(CITY).alias("section"), F.when(F.col("_own"), F.col("district")).alias("place")),
+                       F.struct(F.when(F.col("_own"), F.col("district")).alias("section"), F.col("subdistrict").alias("place")))
+    fine = keep(rows.select("topic", WEIGHT, F.inline(sections)).where("section IS NOT NULL").groupBy("section", "topic", "place")
+                .agg(F.sum(WEIGHT).alias("n")))
+    topics = shown.agg(F.collect_list("topic")).scalar()
+    places = fine.where("place IS NOT NULL").select("section", "place").union(
+        territories.select(F.lit(CITY), "district")).distinct()
+    cells = zero_fill(expand(places, topics, "topic"), fine, ["section", "topic", "place"], ["n"])
+    every = territories.select(F.col("district").alias("section")).union(territories.sparkSession.createDataFrame([(CITY,)], "section string"))
+    row_totals = zero_fill(expand(every, topics, "topic"), fine.groupBy("section", "topic").agg(F.sum("n").alias("n")), ["section", "topic"], ["n"])
+    total = F.lit(rules.SUBTOTAL)
+    parts = [cells.withColumn("row_kind", F.lit("cell")),
+             row_totals.withColumns({"row_kind": F.lit("row_total"), "place": total}),
+             cells.groupBy("section", "place").agg(F.sum("n").alias("n")).withColumns({"row_kind": F.lit("col_total"), "topic": total}),
+             row_totals.groupBy("section").agg(F.sum("n").alias("n")).withColumns({"row_kind": F.lit("grand_total"), "topic": total, "place": total})]
+    columns = ["section", "row_kind", "topic", "place", "n"]
+    return parts[0].select(columns).union(parts[1].select(columns)).union(parts[2].select(columns)).union(parts[3].select(columns))
+
+
 def shown_rows_only(table: DataFrame) -> DataFrame:
     """A top-topics table without its Иные row, its total row (ranked after the shown rows) recounted
     over the shown rows only."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
+from civic_reports.functions.columns import shift_start
 from civic_reports.operators.grid import expand, zero_fill
 from civic_reports.session import keep
 
@@ -31,7 +32,7 @@ def appeal_status_history(appeals: DataFrame) -> DataFrame:
     numbered = (appeals.select("appeal_id", "status", *EXPORT_ORDER).withColumn("_new", F.when(same, 0).otherwise(1))
                 .withColumn("seq", F.sum("_new").over(rows.rowsBetween(Window.unboundedPreceding, 0))))
     spans = numbered.groupBy("appeal_id", "seq").agg(
-        F.first("status").alias("status"), F.min("exported_at").alias("valid_from"), F.count(F.lit(1)).alias("n_rows"))
+        F.first("status").alias("status"), F.min("exported_at").cast("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("n_rows"))
     valid_to = F.lead("valid_from").over(Window.partitionBy("appeal_id").orderBy("seq"))
     return spans.select("appeal_id", "seq", "status", "valid_from", valid_to.alias("valid_to"), "n_rows")
 
@@ -74,3 +75,20 @@ def open_backlog_daily(clean: DataFrame, district_dim: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("district").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("day", "district", F.sum(F.col("entered_n") - F.col("left_n")).over(so_far).alias("open_n"),
                         "entered_n", "left_n")
+
+
+def shift_restatements(clean_half_day: DataFrame, hours_after_shift: int = 1) -> DataFrame:
+    """Appeals of every shift and district that its report knew, and those exported only later.
+
+    The report is made ``hours_after_shift`` hours after the shift's end.  An appeal counts once, from its first
+    export.  ``complete_at`` is when the last appeal of the shift was first exported.
+    """
+    rows = clean_half_day.where(F.col("created_at").isNotNull()).select(
+        shift_start("created_at").alias("shift_start"), "district", "appeal_id", "exported_at")
+    first = rows.groupBy("shift_start", "district", "appeal_id").agg(F.min("exported_at").alias("first"))
+    day_hours = rules.NIGHT_SHIFT_START_HOUR - rules.DAY_SHIFT_START_HOUR
+    lasts = F.when(F.hour("shift_start") == rules.DAY_SHIFT_START_HOUR, day_hours).otherwise(24 - day_hours)
+    known = F.col("first") <= F.col("shift_start") + F.make_dt_interval(hours=lasts + hours_after_shift)
+    return first.groupBy("shift_start", "district").agg(
+        F.count_if(known).alias("reported_n"), F.count(F.lit(1)).alias("final_n"), F.count_if(~known).alias("late_n"),
+        F.max("first").cast("timestamp").alias("complete_at"))

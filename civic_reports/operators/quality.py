@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
 from civic_reports.functions.columns import parse_created
 from civic_reports.operators.crosstab import leading_non_heating
+from civic_reports.operators.incidents import address_key
 from civic_reports.operators.grid import expand, zero_fill
 from civic_reports.operators.periods import row_count
 from civic_reports.session import keep
@@ -65,3 +66,62 @@ def heating_feed_coverage(clean_half_day: DataFrame, feed: DataFrame, district_d
     territories = district_dim.where(F.col("is_territory")).agg(F.collect_list("district")).scalar()
     filled = zero_fill(expand(mornings, territories, "district"), counts, ["morning", "district"], ["feed_n", "primary_n"])
     return filled.select("morning", "district", "feed_n", "primary_n", F.col("_file").isNull().alias("feed_missing"))
+
+
+def geography_conflicts(clean: DataFrame, gazetteer: DataFrame, district_dim: DataFrame) -> DataFrame:
+    """Subdistricts whose appeals carry another district than the gazetteer gives them, or that it lacks.
+
+    The gazetteer's last complete row of a subdistrict counts.  ``subdistrict_n`` counts all the subdistrict's rows in
+    territories, agreeing ones included.
+    """
+    territories = district_dim.where(F.col("is_territory")).select("district")
+    rows = clean.where(F.col("subdistrict") != "").join(territories, "district", "left_semi")
+    counts = rows.groupBy("subdistrict", "district").agg(row_count(rows).alias("n"))
+    expected = gazetteer.where("subdistrict IS NOT NULL AND district IS NOT NULL").groupBy("subdistrict").agg(
+        F.max_by("district", "seq").alias("expected")).replace(rules.DISTRICT_ALIASES, subset="expected")
+    whole = F.sum("n").over(Window.partitionBy("subdistrict"))
+    return (counts.withColumn("subdistrict_n", whole).join(expected, "subdistrict", "left")
+            .where(~F.col("expected").eqNullSafe(F.col("district")))
+            .select("subdistrict", "district", "expected", "n", "subdistrict_n"))
+
+
+def surge_alerts(clean_half_day: DataFrame, past_days: int = 28, least: int = 3, factor: int = 3) -> DataFrame:
+    """Days on which a topic brought a subdistrict far more appeals than the ``past_days`` before.
+
+    ``expected`` and ``spread`` are the mean and the standard deviation of the past daily counts, days without appeals
+    included.  A surge has ``least`` appeals and exceeds expected + factor x spread; this is decided in whole
+    numbers, so a count that only reaches the bound raises no alert.  The first ``past_days`` days have no past.
+    """
+    rows = clean_half_day.where(F.col("day").isNotNull() & (F.col("subdistrict") != "")).withColumn("at", F.unix_date("day"))
+    counts = keep(rows.groupBy("day", "at", "subdistrict", "topic").agg(F.count_distinct("appeal_id").alias("n")))
+    past = Window.partitionBy("subdistrict", "topic").orderBy("at").rangeBetween(-past_days, -1)
+    total, squares = (F.coalesce(F.sum(c).over(past), F.lit(0)) for c in (F.col("n"), F.col("n") * F.col("n")))
+    judged = counts.withColumns({"total": total, "squares": squares})
+    excess = past_days * F.col("n") - F.col("total")
+    variance = past_days * F.col("squares") - F.col("total") * F.col("total")
+    first = counts.agg(F.min("at")).scalar()
+    surge = (F.col("n") >= least) & (excess > 0) & (excess * excess > factor * factor * variance) & (F.col("at") >= first + past_days)
+    return judged.where(surge).select("day", "subdistrict", "topic", "n", (F.col("total") / past_days).alias("expected"),
+                                      (F.sqrt(variance) / past_days).alias("spread"))
+
+
+def two_feed_duplicates(clean_half_day: DataFrame, feed: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Every heating-feed row with the primary heating appeal at its address that is nearest in time, if any.
+
+    Rows match when their creation times are at most ``within_hours`` apart.  Times are cut into slots of that length,
+    and a feed row meets only the appeals of its own slot and the two next to it.
+    """
+    span = within_hours * 3_600_000_000
+    place, at = address_key("address").alias("place"), F.unix_micros("created_at").alias("at")
+    slot = F.floor(F.col("at") / span)
+    primary = clean_half_day.where("is_heating").select(place, at, "appeal_id", F.col("created_at").alias("primary_created_at")).distinct()
+    asked = feed.where(F.col("created_at").isNotNull()).select(place, at).where("place IS NOT NULL").distinct()
+    asked = asked.select("place", F.col("at").alias("asked"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    apart = F.abs(F.col("at") - F.col("asked"))
+    found = (asked.join(primary.withColumn("slot", slot), ["place", "slot"]).where(apart <= span).groupBy("place", "asked")
+             .agg(F.min(F.struct(apart.alias("apart"), "primary_created_at", "appeal_id")).alias("near"),
+                  F.count_distinct("appeal_id").alias("n_matches")))
+    rows = feed.select("export_file", "row_no", "ticket_no", place, F.unix_micros("created_at").alias("asked"))
+    return rows.join(found, ["place", "asked"], "left").select(
+        "export_file", "row_no", "ticket_no", "near.appeal_id", "near.primary_created_at",
+        F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_reports import rules
-from civic_reports.operators import (crosstab, history, incidents, quality, ranking, resolve, review, sampling, state,
+from civic_reports.operators import (crosstab, history, incidents, outcomes, quality, ranking, resolve, review, sampling, state,
                                      sketches, status, summary, topics, totals, worklist)
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators import periods
@@ -358,6 +358,45 @@ def open_backlog_daily(spark, base):
     return history.open_backlog_daily(daily_exported(spark, base), Inputs(spark, base).district_dim)
 
 
+def closing_times(spark, base):
+    """Share of each organisation's appeals closed within 1, 3 and 7 days."""
+    return outcomes.closing_times(daily_exported(spark, base))
+
+
+def returning_faults(spark, base):
+    """Closed appeals per organisation and topic, and how many were followed by a new one at the same address."""
+    last_export = Inputs(spark, base).appeals.agg(F.max("exported_at")).scalar()
+    return outcomes.returning_faults(daily_exported(spark, base), last_export)
+
+
+def shift_restatements(spark, base):
+    """Appeals that each shift report knew, and those exported only later."""
+    t = Inputs(spark, base)
+    return history.shift_restatements(clean_appeals(t.appeals, t.address_registry, rules.HALF_DAY, extra_columns=("exported_at",)))
+
+
+def surge_alerts(spark, base):
+    """Days on which a topic brought a subdistrict far more appeals than the four weeks before."""
+    return quality.surge_alerts(half_day(spark, base))
+
+
+def geography_conflicts(spark, base):
+    """Subdistricts whose appeals carry another district than the gazetteer gives them."""
+    t = Inputs(spark, base)
+    return quality.geography_conflicts(periodic(spark, base), t.gazetteer, t.district_dim)
+
+
+def two_feed_duplicates(spark, base):
+    """Heating-feed tickets that the primary export seems to hold too."""
+    return quality.two_feed_duplicates(half_day(spark, base), heating_feed(spark, base))
+
+
+def two_feed_digest(spark, base):
+    """Leading topics and the heating feed by territory, and by subdistrict within each territory."""
+    return crosstab.two_feed_digest(counted(periodic(spark, base), "topic", "district", "subdistrict"), heating_feed(spark, base),
+                                    Inputs(spark, base).district_dim)
+
+
 def address_incidents(spark, base):
     """Appeals on one topic at one address grouped into incidents."""
     return incidents.address_incidents(periodic(spark, base))

@@ -721,6 +721,96 @@ SELECT d.morning, t.district,
        d.morning NOT IN (SELECT morning FROM files WHERE morning IS NOT NULL) AS feed_missing
 FROM days d, district_dim t WHERE t.is_territory"""
 
+_COURSES = f"""WITH {clean_cte('daily')},
+l AS (SELECT * FROM s5 QUALIFY row_number() OVER (PARTITION BY appeal_id ORDER BY exported_at DESC, export_file DESC, row_no DESC) = 1),
+c AS (SELECT appeal_id, min(created_at) AS created, min(exported_at) FILTER (WHERE status = 'Закрыто') AS closed,
+             max(exported_at) AS seen FROM s5 GROUP BY appeal_id),
+a AS (SELECT c.*, l.responsible, l.topic, nullif({trim_ws('lower(l.address)')}, '') AS place FROM c JOIN l USING (appeal_id))"""
+
+# 1 - c / r multiplied through its logarithm; 0 where all appeals at risk were closed.
+CLOSING_TIMES = f"""{_COURSES},
+d AS (SELECT responsible, closed IS NOT NULL AS is_closed, epoch_us(coalesce(closed, seen)) - epoch_us(created) AS u
+      FROM a WHERE responsible IS NOT NULL AND created IS NOT NULL AND coalesce(closed, seen) >= created),
+t AS (SELECT responsible, u, count(*) FILTER (WHERE is_closed) AS c, count(*) AS m FROM d GROUP BY ALL),
+s AS (SELECT *, sum(m) OVER (PARTITION BY responsible ORDER BY u DESC) AS r FROM t),
+n AS (SELECT responsible, k AS limit_days, sum(m) AS n_appeals, coalesce(sum(m) FILTER (WHERE u >= k * 86400000000), 0) AS watched_n,
+             CASE WHEN count(*) FILTER (WHERE c = r AND u <= k * 86400000000) > 0 THEN 0.0
+                  ELSE exp(coalesce(sum(CASE WHEN c < r THEN ln(1 - c / r) END) FILTER (WHERE u <= k * 86400000000), 0)) END AS p
+      FROM s, (VALUES (1), (3), (7)) v(k) GROUP BY ALL)
+SELECT responsible, limit_days, n_appeals, watched_n, CASE WHEN watched_n > 0 OR p = 0 THEN 1 - p END AS closed_share FROM n"""
+
+RETURNING_FAULTS = f"""{_COURSES}
+SELECT responsible, topic, count(*) AS closed_n, count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM a b WHERE b.place = a.place AND b.topic = a.topic AND b.appeal_id <> a.appeal_id
+                             AND b.created > a.closed AND b.created <= a.closed + INTERVAL 336 HOUR)) AS returned_n
+FROM a WHERE responsible IS NOT NULL AND place IS NOT NULL
+         AND closed <= (SELECT max(exported_at) FROM appeals) - INTERVAL 336 HOUR
+GROUP BY responsible, topic"""
+
+SHIFT_RESTATEMENTS = f"""WITH {clean_cte('half_day')},
+x AS (SELECT appeal_id, district, exported_at,
+             CASE WHEN hour(created_at) < 8 THEN CAST(created_at AS DATE) - 1 + INTERVAL 17 HOUR
+                  WHEN hour(created_at) < 17 THEN CAST(created_at AS DATE) + INTERVAL 8 HOUR
+                  ELSE CAST(created_at AS DATE) + INTERVAL 17 HOUR END AS shift_start
+      FROM s5 WHERE created_at IS NOT NULL),
+f AS (SELECT shift_start, district, appeal_id, min(exported_at) AS e,
+             CASE hour(shift_start) WHEN 8 THEN shift_start + INTERVAL 10 HOUR ELSE shift_start + INTERVAL 16 HOUR END AS made
+      FROM x GROUP BY shift_start, district, appeal_id)
+SELECT shift_start, district, count(*) FILTER (WHERE e <= made) AS reported_n, count(*) AS final_n,
+       count(*) FILTER (WHERE e > made) AS late_n, max(e) AS complete_at
+FROM f GROUP BY shift_start, district"""
+
+SURGE_ALERTS = f"""WITH {clean_cte('half_day')},
+r AS (SELECT * FROM clean WHERE day IS NOT NULL AND subdistrict <> ''),
+c AS (SELECT day, subdistrict, topic, count(DISTINCT appeal_id) AS n FROM r GROUP BY ALL),
+j AS (SELECT c.day, c.subdistrict, c.topic, c.n, coalesce(sum(p.n), 0) AS s, coalesce(sum(p.n * p.n), 0) AS q
+      FROM c LEFT JOIN c p ON p.subdistrict = c.subdistrict AND p.topic IS NOT DISTINCT FROM c.topic
+                           AND p.day BETWEEN c.day - 28 AND c.day - 1 GROUP BY ALL)
+SELECT day, subdistrict, topic, n, s / 28 AS expected, sqrt(28 * q - s * s) / 28 AS spread
+FROM j WHERE n >= 3 AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s) AND day >= (SELECT min(day) FROM r) + 28"""
+
+GEOGRAPHY_CONFLICTS = f"""WITH {clean_cte('periodic')},
+r AS (SELECT c.subdistrict, c.district FROM clean c JOIN district_dim d ON c.district = d.district AND d.is_territory
+      WHERE c.subdistrict <> ''),
+g AS (SELECT subdistrict, CASE WHEN district IN ('НАО', 'ТАО') THEN 'ТиНАО' ELSE district END AS expected FROM gazetteer
+      WHERE subdistrict IS NOT NULL AND district IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY subdistrict ORDER BY seq DESC) = 1)
+SELECT r.subdistrict, r.district, g.expected, count(*) AS n,
+       (SELECT count(*) FROM r o WHERE o.subdistrict = r.subdistrict) AS subdistrict_n
+FROM r LEFT JOIN g USING (subdistrict) WHERE g.expected IS DISTINCT FROM r.district GROUP BY ALL"""
+
+TWO_FEED_DUPLICATES = f"""WITH {clean_cte('half_day')},
+p AS (SELECT appeal_id, created_at, {trim_ws('lower(address)')} AS place FROM clean WHERE is_heating AND created_at IS NOT NULL),
+h AS (SELECT export_file, row_no, ticket_no, {parse_created("created_at")} AS t, {trim_ws('lower(address)')} AS place
+      FROM heating_appeals WHERE row_no > 7),
+k AS (SELECT DISTINCT place, t FROM h WHERE place <> '' AND t IS NOT NULL),
+m AS (SELECT k.place, k.t, p.appeal_id, p.created_at AS c FROM k JOIN p ON p.place = k.place
+             AND p.created_at BETWEEN k.t - INTERVAL 24 HOUR AND k.t + INTERVAL 24 HOUR),
+b AS (SELECT place, t, appeal_id, c, abs(epoch_us(c) - epoch_us(t)) AS apart,
+             (SELECT count(DISTINCT appeal_id) FROM m o WHERE o.place = m.place AND o.t = m.t) AS n FROM m
+      QUALIFY row_number() OVER (PARTITION BY place, t ORDER BY apart, c, appeal_id) = 1)
+SELECT h.export_file, h.row_no, h.ticket_no, b.appeal_id, b.c AS primary_created_at, coalesce(b.n, 0) AS n_matches
+FROM h LEFT JOIN b ON h.place = b.place AND h.t = b.t"""
+
+TWO_FEED_DIGEST = f"""WITH {clean_cte('periodic')},
+top AS (SELECT topic FROM clean WHERE topic <> 'Пуск отопления' GROUP BY topic ORDER BY count(*) DESC, topic LIMIT 10),
+shown AS (SELECT topic FROM top UNION ALL SELECT 'Пуск отопления'),
+r AS (SELECT topic, district, subdistrict FROM clean WHERE topic IN (SELECT topic FROM shown)
+      UNION ALL SELECT 'Пуск отопления', CASE WHEN district IN ('НАО', 'ТАО') THEN 'ТиНАО' ELSE district END, subdistrict
+      FROM heating_appeals WHERE row_no > 7 AND district IS NOT NULL),
+terr AS (SELECT district FROM district_dim WHERE is_territory),
+x AS (SELECT 'Город' AS section, topic, CASE WHEN district IN (SELECT district FROM terr) THEN district END AS place FROM r
+      UNION ALL SELECT district, topic, subdistrict FROM r WHERE district IN (SELECT district FROM terr)),
+places AS (SELECT DISTINCT section, place FROM x WHERE place IS NOT NULL UNION SELECT 'Город', district FROM terr),
+cells AS (SELECT p.section, s.topic, p.place, (SELECT count(*) FROM x WHERE x.section = p.section AND x.topic = s.topic AND x.place = p.place) AS n
+          FROM places p, shown s),
+rt AS (SELECT v.section, s.topic, (SELECT count(*) FROM x WHERE x.section = v.section AND x.topic = s.topic) AS n
+       FROM (SELECT district AS section FROM terr UNION ALL SELECT 'Город') v, shown s)
+SELECT section, 'cell' AS row_kind, topic, place, n FROM cells
+UNION ALL SELECT section, 'row_total', topic, 'Итого', n FROM rt
+UNION ALL SELECT section, 'col_total', 'Итого', place, sum(n) FROM cells GROUP BY section, place
+UNION ALL SELECT section, 'grand_total', 'Итого', 'Итого', sum(n) FROM rt GROUP BY section"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "clean_appeals_periodic": CLEAN_APPEALS_PERIODIC,
@@ -788,4 +878,11 @@ QUERIES = {
     "open_backlog_daily": OPEN_BACKLOG_DAILY,
     "address_incidents": ADDRESS_INCIDENTS,
     "heating_feed_coverage": HEATING_FEED_COVERAGE,
+    "closing_times": CLOSING_TIMES,
+    "returning_faults": RETURNING_FAULTS,
+    "shift_restatements": SHIFT_RESTATEMENTS,
+    "surge_alerts": SURGE_ALERTS,
+    "geography_conflicts": GEOGRAPHY_CONFLICTS,
+    "two_feed_duplicates": TWO_FEED_DUPLICATES,
+    "two_feed_digest": TWO_FEED_DIGEST,
 }
