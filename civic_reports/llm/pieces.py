@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from civic_reports.llm.words import BASE, mix, powers, running_sums, text_blocks
 
 SPACE = 0x2581
+#: Units of more letters are searched one by one, in stretches of so many letters.
+LONG_UNIT = 4096
 #: Encoded units that a Python worker remembers before it starts afresh.
 MEMORY = 1_000_000
 #: Bytes of text encoded at once: the more, the fewer units are new in each block.
@@ -174,6 +176,41 @@ class PieceVocabulary:
             where[on] -= self.lengths[out[on, k]]
         return out
 
+    def _search_long(self, sums: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+        """As `_search`, for units of very many letters, of which there are few: one unit after the other.
+
+        The pieces in a stretch of the unit are looked up at once, and the way through it visits only places where one ends.
+        """
+        inverse, out = powers(len(sums))[1], np.full((len(start), length), -1)
+        for row, at in enumerate(start.tolist()):
+            best, piece, can_meet = [0.0] + [-np.inf] * length, [-1] * (length + 1), {}
+            for low in range(0, length, LONG_UNIT):
+                steps = []
+                for size in np.unique(self.lengths).tolist():
+                    end = np.arange(max(low + 1, size), min(low + LONG_UNIT, length) + 1)
+                    begin = at + end - size
+                    found = self.find((sums[begin + size] - sums[begin]) * inverse[begin])
+                    steps.append(np.stack([end, end - size, found])[:, found >= 0])
+                steps = np.concatenate(steps, axis=1)
+                steps = steps[:, np.lexsort((steps[1], steps[0]))]
+                for end, begin, new, gain in zip(*steps.tolist(), self.scores[steps[2]].tolist()):
+                    if best[begin] + gain <= best[end]:
+                        continue
+                    if begin and self.merged:
+                        pair = piece[begin], new
+                        if pair not in can_meet:
+                            can_meet[pair] = bool(self.neighbours(np.array(pair[:1]), np.array(pair[1:]))[0])
+                        if not can_meet[pair]:
+                            continue
+                    best[end], piece[end] = best[begin] + gain, new
+            where = length
+            for k in range(length):
+                if where <= 0:
+                    break
+                out[row, k] = piece[where]
+                where -= int(self.lengths[piece[where]])
+        return out
+
     def _encode_units(self, points: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all units in turn, their number for each unit)."""
         units, counts, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
@@ -187,7 +224,8 @@ class PieceVocabulary:
             same = np.flatnonzero(covered & (lengths == length))
             rows = max(1, (1 << 20) // length)
             for low in range(0, len(same), rows):
-                found = self._search(sums, start[same[low : low + rows]], length)[:, ::-1]
+                search = self._search_long if length > LONG_UNIT else self._search
+                found = search(sums, start[same[low : low + rows]], length)[:, ::-1]
                 tokens.append(self.ids[found[found >= 0]])
                 units.append(same[low : low + rows])
                 counts.append((found >= 0).sum(1))
