@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +118,8 @@ def test_benchmark_items_are_found(spark):
     docs += [(100, None, 1), (101, "", 1), (None, "x", 1)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, item_id long")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(50, None), (51, ""), (52, "x")], "item_id long, text string")
-    found = benchmark_matches(docs, benchmark).collect()
+    assert [(r.doc_id, r.first_word, r.n_words) for r in benchmark_matches(docs, benchmark).where("item_id = 52").collect()] == [(None, 0, 1)]
+    found = benchmark_matches(docs, benchmark, least_words=5).collect()
     assert {(r.doc_id, r.item_id) for r in found} == planted
     assert all(r.similarity >= 0.75 and r.n_words == len(items[r.item_id]) for r in found)
     left = without_benchmark(docs, benchmark)
@@ -125,6 +128,31 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_matches(docs.where(F.lit(False)), benchmark).count() == 0
 
 
+def test_benchmark_matches_equal_a_search_of_all_windows(spark):
+    """Few different words, so that items of one to eight words turn up everywhere, whole and in part."""
+    draw = random.Random(12)
+    text = lambda n: [draw.choice("abc") for _ in range(n)]
+    items, docs = [text(draw.randint(1, 8)) for _ in range(40)], [text(draw.randint(0, 40)) for _ in range(40)]
+
+    def likeness(item, window):
+        bags = [Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in (item, window)]
+        return (bags[0] & bags[1]).total() / max((bags[0] | bags[1]).total(), 1)
+
+    expected = {}
+    for (i, item), (d, doc) in itertools.product(enumerate(items), enumerate(docs)):
+        if len(item) < 5:
+            alike = float(any(doc[k : k + len(item)] == item for k in range(len(doc) - len(item) + 1)))
+        else:
+            alike = max((likeness(item, doc[k : k + len(item)]) for k in range(len(doc) - 4)), default=0)
+        if alike >= 0.75:
+            expected[d, i] = round(alike, 9)
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    found = benchmark_matches(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert len({i for _, i in expected}) > 20
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    assert all(docs[r.doc_id][r.first_word : r.first_word + r.n_words] == items[r.item_id] for r in found if r.similarity == 1 and r.n_words < 9 - 4)
+
+
 def test_edited_benchmark_items_are_all_found(spark):
     """Copies with one to five changed words, in the middle or anywhere, as far as they are similar enough."""
     draw = random.Random(4)
