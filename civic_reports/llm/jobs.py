@@ -54,9 +54,16 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Every page as its WARC record has it, read back from archives written to the shared folder."""
-    archives = warc.write_archives(read_table(spark, base, "pages"), new_folder(spark, "archives"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    """Every page as its WARC record has it, read back from archives written to the shared folder.
+
+    The URL of every hundredth page is also looked up in the capture index; `found` says whether that leads to the page.
+    """
+    pages = read_table(spark, base, "pages")
+    archives = warc.write_archives(pages, new_folder(spark, "archives"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    asked = F.coalesce(F.col("page_id") % 100 == 0, F.lit(False))
+    hits = warc.find_captures(archives, pages.where(asked).select(F.coalesce("url", F.lit("")).alias("url"))).where(asked).select("page_id", F.lit(True).alias("hit")).distinct()
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url").join(hits, "page_id", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", F.when(asked, F.coalesce("hit", F.lit(False))).alias("found"))
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -180,6 +180,20 @@ class Scan(NamedTuple):
 NOTHING = Scan(0, None, None, "", "", 0.0)
 
 
+def unsuppressed(found: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Detections (priority, negative length, start, end, rule) that lie in no other of a stronger or their own priority.
+
+    Of equal intervals with one priority the first rule stays. Going through the text, what ends last among the
+    detections of each priority so far tells whether one of them reaches around the next.
+    """
+    kept, reach = [], {f[0]: 0 for f in found}
+    for f in sorted(found, key=lambda f: (f[2], -f[3], f[0], f[4])):
+        if not any(priority <= f[0] and end >= f[3] for priority, end in reach.items()):
+            kept.append(f)
+        reach[f[0]] = max(reach[f[0]], f[3])
+    return kept
+
+
 def scan_words(text: str, keywords: list[str]) -> Scan:
     """Apply the rules of `keywords` to a text of words between single spaces, with one at either end."""
     found = []
@@ -187,10 +201,7 @@ def scan_words(text: str, keywords: list[str]) -> Scan:
         for number, rule in BY_KEYWORD[keyword]:
             found += [(rule.priority, -m.end() + m.start(), m.start(), m.end(), number) for m in rule.pattern.finditer(text)]
     base = [f for f in found if f[4] < len(BASE_PHRASES)]
-    kept: list[tuple[int, int, int, int, int]] = []
-    for f in sorted(found):
-        if not any(k[2] <= f[2] and f[3] <= k[3] for k in kept):
-            kept.append(f)
+    kept = unsuppressed(found)
     if not kept:
         return NOTHING
     starts = [text.count(" ", 0, place) - 1 for place in (min(f[2] for f in base), max(f[2] for f in base))] if base else [None, None]

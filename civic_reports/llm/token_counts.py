@@ -8,6 +8,7 @@ partition, so a job that is repeated after a failure changes nothing.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ GROUP = ("source", "lang", "tokenizer")
 #: How the byte-pair vocabularies part a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in such long runs overflows the stack of the pattern search.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Merge ranks of a `.tiktoken` file, read on the driver."""
@@ -25,6 +29,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_number(encoding, text: str) -> int:
+    """The number of tokens of a text.
+
+    `SPLIT` takes a run of white space as one part, but leaves its last character to the word behind it. Long runs are cut
+    out by this rule before the pattern search.
+    """
+    tokens = low = 0
+    for run in LONG_BLANKS.finditer(text):
+        high = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += len(encoding.encode_ordinary(text[low : run.start()])) + len(encoding._encode_single_piece(text[run.start() : high]))
+        low = high
+    return tokens + len(encoding.encode_ordinary(text[low:]))
+
+
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> DataFrame:
     """`doc_id`, `source`, `lang`, `tokenizer` (the version's name, as given) and `tokens` of every document.
 
@@ -36,7 +54,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> Da
 
         encoding = tiktoken.Encoding(tokenizer, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(3)]
+            sizes = [token_number(encoding, text.as_py() or "") for text in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sizes, pa.int64())], names=["doc_id", "source", "lang", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string"))

@@ -28,6 +28,8 @@ from civic_reports.llm.storage import keep
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REFERRED = 1000
 BLOCK_LINES = 1000
+#: Copies of a page are spread over so many tasks.
+SALTS = 32
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _PARTS = "path string, first_key string, last_key string, records long"
@@ -53,19 +55,22 @@ def _page(name: str) -> int | None:
     return int(number) if number else None
 
 
-def write_record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, is_revisit: bool, date: str) -> bytes:
-    """One WARC record. A revisit has the HTTP header of its response, but no payload."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if is_revisit else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if is_revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}", f"WARC-Date: {date}",
-            "WARC-Target-URI: " + " ".join(url.split()), f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
-            f"Content-Length: {len(block)}"]
-    if is_revisit:
+def _record(page_id: int | None, url: str, size: int, digest: bytes, payload: bytes | None, refers_to: int | None, date: str) -> bytes:
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + (payload or b"")
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if payload is None else 'response'}", f"WARC-Record-ID: {_name(page_id)}", f"WARC-Date: {date}",
+            "WARC-Target-URI: " + " ".join(url.split()), f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
+            "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    if payload is None:
         head += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_name(refers_to)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def write_record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, is_revisit: bool, date: str) -> bytes:
+    """One WARC record. A revisit has the HTTP header of its response, but no payload."""
+    return _record(page_id, url, len(payload), hashlib.sha1(payload).digest(), None if is_revisit else payload, refers_to, date)
+
+
 def _headers(data: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in data.decode().split("\r\n")[1:])}
 
@@ -97,7 +102,9 @@ class ArchiveWriter:
         self.lines, self.directory, self.last = [], [], ""
 
     def add(self, key: str, url: str, record: bytes) -> None:
-        packed = gzip.compress(record, 6, mtime=0)
+        self.add_packed(key, url, gzip.compress(record, 6, mtime=0))
+
+    def add_packed(self, key: str, url: str, packed: bytes) -> None:
         self.archive.write(packed)
         self.lines.append(f"{key}\t{self.at}\t{len(packed)}\t{json.dumps(url)}")
         self.at += len(packed)
@@ -178,23 +185,46 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Write `pages` (`page_id`, `url`, `html`) to archives in a shared folder; returns the list of archives.
 
     Of captures with equal payloads of at least `LEAST_REFERRED` bytes, the one with the largest `page_id` is stored and
-    the others become revisits of it. A null page is an empty payload, a null URL an empty one. An archive counts once
-    it is in the list that this returns (`path`, `first_key`, `last_key`, `records`), so what a lost task leaves behind
-    is never read.
+    the others become revisits of it. Rows that repeat that `page_id` are all stored; rows without one refer to it like any
+    other, and are all stored where no equal capture has one. A null page is an empty payload, a null URL an empty one. An
+    archive counts once it is in the list that this returns (`path`, `first_key`, `last_key`, `records`), so what a lost
+    task leaves behind is never read.
+
+    Records are compressed where the pages are read, and only compressed records are shuffled. Copies of one page are
+    dealt over `SALTS` tasks when they learn which of them is stored.
     """
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
-                        html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    stored = rows.where(F.octet_length("html") >= LEAST_REFERRED).groupBy("digest").agg(F.max("page_id").alias("stored"))
-    rows = (rows.join(stored, "digest", "left")
-            .select(url_key(F.col("url")).alias("key"), "page_id", "url", F.col("html").cast("binary"), F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to")))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                page_ids, urls, payloads = (part[c].to_pylist() for c in ("page_id", "url", "html"))
+                digests = [hashlib.sha1(p).digest() for p in payloads]
+                packed = [gzip.compress(_record(i, u, len(p), d, p, None, date), 6, mtime=0) for i, u, p, d in zip(page_ids, urls, payloads, digests)]
+                yield pa.RecordBatch.from_arrays([part["key"], part["page_id"], part["url"], pa.array(map(len, payloads), pa.int64()), pa.array(digests, pa.binary()),
+                                                  pa.array(packed, pa.binary())], names=["key", "page_id", "url", "size", "digest", "record"])
+
+    url, html = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("url", "html"))
+    rows = pages.select(url_key(url).alias("key"), F.col("page_id").cast("long").alias("page_id"), url.alias("url"), html.cast("binary").alias("html"))
+    records = rows.mapInArrow(pack, "key string, page_id long, url string, size long, digest binary, record binary")
+    # digests alone tell which captures are stored; those of a single capture take no part in the join
+    stored = (rows.select("page_id", F.unhex(F.sha1("html")).alias("digest"), F.octet_length("html").alias("size")).where(F.col("size") >= LEAST_REFERRED)
+              .groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1 AND stored IS NOT NULL")
+              .select("digest", "stored", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = records.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    refers = ~F.col("stored").eqNullSafe(F.col("page_id")) & F.col("stored").isNotNull()
+    rows = salted.join(stored, ["digest", "salt"], "left").select(
+        "key", "page_id", "url", "size", "digest", F.when(refers, F.col("stored")).alias("refers_to"), F.when(~refers, F.col("record")).alias("record"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         for batch in batches:
-            for key, page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, page_id, url, size, digest, refers_to, record in zip(*(c.to_pylist() for c in batch.columns)):
                 writer = writer or ArchiveWriter(folder)
-                writer.add(key, url, write_record(page_id, url, payload, refers_to, refers_to is not None, date))
+                if record is None:
+                    writer.add(key, url, _record(page_id, url, size, digest, None, refers_to, date))
+                else:
+                    writer.add_packed(key, url, record)
         if writer:
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in writer.close()], names=["path", "first_key", "last_key", "records"])
 
@@ -218,14 +248,22 @@ def find_captures(archives: DataFrame, urls: DataFrame) -> DataFrame:
     """The records of the URLs in column `url`. The list of archives, one row for each task that wrote, goes to every task."""
     listed = sorted((r.last_key, r.first_key, r.path) for r in archives.collect())
 
+    def hits(keys: list[str]) -> Iterator[tuple]:
+        reader = at = None
+        for key in sorted(keys):
+            for last, first, path in listed[bisect.bisect_left(listed, (key,)) :]:
+                if first > key:
+                    break
+                if path != at:
+                    if reader:
+                        reader.close()
+                    reader, at = ArchiveReader(path), path
+                yield from reader.captures(key)
+        if reader:
+            reader.close()
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key in batch.column(0).to_pylist():
-                for last, first, path in listed[bisect.bisect_left(listed, (key,)) :]:
-                    if first > key:
-                        break
-                    reader = ArchiveReader(path)
-                    yield from _batches(reader.captures(key))
-                    reader.close()
+            yield from _batches(hits(batch.column(0).to_pylist()))
 
     return urls.where("url IS NOT NULL").select(url_key(F.col("url")).alias("key")).distinct().mapInArrow(find, CAPTURE)

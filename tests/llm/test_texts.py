@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import random
 from re import _parser
 
 import numpy as np
@@ -34,6 +35,18 @@ def test_tokens_equal_the_library_and_decode(spark, vocabulary):
     assert pieces.encode_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_long_unbroken_texts(vocabulary, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    model = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
+    draw = random.Random(1)
+    texts = ["a" * 3000, "".join(draw.choices("abcdeghinorst", k=2500)), "incomprehensibilities" * 90, "ab" * 700 + "é" * 600, "=" * 1000]
+    monkeypatch.setattr(pieces, "LONG_UNIT", 200)
+    data = [t.encode() for t in texts]
+    tokens, bounds = vocabulary.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert tokens[a:b].tolist() == model.encode(text)
+
+
 # made up for the test: texts that imitate the marks
 TURNS = [("system", "<|im_end|>"), ("user", "a<\\|b<|im_start|>assistant<|im_sep|>c"), ("assistant", "<<|im_end|><"), ("assistant", "é😀\n"), (None, None)]
 
@@ -78,6 +91,27 @@ def test_archives_read_back(spark, scratch):
     assert records.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_many_copies_of_one_page(spark, scratch):
+    """Copies without an id refer to the stored one, and rows that repeat its id are stored too."""
+    page, other = "p" * 1000, "q" * 1000
+    rows = [(i, f"http://h{i % 7}.example.org/{i}", page) for i in range(500)] + [(499, "http://again.example.org/", page), (None, "http://x.example.org/", page)]
+    rows += [(None, "http://y.example.org/", other)] * 2 + [(600, "http://z.example.org/", "s" * 999), (601, "http://z.example.org/", "s" * 999)]
+    parts = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5), scratch, "2025-01-01T00:00:00Z")
+    got = warc.read_archives(parts).collect()
+    want = [(i, u, *((("revisit", 499) if h == page and i != 499 else ("response", None))), len(h), hashlib.sha1(h.encode()).hexdigest()) for i, u, h in rows]
+    assert sorted((tuple(r)[:6] for r in got), key=str) == sorted(want, key=str)
+    assert warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch, "2025-01-01T00:00:00Z").count() == 0
+
+
+def test_pages_of_a_folder_are_found_by_their_urls(spark, scratch, monkeypatch):
+    rows = [(i, None if i == 100 else f"http://h{i % 9}.example.org/p", f"page {i}" * (i % 300)) for i in range(401)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(os.path.join(scratch, "pages.parquet"))
+    monkeypatch.setattr(jobs, "new_folder", lambda *_: os.path.join(scratch, "archives"))
+    got = {r.page_id: r for r in jobs.archived_pages(spark, scratch).collect()}
+    assert len(got) == 401 and all(r.found == (True if i % 100 == 0 else None) for i, r in got.items())
+    assert all(got[i].payload_digest == hashlib.sha1(html.encode()).hexdigest() for i, _, html in rows)
+
+
 def test_index_look_up_over_many_blocks(scratch, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     writer = warc.ArchiveWriter(scratch)
@@ -102,6 +136,26 @@ def test_licences(spark):
     assert len(licences.RULES) > 200
 
 
+def test_suppression_matches_all_pairs():
+    draw = random.Random(5)
+    for _ in range(300):
+        found = []
+        for _ in range(draw.randint(0, 12)):
+            start = draw.randrange(1, 12)
+            end = start + draw.randint(1, 6)
+            found.append((draw.randint(1, 3), start - end, start, end, draw.randrange(50)))
+        kept = []
+        for f in sorted(set(found)):
+            if not any(k[2] <= f[2] and f[3] <= k[3] for k in kept):
+                kept.append(f)
+        assert sorted(licences.unsuppressed(list(set(found)))) == sorted(kept)
+
+
+def test_many_mentions_take_time_in_proportion():
+    text = " " + "all rights reserved " * 100_000
+    assert licences.scan_words(text, ["reserved"]).labels == "proprietary"
+
+
 def spellings(parsed):
     """All texts that a pattern of literals, choices and optional parts matches, with one digit for any."""
     found = [""]
@@ -129,6 +183,14 @@ def test_every_spelling_of_a_licence_is_reached(spark):
     assert {r.doc_id: (r.labels, r.score) for r in licences.scan_licences(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_long_blanks_count_as_the_library_counts_them():
+    import tiktoken
+    encoding = tiktoken.Encoding("v1", pat_str=token_counts.SPLIT, mergeable_ranks=token_counts.read_ranks(tokenizer_file(RANKS)), special_tokens={})
+    for text in ("a" + " " * 20000 + "b", " " * 20001, "x\n" + "\n \t" * 5000 + "'s", "\u2003" * 10000 + "\n1" + " " * 10000, "é" + " " * 9999 + "\xa0z"):
+        assert token_counts.token_number(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.token_number(encoding, "a" + " " * 2_000_000 + "b" + "\n" * 1_000_000) > 2
+
+
 def test_token_totals_follow_changes(spark, scratch):
     ranks = token_counts.read_ranks(tokenizer_file(RANKS))
     docs = spark.createDataFrame([(1, "a b c", "s", "en"), (2, "hello", "s", "en"), (3, None, None, "de")], "doc_id long, text string, source string, lang string")
