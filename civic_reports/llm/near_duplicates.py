@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                      F.first("codes").alias("codes"), F.first("n_shingles").alias("n_shingles")))
     codes = sets.select("id", "codes")
 
-    entries = sets.select("id", F.posexplode("bands").alias("band", "bucket"))
+    entries = sets.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     members = keep(entries.join(leaders, "bucket"))
 
@@ -239,17 +239,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     to_leader = keep(_confirmed(likely(stars), shingle_sets))
 
     known = _labels(to_leader)
-    rest = (members.where("id <> leader AND id <> last").join(known, "id", "left")
-            .join(known.toDF("leader", "first"), "leader", "left")
-            .select("bucket", "band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("first", "leader").alias("first"))
-            .withColumn("tied", F.col("component") == F.col("first")))
-    rest = rest.join(sets.select("id", "codes", "bands", "n_shingles"), "id")
+    # kept in narrow rows: it is read three times, and large plans cost the driver memory
+    rest = keep(members.where("id <> leader AND id <> last").join(known, "id", "left")
+                .join(known.toDF("leader", "first"), "leader", "left")
+                .select("bucket", "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"), F.coalesce("first", "leader").alias("first"))
+                .withColumn("tied", F.col("component") == F.col("first")).drop("first"))
     loose = lambda c: F.sum(F.when(~F.col("tied"), c).otherwise(0))
     parts = lambda n, shingles: F.ceil(F.greatest(n / TILE, shingles / TILE_SHINGLES))
     sizes = (rest.groupBy("bucket").agg(parts(loose(F.lit(1)), loose(F.col("n_shingles"))).alias("lefts"),
                                         parts(F.count("*"), F.sum("n_shingles")).alias("rights"), F.count("*").alias("total"))
              .where("lefts > 0 AND total > 1").drop("total"))
-    rest = rest.join(sizes, "bucket")
+    rest = rest.join(sizes, "bucket").join(sets.select("id", "codes", "bands"), "id")
     place = F.xxhash64("id")
     item = F.struct("id", "component", "tied", "codes", "bands").alias("item")
     left = rest.where("NOT tied").select("bucket", "band", F.pmod(place, "lefts").alias("i"), F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("j"), F.lit(True).alias("is_left"), item)
@@ -257,13 +257,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tiles = left.union(right).groupBy("bucket", "i", "j", "band").agg(
         F.collect_list(F.when(F.col("is_left"), F.col("item"))).alias("left"),
         F.collect_list(F.when(~F.col("is_left"), F.col("item"))).alias("right"))
-    in_tiles = tiles.mapInArrow(_likely_in_tiles, "bucket long, i long, j long, id long, component long")
+    in_tiles = keep(tiles.mapInArrow(_likely_in_tiles, "bucket long, i long, j long, id long, component long"))
     in_tiles = in_tiles.join(shingle_sets, "id").groupBy(*_TILE).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets"))
     across = in_tiles.select("sets").mapInArrow(_links_in_tiles, "a long, b long").distinct()
 
     for end in ("a", "b"):
         to_leader = to_leader.join(known.toDF(end, f"label_{end}"), end, "left").withColumn(f"label_{end}", F.coalesce(f"label_{end}", end))
-    joined = connected_components(to_leader.select("label_a", "label_b").where("label_a <> label_b").union(across))
+    joined = connected_components(keep(across).union(to_leader.select("label_a", "label_b").where("label_a <> label_b")))
     labelled = sets.select("high", "low", "id").join(known, "id", "left").select("high", "low", F.coalesce("component", "id").alias("label"))
     named = labelled.join(joined.toDF("label", "component"), "label", "left").select("high", "low", F.coalesce("component", "label").alias("component"))
     out = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("high")).alias("high"), "low")
@@ -281,7 +281,7 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     """
     told = docs.where("doc_id IS NOT NULL").withColumn(_ROW, F.xxhash64("doc_id", "text"))
     ids = told.select(_ROW, "doc_id").distinct()
-    classes = near_duplicates(told.select(F.col(_ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(_ROW), "component_id").distinct()
-    kept = classes.join(ids, _ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", _ROW)).alias("first")).select(f"first.{_ROW}")
+    classes = keep(near_duplicates(told.select(F.col(_ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(_ROW), "component_id"))
+    kept = classes.distinct().join(ids, _ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", _ROW)).alias("first")).select(f"first.{_ROW}")
     chosen = told.join(kept, _ROW, "left_semi").dropDuplicates([_ROW]).select(*docs.columns)
     return chosen.union(docs.where("doc_id IS NULL"))
