@@ -31,10 +31,10 @@ def rank_with_ties(counts: DataFrame, n_col: str, partition: list[str] | None =
 
 
 def order_by_domain(df: DataFrame, district_dim: DataFrame) -> DataFrame:
-    """Sort districts in the fixed report order; other texts after them, total rows last."""
+    """Sort districts in the fixed report order; other texts after them, then missing ones, total rows last."""
     with_ord = df.join(district_dim.select("district", F.col("ord").alias("_ord")), "district", "left")
-    is_total = F.col("district") == F.lit(rules.TOTAL)
-    return with_ord.orderBy(is_total.asc(), F.asc_nulls_last("_ord"), F.asc("district")).drop("_ord")
+    is_total = F.col("district").eqNullSafe(F.lit(rules.TOTAL))
+    return with_ord.orderBy(is_total.asc(), F.asc_nulls_last("_ord"), F.asc_nulls_last("district")).drop("_ord")
 
 
 def topic_counts(clean: DataFrame, by: list[str] | None = None) -> DataFrame:

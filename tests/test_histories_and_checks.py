@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from builders import appeals, day, district_dim, registry
 from civic_reports import rules
-from civic_reports.operators import crosstab, history, incidents, quality, topics, totals
+from civic_reports.functions.columns import shift_bounds
+from civic_reports.operators import crosstab, history, incidents, quality, ranking, topics, totals
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.plans import jobs
 from civic_reports.sources.exports import ingest_heating_exports
@@ -101,3 +102,17 @@ def test_totals_without_rows_or_statuses(spark):
     assert len(table) == 15 and set(table.values()) == {0} and ("col_total", rules.TOTAL, "ЦАО") in table
     from civic_reports.operators import summary
     assert [(r.row_kind, r.n) for r in summary.district_rates(clean_appeals(given.limit(0), None, rules.QUARTERLY), dim).collect()] == [("total", 0)]
+
+
+def test_districts_in_report_order(spark):
+    names = ["Посёлок", rules.TOTAL, "Иные", None, "САО", "ЦАО"]
+    table = spark.createDataFrame([(n,) for n in names], "district string")
+    assert [r.district for r in ranking.order_by_domain(table, district_dim(spark)).collect()] == [
+        "ЦАО", "САО", "Иные", "Посёлок", None, rules.TOTAL]
+
+
+def test_bounds_of_the_shift_that_a_report_covers(spark):
+    dates = spark.createDataFrame([(dt.date(2025, 3, 1),)], "day date")
+    morning, evening = dates.select(shift_bounds("day", True), shift_bounds("day", False)).first()
+    assert tuple(morning) == (dt.datetime(2025, 2, 28, 17), dt.datetime(2025, 3, 1, 8))
+    assert tuple(evening) == (dt.datetime(2025, 3, 1, 8), dt.datetime(2025, 3, 1, 17))
