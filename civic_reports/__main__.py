@@ -15,7 +15,7 @@ from civic_reports.session import build_session
 from civic_reports.sources import sinks
 from civic_reports.tables import Inputs
 
-HELPERS = {"periodic", "daily", "half_day", "quarterly", "heating_feed"}
+HELPERS = {"periodic", "daily", "daily_exported", "half_day", "quarterly", "heating_feed", "counted"}
 
 
 def job_names() -> list[str]:

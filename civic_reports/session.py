@@ -64,8 +64,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a local session without the setting gets a temporary one."""
+    """The folder in ``spark.checkpoint.dir``; a session on one machine without the setting gets a temporary one.
+
+    On a cluster the setting is required, since executors can't read each other's temporary folders.
+    """
     if not spark.conf.get("spark.checkpoint.dir", None):
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         return checkpoint_dir(spark, tempfile.mkdtemp(prefix="civic-reports-"))
     return checkpoint_dir(spark)
 
