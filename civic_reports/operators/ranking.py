@@ -142,17 +142,32 @@ def top_subdistricts(clean_quarterly: DataFrame, topics: int = 8, districts: int
         F.col("n").cast("long").alias("n"))
 
 
-def top_addresses(clean_quarterly: DataFrame, topics: int = 8, k: int = 10) -> DataFrame:
-    """Per segment and leading topic, the k most frequent (address, subdistrict, district)."""
-    top = leading_topics(clean_quarterly, topics, by=["segment"])
-    keys = ["address", "subdistrict", "district"]
-    counts = (clean_quarterly.dropna(subset=keys)
-              .join(F.broadcast(top.select("segment", "topic")), ["segment", "topic"], "left_semi")
-              .groupBy("segment", "topic", *keys).agg(row_count(clean_quarterly).alias("n")))
-    spec = Window.partitionBy("segment", "topic").orderBy(F.desc("n"), *[F.asc(c) for c in keys])
+ADDRESS_KEYS = ("address", "subdistrict", "district")
+
+
+def address_counts(clean_quarterly: DataFrame) -> DataFrame:
+    """Rows per segment, topic and complete (address, subdistrict, district)."""
+    rows = clean_quarterly.dropna(subset=list(ADDRESS_KEYS))
+    return rows.groupBy("segment", "topic", *ADDRESS_KEYS).agg(row_count(clean_quarterly).alias("n"))
+
+
+def rank_addresses(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent addresses of each leading topic from their counts."""
+    spec = Window.partitionBy("segment", "topic").orderBy(F.desc("n"), *[F.asc(c) for c in ADDRESS_KEYS])
     ranked = counts.withColumn("rank", F.row_number().over(spec).cast("long")).where(F.col("rank") <= k)
     return ranked.join(top.select("segment", "topic", "topic_rank"), ["segment", "topic"]).select(
-        "segment", "topic_rank", "topic", "rank", *keys, "n")
+        "segment", "topic_rank", "topic", "rank", *ADDRESS_KEYS, "n")
+
+
+def top_addresses(clean_quarterly: DataFrame, topics: int = 8, k: int = 10) -> DataFrame:
+    """Per segment and leading topic, the k most frequent (address, subdistrict, district).
+
+    Counts every address; :func:`civic_reports.operators.sketches.top_addresses` gives the same rows and
+    shuffles only the frequent ones.
+    """
+    top = leading_topics(clean_quarterly, topics, by=["segment"])
+    leading = clean_quarterly.join(F.broadcast(top.select("segment", "topic")), ["segment", "topic"], "left_semi")
+    return rank_addresses(address_counts(leading), top, k)
 
 
 def top_responsibles(clean: DataFrame, days: DataFrame | None = None, topics: int = 3, districts: int = 3,

@@ -282,6 +282,11 @@ def top_addresses(spark, base):
     return ranking.top_addresses(quarterly(spark, base))
 
 
+def frequent_addresses(spark, base):
+    """The ten most frequent addresses as in ``top_addresses``, for inputs whose addresses are too many to shuffle."""
+    return sketches.top_addresses(quarterly(spark, base))
+
+
 def top_responsibles(spark, base):
     """Current-period drill-down from leading topics to districts to organisations."""
     return ranking.top_responsibles(periodic(spark, base))

@@ -862,6 +862,7 @@ QUERIES = {
     "flag_top_bars": FLAG_TOP_BARS,
     "top_subdistricts": TOP_SUBDISTRICTS,
     "top_addresses": TOP_ADDRESSES,
+    "frequent_addresses": TOP_ADDRESSES,
     "flag_top_metrics": FLAG_TOP_METRICS,
     "weekly_summary_backfill": WEEKLY_SUMMARY_BACKFILL,
     "district_worklist": DISTRICT_WORKLIST,

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from civic_reports.operators import sketches
+from civic_reports.operators import ranking, sketches
 from civic_reports.plans import jobs
 from civic_reports.sources import sinks
 
@@ -52,3 +52,39 @@ def test_any_range_from_stored_sketches_of_several_loads(spark, scratch, mid_dir
 def test_windows_without_addresses(spark, small_dir):
     none = sketches.daily_address_sketches(jobs.quarterly(spark, small_dir).limit(0))
     assert sketches.rolling_distinct_addresses(none).count() == 0
+
+
+@pytest.mark.parametrize("tracked", [12, 200, 384, sketches.TRACKED])
+def test_top_addresses_equal_a_full_count(spark, data_root, tracked):
+    """Small sketches miss addresses, so that topics are counted in full; one of 200 holds more than it returns."""
+    for folder in ("odd", "sf0.01"):
+        clean = jobs.quarterly(spark, f"{data_root}/{folder}")
+        want = sorted(map(tuple, ranking.top_addresses(clean).collect()))
+        assert sorted(map(tuple, sketches.top_addresses(clean, tracked=tracked).collect())) == want
+
+
+def _appeals_at(spark, addresses):
+    rows = spark.createDataFrame([(a,) for a in addresses], "address string")
+    return rows.selectExpr("'МКД' AS segment", "'roads' AS topic", "address", "'s' AS subdistrict", "'d' AS district")
+
+
+def test_frequent_addresses_are_proven_by_the_bound(spark, monkeypatch):
+    """Three busy addresses among thousands of single ones: the sketch drops most of those, and no full count runs."""
+    clean = _appeals_at(spark, [f"busy {i}" for i in range(3) for _ in range(900 + i)] + [f"once {i}" for i in range(4000)])
+    seen, unproven = [], sketches._unproven
+    monkeypatch.setattr(sketches, "_unproven", lambda counted, *rest: seen.append((counted, unproven(counted, *rest))) or seen[-1][1])
+    got = sketches.top_addresses(clean, k=3, tracked=96).collect()
+    assert [(r["rank"], r.address, r.n) for r in sorted(got, key=lambda r: r["rank"])] == [(1, "busy 2", 902), (2, "busy 1", 901), (3, "busy 0", 900)]
+    counted, left = seen[0]
+    assert counted.count() < 4003 and left.count() == 0
+
+
+def test_ties_among_rare_addresses_are_counted_in_full(spark):
+    """Every address has one row, so the first in text order must come out, tracked or not."""
+    got = sketches.top_addresses(_appeals_at(spark, [f"a{i:04}" for i in range(3000, 0, -1)]), k=3, tracked=96).collect()
+    assert sorted((r["rank"], r.address) for r in got) == [(1, "a0001"), (2, "a0002"), (3, "a0003")]
+
+
+def test_top_addresses_without_rows_or_whole_addresses(spark):
+    assert sketches.top_addresses(_appeals_at(spark, ["x"]).limit(0)).count() == 0
+    assert sketches.top_addresses(_appeals_at(spark, [None, None])).count() == 0
