@@ -62,7 +62,12 @@ def split_periods(clean: DataFrame) -> DataFrame:
 
     A single day is ``curr``.  Returns ``day, period, period_end, n_rows``.
     """
-    return _label_days(day_counts(clean), F.floor(F.col("_n_days") / 2))
+    return label_days(day_counts(clean))
+
+
+def label_days(days: DataFrame) -> DataFrame:
+    """The split of :func:`split_periods` for a table of ``day, n_rows``."""
+    return _label_days(days, F.floor(F.col("_n_days") / 2))
 
 
 def split_periods_at(clean: DataFrame, first_days: int = 30) -> DataFrame:
@@ -111,14 +116,15 @@ def period_counts(clean: DataFrame, keys: list[str], days: DataFrame | None = No
     return per_day.withColumn("period", label(F.col("day"), cut))
 
 
-def label_rows(clean: DataFrame, first_days: int | None = None) -> DataFrame:
+def label_rows(clean: DataFrame, first_days: int | None = None, days: DataFrame | None = None) -> DataFrame:
     """Rows with a day, each with ``period`` and ``period_end``, without joining the rows to a day table.
 
     The day aggregate (one row per date) is kept for the query; the cut date, the last date and the
     number of dates are scalars read from it.  With fewer than two dates every row is ``curr``.
+    ``days`` is the :func:`day_table` of the same rows, if the caller has made it already.
     """
     rows = clean.where(F.col("day").isNotNull())
-    days = day_table(clean)
+    days = day_table(clean) if days is None else days
     cut = last_prev_day(days, first_days)
     last = days.agg(F.max("day")).scalar()
     period = label(F.col("day"), cut)
@@ -127,14 +133,8 @@ def label_rows(clean: DataFrame, first_days: int | None = None) -> DataFrame:
 
 
 def day_table(clean: DataFrame) -> DataFrame:
-    """Rows per non-null day, kept: later uses of the same rows read it from memory."""
-    rows = clean.where(F.col("day").isNotNull())
-    return keep(rows.groupBy("day").agg(row_count(rows).alias("n_rows")))
-
-
-def n_days(clean: DataFrame):
-    """Scalar column: the number of distinct non-null days (from the kept day table)."""
-    return day_table(clean).agg(F.count(F.lit(1))).scalar()
+    """Rows per non-null day, kept: whatever is read from it doesn't read ``clean`` again."""
+    return keep(day_counts(clean))
 
 
 def period_alerts(days: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from civic_reports.operators import (crosstab, history, incidents, outcomes, qua
                                      sketches, status, summary, topics, totals, worklist)
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators import periods
-from civic_reports.operators.periods import count_table, n_days, stamp_latest_day
+from civic_reports.operators.periods import count_table, stamp_latest_day
 from civic_reports.plans import reports
 from civic_reports.session import keep
 from civic_reports.sources import exports, sinks
@@ -521,8 +521,7 @@ def write_district_extracts(spark, base, summer: bool = False):
 
 def write_period_slices(spark, base):
     """Rows of the period slices; empty when fewer than two dates remain (nothing is written then)."""
-    clean = periodic(spark, base)
-    return sinks.period_slices(clean).where(n_days(clean) >= 2)
+    return sinks.period_slices(periodic(spark, base))
 
 
 def shift_counts(spark, base):

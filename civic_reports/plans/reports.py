@@ -193,13 +193,11 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
                      population: DataFrame) -> dict[str, DataFrame]:
     """District rates per 100,000, topic counts per segment, district-topic matrices and hot spots.
 
-    The tables down to subdistricts come from one kept count table (segment x topic x district x
-    subdistrict).  The two address tables read the cleaned rows directly: an address-level count
-    table would be nearly as large as the rows, and the top-address table first keeps only the
-    rows of each segment's leading topics.
+    The rows are read once, to count them by address.  The two address tables come from these counts, and all
+    others from the same counts summed to segment x topic x district x subdistrict.
     """
-    rows = clean_appeals(appeals, registry, rules.QUARTERLY)
-    clean = keep(count_table(rows, QUARTERLY_GRAIN))
+    addresses = keep(count_table(clean_appeals(appeals, registry, rules.QUARTERLY), [*QUARTERLY_GRAIN, "address"]))
+    clean = keep(count_table(addresses, QUARTERLY_GRAIN))
     return {
         "district_rates": summary.district_rates(clean, district_dim),
         "topic_ranking": ranking.topic_ranking(clean),
@@ -207,9 +205,9 @@ def quarterly_report(appeals: DataFrame, registry: DataFrame, district_dim: Data
         "district_topic_matrix": crosstab.district_topic_matrix(clean, district_dim),
         "top_districts": ranking.top_districts_per_topic(clean),
         "top_subdistricts": ranking.top_subdistricts(clean),
-        "top_addresses": ranking.top_addresses(rows),
+        "top_addresses": ranking.top_addresses(addresses),
         "subdistrict_rates": topics.subdistrict_rates(clean, population),
-        "distinct_addresses": topics.distinct_addresses(rows),
+        "distinct_addresses": topics.distinct_addresses(addresses),
     }
 
 

@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_reports.operators.periods import label_rows, period_alerts, split_periods
+from civic_reports.operators.periods import day_table, label_days, label_rows, period_alerts, split_periods
 
 log = logging.getLogger(__name__)
 
@@ -72,19 +72,19 @@ def write_clean(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";",
 
 
 def period_slices(clean: DataFrame) -> DataFrame:
-    """Rows with a day, labelled with their period and period end."""
-    return label_rows(clean).select(*SLICE_COLUMNS)
+    """Rows with a day, labelled with their period and period end; none when there are fewer than two dates."""
+    days = day_table(clean)
+    return label_rows(clean, days=days).where(days.agg(F.count(F.lit(1))).scalar() >= 2).select(*SLICE_COLUMNS)
 
 
 def write_period_slices(clean: DataFrame, path: str) -> list[dict]:
     """Write previous- and current-period rows as one folder per period, replacing earlier writes of
     the same period.  With fewer than two dates nothing is written and the alert is returned."""
-    rows = clean.where(F.col("day").isNotNull())
-    days = split_periods(rows)
-    alerts = collect_alerts(period_alerts(days))
+    days = day_table(clean)
+    alerts = collect_alerts(period_alerts(label_days(days)))
     if alerts:
         return alerts
-    out = label_rows(rows).select(*SLICE_COLUMNS)
+    out = label_rows(clean, days=days).select(*SLICE_COLUMNS)
     with dynamic_overwrite(out.sparkSession):
         out.write.mode("overwrite").partitionBy("period").parquet(path)
     return []
