@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1024
-VECTOR_BLOCK = 16384
+#: Queries and vectors in a block. Each row is sent once for every block of the other side, so large blocks save shuffling.
+BLOCK = 16384
+#: Queries and vectors whose products a task holds at a time.
 TILE = 1024
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -80,7 +81,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
               .select(F.col("vec_id").cast("long").alias("vec_id"), x.alias("embedding"), is_query.alias("asked"))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asked").alias("asked")))
     total, asked = usable.agg(F.count("*"), F.count_if("asked")).first()
-    lefts, rights = max(1, math.ceil(asked / QUERY_BLOCK)), max(1, math.ceil(total / VECTOR_BLOCK))
+    lefts, rights = max(1, math.ceil(asked / BLOCK)), max(1, math.ceil(total / BLOCK))
     place, size = F.xxhash64("vec_id"), F.size("embedding").alias("size")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     queries = usable.where("asked").select(size, F.pmod(place, F.lit(lefts)).cast("int").alias("i"), every(rights).alias("j"), "vec_id", "embedding")
@@ -89,8 +90,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return _FOUND.empty_table()
-        found = search_block(left["vec_id"].to_numpy(), _matrix(left["embedding"]), right["vec_id"].to_numpy(), _matrix(right["embedding"]), k)
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 3, _FOUND)], schema=_FOUND)
+        ids, block, parts = right["vec_id"].to_numpy(), _matrix(right["embedding"]), [_FOUND.empty_table()]
+        for low in range(0, left.num_rows, TILE):
+            asked = left.slice(low, TILE)
+            found = search_block(asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), ids, block, k)
+            parts.append(pa.table([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 3, _FOUND)], schema=_FOUND))
+        return pa.concat_tables(parts)
 
     found = (queries.groupBy("size", "i", "j").cogroup(others.groupBy("size", "i", "j"))
              .applyInArrow(search, "query_id long, vec_id long, score double"))
