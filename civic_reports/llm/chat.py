@@ -57,24 +57,20 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
-KNOWN_FIELDS = {path.split("[")[0] for layout in LAYOUTS for path in layout.paths}
-
-
 def find_layout(schema: T.StructType) -> Layout:
-    """The layout of a schema. Top-level fields that belong to no layout are left aside."""
-    paths = [p for p in field_paths(schema) if p.split("[")[0].split(".")[0] in KNOWN_FIELDS]
-    layout = BY_FINGERPRINT.get(fingerprint(paths))
-    if layout is None:
+    """The layout whose fields a schema has, whatever else it has; of several, the one with most fields, then the first listed."""
+    paths = field_paths(schema)
+    known = [layout for layout in LAYOUTS if fingerprint([p for p in paths if p in layout.paths]) == fingerprint(layout.paths)]
+    if not known:
         raise ValueError(f"no layout has the fields {sorted(paths)}")
-    return layout
+    return max(known, key=lambda layout: len(layout.paths))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """`conv_id` and `turns`, an array of (role, text), for each conversation of `records`.
 
-    Rows that each hold a turn are put in order of `turn`; equal numbers are ordered by role and text. A null role or
-    text is empty, and a null list has no turns.
+    Further columns are left aside, also those that other layouts use. Rows each hold a turn are put in
+    order of `turn`; equal numbers are ordered by role and text. A null role or text is empty, and a null list has no turns.
     """
     layout = find_layout(records.schema)
     turns = F.expr(layout.turns)

@@ -18,8 +18,9 @@ Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
     """Texts with their labels (`doc_id`, `text`, `label` 0 or 1): for each class those of the `rows_per_class` smallest id hashes.
 
-    Only ids are ranked and broadcast, at most twice `rows_per_class` of them, so the documents aren't shuffled. Rows
-    with another label or without an id are no examples.
+    Only ids are ranked and broadcast, at most twice `rows_per_class` of them, so only the chosen texts are shuffled. Rows
+    with another label or without an id are no examples. Of rows that repeat an id, the smallest text is the example, so
+    the sample is never larger than the number of ids.
     """
     ids = labels.select(F.col("doc_id").cast("long").alias("_id"), F.col(label).cast("int").alias("label")).where("_id IS NOT NULL")
     chosen = None
@@ -28,7 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
                 .orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class))
         chosen = part if chosen is None else chosen.union(part)
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").alias("text"))
-    return texts.join(F.broadcast(chosen), "_id").select(F.col("_id").alias("doc_id"), "text", "label")
+    return (texts.join(F.broadcast(chosen), "_id").groupBy(F.col("_id").alias("doc_id"), "label").agg(F.min("text").alias("text"))
+            .select("doc_id", "text", "label"))
 
 
 def in_order(sample: pa.Table, *columns: str) -> Iterator[tuple]:
@@ -52,7 +54,7 @@ def apply_scorer(column: pa.Array, score: Scorer) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, score: Scorer) -> DataFrame:
-    """`doc_id` and `score` of every row."""
+    """`doc_id` and `score` of every row, repeated ids included; a null text is scored as an empty one."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +65,7 @@ def score_documents(docs: DataFrame, score: Scorer) -> DataFrame:
 
 
 def documents_where(docs: DataFrame, score: Scorer, passes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The rows of `docs`, with all columns, whose score passes."""
+    """The rows of `docs`, with all columns, whose score passes; a null text is scored as an empty one and stays null."""
     at = docs.columns.index("text")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,12 +64,29 @@ def test_chat_reads_back_and_masks(spark):
     ("conv_id long, conversations array<struct<from:string,value:string>>", (1, [("human", "q"), ("gpt", "a")])),
     ("conv_id long, prompt string, response string", (1, "q", "a")),
     ("conv_id long, instruction string, input string, output string, source string", (1, "q", "", "a", "s")),
+    ("conv_id long, turn long, role string, text string, prompt string", [(1, 1, "assistant", "a", "p"), (1, 0, "user", "q", None)]),
+    ("conv_id long, messages array<struct<role:string,content:string,name:string>>, response string", (1, [("user", "q", "n"), ("assistant", "a", None)], "r")),
 ])
 def test_layouts_give_the_same_turns(spark, schema, row):
-    turns = chat.canonical_turns(spark.createDataFrame([row], schema)).first().turns
+    turns = chat.canonical_turns(spark.createDataFrame(row if isinstance(row, list) else [row], schema)).first().turns
     assert [tuple(t) for t in turns] == [("user", "q"), ("assistant", "a")]
 
 
+def test_digests_describe_what_was_said(spark):
+    said = {1: TURNS, 2: [("assistant", "one"), ("user", "two"), ("assistant", "three")], 3: [("user", "")]}
+    rows = [(c, k, role, text) for c, turns in said.items() for k, (role, text) in enumerate(turns)]
+    records = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat.conversation_digests(records).collect()}
+    assert sorted(got) == [1, 2, 3]
+    for conv, turns in said.items():
+        plain = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        row = got[conv]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), hashlib.sha256(plain.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert chat.conversation_digests(records.limit(0)).count() == 0
+
+
 def test_unknown_layout_is_refused(spark):
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, prompt string"))
@@ -223,7 +240,10 @@ def test_token_totals_of_a_folder_come_by_several_batches(spark, scratch, monkey
     assert changes["revised"][0] == 0 < changes["revised"][1] and changes["deleted"][0] == -changes["restored"][0] < 0
 
 
-def test_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("block, tile", [(16384, 1024), (40, 7)])
+def test_nearest_matches_brute_force(spark, monkeypatch, block, tile):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    monkeypatch.setattr(neighbours, "TILE", tile)
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(300, 12)).astype(np.float32)
     vectors[50:90] = vectors[50]  # ties
