@@ -2,6 +2,7 @@
 
     python -m civic_reports job district_summary /data/tables /data/out/district_summary
     python -m civic_reports report weekly /data/tables /data/reports --date 2025-10-01
+    python -m civic_reports report half_day /data/tables /data/reports --date 2025-10-01 --shift 17:00
     python -m civic_reports list
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from civic_reports.operators.ranking import order_by_domain
 from civic_reports.plans import jobs, reports
 from civic_reports.session import build_session
 from civic_reports.sources import sinks
@@ -23,14 +25,21 @@ def job_names() -> list[str]:
                   if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in HELPERS)
 
 
-def report_tables(name: str, t: Inputs, first_days: int) -> dict:
+def in_report_order(tables: dict, district_dim) -> dict:
+    """Tables with a row for each district are sorted as the reports list districts; others stay as they are."""
+    return {name: order_by_domain(df, district_dim) if "district" in df.columns and "topic" not in df.columns else df
+            for name, df in tables.items()}
+
+
+def report_tables(name: str, t: Inputs, first_days: int, report_date: str | None = None, shift: str = reports.MORNING) -> dict:
+    """The named tables of a report. Date and shift choose the baselines of the daily and shift reports."""
     heating = jobs.exports.ingest_heating_exports(t.heating_appeals)
     if name == "daily":
-        return reports.daily_report(t.appeals, t.address_registry, t.district_dim, t.baselines)
+        return reports.daily_report(t.appeals, t.address_registry, t.district_dim, t.baselines, report_date=report_date, shift=shift)
     if name == "half_day":
-        return reports.half_day_report(t.appeals, t.address_registry, t.district_dim, t.baselines, heating)
+        return reports.half_day_report(t.appeals, t.address_registry, t.district_dim, t.baselines, heating, report_date, shift)
     if name == "two_feed":
-        return reports.two_feed_report(t.appeals, heating, t.address_registry, t.district_dim, t.baselines)
+        return reports.two_feed_report(t.appeals, heating, t.address_registry, t.district_dim, t.baselines, report_date=report_date, shift=shift)
     if name == "weekly":
         return reports.weekly_report(t.appeals, t.address_registry, t.district_dim, t.subdistrict_population)
     if name == "monthly":
@@ -57,6 +66,7 @@ def main(argv=None) -> None:
     r.add_argument("tables")
     r.add_argument("out")
     r.add_argument("--date", required=True)
+    r.add_argument("--shift", choices=["08:00", "17:00"], default=reports.MORNING)
     r.add_argument("--first-days", type=int, default=30)
     args = parser.parse_args(argv)
 
@@ -70,8 +80,9 @@ def main(argv=None) -> None:
         df = getattr(jobs, args.name)(spark, args.tables)
         sinks.write_clean(df, args.out, fmt=args.format)
     else:
-        tables = report_tables(args.name, Inputs(spark, args.tables), args.first_days)
-        sinks.write_report_tables(tables, args.out, args.name, args.date)
+        inputs = Inputs(spark, args.tables)
+        tables = report_tables(args.name, inputs, args.first_days, args.date, args.shift)
+        sinks.write_report_tables(in_report_order(tables, inputs.district_dim), args.out, args.name, args.date)
 
 
 if __name__ == "__main__":

@@ -13,12 +13,16 @@ from pyspark.sql import types as T
 from civic_reports import rules
 from civic_reports.session import keep
 from civic_reports.functions.columns import (first_part, format_count, format_decimal, headline_percent_change,
-                                             trend_label)
+                                             shift_bounds, trend_label)
 from civic_reports.operators import crosstab, quality, ranking, status, summary, topics, worklist
 from civic_reports.operators.clean import clean_appeals
 from civic_reports.operators.periods import (WEIGHT, count_table, period_alerts, split_periods,
                                              split_periods_at)
 
+#: The shift whose report is made in the morning; it covers the night before.
+MORNING = "08:00"
+
+
 def headline_from_summary(summary_table: DataFrame) -> DataFrame:
     """Headline change computed from a summary's total row (prev against curr)."""
     total = summary_table.where(F.col("row_kind") == "total")
@@ -32,7 +36,7 @@ YEARLY_GRAIN = ["topic", "reason", "district", "object_type"]
 
 
 def daily_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame, baselines: DataFrame,
-                 report_date=None, shift: str = "08:00") -> dict[str, DataFrame]:
+                 report_date=None, shift: str = MORNING) -> dict[str, DataFrame]:
     """District summary against typed baselines, headline, top-10 with Иные, leaders, highlights, statuses.
 
     Every table is derived from one kept count table (district x topic x status).
@@ -70,8 +74,15 @@ def district_digest(clean_half_day: DataFrame, heating: DataFrame | None, distri
     }
 
 
+def covered_shift(baselines: DataFrame, report_date=None, shift: str = MORNING) -> DataFrame:
+    """One row with the ``start`` and ``end`` of the shift that a report covers; by default that of the latest baselines."""
+    latest = baselines.agg(F.max("report_date").alias("latest"))
+    day = F.coalesce(F.lit(report_date).cast("date"), F.col("latest"))
+    return latest.select(shift_bounds(day, shift == MORNING).alias("bounds")).select("bounds.start", "bounds.end")
+
+
 def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataFrame, baselines: DataFrame,
-                    heating: DataFrame | None = None, report_date=None, shift: str = "08:00",
+                    heating: DataFrame | None = None, report_date=None, shift: str = MORNING,
                     summer: bool = False) -> dict[str, DataFrame]:
     """Shift report: heating split from the primary feed by reason, summary against the typed
     baseline, top topics with heating, cross-tab, leaders, status reconciliation and the digest.
@@ -84,6 +95,7 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
     primary = clean.where(~F.col("is_heating"))
     heating_rows = clean.where(F.col("is_heating")).select("status", WEIGHT)
     out = {
+        "covered": covered_shift(baselines, report_date, shift),
         "district_counts": summary.heating_district_counts(clean, district_dim),
         "summary": summ,
         "headline": headline_from_summary(summ),
@@ -100,7 +112,7 @@ def half_day_report(appeals: DataFrame, registry: DataFrame, district_dim: DataF
 
 
 def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: DataFrame, district_dim: DataFrame,
-                    baselines: DataFrame, report_date=None, shift: str = "08:00") -> dict[str, DataFrame]:
+                    baselines: DataFrame, report_date=None, shift: str = MORNING) -> dict[str, DataFrame]:
     """Shift report from a primary export and a separate heating feed, with the digest of both; no feed means
     summer mode.
 
@@ -119,6 +131,7 @@ def two_feed_report(appeals: DataFrame, heating: DataFrame | None, registry: Dat
                 .withColumn("is_heating", F.col("topic").eqNullSafe(F.lit(rules.HEATING_TOPIC))))
     digest = district_digest(both, heating, district_dim, summer)
     return {
+        "covered": covered_shift(baselines, report_date, shift),
         "district_counts": summary.two_feed_district_counts(clean, feed, district_dim),
         "summary": summ,
         "headline": headline_from_summary(summ),
