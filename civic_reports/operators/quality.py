@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_reports import rules
@@ -14,6 +14,8 @@ from civic_reports.operators.periods import row_count
 from civic_reports.session import keep
 
 ALERT_SCHEMA = "check string, subject string, observed long, expected long"
+# Length of the slots that an address's history is cut into, in times of the span within which rows match.
+SLOT_SPANS = 16
 
 
 def created_at_parse_alerts(appeals: DataFrame) -> DataFrame:
@@ -108,20 +110,47 @@ def surge_alerts(clean_half_day: DataFrame, past_days: int = 28, least: int = 3,
 def two_feed_duplicates(clean_half_day: DataFrame, feed: DataFrame, within_hours: int = 24) -> DataFrame:
     """Every heating-feed row with the primary heating appeal at its address that is nearest in time, if any.
 
-    Rows match when their creation times are at most ``within_hours`` apart.  Times are cut into slots of that length,
-    and a feed row meets only the appeals of its own slot and the two next to it.
+    Rows match when their creation times are at most ``within_hours`` apart.  Both feeds are put in one order of time per
+    address and read through once each way, so that neither is held in memory and no pair of matching rows is made.
+    Long histories of an address are cut into slots; an appeal near the edge of a slot is in both.
+
+    Matches are counted by running sums: an appeal matches from ``within_hours`` before its time to as long after it, and
+    the stretches of an appeal that was exported with several times are joined where they overlap.
     """
     span = within_hours * 3_600_000_000
     place, at = address_key("address").alias("place"), F.unix_micros("created_at").alias("at")
-    slot = F.floor(F.col("at") / span)
-    primary = clean_half_day.where("is_heating").select(place, at, "appeal_id", F.col("created_at").alias("primary_created_at")).distinct()
-    asked = feed.where(F.col("created_at").isNotNull()).select(place, at).where("place IS NOT NULL").distinct()
-    asked = asked.select("place", F.col("at").alias("asked"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    apart = F.abs(F.col("at") - F.col("asked"))
-    found = (asked.join(primary.withColumn("slot", slot), ["place", "slot"]).where(apart <= span).groupBy("place", "asked")
-             .agg(F.min(F.struct(apart.alias("apart"), "primary_created_at", "appeal_id")).alias("near"),
-                  F.count_distinct("appeal_id").alias("n_matches")))
-    rows = feed.select("export_file", "row_no", "ticket_no", place, F.unix_micros("created_at").alias("asked"))
-    return rows.join(found, ["place", "asked"], "left").select(
+    slot = lambda time: F.floor(time / (SLOT_SPANS * span))
+    primary = clean_half_day.where(F.col("is_heating") & F.col("created_at").isNotNull()).select(
+        place, at, "appeal_id", F.col("created_at").alias("primary_created_at")).where("place IS NOT NULL")
+    primary = primary.withColumn("slot", F.explode(F.sequence(slot(F.col("at") - span), slot(F.col("at") + span))))
+    times = Window.partitionBy("place", "slot", "appeal_id").orderBy("at")
+    known = F.col("appeal_id").isNotNull()
+    stretches = primary.withColumns({
+        "opens": known & F.coalesce(F.col("at") - F.lag("at").over(times) > 2 * span, F.lit(True)),
+        "closes": known & F.coalesce(F.lead("at").over(times) - F.col("at") > 2 * span, F.lit(True))})
+    mark = lambda shift, step: F.struct(F.lit(shift).cast("long").alias("shift"), step.cast("int").alias("step"))
+    marks = stretches.select("*", F.inline(F.array(
+        mark(0, F.lit(0)), mark(-span, F.col("opens")), mark(span + 1, -F.col("closes").cast("int")))))
+    marks = marks.where("shift = 0 OR step <> 0").select(
+        "place", "slot", "appeal_id", (F.col("at") + F.col("shift")).alias("at"), "step",
+        F.when(F.col("shift") == 0, F.struct("at", "primary_created_at", "appeal_id")).alias("match"))
+
+    rows = feed.select("export_file", "row_no", "ticket_no", place, at)
+    can_match = F.col("place").isNotNull() & F.col("at").isNotNull()
+    asked = rows.where(can_match).withColumns({"slot": slot(F.col("at")), "asked": F.lit(True)})
+    both = marks.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    # of appeals made at the same time the one with the smallest number is read last, and feed rows come after them
+    upwards, downwards = (Window.partitionBy("place", "slot").orderBy(time, "asked", F.desc("appeal_id")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow) for time in (F.asc("at"), F.desc("at")))
+    found = both.withColumns({"before": F.last("match", ignorenulls=True).over(upwards), "n_matches": F.sum("step").over(upwards),
+                              "after": F.last("match", ignorenulls=True).over(downwards)}).where("asked")
+
+    def near(side: str) -> Column:
+        apart = F.abs(F.col(f"{side}.at") - F.col("at"))
+        return F.when(apart <= span, F.struct(apart.alias("apart"), f"{side}.primary_created_at", f"{side}.appeal_id"))
+
+    matched = found.withColumn("near", F.least(near("before"), near("after"))).select(
         "export_file", "row_no", "ticket_no", "near.appeal_id", "near.primary_created_at",
         F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"))
+    return matched.unionByName(rows.where(~can_match).select("export_file", "row_no", "ticket_no", F.lit(0).cast("long").alias("n_matches")),
+                               allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,37 @@ def test_bounds_of_the_shift_that_a_report_covers(spark):
     morning, evening = dates.select(shift_bounds("day", True), shift_bounds("day", False)).first()
     assert tuple(morning) == (dt.datetime(2025, 2, 28, 17), dt.datetime(2025, 3, 1, 8))
     assert tuple(evening) == (dt.datetime(2025, 3, 1, 8), dt.datetime(2025, 3, 1, 17))
+
+
+def two_feeds(spark, folder, seed: int = 5):
+    """Heating rows of both feeds around a few addresses, read from files; all of them are made up for the test."""
+    rng = random.Random(seed)
+    start = dt.datetime(2024, 10, 14)  # near the edge of a slot, so that matches lie across it
+    time = lambda: rng.choice([None, *(start + dt.timedelta(hours=rng.randrange(0, 40 * 24, 6)) for _ in range(30))])
+    place = lambda: rng.choice(["ул. А, д. 1", " УЛ. А, Д. 1\u00a0", "ул. Б, д. 2", " ", None])
+    primary = [(place(), time(), str(rng.randrange(40)), rng.random() < 0.9) for _ in range(300)]
+    feed = [("h.xlsx", n, f"T{n}", place(), time()) for n in range(8, 208)]
+    spark.createDataFrame(primary, "address string, created_at timestamp, appeal_id string, is_heating boolean").write.parquet(f"{folder}/primary")
+    spark.createDataFrame(feed, "export_file string, row_no long, ticket_no string, address string, created_at timestamp").write.parquet(f"{folder}/feed")
+    return primary, feed, quality.two_feed_duplicates(spark.read.parquet(f"{folder}/primary"), spark.read.parquet(f"{folder}/feed"))
+
+
+def test_feed_rows_find_the_nearest_appeal_and_count_all(spark, tmp_path):
+    primary, feed, found = two_feeds(spark, tmp_path)
+    key = lambda address: (address or "").strip().lower()
+    expected = set()
+    for file, n, ticket, address, at in feed:
+        near = [(abs(t - at), t, a) for p, t, a, heating in primary
+                if heating and at and t and key(address) and key(p) == key(address) and abs(t - at) <= dt.timedelta(hours=24)]
+        _, time, appeal = min(near, default=(None, None, None))
+        expected.add((file, n, ticket, appeal, time, len({a for _, _, a in near})))
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(feed) and set(rows) == expected
+    assert max(r[-1] for r in rows) > 3
+
+
+def test_no_feed_is_sent_whole_to_every_task(spark, tmp_path, capsys):
+    *_, found = two_feeds(spark, tmp_path)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Broadcast" not in plan
