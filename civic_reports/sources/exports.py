@@ -126,8 +126,9 @@ def read_xlsx_exports(spark: SparkSession, paths: list[str], skip_rows: int = 0,
                 name = path.as_py().rsplit("/", 1)[-1]
                 rows = workbook_rows(content.as_py(), mapping, header_row=skip_rows + 1)
                 while block := list(itertools.islice(rows, WORKBOOK_BATCH)):
-                    yield pa.RecordBatch.from_pylist(
-                        [{"export_file": name, "row_no": row_no, **values} for row_no, values in block], schema=target)
+                    texts = [pa.array([values.get(c) for _, values in block], pa.string()) for c in columns]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(block), pa.string()), pa.array([n for n, _ in block], pa.int64()), *texts], schema=target)
 
     schema = ", ".join(["export_file string", "row_no long"] + [f"`{c}` string" for c in columns])
     return files.select("path", "content").mapInArrow(decode, schema)

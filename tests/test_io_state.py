@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -328,3 +329,15 @@ def test_holdout_of_repeated_and_missing_strata(spark):
     assert sampling.stratified_holdout(df, fractions).where("held_out").count() == 5
     assert sampling.stratified_holdout(df, fractions.where("subdistrict = 'B'")).where("NOT held_out").count() == 9
     assert sampling.stratified_holdout(df.limit(0), fractions).count() == 0
+
+
+def test_sheets_of_other_programs():
+    """Cells without places, rich text, formulas, signs written as entities and rows without numbers."""
+    main = xlsx._NS["m"]
+    sheet = (f'<x:worksheet xmlns:x="{main}"><x:sheetData><x:row><x:c t="inlineStr"><x:is><x:r><x:t>a &amp;</x:t></x:r>\n<x:r><x:t> b</x:t></x:r></x:is></x:c>'
+             '<x:c t="str"><x:f>A1</x:f><x:v>1&lt;2</x:v></x:c><x:c t="b"><x:v>1</x:v></x:c></x:row>'
+             '<x:row r="7"><x:c r="AB7" t="s"><x:v>1</x:v></x:c><x:c r="AC7"><x:v>2.50</x:v></x:c><x:c r="AD7"/><x:c r="AE7" t="inlineStr"/></x:row>'
+             '<x:row/></x:sheetData></x:worksheet>')
+    rows = list(xlsx._rows(io.BytesIO(sheet.encode()), ["first", "second"]))
+    assert rows == [(1, {0: "a & b", 1: "1<2", 2: "TRUE"}), (7, {27: "second", 28: "2.50", 30: ""}), (8, {})]
+    assert isinstance(rows[1][1][28], xlsx.Number)
