@@ -20,12 +20,18 @@ _DAY = 24 * _HOUR
 
 def appeal_courses(clean: DataFrame) -> DataFrame:
     """One row per appeal: organisation, topic and address as last reported, the earliest creation and closing
-    times, and when it was last exported; times in microseconds."""
-    latest = F.max_by(F.struct("responsible", "topic", "address"), F.struct(*EXPORT_ORDER))
+    times, and when it was last exported; times in microseconds.
+
+    Most appeals are exported once, so their rows are sent to their appeal as they are: folding them before that
+    as well would sort every input file in memory and leave nearly as many rows.
+    """
+    last_reported = ("responsible", "topic", "address")
+    rows = clean.select("appeal_id", *EXPORT_ORDER, *last_reported, "created_at", (F.col("status") == rules.STATUS_CLOSED).alias("is_closed"))
+    latest = F.max_by(F.struct(*last_reported), F.struct(*EXPORT_ORDER))
     exported = F.unix_micros(F.col("exported_at").cast("timestamp"))
-    return clean.groupBy("appeal_id").agg(
+    return rows.repartition("appeal_id").groupBy("appeal_id").agg(
         latest.alias("_last"), F.min(F.unix_micros("created_at")).alias("created"),
-        F.min(F.when(F.col("status") == rules.STATUS_CLOSED, exported)).alias("closed"),
+        F.min(F.when(F.col("is_closed"), exported)).alias("closed"),
         F.max(exported).alias("seen")).select("appeal_id", "_last.*", "created", "closed", "seen")
 
 
@@ -61,13 +67,16 @@ def returning_faults(clean: DataFrame, last_export, within_hours: int = RETURN_H
     creations in the hours after it, so appeals are never paired.
     """
     span = within_hours * _HOUR
-    appeals = appeal_courses(clean).withColumn("address", address_key("address")).where(
+    judged = F.col("responsible").isNotNull() & (F.col("closed") <= F.unix_micros(last_export.cast("timestamp")) - span)
+    appeals = appeal_courses(clean).select(
+        address_key("address").alias("address"), "topic", "responsible", "created", F.when(judged, F.col("closed")).alias("closed")).where(
         F.col("address").isNotNull() & F.col("topic").isNotNull())
-    event = lambda at, is_new: F.struct(F.col(at).alias("at"), F.lit(is_new).alias("is_new"))
-    events = appeals.select("*", F.inline(F.array(event("created", 1), event("closed", 0)))).where("at IS NOT NULL")
-    after = Window.partitionBy("address", "topic").orderBy("at").rangeBetween(1, span)
     own = F.coalesce(F.col("created").between(F.col("closed") + 1, F.col("closed") + span), F.lit(False)).cast("int")
-    events = events.withColumn("followers", F.coalesce(F.sum("is_new").over(after), F.lit(0)) - own)
-    judged = events.where((F.col("is_new") == 0) & F.col("responsible").isNotNull() & (F.col("at") <= F.unix_micros(last_export.cast("timestamp")) - span))
-    return judged.groupBy("responsible", "topic").agg(
+    creation = F.struct(F.col("created").alias("at"), F.lit(1).alias("is_new"), F.lit(None).cast("string").alias("responsible"), F.lit(0).alias("own"))
+    closing = F.struct(F.col("closed").alias("at"), F.lit(0).alias("is_new"), "responsible", own.alias("own"))
+    events = appeals.repartition("address", "topic").select("address", "topic", F.inline(F.array(creation, closing))).where("at IS NOT NULL")
+    in_order = Window.partitionBy("address", "topic").orderBy("at")
+    created_until = lambda later: F.sum("is_new").over(in_order.rangeBetween(Window.unboundedPreceding, later))
+    closings = events.withColumn("followers", created_until(span) - created_until(0) - F.col("own")).where("is_new = 0")
+    return closings.groupBy("responsible", "topic").agg(
         F.count(F.lit(1)).alias("closed_n"), F.count_if(F.col("followers") > 0).alias("returned_n"))
