closing_times: send only the organisation of an appeal, not its address and topic

Symptom: closing_times shuffled about four times as many bytes as it read.
Evidence: on 3.1 million rows (0.10 GB) it shuffled 420 MB; 298 MB of that were appeal rows with address and topic, which the query never uses.
Fix: the fold of an appeal's rows takes the columns that the query needs. The previous change, which sends rows to their appeal without folding them first, counts towards these figures too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 492 s, shuffle 3.92 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.52 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 2145 -> 1849 s, shuffle 22.78 -> 14.13 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.12 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 552 s, shuffle 3.84 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.52 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -18,14 +18,13 @@ _HOUR = 3_600_000_000
 _DAY = 24 * _HOUR
 
 
-def appeal_courses(clean: DataFrame) -> DataFrame:
-    """One row per appeal: organisation, topic and address as last reported, the earliest creation and closing
-    times, and when it was last exported; times in microseconds.
+def appeal_courses(clean: DataFrame, *last_reported: str) -> DataFrame:
+    """One row per appeal: the columns ``last_reported`` as last exported, the earliest creation and closing times,
+    and when it was last exported; times in microseconds.
 
     Most appeals are exported once, so their rows are sent to their appeal as they are: folding them before that
     as well would sort every input file in memory and leave nearly as many rows.
     """
-    last_reported = ("responsible", "topic", "address")
     rows = clean.select("appeal_id", *EXPORT_ORDER, *last_reported, "created_at", (F.col("status") == rules.STATUS_CLOSED).alias("is_closed"))
     latest = F.max_by(F.struct(*last_reported), F.struct(*EXPORT_ORDER))
     exported = F.unix_micros(F.col("exported_at").cast("timestamp"))
@@ -44,7 +43,7 @@ def closing_times(clean: DataFrame, limit_days: tuple[int, ...] = CLOSING_LIMIT_
     """
     longest = max(limit_days) * _DAY
     lasted = F.coalesce("closed", "seen") - F.col("created")
-    ended = appeal_courses(clean).where(F.col("responsible").isNotNull() & (lasted >= 0)).select(
+    ended = appeal_courses(clean, "responsible").where(F.col("responsible").isNotNull() & (lasted >= 0)).select(
         "responsible", F.least(lasted, F.lit(longest + 1)).alias("lasted"), "closed")
     steps = ended.groupBy("responsible", "lasted").agg(F.count(F.lit(1)).alias("n"), F.count("closed").alias("closed"))
     at_least = Window.partitionBy("responsible").orderBy(F.desc("lasted")).rowsBetween(Window.unboundedPreceding, 0)
@@ -68,7 +67,7 @@ def returning_faults(clean: DataFrame, last_export, within_hours: int = RETURN_H
     """
     span = within_hours * _HOUR
     judged = F.col("responsible").isNotNull() & (F.col("closed") <= F.unix_micros(last_export.cast("timestamp")) - span)
-    appeals = appeal_courses(clean).select(
+    appeals = appeal_courses(clean, "responsible", "topic", "address").select(
         address_key("address").alias("address"), "topic", "responsible", "created", F.when(judged, F.col("closed")).alias("closed")).where(
         F.col("address").isNotNull() & F.col("topic").isNotNull())
     own = F.coalesce(F.col("created").between(F.col("closed") + 1, F.col("closed") + span), F.lit(False)).cast("int")

@@ -66,3 +66,9 @@ def test_returning_faults_sort_no_input_file_and_pass_an_address_once(spark):
     # a frame that begins at a later row is added up anew for every row
     frames = [part.split(")")[0] for part in plan.split("specifiedwindowframe(RangeFrame, ")[1:]]
     assert frames and all(frame.startswith("unboundedpreceding") for frame in frames)
+
+
+def test_closing_times_send_no_addresses_and_topics(spark):
+    plan = plan_of(outcomes.closing_times(spark.createDataFrame(exported_rows(10), CLEAN)))
+    sent = below_appeals(plan)[0]
+    assert "responsible" in sent and "address" not in sent and "topic" not in sent
