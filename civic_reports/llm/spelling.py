@@ -23,6 +23,7 @@ from civic_reports.llm.storage import keep
 
 #: Letters of the Latin alphabets of Western Europe; a word is a maximal run of them.
 LETTERS = "A-Za-zÀ-ÿ"
+#: For `str.translate`: lower-cases a word as it is counted, A to Z alone.
 CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 #: Texts are taken in pieces of about so many characters, and counts handed on after so many different words.
 PIECE = 1 << 20
@@ -52,7 +53,8 @@ def count_words(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
         for batch in batches:
             for text in batch.column(0):
                 for piece in text_pieces(text.as_py() or ""):
-                    found.update(run.findall(piece.translate(CAPITALS)))
+                    # bytes lower A to Z alone, like CAPITALS; translate() would look up every letter of a text with accents
+                    found.update(run.findall(piece.encode().lower().decode()))
                     if len(found) > DISTINCT:
                         yield full()
                         found.clear()

@@ -137,6 +137,13 @@ def test_spellings_without_words(spark):
     assert spelling.group_spellings(docs).count() == 0 and spelling.group_spellings(docs.limit(0)).count() == 0
 
 
+def test_only_a_to_z_are_lower_cased(spark):
+    texts = ["ÉCOLE École école ÉcolE", "STRASSE Straße STRAßE", "\u212aELVIN İSTANBUL 🙂Zebra\x00ZEBRA", None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.word: r.n for r in spelling.count_words(docs, 5, 1).collect()} == {
+        "École": 3, "école": 1, "strasse": 1, "straße": 2, "elvin": 1, "stanbul": 1, "zebra": 2}
+
+
 def test_long_texts_are_cut_between_words(monkeypatch):
     monkeypatch.setattr(spelling, "PIECE", 10)
     text = "some words of differing lengths, incomprehensibilities too " * 3
